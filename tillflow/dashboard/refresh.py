@@ -34,12 +34,12 @@ from tillflow.schemas import (
     Feed,
     struct,
 )
-from tillflow.session import concurrently, literal_rows
+from tillflow.session import cached, concurrently, literal_rows
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.versions import FOLD_AFTER, Versions
 from tillflow.sources.files import stream_files
-from tillflow.streaming.control import StreamJob, cached
+from tillflow.streaming.control import StreamJob
 
 _STOCK_MEASURES = {"incoming": BIGINT, "outgoing": BIGINT, "row_count": BIGINT}
 _STATE = {
@@ -91,6 +91,9 @@ class DashboardRefresh(StreamJob):
             feed.name: stream_files(self.spark, self.tables[feed], feed.row_schema).select(columns)
             for feed, columns in _COLUMNS_READ.items()
         }
+        # The window only moves forward, so what is too old for it now need not be read at all.
+        window_start = in_utc(self.as_of) - panels.STOCK_WINDOW
+        sources[WAREHOUSE.name] = since(sources[WAREHOUSE.name], window_start)
         # Spark runs no batch without new rows, so a heartbeat supplies one for each interval.
         heartbeat = self.spark.readStream.format("rate-micro-batch")
         sources["heartbeat"] = heartbeat.load(rowsPerBatch=1, numPartitions=1).select()

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from tillflow.functions.payloads import as_number, framed_object, is_absent, parse_framed
+from tillflow.functions.binding import let
+from tillflow.functions.payloads import as_number, is_absent, parse_object
 from tillflow.operators.frames import computed_once, having
 from tillflow.schemas import BIGINT, TEXT, Feed, struct
 
@@ -22,18 +23,13 @@ def with_fields(messages: DataFrame, feed: Feed) -> DataFrame:
     with untyped numbers, to find those that spell a double as "NaN" or correct a bad value by
     repeating its name.
     """
-    payload, direct = F.col("payload"), F.col("_direct")
+    payload = F.col("payload")
     untyped = {name: kind if kind == TEXT else VariantType() for name, kind in feed.fields.items()}
-    parsed = (
-        messages.withColumn("_frame", parse_framed(payload, struct(**feed.fields)))
-        .withColumn("_direct", framed_object(F.col("_frame")))
-        .withColumn("_frame", parse_framed(F.when(direct.isNull(), payload), struct(**untyped)))
-        .withColumn("_untyped", framed_object(F.col("_frame")))
-        .withColumn("_fields", F.coalesce(direct, _typed(F.col("_untyped"), feed)))
+    parsed = F.coalesce(
+        parse_object(payload, struct(**feed.fields)),
+        let(parse_object(payload, struct(**untyped)), lambda fields: _typed(fields, feed)),
     )
-    unsigned = F.least(F.lit(0), *(f"_fields.{name}" for name in feed.fields_of(BIGINT))) == 0
-    checked = computed_once(parsed, fields=F.when(unsigned, F.col("_fields")))
-    return checked.select(*messages.columns, "fields")
+    return computed_once(messages, "fields", let(parsed, lambda fields: _if_unsigned(fields, feed)))
 
 
 def decode(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -51,3 +47,9 @@ def _typed(untyped: Column, feed: Feed) -> Column:
             checks.append(is_absent(written) | value.isNotNull())
         values.append(value.alias(name))
     return F.when(reduce(and_, checks), F.struct(*values))
+
+
+def _if_unsigned(fields: Column, feed: Feed) -> Column:
+    """The struct, or null if one of its unsigned numbers is negative."""
+    lowest = F.least(F.lit(0), *(fields[name] for name in feed.fields_of(BIGINT)))
+    return F.when(lowest == 0, fields)

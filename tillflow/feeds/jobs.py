@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.feeds.decode import decode
-from tillflow.feeds.load import FeedLoader, store_classified
+from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.publish import publish
 from tillflow.feeds.replay import replay
-from tillflow.feeds.rules import DEFAULT_RULES, LoadRules, accepted, classify
+from tillflow.feeds.rules import DEFAULT_RULES, LoadRules
 from tillflow.feeds.strict import consume_strictly
 from tillflow.functions.clock import instant, month_of
 from tillflow.functions.event_time import best_effort_time, plain_time
@@ -21,7 +21,6 @@ from tillflow.maintenance.months import compare_months
 from tillflow.operators.frames import union_all, union_labelled
 from tillflow.schemas import DOUBLE, FEEDS, SALES, WAREHOUSE, Feed
 from tillflow.session import concurrently
-from tillflow.sinks.batches import Batch
 from tillflow.sinks.tables import Store
 from tillflow.sources.extract import PAUSED_AT, TAKEN_AT, Extract
 from tillflow.sources.topics import ArchivedTopic, JsonLinesTopic
@@ -89,11 +88,10 @@ def ingest_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_sales_zero_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sales with zeros and empty text for missing fields; return them by message."""
-    rules = LoadRules(zero_defaults=True)
-    classified = classify(Extract(spark, folder).messages(SALES), SALES, rules)
-    store = Store(spark, new_folder(spark, "store"))
-    store_classified(classified, SALES, store, rules, Batch.one_off())
-    return accepted(classified).select("message_id", *SALES.fields)
+    store = Store(spark, new_folder(spark, "store"), traced_by=["message_id"])
+    topic = Extract(spark, folder).topic(SALES)
+    FeedLoader(SALES, topic, store, LoadRules(zero_defaults=True)).drain()
+    return store.tables[SALES].read().select("message_id", *SALES.fields)
 
 
 def ingest_strict(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tillflow.feeds.rules import ACCEPTED, DEFAULT_RULES, LoadRules, accepted, classify, rejected
 from tillflow.operators.ranking import first_per_key
 from tillflow.schemas import Feed
-from tillflow.session import concurrently
+from tillflow.session import cached, concurrently
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.tables import Store
 from tillflow.sources.topics import Topic
-from tillflow.streaming.control import StreamJob, cached
+from tillflow.streaming.control import StreamJob
 
 
 class FeedLoader(StreamJob):

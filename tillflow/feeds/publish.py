@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import OUTBOX, Feed
-from tillflow.session import concurrently
+from tillflow.session import cached, concurrently
 from tillflow.sinks.batches import Batch
 from tillflow.sources.files import stream_files
 from tillflow.sources.topics import Topic
-from tillflow.streaming.control import StreamJob, cached
+from tillflow.streaming.control import StreamJob
 
 log = logging.getLogger(__name__)
 

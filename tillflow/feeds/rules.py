@@ -76,8 +76,8 @@ def classify(messages: DataFrame, feed: Feed, rules: LoadRules = DEFAULT_RULES)
     if rules.unique_events:
         outcome = outcome.when(F.coalesce("event_id", F.lit("")) == "", MISSING_ID)
 
-    rows = computed_once(with_fields(messages, feed), **typed)
-    return rows.withColumn("outcome", outcome.otherwise(ACCEPTED)).drop("fields")
+    rows = with_fields(messages, feed).withColumns(typed)
+    return computed_once(rows, "outcome", outcome.otherwise(ACCEPTED)).drop("fields")
 
 
 def accepted(classified: DataFrame) -> DataFrame:

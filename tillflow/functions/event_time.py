@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The spellings that tills and warehouse terminals use.
-_DATE = r"\d{4}-\d{2}-\d{2}"
-_CLOCK = r"\d{2}:\d{2}:\d{2}"
+_YEAR = r"(?!0000)\d{4}"
+_DATE = rf"{_YEAR}-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d"
 _PLAIN = rf"\A{_DATE} {_CLOCK}\z"
 _UNZONED = rf"\A{_DATE}[ T]{_CLOCK}(\.\d{{1,9}})?\z"
-_ZONED = rf"\A{_DATE}[ T]{_CLOCK}(\.\d{{1,9}})?(Z|[+-]\d{{2}}:\d{{2}})\z"
+_ZONED = rf"\A{_DATE}[ T]{_CLOCK}(\.\d{{1,9}})?(Z|[+-]\d\d:\d\d)\z"
 _BARE_DATE = rf"\A{_DATE}\z"
-_DAY_FIRST = rf"\A(\d{{2}})\.(\d{{2}})\.(\d{{4}}) ({_CLOCK})\z"
+_DAY_FIRST = rf"\A(\d\d)\.(\d\d)\.({_YEAR}) ({_CLOCK})\z"
 _EPOCH_SECONDS = r"\A\d{9,10}\z"
 
 # The first second of the year 1 and the last of the year 9999.
@@ -19,7 +20,7 @@ _CALENDAR = (-62_135_596_800, 253_402_300_799)
 
 def plain_time(text: Column) -> Column:
     """Read only yyyy-MM-dd HH:mm:ss, unpadded, as UTC."""
-    return on_calendar(F.when(text.rlike(_PLAIN), _seconds(F.concat(text, F.lit("Z")))))
+    return F.when(text.rlike(_PLAIN), _in_utc(text))
 
 
 def best_effort_time(text: Column) -> Column:
@@ -29,12 +30,12 @@ def best_effort_time(text: Column) -> Column:
     dd.MM.yyyy HH:mm:ss and epoch seconds. A time without a zone is UTC.
     """
     text = F.trim(text)
-    return on_calendar(
-        F.when(text.rlike(_UNZONED), _seconds(F.concat(text, F.lit("Z"))))
-        .when(text.rlike(_ZONED), _seconds(text))
-        .when(text.rlike(_EPOCH_SECONDS), text.try_cast("bigint"))
-        .when(text.rlike(_DAY_FIRST), _seconds(F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1 $4Z")))
-        .when(text.rlike(_BARE_DATE), _seconds(F.concat(text, F.lit(" 00:00:00Z"))))
+    return (
+        F.when(text.rlike(_UNZONED), _in_utc(F.substring_index(text, ".", 1)))
+        .when(text.rlike(_ZONED), on_calendar(F.unix_seconds(text.try_cast("timestamp"))))
+        .when(text.rlike(_EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("bigint")))
+        .when(text.rlike(_DAY_FIRST), _in_utc(F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1 $4")))
+        .when(text.rlike(_BARE_DATE), _in_utc(F.concat(text, F.lit(" 00:00:00"))))
     )
 
 
@@ -45,5 +46,5 @@ def on_calendar(epoch_seconds: Column) -> Column:
     return F.timestamp_seconds(F.when(inside, epoch_seconds))
 
 
-def _seconds(zoned_text: Column) -> Column:
-    return F.unix_seconds(zoned_text.try_cast("timestamp"))
+def _in_utc(date_and_clock: Column) -> Column:
+    return F.concat(date_and_clock, F.lit("Z")).try_cast("timestamp")

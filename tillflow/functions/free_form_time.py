@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.functions.binding import let
 from tillflow.functions.clock import in_utc
 from tillflow.functions.event_time import best_effort_time, on_calendar
 
@@ -86,10 +87,8 @@ def free_form_time(text: Column, as_of: datetime | None = None) -> Column:
     month is the first, and a date without a year is the latest such day up to ``as_of``.
     """
     fine_epoch = F.regexp_extract(text, _FINE_EPOCH, 1).try_cast("bigint")
-    spelled_out = _let(_tidied(text), lambda tidy: _epoch_seconds(tidy, in_utc(as_of)))
-    return F.coalesce(
-        best_effort_time(text), _let(F.coalesce(fine_epoch, spelled_out), on_calendar)
-    )
+    spelled_out = let(_tidied(text), lambda tidy: _epoch_seconds(tidy, in_utc(as_of)))
+    return F.coalesce(best_effort_time(text), let(F.coalesce(fine_epoch, spelled_out), on_calendar))
 
 
 def _tidied(text: Column) -> Column:
@@ -100,8 +99,8 @@ def _tidied(text: Column) -> Column:
 
 
 def _epoch_seconds(tidy: Column, as_of: datetime) -> Column:
-    parts = _let(F.regexp_replace(tidy, _CLOCK, ""), _date_parts)
-    midnight = F.unix_date(_let(parts, lambda found: _date(found, as_of))).cast("bigint") * 86_400
+    parts = let(F.regexp_replace(tidy, _CLOCK, ""), _date_parts)
+    midnight = F.unix_date(let(parts, lambda found: _date(found, as_of))).cast("bigint") * 86_400
     clocks = F.regexp_count(tidy, F.lit(_CLOCK))
     return midnight + F.when(clocks == 0, 0).when(clocks == 1, _seconds_into_utc_day(tidy))
 
@@ -149,8 +148,3 @@ def _seconds_into_utc_day(tidy: Column) -> Column:
 def _look_up(table: Mapping[str, int], word: Column) -> Column:
     entries = F.str_to_map(F.lit(",".join(f"{key}:{value}" for key, value in table.items())))
     return F.try_element_at(entries, word).cast("int")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

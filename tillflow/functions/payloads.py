@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillflow.functions.binding import let
 from tillflow.schemas import DOUBLE, TEXT, struct
 
 _STRICT_JSON = {
@@ -16,21 +17,20 @@ _STRICT_JSON = {
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
-def parse_framed(payload: Column, schema: T.DataType) -> Column:
-    """Parse a payload inside a frame; ``framed_object`` takes the result out again.
+def parse_object(payload: Column, schema: T.StructType | T.MapType) -> Column:
+    """The payload as ``schema``, or null unless it is exactly one JSON object that fits.
 
-    ``from_json`` stops after the first value and overlooks whatever follows it. Inside a frame
-    the parser has to read on to the end, so trailing text and second objects are errors.
+    ``from_json`` stops after the first value and overlooks whatever follows it. So the payload
+    is put in a frame whose end the parser has to reach, which makes trailing text an error.
     """
     framed = F.concat(F.lit('{"body":['), payload, F.lit(',null],"closed":true}'))
     frame = struct(body=T.ArrayType(schema), closed=T.BooleanType(), error=TEXT)
-    return F.from_json(framed, frame, _STRICT_JSON)
 
+    def unframed(parsed: Column) -> Column:
+        whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["body"]) == 2)
+        return F.when(whole, F.get(parsed["body"], 0))
 
-def framed_object(frame: Column) -> Column:
-    """The object in a parsed frame, or null unless the payload was exactly one that fits."""
-    whole = frame["closed"] & frame["error"].isNull() & (F.size(frame["body"]) == 2)
-    return F.when(whole, F.get(frame["body"], 0))
+    return let(F.from_json(framed, frame, _STRICT_JSON), unframed)
 
 
 def is_absent(value: Column) -> Column:

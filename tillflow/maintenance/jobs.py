@@ -43,7 +43,8 @@ def compact_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Write each sale's first delivery to a clean table, with the number of its copies."""
-    clean = write_without_repeats(Extract(spark, folder).sales(), new_folder(spark, "clean-sales"))
+    sales = Extract(spark, folder).sales()
+    clean = write_without_repeats(sales, SALES, new_folder(spark, "clean-sales"))
     return clean.read().drop("event_month")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import month_of
 from tillflow.operators.ranking import first_per_key
-from tillflow.sinks.tables import FILE_ORDER, AppendTable
+from tillflow.schemas import BIGINT, Feed, struct
+from tillflow.sinks.tables import EventTable
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
@@ -13,11 +13,10 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, "event_id", ["processing_time"], F.count("*").alias("copies"))
 
 
-def write_without_repeats(rows: DataFrame, path: str) -> AppendTable:
-    """Write the clean rows as a new monthly table."""
-    clean = without_repeats(rows).withColumn("event_month", month_of("event_time"))
-    table = AppendTable(rows.sparkSession, path, clean.schema, "event_month", FILE_ORDER)
-    if table.root.exists():
-        raise FileExistsError(f"{path} exists; the clean rows go to a new table")
-    table.append(clean)
+def write_without_repeats(rows: DataFrame, feed: Feed, path: str) -> EventTable:
+    """Write the clean rows of a feed's table as a new monthly table."""
+    table = EventTable(rows.sparkSession, path, feed, extra_columns=struct(copies=BIGINT).fields)
+    if table.root.children():
+        raise FileExistsError(f"{path} holds data; the clean rows go to a new table")
+    table.append(without_repeats(rows))
     return table

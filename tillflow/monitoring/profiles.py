@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType, StructField
 
+from tillflow.functions.binding import let
 from tillflow.functions.measures import sum_units
-from tillflow.functions.payloads import framed_object, parse_framed
+from tillflow.functions.payloads import parse_object
 from tillflow.operators.frames import union_all
 from tillflow.schemas import TEXT, Feed, struct
 from tillflow.session import literal_rows
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
+_STRING_MARK = " "
 # The JSON types by the first character of a value's text. Everything else is a number.
 _JSON_TYPES = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -64,30 +64,53 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def field_census(messages: DataFrame, feed: Feed) -> DataFrame:
     """The top-level fields that senders use, by JSON type, with their first and last arrival.
 
-    Every payload that is one JSON object counts, whether or not a load would accept it. Parsed
-    as a map of texts, the string "1" looks like the number 1, so each string is marked first.
+    Every payload that is one JSON object counts, whether or not a load would accept it. Messages
+    are first counted by their layout, so only the distinct layouts are taken apart into fields.
     """
-    marked = F.regexp_replace("payload", _JSON_STRING, f'"{_STRING_MARK}$1"')
-    frames = messages.select("arrived_at", parse_framed(marked, MapType(TEXT, TEXT)).alias("frame"))
-    objects = frames.select("arrived_at", framed_object(F.col("frame")).alias("object"))
-    entries = objects.withColumn("names", F.reverse(F.map_keys("object"))).select(
-        "arrived_at", "names", F.posexplode("object")
+    fields = parse_object(_with_marked_strings(F.col("payload")), MapType(TEXT, TEXT))
+    layout = F.transform(
+        F.map_entries(fields),
+        lambda field, place: F.struct(
+            field["key"].alias("name"), place.alias("place"), _json_type(field["value"])
+        ),
     )
-    last_of_name = F.size("names") - F.array_position("names", F.col("key")) == F.col("pos")
-
-    json_type = F.when(F.col("value").isNull(), "null")
-    for first_character, name in _JSON_TYPES.items():
-        json_type = json_type.when(F.col("value").startswith(first_character), name)
-
+    layouts = messages.groupBy(layout.alias("layout")).agg(
+        F.count("*").alias("messages"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
+    )
+    name = F.substr("name", F.lit(len(_STRING_MARK) + 1))
     return (
-        entries.where(last_of_name)
-        .groupBy("key", json_type.otherwise("number").alias("json_type"))
+        layouts.select("*", F.inline(let(F.sort_array("layout"), _last_of_each_name)))
+        .groupBy(name.alias("field_name"), "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            name.isin(*feed.fields).alias("declared"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
-        .withColumn("field_name", F.substr("key", F.lit(len(_STRING_MARK) + 1)))
-        .withColumn("declared", F.col("field_name").isin(*feed.fields))
-        .select("field_name", "json_type", "messages", "declared", "first_seen", "last_seen")
+    )
+
+
+def _with_marked_strings(json: Column) -> Column:
+    """Begin every string with a space, since as parsed text "1" would look like the number 1.
+
+    With escaped backslashes and quotes spelled as code points, each remaining quote opens or
+    closes a string, and a space behind a closing quote means nothing.
+    """
+    for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_STRING_MARK}')):
+        json = F.replace(json, F.lit(old), F.lit(new))
+    return json
+
+
+def _json_type(text: Column) -> Column:
+    json_type = F.when(text.isNull(), "null")
+    for first_character, name in _JSON_TYPES.items():
+        json_type = json_type.when(text.startswith(first_character), name)
+    return json_type.otherwise("number").alias("json_type")
+
+
+def _last_of_each_name(by_name: Column) -> Column:
+    return F.filter(
+        by_name, lambda field, at: ~field["name"].eqNullSafe(F.get(by_name, at + 1)["name"])
     )

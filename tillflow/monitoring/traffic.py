@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from tillflow.functions.binding import let
 from tillflow.functions.clock import HOUR, SECOND, floor_to, instant
 from tillflow.functions.measures import sum_units
-from tillflow.functions.payloads import as_string, framed_object, parse_framed
+from tillflow.functions.payloads import as_string, parse_object
 from tillflow.operators.frames import computed_once, having, union_labelled
 from tillflow.operators.joins import skew_join
 from tillflow.schemas import FEEDS, Feed, struct
@@ -78,10 +79,8 @@ def reconcile(
 
 def _deliveries(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """A message counts if it is a JSON object with a string id, whatever its other fields."""
-    frames = messages.select(
-        parse_framed(F.col("payload"), struct(event_id=VariantType())).alias("frame")
-    )
-    sent = computed_once(frames, event_id=as_string(framed_object(F.col("frame"))["event_id"]))
+    written_id = parse_object(F.col("payload"), struct(event_id=VariantType()))["event_id"]
+    sent = computed_once(messages, "event_id", let(written_id, as_string))
     sides = {"sent": having(sent, "event_id"), "stored": stored}
     return (
         union_labelled("side", {side: rows.select("event_id") for side, rows in sides.items()})

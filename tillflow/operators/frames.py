@@ -20,15 +20,13 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace costly columns so that later filters do not compute them again.
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters do not compute it again.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it.
     It cannot do so with the output of a generator, here one that yields exactly one row.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def since(rows: DataFrame, start: datetime) -> DataFrame:

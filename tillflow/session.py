@@ -1,7 +1,10 @@
 """Starting a Spark session and running work on it."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +25,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_override_lock = threading.Lock()
+_override_users: Counter[tuple[SparkSession, str]] = Counter()
+_overridden: dict[tuple[SparkSession, str], str] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,6 +40,37 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a session setting for a block. Of several threads, the last to leave restores it."""
+    key = (spark, setting)
+    with _override_lock:
+        if not _override_users[key]:
+            _overridden[key] = spark.conf.get(setting)
+            spark.conf.set(setting, value)
+        _override_users[key] += 1
+    try:
+        yield
+    finally:
+        with _override_lock:
+            _override_users[key] -= 1
+            if not _override_users[key]:
+                del _override_users[key]
+                spark.conf.set(setting, _overridden.pop(key))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch for a few actions. A part that is lost is read from the source again."""
+    # Compressing rows that are read only two or three times costs more than it saves.
+    with overriding(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,17 +1,8 @@
 """Writing Parquet files that time filters can skip."""
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
-
-_lock = threading.Lock()
-_writers: Counter[SparkSession] = Counter()
-_original: dict[SparkSession, str] = {}
+from tillflow.session import overriding
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -20,23 +11,5 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     Spark's default, INT96, has no minimum and maximum per row group, so readers could not
     profit from files that are sorted by time.
     """
-    with _microsecond_timestamps(rows.sparkSession):
+    with overriding(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         rows.write.partitionBy(*partition_by).parquet(path)
-
-
-@contextmanager
-def _microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Spark has only a session setting for this. The last writer to finish puts it back."""
-    with _lock:
-        if not _writers[spark]:
-            _original[spark] = spark.conf.get(_TIMESTAMP_TYPE)
-            spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
-        _writers[spark] += 1
-    try:
-        yield
-    finally:
-        with _lock:
-            _writers[spark] -= 1
-            if not _writers[spark]:
-                del _writers[spark]
-                spark.conf.set(_TIMESTAMP_TYPE, _original.pop(spark))

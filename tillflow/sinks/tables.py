@@ -6,11 +6,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillflow.functions.clock import month_of
 from tillflow.paths import SharedPath
-from tillflow.schemas import FEEDS, QUARANTINE, Feed
+from tillflow.schemas import FEEDS, MESSAGE, QUARANTINE, Feed
 from tillflow.session import literal_rows
 from tillflow.sinks.batches import Batch, BatchFolder
 from tillflow.sinks.catalog import Namespace
@@ -83,9 +83,16 @@ class EventTable(AppendTable):
     """A feed's typed events, partitioned by month and sorted by time within each file."""
 
     def __init__(
-        self, spark: SparkSession, path: str, feed: Feed, namespace: Namespace | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        feed: Feed,
+        namespace: Namespace | None = None,
+        extra_columns: Sequence[StructField] = (),
     ):
-        super().__init__(spark, path, feed.table_schema, "event_month", FILE_ORDER)
+        *columns, month = feed.table_schema
+        schema = StructType([*columns, *extra_columns, month])
+        super().__init__(spark, path, schema, month.name, FILE_ORDER)
         self.feed = feed
         self.namespace = namespace
 
@@ -107,14 +114,26 @@ class EventTable(AppendTable):
 
 
 class Store:
-    """Both event tables, the quarantine and the progress of the feeds under one folder."""
+    """Both event tables, the quarantine and the progress of the feeds under one folder.
 
-    def __init__(self, spark: SparkSession, path: str, namespace: Namespace | None = None):
+    ``traced_by`` names columns of the messages, such as ``message_id``, that are stored with
+    each event so that it can be found in its topic again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        namespace: Namespace | None = None,
+        traced_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.namespace = namespace
+        trace = [MESSAGE[name] for name in traced_by]
         self.tables = {
-            feed: EventTable(spark, f"{self.path}/{feed.table}", feed, namespace) for feed in FEEDS
+            feed: EventTable(spark, f"{self.path}/{feed.table}", feed, namespace, trace)
+            for feed in FEEDS
         }
         self.quarantine = AppendTable(spark, f"{self.path}/quarantine", QUARANTINE, "feed")
 

@@ -8,9 +8,9 @@ from tillflow.functions.measures import is_supply, revenue, total_quantity
 from tillflow.operators.frames import having, union_labelled
 from tillflow.operators.scans import sums_after
 from tillflow.schemas import BIGINT, INT, MONEY_SUM, TEXT, TIMESTAMP, struct
+from tillflow.session import cached
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.tables import FILE_ORDER, AppendTable
-from tillflow.streaming.control import cached
 from tillflow.streaming.live_table import LiveTable
 
 _MEASURES = {"sale_rows": BIGINT, "total_quantity": BIGINT, "revenue": MONEY_SUM}

@@ -9,8 +9,8 @@ from tillflow.functions.clock import floor_to, shifted
 from tillflow.functions.measures import has_customer, revenue, row_count
 from tillflow.operators.frames import having, union_labelled
 from tillflow.schemas import BIGINT, MONEY_SUM, TEXT, TIMESTAMP, struct
+from tillflow.session import cached
 from tillflow.sinks.batches import Batch
-from tillflow.streaming.control import cached
 from tillflow.streaming.live_table import LiveTable
 
 VISIT_GAP = timedelta(minutes=30)

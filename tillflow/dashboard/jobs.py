@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.dashboard import panels
 from tillflow.dashboard.refresh import DashboardRefresh
-from tillflow.dashboard.service import Dashboard, write_document
+from tillflow.dashboard.service import DOCUMENTS, Dashboard, write_document
 from tillflow.operators.frames import union_labelled
 from tillflow.schemas import FEEDS, SALES, Feed
 from tillflow.session import concurrently
@@ -60,7 +60,8 @@ def system_status(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_documents(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
     """Produce the four JSON documents that a front end asks for."""
     with _dashboard_over(Extract(spark, folder), FEEDS) as dashboard:
-        return materialize(union_labelled("name", dashboard.documents(as_of)), "documents")
+        documents = {name: dashboard.document(name, as_of) for name in DOCUMENTS}
+        return materialize(union_labelled("name", documents), "documents")
 
 
 def dashboard_without_data(

@@ -14,6 +14,8 @@ from tillflow.sinks.catalog import Namespace
 
 log = logging.getLogger(__name__)
 
+DOCUMENTS = ("sales", "stock", "recent_sales", "status")
+
 READY = "ready"
 WAITING = "waiting_for_data"
 ERROR = "error"
@@ -64,17 +66,20 @@ class Dashboard:
             row = (False, [], 0, 0, ERROR)
         return literal_rows(self.spark, STATUS, [row])
 
-    def documents(self, as_of: datetime | None = None) -> dict[str, DataFrame]:
-        """What a front end asks for, by name: each is one row with the JSON text ``document``."""
-        records = F.transform(
-            F.sort_array(F.collect_list(F.struct("*"))), lambda sale: sale.dropFields("rank")
-        )
-        return {
-            "sales": as_document(panels.sales_series(self.hourly_sales(as_of))),
-            "stock": as_document(panels.stock_series(self.top_products(as_of))),
-            "recent_sales": self.recent_sales().agg(_to_json(records)),
-            "status": as_document(self.status()),
-        }
+    def document(self, name: str, as_of: datetime | None = None) -> DataFrame:
+        """One of the ``DOCUMENTS`` that a front end asks for, as one row of JSON text."""
+        match name:
+            case "sales":
+                return as_document(panels.sales_series(self.hourly_sales(as_of)))
+            case "stock":
+                return as_document(panels.stock_series(self.top_products(as_of)))
+            case "recent_sales":
+                ranked = F.sort_array(F.collect_list(F.struct("*")))
+                records = F.transform(ranked, lambda sale: sale.dropFields("rank"))
+                return self.recent_sales().agg(_to_json(records))
+            case "status":
+                return as_document(self.status())
+        raise ValueError(f"{name!r} is not one of {', '.join(DOCUMENTS)}")
 
     def _rows(self, feed: Feed) -> DataFrame:
         if missing := self.missing_tables():

@@ -1,6 +1,6 @@
 """Decoding payloads into a feed's declared fields."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +18,21 @@ def with_fields(messages: DataFrame, feed: Feed) -> DataFrame:
 
     A payload is well formed if it is one JSON object whose numeric fields are missing, null or
     of their declared type. Unknown fields are ignored, and of a repeated name the last counts.
+    """
+    return computed_once(messages, "fields", _declared_fields(feed))
+
+
+def decode(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The ``message_id`` and the declared fields of each well-formed message, unconverted."""
+    return having(with_fields(messages, feed), "fields").select("message_id", "fields.*")
+
 
-    Nearly every payload parses straight into the declared types. Only the rest is parsed again
-    with untyped numbers, to find those that spell a double as "NaN" or correct a bad value by
-    repeating its name.
+@cache
+def _declared_fields(feed: Feed) -> Column:
+    """Nearly every payload parses straight into the declared types.
+
+    Only the rest is parsed again with untyped numbers, to find those that spell a double as "NaN"
+    or correct a bad value by repeating its name.
     """
     payload = F.col("payload")
     untyped = {name: kind if kind == TEXT else VariantType() for name, kind in feed.fields.items()}
@@ -29,12 +40,7 @@ def with_fields(messages: DataFrame, feed: Feed) -> DataFrame:
         parse_object(payload, struct(**feed.fields)),
         let(parse_object(payload, struct(**untyped)), lambda fields: _typed(fields, feed)),
     )
-    return computed_once(messages, "fields", let(parsed, lambda fields: _if_unsigned(fields, feed)))
-
-
-def decode(messages: DataFrame, feed: Feed) -> DataFrame:
-    """The ``message_id`` and the declared fields of each well-formed message, unconverted."""
-    return having(with_fields(messages, feed), "fields").select("message_id", "fields.*")
+    return let(parsed, lambda fields: _if_unsigned(fields, feed))
 
 
 def _typed(untyped: Column, feed: Feed) -> Column:

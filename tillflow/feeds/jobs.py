@@ -78,12 +78,12 @@ def money_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales topic into a monthly table and return the stored rows."""
-    return load_topics(spark, folder, [SALES]).tables[SALES].read().drop("processing_time")
+    return _load_topics(spark, folder, [SALES]).tables[SALES].read().drop("processing_time")
 
 
 def ingest_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the warehouse topic into a monthly table and return the stored rows."""
-    return load_topics(spark, folder, [WAREHOUSE]).tables[WAREHOUSE].read().drop("processing_time")
+    return _load_topics(spark, folder, [WAREHOUSE]).tables[WAREHOUSE].read().drop("processing_time")
 
 
 def ingest_sales_zero_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,13 +106,13 @@ def ingest_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Load both topics and return the messages that were set aside, with their reasons."""
-    quarantine = load_topics(spark, folder).quarantine
+    quarantine = _load_topics(spark, folder).quarantine
     return quarantine.read().select("feed", "message_id", "reason", "payload")
 
 
 def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load with only the plain time spelling, then replay the quarantine under the full rules."""
-    store = load_topics(spark, folder, rules=LoadRules(read_time=plain_time))
+    store = _load_topics(spark, folder, rules=LoadRules(read_time=plain_time))
     replays = concurrently(spark, lambda feed: (feed.name, replay(store, feed)), FEEDS)
     return union_labelled("feed", dict(replays))
 
@@ -152,7 +152,7 @@ def pause_and_resume_feeds(
     return union_labelled("feed", dict(concurrently(spark, run_three_times, FEEDS)))
 
 
-def load_topics(
+def _load_topics(
     spark: SparkSession,
     folder: str,
     feeds: Sequence[Feed] = FEEDS,

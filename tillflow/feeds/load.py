@@ -27,11 +27,17 @@ class FeedLoader(StreamJob):
         return classify(self.topic.stream(self.store.spark), self.feed, self.rules)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        store_classified(rows, self.feed, self.store, self.rules, batch)
+        # A live batch is cheap to gather into few files. A backlog is written where it was read.
+        store_classified(rows, self.feed, self.store, self.rules, batch, gather=self.is_live)
 
 
 def store_classified(
-    classified: DataFrame, feed: Feed, store: Store, rules: LoadRules, batch: Batch
+    classified: DataFrame,
+    feed: Feed,
+    store: Store,
+    rules: LoadRules,
+    batch: Batch,
+    gather: bool = False,
 ) -> None:
     """Append the accepted rows to the table and the rejected messages to the quarantine.
 
@@ -46,8 +52,8 @@ def store_classified(
             # Fills the cache, so that the planner knows how large the batch is.
             rows.count()
             events = new_events(events, table.read())
-        appends = {table: events, store.quarantine: rejected(rows, feed)}
-        concurrently(store.spark, lambda target: target.append(appends[target], batch), appends)
+        parts = {table: events, store.quarantine: rejected(rows, feed)}
+        concurrently(store.spark, lambda target: target.append(parts[target], batch, gather), parts)
 
 
 def new_events(arrivals: DataFrame, stored: DataFrame) -> DataFrame:

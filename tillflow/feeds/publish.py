@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import OUTBOX, Feed
-from tillflow.session import cached, concurrently
+from tillflow.session import concurrently
 from tillflow.sinks.batches import Batch
 from tillflow.sources.files import stream_files
 from tillflow.sources.topics import Topic
@@ -59,5 +59,4 @@ class OutboxPublisher(StreamJob):
         return stream_files(self.spark, self.outbox, OUTBOX)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as events:
-            self.sent.update(publish(events, self.topics, batch))
+        self.sent.update(publish(rows, self.topics, batch))

@@ -29,7 +29,10 @@ def best_effort_time(text: Column) -> Column:
     These are ISO date and time with an optional fraction and zone, a bare ISO date,
     dd.MM.yyyy HH:mm:ss and epoch seconds. A time without a zone is UTC.
     """
-    text = F.trim(text)
+    return F.coalesce(plain_time(text), _other_spellings(F.trim(text)))
+
+
+def _other_spellings(text: Column) -> Column:
     return (
         F.when(text.rlike(_UNZONED), _in_utc(F.substring_index(text, ".", 1)))
         .when(text.rlike(_ZONED), on_calendar(F.unix_seconds(text.try_cast("timestamp"))))

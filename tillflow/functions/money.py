@@ -5,7 +5,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.schemas import MONEY
+from tillflow.schemas import MONEY, MONEY_SUM
+
+_CENT = Decimal("0.01")
 
 
 def cut_money(amount: Column) -> Column:
@@ -16,9 +18,19 @@ def cut_money(amount: Column) -> Column:
     scaled = amount * 100.0
     # Spark orders NaN above every number, so the range check turns it away too.
     hundredths = F.when(F.abs(scaled) < 10.0**MONEY.precision, scaled.try_cast("int"))
-    return (hundredths * F.lit(Decimal("0.01"))).cast(MONEY)
+    return (hundredths * F.lit(_CENT)).cast(MONEY)
 
 
 def round_money(amount: Column) -> Column:
     """Round the amount as written in decimal, halves away from zero: 1.005 becomes 1.01."""
     return amount.try_cast(MONEY)
+
+
+def in_cents(money: str) -> Column:
+    """Money as a whole number, which is several times cheaper to add up than a wide decimal."""
+    return (F.col(money) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """A sum of cents as a sum of money."""
+    return (cents * F.lit(_CENT)).cast(MONEY_SUM)

@@ -1,5 +1,7 @@
 """Strict parsing of JSON payloads."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# The last field of the frame around a payload. No sender knows its name, so none can imitate it.
+_END = f"end_{token_hex(6)}"
+
 # JSON has no numbers for these doubles, so senders write them as strings.
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
@@ -23,11 +28,11 @@ def parse_object(payload: Column, schema: T.StructType | T.MapType) -> Column:
     ``from_json`` stops after the first value and overlooks whatever follows it. So the payload
     is put in a frame whose end the parser has to reach, which makes trailing text an error.
     """
-    framed = F.concat(F.lit('{"body":['), payload, F.lit(',null],"closed":true}'))
-    frame = struct(body=T.ArrayType(schema), closed=T.BooleanType(), error=TEXT)
+    framed = F.concat(F.lit('{"body":['), payload, F.lit(f',null],"{_END}":true}}'))
+    frame = struct(body=T.ArrayType(schema), error=TEXT).add(_END, T.BooleanType())
 
     def unframed(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["body"]) == 2)
+        whole = parsed[_END] & parsed["error"].isNull() & (F.size(parsed["body"]) == 2)
         return F.when(whole, F.get(parsed["body"], 0))
 
     return let(F.from_json(framed, frame, _STRICT_JSON), unframed)

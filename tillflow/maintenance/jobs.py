@@ -18,23 +18,27 @@ from tillflow.maintenance.repeats import write_without_repeats
 from tillflow.maintenance.summary import DailySummary
 from tillflow.operators.frames import union_labelled
 from tillflow.schemas import FEEDS, SALES, WAREHOUSE, Feed
-from tillflow.session import concurrently
+from tillflow.session import concurrently, shuffle_partitions
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.tables import EventTable, Store
 from tillflow.sources.extract import PAUSED_AT, Extract
 from tillflow.workspace import new_folder
 
+# How finely the tables are cut into loads before they are compacted.
+_LOADS_PER_TASK = 4
+_MIN_LOAD_ROWS = 200
+
 
 def compact_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Land both tables load by load, compact them and describe the compacted months."""
+    """Land both tables as small files, compact them and describe the compacted months."""
     extract, output = Extract(spark, folder), new_folder(spark, "compaction")
-    loads = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    loads = _LOADS_PER_TASK * shuffle_partitions(spark)
 
     def land_and_compact(feed: Feed) -> tuple[str, DataFrame]:
         landed = EventTable(spark, f"{output}/landed/{feed.table}", feed)
         rows = extract.stored(feed).withColumn("event_month", month_of("event_time"))
-        by_load = rows.repartitionByRange(loads, "processing_time", "event_id")
-        write_parquet(by_load, landed.root.path, "event_month")
+        load_size = max(rows.count() // loads, _MIN_LOAD_ROWS)
+        write_parquet(rows, landed.root.path, "event_month", maxRecordsPerFile=load_size)
         compacted = compact(landed, f"{output}/compacted/{feed.table}")
         return feed.table, describe_months(compacted.read())
 

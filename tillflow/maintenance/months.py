@@ -11,12 +11,15 @@ from tillflow.functions.measures import row_count, sum_units, total_quantity
 from tillflow.operators.frames import union_labelled
 from tillflow.operators.ranking import first_per_key
 from tillflow.paths import SharedPath
+from tillflow.session import shuffle_partitions
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.tables import FILE_ORDER, EventTable
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
+# A table too small to give every task a full file gets files down to this size.
+MIN_FILE_BYTES = 32 * 2**20
 
 
 def describe_months(rows: DataFrame) -> DataFrame:
@@ -57,9 +60,11 @@ def compact(source: EventTable, path: str, file_bytes: int = TARGET_FILE_BYTES)
         raise FileExistsError(f"{path} exists; compaction writes a new table")
     staged = EventTable(spark, f"{target}.unverified-{uuid4().hex}", source.feed)
 
-    source.create()
+    source.root.make_folder()
     rows = source.read()
-    files = max(math.ceil(sum(month.size() for month in source.root.children()) / file_bytes), 1)
+    size = sum(month.size() for month in source.root.children())
+    busy_tasks = min(shuffle_partitions(spark), size // MIN_FILE_BYTES)
+    files = max(math.ceil(size / file_bytes), busy_tasks, 1)
     # A row's place in the source breaks ties, so that even a mass of copies is split.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     ranges = rows.withColumn("_place", place).repartitionByRange(

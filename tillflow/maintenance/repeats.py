@@ -18,5 +18,5 @@ def write_without_repeats(rows: DataFrame, feed: Feed, path: str) -> EventTable:
     table = EventTable(rows.sparkSession, path, feed, extra_columns=struct(copies=BIGINT).fields)
     if table.root.children():
         raise FileExistsError(f"{path} holds data; the clean rows go to a new table")
-    table.append(without_repeats(rows))
+    table.append(without_repeats(rows), gather=True)
     return table

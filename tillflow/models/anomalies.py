@@ -19,6 +19,8 @@ ASPECTS = ("price", "quantity", "discount", "total", "hour", "cashier")
 
 _SHOWN = ("event_time", "product_id", "store_id", "cashier_id")
 _JUDGED = ("price", "quantity", "discount", "total")
+_OUTER_BAND = 40.0
+_MISSING = -(2**62)
 
 
 def score_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -29,35 +31,33 @@ def score_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     list_prices = catalog.select("product_id", F.col("price").alias("list_price"))
     events = first_deliveries(sales, *_SHOWN, *_JUDGED)
     priced = skew_join(events, list_prices, ["product_id"], ["event_id"], "left")
-    scored = materialize(priced, "priced-sales").withColumn("cells", _cells())
+    scored = materialize(priced.withColumns(_cells()).drop("list_price"), "banded-sales")
 
     model = materialize(_surprises(scored), "usual-sales")
     sizes = model.agg(*(F.count_if(F.col("aspect") == name) for name in ASPECTS)).head()
     for name, size in zip(ASPECTS, sizes, strict=True):
-        histogram = model.where(F.col("aspect") == name).select("cell", "surprise")
-        scored = skew_join(
-            scored.withColumn("cell", F.col(f"cells.{name}")),
-            histogram.withColumnRenamed("surprise", f"{name}_surprise"),
-            ["cell"],
-            ["event_id"],
-            lookup_rows=size,
-        )
+        histogram = model.where(F.col("aspect") == name).select("context", "band", "surprise")
+        histogram = histogram.toDF(*_cell_columns(name), f"{name}_surprise")
+        scored = skew_join(scored, histogram, _cell_columns(name), ["event_id"], lookup_rows=size)
 
     surprises = {name: F.col(f"{name}_surprise") for name in ASPECTS}
-    worst = F.greatest(
-        *(F.struct(by.alias("by"), F.lit(name).alias("aspect")) for name, by in surprises.items())
-    )
+    worst = F.greatest(*surprises.values())
+    reasons = (F.when((by == worst) & (by > 0), name) for name, by in surprises.items())
     return scored.select(
         "event_id",
         *_SHOWN,
         *_JUDGED,
         sum(surprises.values()).alias("score"),
-        F.when(worst["by"] > 0, worst["aspect"]).alias("main_reason"),
+        F.coalesce(*reasons).alias("main_reason"),
         *surprises.values(),
     )
 
 
-def _cells() -> Column:
+def _cell_columns(aspect: str) -> tuple[str, str]:
+    return f"{aspect}_context", f"{aspect}_band"
+
+
+def _cells() -> dict[str, Column]:
     """For each aspect of a sale, its context and its band."""
     price, quantity, discount, total = (F.col(name).cast("double") for name in _JUDGED)
     discount_band = _band(discount * 10)
@@ -69,24 +69,28 @@ def _cells() -> Column:
         "hour": (F.lit(0), hour_of_day("event_time")),
         "cashier": (F.col("store_id"), F.col("cashier_id")),
     }
-    cell_type = "struct<context: bigint, band: bigint>"
-    return F.struct(*(F.struct(*cells[name]).cast(cell_type).alias(name) for name in ASPECTS))
+    return {
+        column: F.coalesce(value.cast("bigint"), F.lit(_MISSING))
+        for aspect, cell in cells.items()
+        for column, value in zip(_cell_columns(aspect), cell, strict=True)
+    }
 
 
-def _band(value: Column, limit: float = 40.0) -> Column:
+def _band(value: Column) -> Column:
     """The nearest whole number, with all extremes gathered in the two outer bands."""
-    return F.when(value < -limit, -limit).when(value > limit, limit).otherwise(F.rint(value))
+    bounded = F.greatest(F.least(value, F.lit(_OUTER_BAND)), F.lit(-_OUTER_BAND))
+    return F.when(value.isNotNull(), F.rint(bounded))
 
 
 def _doublings(value: Column) -> Column:
     """Bands that each hold twice the values of the one below, and one for zero and less."""
-    return _band(F.when(value <= 0, float("-inf")).otherwise(F.log2(value)))
+    return F.when(value <= 0, -_OUTER_BAND).otherwise(_band(F.log2(value)))
 
 
 def _surprises(sales: DataFrame) -> DataFrame:
-    cells = sales.select("cells.*").unpivot([], list(ASPECTS), "aspect", "cell")
-    counts = cells.groupBy("aspect", "cell").count()
-    counts = counts.withColumn("context", F.struct("aspect", "cell.context"))
-    peaks = counts.groupBy("context").agg(F.max("count").alias("peak"))
+    cells = (part for name in ASPECTS for part in (F.lit(name), *_cell_columns(name)))
+    cell = ("aspect", "context", "band")
+    counts = sales.select(F.stack(F.lit(len(ASPECTS)), *cells).alias(*cell)).groupBy(*cell).count()
+    peaks = counts.groupBy("aspect", "context").agg(F.max("count").alias("peak"))
     surprise = F.log(F.col("peak") / F.col("count")).alias("surprise")
-    return counts.join(peaks, "context").select("aspect", "cell", surprise)
+    return counts.join(peaks, ["aspect", "context"]).select(*cell, surprise)

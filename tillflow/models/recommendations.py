@@ -73,8 +73,8 @@ class Recommender:
 
     def _popular_candidates(self) -> DataFrame:
         """For a customer of ``n`` products the ``n + count`` most popular, so ``count`` are new."""
-        scan = SlicedScan(keys=[], order=[F.desc("count"), "product_id"])
-        products = scan.cut(self.purchases.groupBy("product_id").count())
+        scan = SlicedScan(keys=[], order=[-F.col("count"), "product_id"])
+        products = scan.cut(materialize(self.purchases.groupBy("product_id").count(), "buyers"))
         share = (F.col("count") / products.agg(F.sum("count")).scalar()).alias("share")
         ranked = scan.running_sums(products, {"popularity": F.lit(1)})
         ranking = materialize(ranked.select("popularity", "product_id", share), "popularity")

@@ -62,12 +62,14 @@ def _centres(points: DataFrame, count: int) -> list[list[float]]:
         F.array(*map(F.avg, axes)).alias("point"), F.count("*").alias("weight")
     )
     cells = materialize(cells.select("point", "weight"), "customer-grid")
-    if cells.isEmpty():
-        return [[0.0] * len(FEATURES)]
-    kmeans = KMeans(k=count, weightCol="weight", seed=SEED, maxIter=50, tol=CELL / 5)
-    model = kmeans.fit(cells.withColumn("features", array_to_vector(F.col("point"))))
+    centres = [cell.point for cell in cells.head(count + 1)] or [[0.0] * len(FEATURES)]
+    # With no more cells than segments there is nothing to learn, and k-means would fail.
+    if len(centres) > count:
+        kmeans = KMeans(k=count, weightCol="weight", seed=SEED, maxIter=50, tol=CELL / 5)
+        model = kmeans.fit(cells.withColumn("features", array_to_vector(F.col("point"))))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     # Segments are numbered by rising revenue.
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[-1])
+    return sorted(centres, key=lambda centre: centre[::-1])
 
 
 def _nearest(centres: list[list[float]]) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, NumericType, StructField
+from pyspark.sql.types import DataType, MapType, NumericType
 
 from tillflow.functions.binding import let
 from tillflow.functions.measures import sum_units
@@ -19,36 +19,25 @@ _JSON_TYPES = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolea
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Count each column's nulls, blank strings, negative numbers and distinct values, exactly.
 
-    One scan turns the rows into cells, which are counted by column and value. A value keeps its
-    type, and a column's values spread over all tasks.
+    The columns of each type are read together and counted by value, so every column is read once,
+    a value keeps its type, and a column's values spread over all tasks.
     """
-    kinds = dict.fromkeys(field.dataType for field in rows.schema)
-    slots = {kind: f"value_{index}" for index, kind in enumerate(kinds)}
-
-    def cell(field: StructField) -> Column:
-        value = rows[field.name]
-        flaw = F.when(value.isNull(), "null")
-        if field.dataType == TEXT:
-            flaw = flaw.when(F.trim(value) == "", "blank")
-        if isinstance(field.dataType, NumericType):
-            flaw = flaw.when(value < 0, "negative")
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            flaw.alias("flaw"),
-            *(
-                (value if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-                for kind, slot in slots.items()
-            ),
-        )
+    value, size = F.col("value"), F.col("count")
 
-    cells = rows.select(F.inline(F.array(*map(cell, rows.schema))))
-    values = cells.groupBy(*cells.columns).count()
+    def distinct_values(kind: DataType) -> DataFrame:
+        names = [field.name for field in rows.schema if field.dataType == kind]
+        is_blank = F.trim(value) == "" if kind == TEXT else F.lit(False)
+        is_negative = value < 0 if isinstance(kind, NumericType) else F.lit(False)
+        flaw = F.when(value.isNull(), "null").when(is_blank, "blank").when(is_negative, "negative")
+        cells = rows.unpivot([], names, "column_name", "value")
+        return cells.groupBy(*cells.columns).count().select("column_name", size, flaw.alias("flaw"))
+
+    kinds = dict.fromkeys(field.dataType for field in rows.schema)
     # Every column is listed, also those of an empty table.
     names = literal_rows(rows.sparkSession, struct(column_name=TEXT), list(zip(rows.columns)))
-
-    size, flaw = F.col("count"), F.col("flaw")
+    flaw = F.col("flaw")
     return (
-        union_all([values, names])
+        union_all([*map(distinct_values, kinds), names])
         .groupBy("column_name")
         .agg(
             sum_units(size).alias("row_count"),

@@ -2,24 +2,26 @@
 
 No basket is gathered into one row, and a large basket is not expanded into all of its pairs.
 Two items that share ``n`` baskets also share one that is not among the ``n - 1`` largest of
-either (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Items are therefore matched up
-only outside their largest baskets, and the pairs found there are then looked up in the others.
+either (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). An item therefore defers those
+baskets if they dwarf its others, and only the partners that it meets elsewhere are looked up there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.frames import union_all
+from tillflow.operators.frames import having, union_all
 from tillflow.operators.joins import skew_join
 from tillflow.operators.ranking import top_per_group
 from tillflow.workspace import materialize
 
 # The items of a basket are matched in tiles of about this many by this many.
 TILE = 64
+# Looking a partner up in a basket costs about as much as matching this many.
+_LOOK_UP_COST = 4
 
 # A member says that a basket holds all items of ``stem`` and the later ``item``.
 _MEMBER = ["stem", "basket", "item"]
-_GROUP = ["stem", "basket"]
+_GROUP = ["basket", "stem"]
 _PAIR = ["stem", "first", "second"]
 
 
@@ -72,34 +74,57 @@ def _large_groups(members: DataFrame, tile: int) -> DataFrame | None:
 def _matches(members: DataFrame, large: DataFrame | None, min_baskets: int, tile: int) -> DataFrame:
     """One row for each basket of each pair that may be frequent."""
     if large is None:
-        return _matches_in_tiles(members.withColumn("tiles", F.lit(1)))
-
-    sized = materialize(skew_join(members, large, _GROUP, ["item"], "left"), "sized-members")
-    in_large = sized.where(F.col("size").isNotNull())
-    largest = top_per_group(in_large, ["stem", "item"], [F.desc("size"), "basket"], min_baskets - 1)
-    deferred = materialize(largest.select(*_MEMBER), "deferred-members")
-    matched = sized.join(deferred, _MEMBER, "anti")
-    tiles = F.coalesce(F.ceil(F.col("size") / tile), F.lit(1))
-    direct = _matches_in_tiles(matched.withColumn("tiles", tiles))
-    pairs = direct.select(*_PAIR).distinct()
-
-    def looked_up(own: str, other: str, others: DataFrame) -> DataFrame:
-        asked = skew_join(pairs, deferred.withColumnRenamed("item", own), ["stem", own], [other])
-        return asked.join(others.withColumnRenamed("item", other), [*_GROUP, other], "semi")
-
-    return union_all(
-        [direct, looked_up("first", "second", members), looked_up("second", "first", matched)]
-    )
+        return _ascending(_match(members, members, _GROUP))
+
+    sized = skew_join(members, large, _GROUP, ["item"], "left")
+    deferred = materialize(_deferred(having(sized, "size"), min_baskets), "deferred-members")
+    tiles = F.coalesce(F.ceil(F.col("size") / tile), F.lit(1)).alias("tiles")
+    matched = materialize(sized.join(deferred, _MEMBER, "anti").select(*_MEMBER, tiles), "members")
+    return union_all([_ascending(_match_in_tiles(matched, matched)), _look_up(deferred, matched)])
+
+
+def _deferred(in_large: DataFrame, min_baskets: int) -> DataFrame:
+    """Of each item's largest baskets, those that cost more to match than to look into."""
+    size, item = F.col("size"), ["item", "stem"]
+    totals = in_large.groupBy(*item).agg(F.sum(size).alias("total"))
+    largest = top_per_group(in_large, item, [size.desc(), "basket"], min_baskets - 1)
+    partners = F.col("total") - F.sum(size).over(Window.partitionBy(*item))
+    weighed = largest.join(totals, item).withColumn("partners", partners)
+    return weighed.where(size > F.col("partners") * _LOOK_UP_COST).select(*_MEMBER)
+
+
+def _look_up(deferred: DataFrame, matched: DataFrame) -> DataFrame:
+    """The matches in deferred baskets of the pairs that also meet somewhere else."""
+    deferring = matched.join(deferred.select("stem", "item").distinct(), ["stem", "item"], "semi")
+    partners = _match_in_tiles(deferring, matched).select(*_PAIR).distinct()
+    own_baskets = deferred.withColumnRenamed("item", "first")
+    asked = skew_join(partners, own_baskets, ["stem", "first"], ["second"])
 
+    def found_in(members: DataFrame) -> DataFrame:
+        return asked.join(members.withColumnRenamed("item", "second"), [*_GROUP, "second"], "semi")
 
-def _matches_in_tiles(members: DataFrame) -> DataFrame:
+    # Where both items deferred a basket, both ask about it, and one answer is enough.
+    ordered = {"first": F.least("first", "second"), "second": F.greatest("first", "second")}
+    return union_all([found_in(matched).withColumns(ordered), _ascending(found_in(deferred))])
+
+
+def _match_in_tiles(firsts: DataFrame, seconds: DataFrame) -> DataFrame:
     """Match the members of each basket on a grid of ``tiles`` by ``tiles`` join keys."""
     own = F.pmod(F.xxhash64("item"), F.col("tiles"))
     every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1))
-    firsts = members.select(*_GROUP, "item", own, every).toDF(*_GROUP, "first", "row", "column")
-    seconds = members.select(*_GROUP, "item", own, every).toDF(*_GROUP, "second", "column", "row")
+    by_row = firsts.select(*_MEMBER, own.alias("row"), every.alias("column"))
+    by_column = seconds.select(*_MEMBER, own.alias("column"), every.alias("row"))
+    return _match(by_row, by_column, [*_GROUP, "row", "column"])
+
+
+def _match(firsts: DataFrame, seconds: DataFrame, keys: list[str]) -> DataFrame:
+    """Join members on keys that no more than about one tile of either side shares."""
     return (
-        firsts.join(seconds, [*_GROUP, "row", "column"])
-        .where(F.col("first") < F.col("second"))
+        firsts.withColumnRenamed("item", "first")
+        .join(seconds.withColumnRenamed("item", "second"), keys)
         .select(*_PAIR, "basket")
     )
+
+
+def _ascending(matches: DataFrame) -> DataFrame:
+    return matches.where(F.col("first") < F.col("second"))

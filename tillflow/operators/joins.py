@@ -13,6 +13,8 @@ TASK_ROWS_SETTING = "spark.tillflow.join.hotKeyRowsPerTask"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 _DEFAULT_TASK_ROWS = 1_000_000
 _HOT_KEYS = 10_000
+# Salts are hashed onto tasks, where some collide. Several small ones for each task even that out.
+_SALTS_PER_TASK = 8
 
 
 def skew_join(
@@ -36,14 +38,14 @@ def skew_join(
         return large.join(F.broadcast(lookup), list(keys), how)
 
     hot = _hot_keys(large, keys, int(settings.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
-    tasks = F.coalesce("_tasks", F.lit(1))
+    salts = F.coalesce(F.col("_tasks") * _SALTS_PER_TASK, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_tasks")
 
-    spread = salted(large, F.pmod(F.xxhash64(*spread_by), tasks))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    spread = salted(large, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

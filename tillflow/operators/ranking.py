@@ -24,14 +24,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def first_per_key(rows: DataFrame, key: str, order: Order, *measures: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, key: str, order: Sequence[str], *measures: Column) -> DataFrame:
     """The least row of each key by ``order``, with any ``measures`` over all of the key's rows.
 
-    This is an aggregate, so each task reduces its own copies of a key before the shuffle.
+    This is an aggregate, so each task reduces its own copies of a key before the shuffle. The
+    other columns settle ties, so a task that is run again picks the same row.
     """
-    first = F.min_by(F.struct(*rows.drop(key).columns), F.struct(*order)).alias("_first")
+    first = F.min(F.struct(*order, *rows.drop(key, *order).columns)).alias("_first")
     grouped = rows.groupBy(key).agg(first, *measures)
-    return grouped.select(key, "_first.*", *grouped.columns[2:])
+    kept = (F.col("_first")[name].alias(name) for name in rows.drop(key).columns)
+    return grouped.select(key, *kept, *grouped.columns[2:])
 
 
 def first_deliveries(rows: DataFrame, *columns: str) -> DataFrame:

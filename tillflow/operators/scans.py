@@ -1,8 +1,8 @@
 """Running calculations over groups that may be too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are first cut into slices of about
-equal size along the sort order, wherever the groups begin and end. The window then runs within
-each slice, and a group that spans several slices hands a one-row summary from each to the next.
+A plain window sends a whole group to one task. Here the large groups are first cut into slices of
+about equal size along the sort order. The window then runs within each slice, and each slice
+hands a one-row summary to those after it. The rows are shuffled once, as for a plain window.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,23 +13,46 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import shifted
-from tillflow.operators.frames import having, union_all
+from tillflow.operators.frames import computed_once, having, union_all
+from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
 SLICE = "_slice"
 
+_SLICES_PER_TASK = 4
+_MAX_SLICES = 2**14
+_SAMPLED_PER_SLICE = 16
+
 
 @dataclass(frozen=True)
 class SlicedScan:
-    """A pass over each group of ``keys`` in the given ``order``; no keys make one group."""
+    """A pass over each group of ``keys`` in ascending ``order``; no keys make one group."""
 
     keys: Sequence[str]
     order: Sequence[Column | str]
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Number the slices. They are written down because their bounds come from a sample."""
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
+    def cut(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Number the slices of the large groups; in all other groups the slice is null.
+
+        The cuts are placed by a sample of ``rows``, or of rows ``like`` them that are cheaper to
+        read. The sample decides only how even the slices are, never what the result is.
+        """
+        group = F.xxhash64(F.lit(0), *self.keys)
+        position = F.struct(group.alias("group"), *self.order)
+        positions = (rows if like is None else like).select(position.alias("position"))
+        large_groups, cuts = _even_cuts(positions)
+        kind = positions.schema["position"].dataType.simpleString()
+
+        # A binary search among the cuts. Each step finds one more bit of the slice's number.
+        found = F.col("_found")
+        rows = rows.withColumns(
+            {"_position": position.cast(kind), "_found": F.when(group.isin(large_groups), 0)}
+        )
+        for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+            pivots = F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]")
+            passed = F.get(F.from_json(pivots, f"array<{kind}>"), found) <= F.col("_position")
+            rows = rows.withColumn("_found", found * 2 + F.when(passed, 1).otherwise(0))
+        return computed_once(rows, SLICE, found).drop("_position", "_found")
 
     @property
     def in_slice(self) -> WindowSpec:
@@ -48,54 +71,55 @@ class SlicedScan:
         return slices.rowsBetween(Window.unboundedPreceding, -1)
 
     def summarize(self, rows: DataFrame, summaries: Mapping[str, Column]) -> DataFrame:
-        """One row of aggregates for each group and slice."""
+        """One row of aggregates for each slice of a large group."""
         named = (summary.alias(name) for name, summary in summaries.items())
-        return rows.groupBy(*self.keys, SLICE).agg(*named)
+        return having(rows, SLICE).groupBy(*self.keys, SLICE).agg(*named)
 
     def carry_in(
         self, rows: DataFrame, summaries: DataFrame, carried: Mapping[str, Column]
     ) -> DataFrame:
         """Give each row the ``carried`` aggregates over its group's earlier slices, or nulls.
 
-        Only the first group of a slice can have begun earlier, so the broadcast holds at most
-        one row for each slice.
+        The broadcast holds at most two rows for each cut, whatever the size of the table.
         """
         group = F.struct(*self.keys, SLICE).alias("_group")
-        earlier = {"_continued": F.count("*"), **carried}
         openings = summaries.select(
-            group, *(value.over(self.earlier_slices).alias(name) for name, value in earlier.items())
+            group, *(value.over(self.earlier_slices).alias(name) for name, value in carried.items())
         )
-        openings = openings.where(F.col("_continued") > 0).drop("_continued")
         return rows.select("*", group).join(F.broadcast(openings), "_group", "left").drop("_group")
 
     def running_sums(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add to rows that were ``cut`` the sum of each value up to and including the row."""
         before = {name: f"_before_{name}" for name in values}
         totals = self.summarize(rows, {before[name]: F.sum(values[name]) for name in values})
-        carried = self.carry_in(rows, totals, {name: F.sum(name) for name in before.values()})
-        sums = {
-            name: F.zeroifnull(F.sum(value).over(self.so_far)) + F.zeroifnull(before[name])
-            for name, value in values.items()
-        }
+        local = rows.withColumns(
+            {name: F.sum(value).over(self.so_far) for name, value in values.items()}
+        )
+        carried = self.carry_in(local, totals, {name: F.sum(name) for name in before.values()})
+        sums = {name: F.zeroifnull(name) + F.zeroifnull(before[name]) for name in values}
         return carried.withColumns(sums).drop(*before.values())
 
 
-def as_of_join(events: DataFrame, history: DataFrame, key: str, into: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, history: DataFrame, key: str, into: str, like: DataFrame | None = None
+) -> DataFrame:
     """Attach to each event the last ``history`` row of its key at or before its time.
 
     Both sides have an ``event_time`` and a unique ``event_id``, the greater of which wins a tie.
     The match is the struct column ``into``; it is null if there is none or the key is null.
+    ``like`` may stand in for both sides where the cuts are placed.
     """
     position = ("event_time", "event_id")
     details = history.drop(key, *position).columns
     known = having(history, key).select(key, *position, F.struct(*position, *details).alias(into))
+    timeline = union_all([known, events]).withColumn("_asks", F.col(into).isNull())
     scan = SlicedScan([key], ["event_time", "_asks", "event_id"])
-    timeline = scan.cut(union_all([known, events]).withColumn("_asks", F.col(into).isNull()))
+    timeline = scan.cut(timeline, None if like is None else like.withColumn("_asks", F.lit(True)))
 
     closing = scan.summarize(timeline, {"_closing": F.max(into)})
-    timeline = scan.carry_in(timeline, closing, {"_opening": F.max("_closing")})
-    match = F.coalesce(F.last(into, ignorenulls=True).over(scan.so_far), "_opening")
-    return timeline.withColumn(into, match).where("_asks").select(*events.columns, into)
+    local = timeline.withColumn(into, F.last(into, ignorenulls=True).over(scan.so_far))
+    matched = scan.carry_in(local.where("_asks"), closing, {"_opening": F.max("_closing")})
+    return matched.select(*events.columns, F.coalesce(into, "_opening").alias(into))
 
 
 def sums_after(starts: DataFrame, amounts: DataFrame, key: str, span: timedelta) -> DataFrame:
@@ -112,8 +136,9 @@ def sums_after(starts: DataFrame, amounts: DataFrame, key: str, span: timedelta)
     )
     readings = starts.select("*", F.inline(edges))
     ties = starts.drop(key, "event_time").columns
-    scan = SlicedScan([key], ["_at", F.asc_nulls_last("_sign"), *ties])
-    timeline = scan.cut(union_all([readings, amounts.withColumnRenamed("event_time", "_at")]))
+    timeline = union_all([readings, amounts.withColumnRenamed("event_time", "_at")])
+    scan = SlicedScan([key], ["_at", F.col("_sign").isNull(), *ties])
+    timeline = scan.cut(materialize(timeline, "timeline"))
 
     totals = scan.running_sums(timeline, {name: F.col(name) for name in names})
     return (
@@ -121,3 +146,14 @@ def sums_after(starts: DataFrame, amounts: DataFrame, key: str, span: timedelta)
         .groupBy(*starts.columns)
         .agg(*(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in names))
     )
+
+
+def _even_cuts(positions: DataFrame) -> tuple[list[int], list[str]]:
+    """The groups to cut, and a bounded number of evenly spaced positions, ascending, as JSON."""
+    slices = min(shuffle_partitions(positions.sparkSession) * _SLICES_PER_TASK, _MAX_SLICES)
+    fraction = min(slices * _SAMPLED_PER_SLICE / max(positions.count(), 1), 1.0)
+    sampled = F.sort_array(F.collect_list("position"))
+    spaced = F.filter(sampled, lambda _, at: (at + 1) % _SAMPLED_PER_SLICE == 0)
+    cuts = F.slice(spaced, 1, slices)
+    described = F.array_distinct(cuts["group"]), F.transform(cuts, lambda cut: F.to_json(cut))
+    return positions.sample(fraction, seed=0).agg(*described).head()

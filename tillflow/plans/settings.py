@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import Any
 
@@ -52,14 +52,20 @@ class Settings:
     def from_toml(cls, path: str | Path) -> Settings:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         topics = {
-            _choose(FEEDS_BY_NAME, name): _choose(TOPIC_FORMATS, topic.pop("format"))(**topic)
+            _choose(FEEDS_BY_NAME, name): _build(_choose(TOPIC_FORMATS, topic.pop("format")), topic)
             for name, topic in values.pop("topics", {}).items()
         }
         rules = {
             rule: _choose(_NAMED_RULES[rule], value) if rule in _NAMED_RULES else value
             for rule, value in values.pop("rules", {}).items()
         }
-        return cls(**values, topics=topics, rules=LoadRules(**rules))
+        return _build(cls, values | {"topics": topics, "rules": _build(LoadRules, rules)})
+
+
+def _build(kind: type, values: Mapping[str, Any]) -> Any:
+    """Make a dataclass from a table of the file, refusing names that it does not have."""
+    known = {declared.name: declared for declared in fields(kind) if declared.init}
+    return kind(**{_choose(known, name).name: value for name, value in values.items()})
 
 
 def _choose(choices: Mapping[str, Any], name: str) -> Any:

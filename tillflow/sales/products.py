@@ -10,6 +10,7 @@ from tillflow.operators.frames import having
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.scans import SlicedScan
 from tillflow.schemas import MONEY_SUM
+from tillflow.workspace import materialize
 
 # A product is in the first class whose percentage exceeds the revenue ranked before it.
 CLASS_A_PERCENT = 80
@@ -49,12 +50,14 @@ def margins(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def abc_classes(sales: DataFrame) -> DataFrame:
     """Rank all products with positive revenue and class them A, B or C by cumulative share."""
-    earners = having(sales, "product_id").groupBy("product_id").agg(revenue())
-    scan = SlicedScan(keys=[], order=[F.desc("revenue"), "product_id"])
-    ordered = scan.cut(earners.where(F.col("revenue") > 0))
-    ranked = scan.running_sums(ordered, {"rank": F.lit(1), "cumulative_revenue": F.col("revenue")})
+    products = having(sales, "product_id").groupBy("product_id").agg(revenue())
+    earners = materialize(products.where(F.col("revenue") > 0), "product-revenues")
+    scan = SlicedScan(keys=[], order=[-F.col("revenue"), "product_id"])
+    ranked = scan.running_sums(
+        scan.cut(earners), {"rank": F.lit(1), "cumulative_revenue": F.col("revenue")}
+    )
 
-    total = ordered.agg(F.sum("revenue")).scalar()
+    total = earners.agg(F.sum("revenue")).scalar()
     before = (F.col("cumulative_revenue") - F.col("revenue")) * 100
     abc_class = (
         F.when(before < total * CLASS_A_PERCENT, "A")

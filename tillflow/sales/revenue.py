@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import EPOCH, HOUR, day_of, in_utc, instant, micros, month_of
@@ -15,7 +15,8 @@ from tillflow.functions.measures import (
     sum_units,
     total_quantity,
 )
-from tillflow.operators.frames import having, since, union_all
+from tillflow.functions.money import from_cents, in_cents
+from tillflow.operators.frames import having, union_all
 from tillflow.schemas import INT, MONEY_SUM, struct
 from tillflow.session import literal_rows
 
@@ -55,35 +56,48 @@ def rollup(sales: DataFrame) -> DataFrame:
 def trailing_day_by_store(sales: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """Every store's sales in each hour of a period, and in the 24 hours that end with it.
 
-    Empty hours are included. A store's window holds one row for each hour, whatever it sold.
+    Empty hours are included. A store's window holds one row for each hour, whatever it sold. Its
+    trailing sum takes in each new hour and gives up the one that falls out.
     """
     first, last = ((in_utc(hour) - EPOCH) // HOUR for hour in (first_hour, last_hour))
     lead_in = first - (TRAILING_HOURS - 1)
     hour_no = F.floor(F.unix_seconds("event_time") / HOUR.total_seconds())
-    in_stores = having(sales, "store_id")
-    hourly = (
-        since(in_stores, EPOCH + lead_in * HOUR)
-        .where(F.col("event_time") < instant(EPOCH + (last + 1) * HOUR))
-        .groupBy("store_id", hour_no.alias("hour_no"))
-        .agg(F.sum("quantity").alias("quantity"), F.sum("total").alias("total"))
+    # Sales outside the period only make their store known. They go to an hour just after it.
+    hour_no = F.when(hour_no.between(lead_in, last), hour_no).otherwise(last + 1)
+    sold = (
+        having(sales, "store_id")
+        .groupBy("store_id", hour_no.alias("sold_in"))
+        .agg(F.sum("quantity").alias("quantity"), F.sum(in_cents("total")).alias("cents"))
     )
-    every_hour = F.explode(F.sequence(F.lit(lead_in), F.lit(last))).alias("hour_no")
-    calendar = in_stores.select("store_id").distinct().select("store_id", every_hour)
+
+    # Each hour with sales stands in for the empty ones after it, and the first for those before.
+    hours = Window.partitionBy("store_id").orderBy("sold_in")
+    start = F.when(F.lag("sold_in").over(hours).isNull(), lead_in).otherwise(F.col("sold_in"))
+    end = F.lead("sold_in", default=last + 2).over(hours) - 1
+    own = {
+        name: F.zeroifnull(F.when(F.col("hour_no") == F.col("sold_in"), F.col(name)))
+        for name in ("quantity", "cents")
+    }
     filled = (
-        union_all([hourly, calendar])
-        .repartition("store_id")
-        .groupBy("store_id", "hour_no")
-        .agg(total_quantity(), revenue())
+        sold.withColumn("covered", F.sequence(start, end))
+        .withColumn("hour_no", F.explode("covered"))
+        .select("store_id", "hour_no", *(value.alias(name) for name, value in own.items()))
     )
 
-    trailing = Window.partitionBy("store_id").orderBy("hour_no").rowsBetween(1 - TRAILING_HOURS, 0)
-    return (
-        filled.withColumn("quantity_24h", F.sum("total_quantity").over(trailing))
-        .withColumn("revenue_24h", F.sum("revenue").over(trailing))
-        .where(F.col("hour_no").between(first, last))
-        .withColumn("hour_no", F.timestamp_micros(F.col("hour_no") * micros(HOUR)))
-        .withColumnRenamed("hour_no", "hour")
-    )
+    in_order = Window.partitionBy("store_id").orderBy("hour_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def trailing(name: str) -> Column:
+        return F.sum(F.col(name) - F.lag(name, TRAILING_HOURS, 0).over(in_order)).over(so_far)
+
+    return filled.select(
+        "store_id",
+        F.timestamp_micros(F.col("hour_no") * micros(HOUR)).alias("hour"),
+        F.col("quantity").alias("total_quantity"),
+        from_cents(F.col("cents")).alias("revenue"),
+        trailing("quantity").alias("quantity_24h"),
+        from_cents(trailing("cents")).alias("revenue_24h"),
+    ).where(F.col("hour").between(instant(EPOCH + first * HOUR), instant(EPOCH + last * HOUR)))
 
 
 def week_over_week(sales: DataFrame) -> DataFrame:

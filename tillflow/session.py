@@ -40,6 +40,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a session setting for a block. Of several threads, the last to leave restores it."""

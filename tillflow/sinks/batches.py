@@ -5,13 +5,15 @@ A batch is therefore first written to a hidden folder and sealed, and only then
 A second attempt finishes the moves of the first instead of writing its own files.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from uuid import uuid4
 
 from tillflow.paths import SharedPath
 
 _SEAL = "_SEALED"
+_MOVES_AT_ONCE = 16
 
 
 class Batch(NamedTuple):
@@ -75,11 +77,16 @@ class BatchFolder:
 
 def _move_files(source: SharedPath, target: SharedPath) -> list[str]:
     """Move data files, keeping their partition folders; return the names under ``source``."""
-    target.make_folder()
     entries = source.children()
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda move: SharedPath.move_to(*move), _moves(entries, target)))
+    return [entry.name for entry in entries]
+
+
+def _moves(entries: list[SharedPath], target: SharedPath) -> Iterator[tuple[SharedPath, ...]]:
+    target.make_folder()
     for entry in entries:
         if "=" in entry.name:
-            _move_files(entry, target / entry.name)
+            yield from _moves(entry.children(), target / entry.name)
         else:
-            entry.move_to(target / entry.name)
-    return [entry.name for entry in entries]
+            yield entry, target / entry.name

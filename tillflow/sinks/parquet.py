@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from tillflow.session import overriding
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str, **options: int | str) -> None:
     """Write to a new folder, with timestamps in microseconds.
 
     Spark's default, INT96, has no minimum and maximum per row group, so readers could not
     profit from files that are sorted by time.
     """
     with overriding(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)

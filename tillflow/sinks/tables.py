@@ -58,17 +58,17 @@ class AppendTable:
         """The folder of one partition."""
         return self.root / f"{self.partition_column}={value}"
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> None:
         """Add rows. Offering the same ``batch`` again adds nothing.
 
-        Nearly all rows of a load belong to one partition. Rebalancing splits that one over many
-        tasks, and gathers the few late rows of each other partition into one file.
+        Nearly all rows of a load belong to one partition, so nothing is shuffled: each task sorts
+        and writes its own rows. Ask to ``gather`` rows whose partitions are scattered over all
+        tasks, which would leave many small files. A large partition is still split.
         """
-        arranged = (
-            rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-            .hint("rebalance", self.partition_column)
-            .sortWithinPartitions(self.partition_column, *self.file_order)
-        )
+        arranged = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if gather:
+            arranged = arranged.hint("rebalance", self.partition_column)
+        arranged = arranged.sortWithinPartitions(self.partition_column, *self.file_order)
         self._batches.add(
             batch or Batch.one_off(),
             lambda path: write_parquet(arranged, path, self.partition_column),
@@ -96,17 +96,9 @@ class EventTable(AppendTable):
         self.feed = feed
         self.namespace = namespace
 
-    def create(self) -> None:
-        """Create the folder and the catalog entry where they are missing."""
-        self.root.make_folder()
-        if self.namespace:
-            self.namespace.create_table(
-                self.feed.table, self.schema, self.root.path, self.partition_column
-            )
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> None:
         """Add rows of any age, each to the month of its event."""
-        super().append(rows.withColumn("event_month", month_of("event_time")), batch)
+        super().append(rows.withColumn("event_month", month_of("event_time")), batch, gather)
 
     def _announce(self, partitions: list[str]) -> None:
         if self.namespace and partitions:
@@ -139,12 +131,21 @@ class Store:
 
     def set_up(self) -> list[str]:
         """Create what is missing and list the tables. No topic is contacted and no row changed."""
-        if self.namespace:
-            self.namespace.create(f"{self.path}/namespace")
         for table in self.tables.values():
-            table.create()
+            table.root.make_folder()
+        self.register()
         return self.namespace.tables() if self.namespace else [feed.table for feed in FEEDS]
 
+    def register(self) -> None:
+        """Enter the tables that exist as folders into a catalog that does not know them yet."""
+        existing = [table for table in self.tables.values() if table.root.exists()]
+        if self.namespace and existing:
+            self.namespace.create(f"{self.path}/namespace")
+            for table in existing:
+                self.namespace.create_table(
+                    table.feed.table, table.schema, table.root.path, table.partition_column
+                )
+
     def progress(self, reader: str) -> str:
         """The folder in which one stream records how far it has read."""
         return f"{self.path}/progress/{reader}"

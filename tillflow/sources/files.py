@@ -13,6 +13,8 @@ _OPTIONS = {
     # By default Spark passes over a new file that is dated a week before the newest one.
     "maxFileAge": "36500d",
 }
+# A backlog is taken in batches of this size, oldest files first, so a stop loses little work.
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(128 * 2**30)}
 
 
 def stream_files(
@@ -27,5 +29,7 @@ def stream_files(
     if location.is_file():
         # The file source takes a folder or a pattern, so a file is named by a pattern.
         path = f"{location.parent}/{{{location.name}}}"
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(**{**_OPTIONS, **(options or {})}).load(path)
+    options = {**_OPTIONS, **(options or {})}
+    if "maxFilesPerTrigger" not in options:
+        options = _BATCH_LIMIT | options
+    return spark.readStream.format(file_format).schema(schema).options(**options).load(path)

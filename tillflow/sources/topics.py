@@ -55,6 +55,9 @@ class KafkaTopic(Topic):
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
+            # Bounds the batches of a backlog, and splits a busy shard over many tasks.
+            "maxOffsetsPerTrigger": "1000000000",
+            "maxRecordsPerPartition": "500000",
             **self.options,
         }
 

@@ -35,16 +35,36 @@ def daily_balances(movements: DataFrame) -> DataFrame:
 
 
 def most_moved_by_day(movements: DataFrame, count: int = 5, days: int = 7) -> DataFrame:
-    """For each warehouse and day, the most moved products over the trailing ``days``."""
-    report_dates = F.explode(F.array(*(F.date_add("event_date", ahead) for ahead in range(days))))
-    trailing = (
+    """For each warehouse and day, the most moved products over the trailing ``days``.
+
+    A product's totals change only when a day enters or leaves the window, so they are kept as
+    spans of days. Products with the same span compete on every day of it, and only the first
+    ``count`` of them can ever lead. Only those are expanded to single days.
+    """
+    signs = F.inline(
+        F.array(
+            F.struct(F.col("event_date").alias("first_day"), F.lit(1).alias("sign")),
+            F.struct(F.date_add("event_date", days).alias("first_day"), F.lit(-1).alias("sign")),
+        )
+    )
+    sign, so_far = F.col("sign"), Window.partitionBy(*POSITION).orderBy("first_day")
+    spans = (
         daily_flows(movements)
-        .withColumn("report_date", report_dates)
-        .groupBy("warehouse", "report_date", "product_id")
-        .agg(F.sum("incoming").alias("incoming"), F.sum("outgoing").alias("outgoing"))
+        .select("*", signs)
+        .select(
+            *POSITION,
+            "first_day",
+            F.date_sub(F.lead("first_day").over(so_far), 1).alias("last_day"),
+            F.sum(sign).over(so_far).alias("days_in_window"),
+            F.sum(sign * F.col("incoming")).over(so_far).alias("incoming"),
+            F.sum(sign * F.col("outgoing")).over(so_far).alias("outgoing"),
+        )
+        .where((F.col("days_in_window") > 0) & (F.col("last_day") >= F.col("first_day")))
     )
     order = [(F.col("incoming") + F.col("outgoing")).desc(), "product_id"]
-    return top_per_group(trailing, ["warehouse", "report_date"], order, count).select(
+    contenders = top_per_group(spans, ["first_day", "last_day", "warehouse"], order, count)
+    daily = contenders.withColumn("report_date", F.explode(F.sequence("first_day", "last_day")))
+    return top_per_group(daily, ["report_date", "warehouse"], order, count).select(
         "warehouse", "report_date", "rank", "product_id", "incoming", "outgoing"
     )
 

@@ -28,7 +28,7 @@ def remaining_lots(movements: DataFrame, as_of: datetime | None = None) -> DataF
     events = until(_stock_events(movements), as_of).where(F.col("quantity") > 0)
     scan = SlicedScan(POSITION, ["is_lot", "event_time", "event_id"])
     ordered = scan.cut(
-        events.select(*POSITION, is_supply().alias("is_lot"), "event_time", "event_id", "change")
+        events.withColumn("is_lot", is_supply()), like=movements.withColumn("is_lot", is_supply())
     )
     return (
         scan.running_sums(ordered, {"balance": F.col("change")})
@@ -51,7 +51,7 @@ def stockouts(movements: DataFrame) -> DataFrame:
     """
     scan = SlicedScan(POSITION, ["event_time", "event_id"])
     events = _stock_events(movements).select(*POSITION, "event_time", "event_id", "change")
-    replayed = _with_floored_stock(scan.cut(events), scan)
+    replayed = _with_floored_stock(scan.cut(events, like=movements), scan)
 
     # A piece is what one slice holds of a spell and of the stocked time after it.
     is_empty = F.col("stock") == 0

@@ -16,6 +16,7 @@ from tillflow.functions.measures import (
     total_quantity,
 )
 from tillflow.functions.money import round_money
+from tillflow.operators.frames import union_all
 from tillflow.operators.ranking import first_deliveries
 from tillflow.operators.scans import as_of_join
 
@@ -94,6 +95,7 @@ def last_supply_of_sales(sales: DataFrame, movements: DataFrame) -> DataFrame:
         supplies.where(is_supply()).drop("movement_type"),
         key="product_id",
         into="supply",
+        like=union_all([sales, movements.where(is_supply())]),
     )
     return traced.select(
         "event_id",

@@ -47,7 +47,7 @@ class PriceAlerts(StreamJob):
         return decode(self.messages, SALES).select("message_id", "product_id", "price")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(price_alerts(rows, self.catalog), batch)
+        self.table.append(price_alerts(rows, self.catalog), batch, gather=self.is_live)
 
     def read(self) -> DataFrame:
         """All alerts raised so far."""

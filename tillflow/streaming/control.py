@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.sinks.batches import Batch
 
@@ -22,6 +22,7 @@ class StreamJob(ABC):
 
     def __init__(self, progress: str):
         self.progress = progress
+        self.interval: str | None = None
         self.query: StreamingQuery | None = None
 
     @abstractmethod
@@ -36,17 +37,24 @@ class StreamJob(ABC):
     def is_running(self) -> bool:
         return self.query is not None and self.query.isActive
 
+    @property
+    def is_live(self) -> bool:
+        """Whether the job takes small batches on an interval, rather than draining a backlog."""
+        return self.interval is not None
+
     def resume(self, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Go on from the saved progress. Without an interval, stop once the backlog is done."""
         if self.is_running:
             raise RuntimeError(f"the stream at {self.progress} is running already")
+        self.interval = interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self.query = self._start(
+        self.query = (
             self.source()
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", self.progress)
             .trigger(**trigger)
+            .start()
         )
         return self.query
 
@@ -59,9 +67,6 @@ class StreamJob(ABC):
         """Handle everything that is waiting, then stop."""
         drain_all([self])
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.start()
-
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The query's id is saved with its progress, so it is the same after every restart.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import DAY, day_of, month_of
-from tillflow.functions.measures import is_supply, revenue, total_quantity
+from tillflow.functions.measures import is_supply, total_quantity
+from tillflow.functions.money import from_cents, in_cents
 from tillflow.operators.frames import having, union_labelled
 from tillflow.operators.scans import sums_after
 from tillflow.schemas import BIGINT, INT, MONEY_SUM, TEXT, TIMESTAMP, struct
 from tillflow.session import cached
 from tillflow.sinks.batches import Batch
-from tillflow.sinks.tables import FILE_ORDER, AppendTable
+from tillflow.sinks.tables import AppendTable
 from tillflow.streaming.live_table import LiveTable
 
-_MEASURES = {"sale_rows": BIGINT, "total_quantity": BIGINT, "revenue": MONEY_SUM}
-_SECONDS = struct(product_id=BIGINT, event_time=TIMESTAMP, **_MEASURES, event_month=INT)
+_COUNTS = {"sale_rows": BIGINT, "total_quantity": BIGINT}
+_SECONDS = struct(product_id=BIGINT, event_time=TIMESTAMP, **_COUNTS, cents=BIGINT, event_month=INT)
 _SUPPLY = ["event_id", "product_id", "event_time"]
 _KEYS = ["event_id", "product_id", "supply_time"]
 
-FOLLOW_UP = struct(event_id=TEXT, product_id=BIGINT, supply_time=TIMESTAMP, **_MEASURES)
+FOLLOW_UP = struct(
+    event_id=TEXT, product_id=BIGINT, supply_time=TIMESTAMP, **_COUNTS, revenue=MONEY_SUM
+)
 
 
 class SalesAfterSupply(LiveTable):
@@ -36,24 +39,27 @@ class SalesAfterSupply(LiveTable):
         }
         rows = having(union_labelled("side", sides), "product_id")
         super().__init__(rows, path, FOLLOW_UP, _KEYS)
-        self.seconds = AppendTable(
-            rows.sparkSession, f"{path}/sales_by_second", _SECONDS, "event_month", FILE_ORDER
-        )
+        self.seconds = AppendTable(rows.sparkSession, f"{path}/seconds", _SECONDS, "event_month")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as arrivals:
             sales = arrivals.where(F.col("side") == "sale")
             by_second = sales.groupBy("product_id", "event_time").agg(
-                F.count("*").alias("sale_rows"), total_quantity(), revenue()
+                F.count("*").alias("sale_rows"),
+                total_quantity(),
+                F.sum(in_cents("total")).alias("cents"),
+                month_of("event_time").alias("event_month"),
             )
-            self.seconds.append(by_second.withColumn("event_month", month_of("event_time")), batch)
+            self.seconds.append(by_second, batch, gather=self.is_live)
 
             known = self.table.read().select(*_KEYS).toDF(*_SUPPLY)
             new = arrivals.where(F.col("side") == "supply").select(*_SUPPLY)
             supplies = new.unionByName(_on_days_around(known, sales, (-1, 0))).distinct()
             amounts = _on_days_around(self.seconds.read().drop("event_month"), supplies, (0, 1))
-            totals = sums_after(supplies, amounts, "product_id", DAY)
-            self.table.upsert(totals.withColumnRenamed("event_time", "supply_time"), batch)
+            totals = sums_after(supplies, amounts, "product_id", DAY).withColumns(
+                {"supply_time": F.col("event_time"), "revenue": from_cents(F.col("cents"))}
+            )
+            self.table.upsert(totals, batch)
 
 
 def _on_days_around(rows: DataFrame, events: DataFrame, offsets: tuple[int, ...]) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.feeds.jobs import load_topics
+from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.rules import LoadRules, accepted, classify
 from tillflow.schemas import SALES, WAREHOUSE
+from tillflow.sinks.tables import Store
 from tillflow.sources.extract import Extract
 from tillflow.streaming.alerts import PriceAlerts
 from tillflow.streaming.follow_up import SalesAfterSupply
@@ -23,7 +24,8 @@ def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Load the warehouse topic so that each event is stored once, however late it is resent."""
-    store = load_topics(spark, folder, [WAREHOUSE], LoadRules(unique_events=True))
+    topic, store = Extract(spark, folder).topic(WAREHOUSE), Store(spark, new_folder(spark, "store"))
+    FeedLoader(WAREHOUSE, topic, store, LoadRules(unique_events=True)).drain()
     return store.tables[WAREHOUSE].read().select(*WAREHOUSE.fields)
 
 

@@ -44,3 +44,13 @@ def odd_extract(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_extract(tmp_path_factory):
     return write_empty_extract(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def large_extract(data_dir):
+    return str(data_dir / "sf0.1")
+
+
+@pytest.fixture(params=["sample", "large", "odd", "empty"])
+def any_extract(request):
+    return request.getfixturevalue(f"{request.param}_extract")

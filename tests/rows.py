@@ -1,8 +1,10 @@
 """Building small inputs and reading results. Every value here is made up for the tests."""
 
 import json
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -10,6 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillflow.session import overriding
+
 NOW = datetime(2025, 3, 1, 14, 30, tzinfo=UTC)
 
 _serial = count()
@@ -120,6 +124,16 @@ def values(result, column):
     return [value for (value,) in tuples(result, column)]
 
 
+def plan_of(result):
+    """The physical plan, with nothing abbreviated."""
+    with (
+        overriding(result.sparkSession, "spark.sql.maxMetadataStringLength", "10000"),
+        redirect_stdout(StringIO()) as text,
+    ):
+        result.explain()
+    return text.getvalue()
+
+
 def in_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

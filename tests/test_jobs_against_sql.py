@@ -1,13 +1,8 @@
 """Every job with an exact result gives the columns, types and rows that its SQL states."""
 
-from collections import Counter
-
-import duckdb
-import pyarrow as pa
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.odd_extract import TABLES
+from tests.stated import assert_as_stated
 from tillflow.baskets import jobs as baskets
 from tillflow.baskets import sql as baskets_sql
 from tillflow.dashboard import jobs as dashboard
@@ -98,31 +93,10 @@ STATED = {
 }
 
 
-def stated_result(sql, folder):
-    with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return database.sql(sql).to_arrow_table()
-
-
-def as_multiset(table):
-    """The rows with times as instants and doubles to ten digits, since sums may round apart."""
-
-    def comparable(column):
-        if pa.types.is_timestamp(column.type):
-            column = column.cast(pa.timestamp("us"))
-        cells = column.to_pylist()
-        return [f"{cell:.10g}" if isinstance(cell, float) else repr(cell) for cell in cells]
-
-    return Counter(zip(*map(comparable, table.columns), strict=True))
-
-
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
 def test_job_agrees_with_its_sql(spark, job, sample_extract, odd_extract, empty_extract):
-    def compare(folder):
-        result, stated = job(spark, folder), stated_result(STATED[job], folder)
-        assert result.schema.simpleString() == from_arrow_schema(stated.schema).simpleString()
-        assert as_multiset(result.toArrow()) == as_multiset(stated), folder
-
-    concurrently(spark, compare, [sample_extract, odd_extract, empty_extract])
+    concurrently(
+        spark,
+        lambda folder: assert_as_stated(job(spark, folder), STATED[job], folder),
+        [sample_extract, odd_extract, empty_extract],
+    )

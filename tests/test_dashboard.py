@@ -53,17 +53,24 @@ def test_products_tie_by_id_and_unknown_movements_move_nothing(spark):
     ]
 
 
+def test_the_latest_sales_reach_back_when_the_last_day_has_too_few(spark):
+    sales = [sale(NOW - age * timedelta(hours=3), quantity=age) for age in range(12)]
+    latest = panels.latest_sales(frame(spark, SALES.row_schema, sales), NOW)
+    assert tuples(latest, "rank", "quantity") == [(age + 1, age) for age in range(10)]
+
+
 def test_panels_read_only_the_months_rows_and_columns_they_need(spark, tmp_path):
     with temporary_namespace(spark) as namespace:
         store = Store(spark, str(tmp_path), namespace)
         store.set_up()
-        sales = [sale(), sale(utc("2024-12-31"))]
+        sales = [sale(), sale(utc("2024-12-31"))] * 10
         store.tables[SALES].append(frame(spark, SALES.row_schema, sales))
         hourly = plan_of(Dashboard(namespace).hourly_sales(NOW))
-        recent = plan_of(Dashboard(namespace).recent_sales())
+        recent = plan_of(Dashboard(namespace).recent_sales(NOW))
 
-    assert ">= 202502)" in hourly.partition("PartitionFilters")[2].partition("PushedFilters")[0]
-    assert "GreaterThanOrEqual(event_time" in hourly
+    for plan in (hourly, recent):
+        assert ">= 202502)" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+        assert "GreaterThanOrEqual(event_time" in plan
     assert "struct<event_time:timestamp,quantity:bigint,total:decimal(9,2)>" in hourly
     assert "TakeOrderedAndProject(limit=10" in recent and "Exchange" not in recent
 

@@ -31,7 +31,7 @@ def test_percentiles_are_totals_near_the_right_position(spark, any_extract):
             totals[time.date()].append(total)
 
     estimates = tuples(approx_sale_quantiles(spark, any_extract))
-    assert [row[:2] for row in estimates] == sorted((day, len(sold)) for day, sold in totals.items())
+    assert [row[:2] for row in estimates] == sorted((day, len(totals[day])) for day in totals)
     for day, size, *percentiles in estimates:
         for percent, estimate in zip((50, 90, 99), percentiles, strict=True):
             held = range(bisect_left(totals[day], estimate), bisect_right(totals[day], estimate))

@@ -26,6 +26,7 @@ from tillflow.streaming import sql as streaming_sql
 STATED = {
     plans.create_tables: plans_sql.TABLES_AFTER_SET_UP,
     plans.events_to_dashboard: plans_sql.PANELS_OF_OUTBOX,
+    feeds.route_topics: feeds_sql.EVENTS_BY_TOPIC,
     feeds.decode_sales_messages: feeds_sql.WELL_FORMED_SALES,
     feeds.decode_warehouse_messages: feeds_sql.WELL_FORMED_MOVEMENTS,
     feeds.event_time_best_effort: feeds_sql.OUTBOX_TIMES,
@@ -46,7 +47,9 @@ STATED = {
     dashboard.stock_series_7d: dashboard_sql.STOCK_SERIES,
     dashboard.system_status: dashboard_sql.STATUS,
     dashboard.dashboard_without_data: dashboard_sql.ANSWERS_BY_STAGE,
+    dashboard.dashboard_as_shown: dashboard_sql.PANELS_AT_THE_PAUSE,
     dashboard.refresh_dashboard: dashboard_sql.PANELS,
+    maintenance.rows_per_month: maintenance_sql.MONTHS_OF_BOTH_TABLES,
     maintenance.compact_months: maintenance_sql.MONTHS_OF_BOTH_TABLES,
     maintenance.dedup_sales: maintenance_sql.SALES_WITHOUT_REPEATS,
     maintenance.merge_sales_backlog: maintenance_sql.SALES_MERGED_WITH_BACKLOG,
@@ -55,6 +58,7 @@ STATED = {
     maintenance.update_daily_summary: maintenance_sql.DAILY_SUMMARY,
     monitoring.consumer_lag: monitoring_sql.SHARD_LAG,
     monitoring.feed_traffic: monitoring_sql.HOURLY_TRAFFIC,
+    monitoring.load_outcomes_daily: monitoring_sql.DAILY_OUTCOMES,
     monitoring.reconcile_feeds: monitoring_sql.EVENTS_SENT_AND_STORED,
     monitoring.load_delay_daily: monitoring_sql.DAILY_LOAD_DELAYS,
     monitoring.hourly_restatements: monitoring_sql.RESTATED_HOURS,
@@ -69,11 +73,13 @@ STATED = {
     sales.product_abc_classes: sales_sql.ABC_CLASSES,
     sales.price_history: sales_sql.PRICE_PERIODS,
     sales.customer_cohorts: sales_sql.WEEKLY_COHORTS,
+    sales.store_busy_hours: sales_sql.WEEKLY_WORKLOAD,
     sales.cashier_discount_outliers: sales_sql.GENEROUS_CASHIERS,
     sales.discount_response: sales_sql.QUANTITY_BY_DISCOUNT,
     stock.stock_top5_history: stock_sql.MOST_MOVED_BY_DAY,
     stock.stock_balance_daily: stock_sql.DAILY_BALANCES,
     stock.stock_cover: stock_sql.STOCK_COVER,
+    stock.reorder_points: stock_sql.REORDERS,
     stock.write_off_losses: stock_sql.MONTHLY_LOSSES,
     stock.supplier_deliveries: stock_sql.SUPPLIER_RECORDS,
     stock.sale_last_supply: stock_sql.LAST_SUPPLY_OF_SALES,

@@ -105,7 +105,7 @@ def test_a_batch_that_is_offered_again_adds_nothing(feed):
 
 @pytest.mark.parametrize("unique_events", [False, True])
 def test_a_crash_halfway_through_a_batch_loses_and_doubles_nothing(feed, unique_events):
-    events = [sale_event(event_id=str(month), event_time=f"2025-0{month}-01") for month in (1, 2, 3)]
+    events = [sale_event(event_id=month, event_time=f"2025-0{month}-01") for month in "123"]
     feed.send(*events, None)
     with crash_in(SharedPath, "move_to", after=2):
         feed.loader(unique_events=unique_events).drain()

@@ -89,9 +89,8 @@ def test_later_sales_change_neither_forecasts_nor_recommendations(spark, odd_ext
 
 
 def test_categories_are_predicted_as_well_as_by_the_first_word(spark, any_extract):
-    catalog = tuples(Extract(spark, any_extract).catalog(), "product_id", "product_name", "category")
     names, by_word, overall = {}, defaultdict(Counter), Counter()
-    for product, name, category in catalog:
+    for product, name, category, *_ in tuples(Extract(spark, any_extract).catalog()):
         if category and product % 5:
             by_word[name.split(" ")[0]][category] += 1
             overall[category] += 1

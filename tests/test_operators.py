@@ -53,7 +53,7 @@ def without_broadcasts(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_join_too_large_to_broadcast_spreads_its_hot_key(spark, how):
     events = frame(spark, EVENT, skewed_events(1, 2000))
-    labels = frame(spark, struct(key=BIGINT, label=TEXT), [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
+    labels = frame(spark, struct(key=BIGINT, label=TEXT), zip([0, 0, 2, None], "abcd"))
     joined = skew_join(events, labels, ["key"], ["event_id"], how)
 
     assert tuples(joined) == tuples(events.join(labels, "key", how))
@@ -82,8 +82,8 @@ def test_an_as_of_join_finds_the_last_row_at_or_before_each_event(spark):
     sides = frame(spark, EVENT, events), frame(spark, EVENT, history)
 
     def last_before(key, time):
-        earlier = [row[1:3] for row in history if key is not None and row[0] == key and row[1] <= time]
-        return max(earlier)[1] if earlier else None
+        earlier = [row[1:3] for row in history if row[0] == key and row[1] <= time]
+        return max(earlier)[1] if earlier and key is not None else None
 
     matches = as_of_join(*sides, "key", "match")
     assert tuples(matches, "event_id", F.col("match.event_id").alias("found")) == in_order(
@@ -117,7 +117,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     edges = [*pairwise(chain), *spokes, *spokes, *pairwise([*ring, ring[0]])]
 
     found = connected_components(frame(spark, struct(a=BIGINT, b=BIGINT), edges), "a", "b")
-    assert tuples(found) == sorted((node, min(part)) for part in (chain, star, ring) for node in part)
+    parts = chain, star, ring
+    assert tuples(found) == sorted((node, min(part)) for part in parts for node in part)
 
 
 def as_items(spark, baskets):

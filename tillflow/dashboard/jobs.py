@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tillflow.dashboard import panels
 from tillflow.dashboard.refresh import DashboardRefresh
 from tillflow.dashboard.service import DOCUMENTS, Dashboard, write_document
+from tillflow.functions.clock import instant
 from tillflow.operators.frames import union_labelled
 from tillflow.schemas import FEEDS, SALES, Feed
 from tillflow.session import concurrently
 from tillflow.sinks.catalog import temporary_namespace
 from tillflow.sinks.tables import Store
-from tillflow.sources.extract import TAKEN_AT, Extract
+from tillflow.sources.extract import PAUSED_AT, TAKEN_AT, Extract
 from tillflow.workspace import materialize, new_folder
 
 
@@ -34,9 +35,9 @@ def stock_top5_7d(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT)
     return panels.top_products(Extract(spark, folder).movements(), as_of)
 
 
-def recent_sales_10(spark: SparkSession, folder: str) -> DataFrame:
+def recent_sales_10(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
     """List the ten latest sales as display records."""
-    return panels.sale_records(panels.latest_sales(Extract(spark, folder).sales()))
+    return panels.sale_records(panels.latest_sales(Extract(spark, folder).sales(), as_of))
 
 
 def sales_series_24h(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
@@ -78,7 +79,7 @@ def dashboard_without_data(
             results = {
                 "hourly_rows": dashboard.hourly_sales(as_of),
                 "stock_rows": dashboard.top_products(as_of),
-                "recent_rows": dashboard.recent_sales(),
+                "recent_rows": dashboard.recent_sales(as_of),
             }
             sizes = {name: F.lit(rows.count()).cast("bigint") for name, rows in results.items()}
             return stage, dashboard.status().drop("existing_tables").withColumns(sizes)
@@ -86,6 +87,12 @@ def dashboard_without_data(
     return union_labelled("stage", dict(concurrently(spark, answers, filled_tables)))
 
 
+def dashboard_as_shown(spark: SparkSession, folder: str, as_of: datetime = PAUSED_AT) -> DataFrame:
+    """Rebuild what the dashboard showed at a past moment, from the rows loaded by then."""
+    extract, was_loaded = Extract(spark, folder), F.col("processing_time") <= instant(as_of)
+    return panels.all_panels(*(extract.stored(feed).where(was_loaded) for feed in FEEDS), as_of)
+
+
 def refresh_dashboard(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
     """Follow both tables as streams and return the last snapshot of the three panels."""
     extract = Extract(spark, folder)

@@ -78,9 +78,25 @@ def top_products(movements: DataFrame, as_of: datetime | None = None) -> DataFra
     return most_moved(stock_by_product(movements, as_of))
 
 
-def latest_sales(sales: DataFrame, count: int = RECENT_SALES) -> DataFrame:
-    """The latest sales as stored, with their ``rank``."""
-    return top(sales, newest_first(), count)
+def newest(sales: DataFrame) -> DataFrame:
+    """The ten latest of some sales as stored, with their ``rank``."""
+    return top(sales, newest_first(), RECENT_SALES)
+
+
+def window_holds_newest(sales: DataFrame, as_of: datetime) -> bool:
+    """Whether the sales window has so many sales that no older one can be among the latest."""
+    return since(sales, as_of - SALES_WINDOW).limit(RECENT_SALES).count() == RECENT_SALES
+
+
+def latest_sales(sales: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The ten latest sales of a table. Its history is read only if the last day has too few.
+
+    ``as_of`` says where to look first; the result is the same for any value.
+    """
+    as_of = in_utc(as_of)
+    if window_holds_newest(sales, as_of):
+        sales = since(sales, as_of - SALES_WINDOW)
+    return newest(sales)
 
 
 def sale_records(latest: DataFrame) -> DataFrame:
@@ -138,7 +154,7 @@ def all_panels(sales: DataFrame, movements: DataFrame, as_of: datetime | None =
     """The whole dashboard, computed from the two tables."""
     as_of = in_utc(as_of)
     return combine_panels(
-        hourly_sales(sales, as_of), top_products(movements, as_of), latest_sales(sales)
+        hourly_sales(sales, as_of), top_products(movements, as_of), latest_sales(sales, as_of)
     )
 
 

@@ -91,9 +91,12 @@ class DashboardRefresh(StreamJob):
             feed.name: stream_files(self.spark, self.tables[feed], feed.row_schema).select(columns)
             for feed, columns in _COLUMNS_READ.items()
         }
-        # The window only moves forward, so what is too old for it now need not be read at all.
-        window_start = in_utc(self.as_of) - panels.STOCK_WINDOW
-        sources[WAREHOUSE.name] = since(sources[WAREHOUSE.name], window_start)
+        # The windows only move forward, so what is too old for them now need not be read at all.
+        as_of = in_utc(self.as_of)
+        sources[WAREHOUSE.name] = since(sources[WAREHOUSE.name], as_of - panels.STOCK_WINDOW)
+        stored_sales = self.spark.read.schema(SALES.row_schema).parquet(self.tables[SALES])
+        if panels.window_holds_newest(stored_sales, as_of):
+            sources[SALES.name] = since(sources[SALES.name], as_of - panels.SALES_WINDOW)
         # Spark runs no batch without new rows, so a heartbeat supplies one for each interval.
         heartbeat = self.spark.readStream.format("rate-micro-batch")
         sources["heartbeat"] = heartbeat.load(rowsPerBatch=1, numPartitions=1).select()
@@ -122,7 +125,7 @@ class DashboardRefresh(StreamJob):
 
         hourly = panels.hourly_sales(self._stored("sales_seconds", [folder]), as_of)
         ranked = panels.most_moved(self._stored("stock_totals", [folder]))
-        latest = panels.latest_sales(self._stored("latest_sales", [folder]))
+        latest = panels.newest(self._stored("latest_sales", [folder]))
         write_panels(panels.combine_panels(hourly, ranked, latest), folder)
 
     def _sales_state(
@@ -136,7 +139,7 @@ class DashboardRefresh(StreamJob):
             "sales_seconds": since(seconds, as_of - panels.SALES_WINDOW)
             .groupBy("event_time")
             .agg(sum_units("quantity").alias("quantity"), sum_money("total").alias("total")),
-            "latest_sales": panels.latest_sales(latest).drop("rank"),
+            "latest_sales": panels.newest(latest).drop("rank"),
         }
 
     def _stock_state(

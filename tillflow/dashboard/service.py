@@ -47,8 +47,8 @@ class Dashboard:
     def top_products(self, as_of: datetime | None = None) -> DataFrame:
         return panels.top_products(self._rows(WAREHOUSE), as_of)
 
-    def recent_sales(self) -> DataFrame:
-        return panels.sale_records(panels.latest_sales(self._rows(SALES)))
+    def recent_sales(self, as_of: datetime | None = None) -> DataFrame:
+        return panels.sale_records(panels.latest_sales(self._rows(SALES), as_of))
 
     def status(self) -> DataFrame:
         """One row on the tables and their sizes. A failed check is reported, not raised."""
@@ -76,7 +76,7 @@ class Dashboard:
             case "recent_sales":
                 ranked = F.sort_array(F.collect_list(F.struct("*")))
                 records = F.transform(ranked, lambda sale: sale.dropFields("rank"))
-                return self.recent_sales().agg(_to_json(records))
+                return self.recent_sales(as_of).agg(_to_json(records))
             case "status":
                 return as_document(self.status())
         raise ValueError(f"{name!r} is not one of {', '.join(DOCUMENTS)}")

@@ -1,6 +1,6 @@
 """What the dashboard jobs compute, stated independently in DuckDB SQL."""
 
-from tillflow.feeds.sql import AS_OF, HOUR
+from tillflow.feeds.sql import AS_OF, HOUR, PAUSE
 
 TOTAL_QUANTITY = "coalesce(sum(quantity), 0)::BIGINT AS total_quantity"
 REVENUE = "coalesce(sum(total), 0)::DECIMAL(38, 2) AS revenue"
@@ -74,3 +74,8 @@ PANELS = f"""
     FROM ({MOST_MOVED_PRODUCTS})
     UNION ALL SELECT 'recent', rank, event_time, product_id, quantity, price, NULL, NULL
     FROM ({_LATEST_SALES})"""
+
+PANELS_AT_THE_PAUSE = f"""
+    WITH stored_sales AS (SELECT * FROM stored_sales WHERE processing_time <= {PAUSE}),
+        stock_movements AS (SELECT * FROM stock_movements WHERE processing_time <= {PAUSE})
+    {PANELS.replace(AS_OF, PAUSE)}"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.feeds.decode import decode
 from tillflow.feeds.load import FeedLoader
-from tillflow.feeds.publish import publish
+from tillflow.feeds.publish import publish, routes
 from tillflow.feeds.replay import replay
 from tillflow.feeds.rules import DEFAULT_RULES, LoadRules
 from tillflow.feeds.strict import consume_strictly
@@ -38,6 +38,11 @@ def publish_events(spark: SparkSession, folder: str) -> DataFrame:
     return sent.select(event_id, "topic", "payload")
 
 
+def route_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the outbox's events by type and topic, to find those that will never be published."""
+    return routes(Extract(spark, folder).outbox())
+
+
 def decode_sales_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Show the well-formed sales messages as their declared fields, before any conversion."""
     return decode(Extract(spark, folder).messages(SALES), SALES)

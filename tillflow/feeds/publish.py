@@ -4,10 +4,10 @@ import logging
 from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.schemas import OUTBOX, Feed
+from tillflow.schemas import FEEDS, OUTBOX, Feed
 from tillflow.session import concurrently
 from tillflow.sinks.batches import Batch
 from tillflow.sources.files import stream_files
@@ -23,8 +23,13 @@ def to_messages(events: DataFrame, feed: Feed) -> DataFrame:
     Values are neither checked nor cleaned, null fields are left out and letters stay unescaped.
     """
     payload = F.to_json(F.struct(*feed.fields), {"ignoreNullFields": "true"})
-    own = events.where(F.col("event_type") == feed.event_type)
-    return own.select("event_id", payload.alias("payload"))
+    return events.where(_belongs_to(feed)).select("event_id", payload.alias("payload"))
+
+
+def routes(events: DataFrame) -> DataFrame:
+    """How many ``events`` there are of each type, and their ``topic``: null if they have none."""
+    topic = F.coalesce(*(F.when(_belongs_to(feed), feed.name) for feed in FEEDS))
+    return events.groupBy("event_type").agg(topic.alias("topic"), F.count("*").alias("events"))
 
 
 def publish(
@@ -35,7 +40,7 @@ def publish(
 
     def send(feed: Feed) -> int:
         topics[feed].send(to_messages(events, feed), batch)
-        return events.where(F.col("event_type") == feed.event_type).count()
+        return events.where(_belongs_to(feed)).count()
 
     counts = concurrently(events.sparkSession, send, topics)
     sent = {feed.name: count for feed, count in zip(topics, counts, strict=True)}
@@ -60,3 +65,7 @@ class OutboxPublisher(StreamJob):
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         self.sent.update(publish(rows, self.topics, batch))
+
+
+def _belongs_to(feed: Feed) -> Column:
+    return F.col("event_type") == feed.event_type

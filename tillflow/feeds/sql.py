@@ -96,6 +96,13 @@ def loaded(feed: Feed, messages: str | None = None) -> str:
         FROM ({classified(feed, messages)}) WHERE outcome = 'accepted'"""
 
 
+EVENTS_BY_TOPIC = """
+    SELECT event_type,
+        CASE event_type WHEN 'sale' THEN 'sales' WHEN 'stock_movement' THEN 'warehouse' END
+            AS topic,
+        count(*) AS events
+    FROM outbox_events GROUP BY event_type"""
+
 WELL_FORMED_SALES = f"""
     SELECT message_id, {", ".join(SALES.fields)} FROM ({decoded(SALES)}) WHERE well_formed"""
 

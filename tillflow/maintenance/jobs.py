@@ -18,7 +18,7 @@ from tillflow.maintenance.repeats import write_without_repeats
 from tillflow.maintenance.summary import DailySummary
 from tillflow.operators.frames import union_labelled
 from tillflow.schemas import FEEDS, SALES, WAREHOUSE, Feed
-from tillflow.session import concurrently, shuffle_partitions
+from tillflow.session import concurrently
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.tables import EventTable, Store
 from tillflow.sources.extract import PAUSED_AT, Extract
@@ -29,10 +29,17 @@ _LOADS_PER_TASK = 4
 _MIN_LOAD_ROWS = 200
 
 
+def rows_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe the monthly partitions of both tables without writing anything."""
+    extract, month = Extract(spark, folder), month_of("event_time")
+    tables = {feed.table: extract.stored(feed).withColumn("event_month", month) for feed in FEEDS}
+    return union_labelled("table_name", {name: describe_months(tables[name]) for name in tables})
+
+
 def compact_months(spark: SparkSession, folder: str) -> DataFrame:
     """Land both tables as small files, compact them and describe the compacted months."""
     extract, output = Extract(spark, folder), new_folder(spark, "compaction")
-    loads = _LOADS_PER_TASK * shuffle_partitions(spark)
+    loads = _LOADS_PER_TASK * spark.sparkContext.defaultParallelism
 
     def land_and_compact(feed: Feed) -> tuple[str, DataFrame]:
         landed = EventTable(spark, f"{output}/landed/{feed.table}", feed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.monitoring.profiles import field_census, profile_columns
 from tillflow.monitoring.timeliness import daily_delays, restatements, silences
-from tillflow.monitoring.traffic import hourly_traffic, reconcile, shard_lag
+from tillflow.monitoring.traffic import daily_outcomes, hourly_traffic, reconcile, shard_lag
 from tillflow.operators.frames import union_labelled
 from tillflow.schemas import FEEDS
 from tillflow.sources.extract import PAUSED_AT, TAKEN_AT, Extract
@@ -23,6 +23,13 @@ def feed_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_traffic(_both_topics(Extract(spark, folder)))
 
 
+def load_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what share of each day's messages is accepted, dropped or quarantined, and why."""
+    extract = Extract(spark, folder)
+    outcomes = {feed.name: daily_outcomes(extract.messages(feed), feed) for feed in FEEDS}
+    return union_labelled("feed", outcomes)
+
+
 def reconcile_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Match each topic with its table by event id, and write the ids that are not stored."""
     extract = Extract(spark, folder)

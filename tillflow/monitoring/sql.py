@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import NumericType
 
-from tillflow.feeds.sql import AS_OF, HOUR, PAUSE, STORED, json_objects, union
+from tillflow.feeds.sql import AS_OF, HOUR, PAUSE, STORED, classified, json_objects, union
 from tillflow.maintenance.sql import DELIVERY_NO
 from tillflow.schemas import FEEDS, TEXT
 
@@ -32,6 +32,14 @@ HOURLY_TRAFFIC = f"""
         FROM ({_MESSAGES}))
     GROUP BY hour"""
 
+DAILY_OUTCOMES = union(
+    f"""SELECT '{feed.name}' AS feed, timezone('UTC', arrived_at)::DATE AS arrival_date, outcome,
+        count(*) AS messages, min(message_id) AS first_message_id,
+        count(*) / sum(count(*)) OVER (PARTITION BY arrival_date) AS share
+    FROM ({classified(feed)}) GROUP BY arrival_date, outcome"""
+    for feed in FEEDS
+)
+
 EVENTS_SENT_AND_STORED = union(
     f"""SELECT '{feed.name}' AS feed, coalesce(sent.times, 0) AS times_sent,
         coalesce(kept.times, 0) AS times_stored, count(*) AS events

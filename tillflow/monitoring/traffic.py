@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from tillflow.feeds.rules import DEFAULT_RULES, LoadRules, classify
 from tillflow.functions.binding import let
-from tillflow.functions.clock import HOUR, SECOND, floor_to, instant
+from tillflow.functions.clock import HOUR, SECOND, day_of, floor_to, instant
 from tillflow.functions.measures import sum_units
 from tillflow.functions.payloads import as_string, parse_object
 from tillflow.operators.frames import computed_once, having, union_labelled
@@ -57,6 +58,21 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
     )
 
 
+def daily_outcomes(messages: DataFrame, feed: Feed, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """What a load would do with each day's messages, and the first message of each kind.
+
+    Nothing is stored, so this is also the way to try out new ``rules``.
+    """
+    day = day_of("arrived_at").alias("arrival_date")
+    of_day = F.sum("messages").over(Window.partitionBy("arrival_date"))
+    return (
+        classify(messages, feed, rules)
+        .groupBy(day, "outcome")
+        .agg(F.count("*").alias("messages"), F.min("message_id").alias("first_message_id"))
+        .withColumn("share", F.col("messages") / of_day)
+    )
+
+
 def reconcile(
     messages: Mapping[Feed, DataFrame], stored: Mapping[Feed, DataFrame], unstored_path: str
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tillflow.sales.estimates import (
 )
 from tillflow.sales.products import abc_classes, best_sellers, margins, price_periods
 from tillflow.sales.revenue import rollup, trailing_day_by_store, week_over_week
+from tillflow.sales.staffing import weekly_workload
 from tillflow.sources.extract import TAKEN_AT, Extract
 from tillflow.workspace import materialize
 
@@ -62,6 +63,11 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_cohorts(Extract(spark, folder).sales())
 
 
+def store_busy_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Show each store's sales and cashiers by weekday and hour, for planning shifts."""
+    return weekly_workload(Extract(spark, folder).sales())
+
+
 def cashier_discount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Find the cashiers whose discounts are far above those of their own store."""
     return generous_cashiers(Extract(spark, folder).sales())

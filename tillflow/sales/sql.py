@@ -89,6 +89,17 @@ WEEKLY_COHORTS = f"""
         count(DISTINCT customer_id) AS active, active / cohort_size AS retention, {REVENUE}
     FROM known JOIN members USING (customer_id) GROUP BY cohort_week, week_no, cohort_size"""
 
+WEEKLY_WORKLOAD = f"""
+    SELECT store_id, isodow({DAY})::INT AS weekday,
+        hour(timezone('UTC', event_time))::INT AS hour_of_day,
+        count(*) AS row_count, max(in_hour) AS peak_rows,
+        count(DISTINCT ({DAY}, cashier_id)) AS cashier_hours,
+        row_count / cashier_hours AS rows_per_cashier_hour
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY store_id, {HOUR}) AS in_hour
+        FROM stored_sales WHERE store_id IS NOT NULL AND cashier_id IS NOT NULL)
+    GROUP BY store_id, weekday, hour_of_day"""
+
 GENEROUS_CASHIERS = """
     WITH used AS (
         SELECT store_id, cashier_id, discount FROM stored_sales

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.sources.extract import TAKEN_AT, Extract
 from tillflow.stock.levels import cover, daily_balances, most_moved_by_day
+from tillflow.stock.reorders import reorders
 from tillflow.stock.replays import remaining_lots, stockouts
 from tillflow.stock.supplies import last_supply_of_sales, monthly_losses, supplier_records
 
@@ -26,6 +27,12 @@ def stock_cover(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) ->
     return cover(extract.movements(), extract.sales(), as_of)
 
 
+def reorder_points(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
+    """List the products whose stock may not last a week's lead time, and how much to order."""
+    extract = Extract(spark, folder)
+    return reorders(extract.movements(), extract.sales(), as_of)
+
+
 def write_off_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Value each warehouse's monthly write-offs and compare them with its supplies."""
     extract = Extract(spark, folder)

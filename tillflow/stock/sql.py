@@ -41,6 +41,25 @@ STOCK_COVER = f"""
             WHEN balance < sold_7d THEN 'low' ELSE 'ok' END AS state
     FROM stocked FULL JOIN sold USING (product_id) WHERE product_id IS NOT NULL"""
 
+REORDERS = f"""
+    WITH daily AS (
+        SELECT product_id, age, coalesce(sum(quantity), 0) AS sold
+        FROM (SELECT DISTINCT product_id, unnest(range(28)) AS age FROM stored_sales)
+        LEFT JOIN (
+            SELECT *, floor((epoch({AS_OF}) - epoch(event_time)) / 86400) AS age FROM stored_sales
+        ) USING (product_id, age)
+        GROUP BY ALL),
+    demand AS (
+        SELECT product_id, avg(sold) AS daily_demand,
+            ceil(daily_demand * 7 + stddev_pop(sold) * 1.65 * sqrt(7))::BIGINT AS reorder_point
+        FROM daily GROUP BY product_id),
+    stocked AS (
+        SELECT product_id, sum({_CHANGE}) AS units
+        FROM stock_movements WHERE event_time <= {AS_OF} GROUP BY product_id)
+    SELECT product_id, coalesce(units, 0)::BIGINT AS balance, daily_demand, reorder_point,
+        reorder_point - greatest(balance, 0) AS order_units
+    FROM demand LEFT JOIN stocked USING (product_id) WHERE daily_demand > 0 AND order_units > 0"""
+
 MONTHLY_LOSSES = f"""
     SELECT warehouse, event_month,
         coalesce(sum(quantity) FILTER (NOT lost), 0)::BIGINT AS supplied,

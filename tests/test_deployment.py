@@ -11,9 +11,11 @@ from tests.rows import add_file, movement_event, sale_event, tuples, values
 from tillflow import cli
 from tillflow.functions.money import cut_money
 from tillflow.plans.deployment import Deployment
+from tillflow.plans.live_tables import LIVE_TABLES
 from tillflow.plans.settings import Settings
 from tillflow.schemas import OUTBOX, SALES, WAREHOUSE
 from tillflow.sinks.catalog import temporary_namespace
+from tillflow.stock.jobs import stock_cover
 
 REPOSITORY = Path(__file__).parents[1]
 
@@ -60,6 +62,7 @@ def test_a_deployment_from_set_up_to_repair(spark, run, namespace, tmp_path):
     run("repair", settings, "sales", 202503)
     run("compact", settings, "sales", tmp_path / "compacted")
     assert spark.read.parquet(f"{tmp_path}/compacted").count() == 2
+    assert tuples(stock_cover(spark, f"{tmp_path}/root")) == [(1, 10, 2, 35.0, "ok")]
     assert json.loads(run("show", settings, "sales", "--as-of", "2025-03-01T14:30")) == {
         "labels": ["12:00", "14:00"],
         "quantity": [1, 1],
@@ -69,7 +72,8 @@ def test_a_deployment_from_set_up_to_repair(spark, run, namespace, tmp_path):
 
 def test_running_streams_carry_a_new_event_to_the_dashboard(spark, namespace, tmp_path):
     (tmp_path / "outbox").mkdir()
-    settings = Settings(f"{tmp_path}/root", f"{tmp_path}/outbox", namespace, interval="1 second")
+    places = f"{tmp_path}/root", f"{tmp_path}/outbox", namespace
+    settings = Settings(*places, interval="1 second", live_tables=["stock_balances"])
     deployment = Deployment(spark, settings)
     now = f"{datetime.now(UTC):%F %T}"
     events = [sale_event(event_time=now), movement_event(event_time=now)]
@@ -80,10 +84,22 @@ def test_running_streams_carry_a_new_event_to_the_dashboard(spark, namespace, tm
         deadline = time.monotonic() + 120
         while deployment.refresh.read().count() < 3 and time.monotonic() < deadline:
             time.sleep(0.5)
+        deployment.live_tables["stock_balances"].query.processAllAvailable()
         assert all(stream.is_running for stream in deployment.streams)
     finally:
         deployment.stop()
     assert values(deployment.refresh.read(), "panel") == ["recent", "sales", "stock"]
+    assert values(deployment.live_tables["stock_balances"].read(), "balance") == [10]
+    assert not any(stream.query.exception() for stream in deployment.streams)
+
+
+def test_one_run_brings_every_live_table_up_to_date(spark, namespace, tmp_path):
+    add_file(tmp_path / "outbox", OUTBOX, [sale_event(), movement_event()])
+    places = f"{tmp_path}/root", f"{tmp_path}/outbox", namespace
+    deployment = Deployment(spark, Settings(*places, live_tables=list(LIVE_TABLES)))
+    deployment.run_once()
+    sizes = {name: table.read().count() for name, table in deployment.live_tables.items()}
+    assert sizes == dict.fromkeys(LIVE_TABLES, 1) | {"weekly_flows": 7}
 
 
 def test_the_set_up_works_while_the_broker_is_out_of_reach(spark, namespace, tmp_path):
@@ -108,6 +124,17 @@ def test_mistakes_in_the_settings_name_the_choices(tmp_path, mistake):
 
 def test_a_job_is_found_by_name_and_its_result_written(spark, run, odd_extract, tmp_path):
     assert "five products" in run("jobs")
-    run("job", "stock_top5_7d", odd_extract, "--output", tmp_path / "top", "--as-of", "2025-01-01")
+    run("job", "stock_top5_7d", odd_extract, "--result", tmp_path / "top", "--as-of", "2025-01-01")
     expected = cli.jobs()["stock_top5_7d"](spark, odd_extract, datetime(2025, 1, 1, tzinfo=UTC))
     assert tuples(spark.read.parquet(f"{tmp_path}/top")) == tuples(expected)
+
+    with pytest.raises(SystemExit, match="takes no output"):
+        run("job", "stock_top5_7d", odd_extract, "--output", tmp_path)
+
+
+@pytest.mark.parametrize("name", ["events_to_dashboard", "merge_sales_backlog"])
+def test_a_job_that_is_run_again_on_its_output_adds_nothing(spark, name, odd_extract, tmp_path):
+    def run_job():
+        return tuples(cli.jobs()[name](spark, odd_extract, output=str(tmp_path)).drop("origin"))
+
+    assert run_job() == run_job()

@@ -98,12 +98,12 @@ def _list_jobs(_: Namespace) -> None:
 def _run_job(arguments: Namespace) -> None:
     """Run one job over an extract; write its result, or show the first rows."""
     job = jobs()[arguments.name]
-    present = {"as_of": arguments.as_of} if arguments.as_of else {}
-    if present and "as_of" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.name} does not depend on the present; leave out --as-of")
-    result = job(build_session(), arguments.extract, **present)
-    if arguments.output:
-        write_parquet(result, arguments.output)
+    given = {name: value for name in ("as_of", "output") if (value := getattr(arguments, name))}
+    if refused := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{arguments.name} takes no {' and no '.join(sorted(refused))}")
+    result = job(build_session(), arguments.extract, **given)
+    if arguments.result:
+        write_parquet(result, arguments.result)
     else:
         result.show(truncate=60)
 
@@ -117,8 +117,9 @@ def _parser() -> ArgumentParser:
         "target": {"help": "the folder of the new table"},
         "month": {"type": int, "help": "yyyyMM"},
         "name": {"choices": jobs(), "metavar": "name"},
-        "extract": {"help": "the folder of the extract"},
-        "--output": {"help": "a new folder for the result, as Parquet"},
+        "extract": {"help": "the folder of an extract, or the root of a deployment"},
+        "--output": {"help": "the folder for the tables and the progress that the job keeps"},
+        "--result": {"help": "a new folder for the rows that the job returns, as Parquet"},
         "--as-of": {"type": datetime.fromisoformat, "help": "the present; UTC unless zoned"},
     }
     commands = {
@@ -131,7 +132,7 @@ def _parser() -> ArgumentParser:
         "compact": (_compact, "settings", "feed", "target"),
         "repair": (_repair, "settings", "feed", "month"),
         "jobs": (_list_jobs,),
-        "job": (_run_job, "name", "extract", "--output", "--as-of"),
+        "job": (_run_job, "name", "extract", "--output", "--result", "--as-of"),
     }
     parser = ArgumentParser(prog="tillflow", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")

@@ -1,4 +1,4 @@
-"""Dashboard jobs over an extract."""
+"""Dashboard jobs over an extract. They write to ``output``, or else to the shared workspace."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -40,16 +40,20 @@ def recent_sales_10(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT
     return panels.sale_records(panels.latest_sales(Extract(spark, folder).sales(), as_of))
 
 
-def sales_series_24h(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
+def sales_series_24h(
+    spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT, output: str | None = None
+) -> DataFrame:
     """Write the sales chart's labels, units and revenue as one JSON document."""
     series = panels.sales_series(sales_hourly_24h(spark, folder, as_of))
-    return write_document(series, new_folder(spark, "sales-chart"))
+    return write_document(series, output or new_folder(spark, "sales-chart"))
 
 
-def stock_series_7d(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
+def stock_series_7d(
+    spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT, output: str | None = None
+) -> DataFrame:
     """Write the stock chart's products, units in and units out as one JSON document."""
     series = panels.stock_series(stock_top5_7d(spark, folder, as_of))
-    return write_document(series, new_folder(spark, "stock-chart"))
+    return write_document(series, output or new_folder(spark, "stock-chart"))
 
 
 def system_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,11 +97,13 @@ def dashboard_as_shown(spark: SparkSession, folder: str, as_of: datetime = PAUSE
     return panels.all_panels(*(extract.stored(feed).where(was_loaded) for feed in FEEDS), as_of)
 
 
-def refresh_dashboard(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT, output: str | None = None
+) -> DataFrame:
     """Follow both tables as streams and return the last snapshot of the three panels."""
     extract = Extract(spark, folder)
     tables = {feed: extract.stored_path(feed) for feed in FEEDS}
-    refresh = DashboardRefresh(spark, tables, new_folder(spark, "dashboard"), as_of)
+    refresh = DashboardRefresh(spark, tables, output or new_folder(spark, "dashboard"), as_of)
     refresh.drain()
     return refresh.read()
 

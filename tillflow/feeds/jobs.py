@@ -1,4 +1,8 @@
-"""Feed jobs over an extract. What they write goes to a new folder in the shared workspace."""
+"""Feed jobs over an extract.
+
+They write to ``output``, or else to a new folder in the shared workspace. A load that is given
+the same ``output`` again resumes from its saved progress.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -28,9 +32,9 @@ from tillflow.streaming.control import drain_all
 from tillflow.workspace import new_folder
 
 
-def publish_events(spark: SparkSession, folder: str) -> DataFrame:
+def publish_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the outbox to a topic for each feed and return the messages that these hold."""
-    output = new_folder(spark, "topics")
+    output = output or new_folder(spark, "topics")
     topics = {feed: JsonLinesTopic(f"{output}/{feed.name}") for feed in FEEDS}
     publish(Extract(spark, folder).outbox(), topics)
     sent = union_labelled("topic", {feed.name: topics[feed].read(spark) for feed in FEEDS})
@@ -81,27 +85,31 @@ def money_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the sales topic into a monthly table and return the stored rows."""
-    return _load_topics(spark, folder, [SALES]).tables[SALES].read().drop("processing_time")
+    store = _load_topics(spark, folder, output, [SALES])
+    return store.tables[SALES].read().drop("processing_time")
 
 
-def ingest_movements(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_movements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the warehouse topic into a monthly table and return the stored rows."""
-    return _load_topics(spark, folder, [WAREHOUSE]).tables[WAREHOUSE].read().drop("processing_time")
+    store = _load_topics(spark, folder, output, [WAREHOUSE])
+    return store.tables[WAREHOUSE].read().drop("processing_time")
 
 
-def ingest_sales_zero_defaults(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_sales_zero_defaults(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Load the sales with zeros and empty text for missing fields; return them by message."""
-    store = Store(spark, new_folder(spark, "store"), traced_by=["message_id"])
+    store = Store(spark, output or new_folder(spark, "store"), traced_by=["message_id"])
     topic = Extract(spark, folder).topic(SALES)
     FeedLoader(SALES, topic, store, LoadRules(zero_defaults=True)).drain()
     return store.tables[SALES].read().select("message_id", *SALES.fields)
 
 
-def ingest_strict(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_strict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Consume each shard up to its first malformed message and report where it stands."""
-    extract, output = Extract(spark, folder), new_folder(spark, "strict")
+    extract, output = Extract(spark, folder), output or new_folder(spark, "strict")
 
     def consume(feed: Feed) -> tuple[str, DataFrame]:
         return feed.name, consume_strictly(extract.messages(feed), feed, f"{output}/{feed.name}")
@@ -109,22 +117,22 @@ def ingest_strict(spark: SparkSession, folder: str) -> DataFrame:
     return union_labelled("feed", dict(concurrently(spark, consume, FEEDS)))
 
 
-def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load both topics and return the messages that were set aside, with their reasons."""
-    quarantine = _load_topics(spark, folder).quarantine
+    quarantine = _load_topics(spark, folder, output).quarantine
     return quarantine.read().select("feed", "message_id", "reason", "payload")
 
 
-def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def replay_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load with only the plain time spelling, then replay the quarantine under the full rules."""
-    store = _load_topics(spark, folder, rules=LoadRules(read_time=plain_time))
+    store = _load_topics(spark, folder, output, rules=LoadRules(read_time=plain_time))
     replays = concurrently(spark, lambda feed: (feed.name, replay(store, feed)), FEEDS)
     return union_labelled("feed", dict(replays))
 
 
-def backfill_paused_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_paused_feeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Drain both topics into the existing tables and report the growth of each month."""
-    extract, store = Extract(spark, folder), Store(spark, new_folder(spark, "store"))
+    extract, store = Extract(spark, folder), Store(spark, output or new_folder(spark, "store"))
     extract.restore(store)
     before = {feed: store.tables[feed].read() for feed in FEEDS}
     drain_all(FeedLoader(feed, extract.topic(feed), store) for feed in FEEDS)
@@ -160,11 +168,12 @@ def pause_and_resume_feeds(
 def _load_topics(
     spark: SparkSession,
     folder: str,
+    output: str | None,
     feeds: Sequence[Feed] = FEEDS,
     rules: LoadRules = DEFAULT_RULES,
 ) -> Store:
-    """Drain the topics of an extract into a new store."""
-    extract, store = Extract(spark, folder), Store(spark, new_folder(spark, "store"))
+    """Drain the topics of an extract into a store."""
+    extract, store = Extract(spark, folder), Store(spark, output or new_folder(spark, "store"))
     drain_all(FeedLoader(feed, extract.topic(feed), store, rules) for feed in feeds)
     return store
 

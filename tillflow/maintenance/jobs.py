@@ -1,4 +1,4 @@
-"""Maintenance jobs over an extract. They work on copies in the shared workspace."""
+"""Maintenance jobs over an extract. They work on copies in ``output`` or the shared workspace."""
 
 from datetime import datetime
 
@@ -36,9 +36,9 @@ def rows_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return union_labelled("table_name", {name: describe_months(tables[name]) for name in tables})
 
 
-def compact_months(spark: SparkSession, folder: str) -> DataFrame:
+def compact_months(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land both tables as small files, compact them and describe the compacted months."""
-    extract, output = Extract(spark, folder), new_folder(spark, "compaction")
+    extract, output = Extract(spark, folder), output or new_folder(spark, "compaction")
     loads = _LOADS_PER_TASK * spark.sparkContext.defaultParallelism
 
     def land_and_compact(feed: Feed) -> tuple[str, DataFrame]:
@@ -52,16 +52,16 @@ def compact_months(spark: SparkSession, folder: str) -> DataFrame:
     return union_labelled("table_name", dict(concurrently(spark, land_and_compact, FEEDS)))
 
 
-def dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
+def dedup_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each sale's first delivery to a clean table, with the number of its copies."""
     sales = Extract(spark, folder).sales()
-    clean = write_without_repeats(sales, SALES, new_folder(spark, "clean-sales"))
+    clean = write_without_repeats(sales, SALES, output or new_folder(spark, "clean-sales"))
     return clean.read().drop("event_month")
 
 
-def merge_sales_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def merge_sales_backlog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the sales topic into the stored sales, inserting only events that are not there."""
-    extract, store = Extract(spark, folder), Store(spark, new_folder(spark, "store"))
+    extract, store = Extract(spark, folder), Store(spark, output or new_folder(spark, "store"))
     extract.restore(store, [SALES])
     table = store.tables[SALES]
     stored = table.read()
@@ -71,27 +71,34 @@ def merge_sales_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select("event_id", "event_time", "product_id", "quantity", "total", "origin")
 
 
-def rewrite_one_month(spark: SparkSession, folder: str, month: int = 202501) -> DataFrame:
+def rewrite_one_month(
+    spark: SparkSession, folder: str, month: int = 202501, output: str | None = None
+) -> DataFrame:
     """Remove the repeats from one month of the movements and report on every month."""
-    table = EventTable(spark, new_folder(spark, WAREHOUSE.table), WAREHOUSE)
-    movements = Extract(spark, folder).movements()
-    table.append(movements)
-    remove_repeats_in_month(table, month)
-    return compare_months(movements.withColumn("event_month", month_of("event_time")), table.read())
+    extract, store = Extract(spark, folder), Store(spark, output or new_folder(spark, "store"))
+    extract.restore(store, [WAREHOUSE])
+    remove_repeats_in_month(store.tables[WAREHOUSE], month)
+    before = extract.movements().withColumn("event_month", month_of("event_time"))
+    return compare_months(before, store.tables[WAREHOUSE].read())
 
 
-def upsert_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_product_catalog(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Bring a stored copy of the catalog up to date from each product's latest sale."""
-    extract, catalog = Extract(spark, folder), StoredCatalog(spark, new_folder(spark, "catalog"))
+    extract = Extract(spark, folder)
+    catalog = StoredCatalog(spark, output or new_folder(spark, "catalog"))
     catalog.create(extract.catalog())
     catalog.upsert_from(extract.sales())
     return catalog.read()
 
 
-def update_daily_summary(spark: SparkSession, folder: str, cut: datetime = PAUSED_AT) -> DataFrame:
+def update_daily_summary(
+    spark: SparkSession, folder: str, cut: datetime = PAUSED_AT, output: str | None = None
+) -> DataFrame:
     """Summarise the sales loaded before a cut, then merge in the rest as one increment."""
     sales = Extract(spark, folder).sales()
-    summary = DailySummary(spark, new_folder(spark, "daily-summary"))
+    summary = DailySummary(spark, output or new_folder(spark, "daily-summary"))
     summary.update(sales, until=cut)
     summary.update(sales)
     return summary.outcomes_since(cut)

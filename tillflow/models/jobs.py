@@ -10,7 +10,7 @@ from tillflow.functions.clock import instant
 from tillflow.models.anomalies import score_sales
 from tillflow.models.categories import accuracy, learn_categories, predict_categories, split_catalog
 from tillflow.models.forecast import forecast_daily_sales, squared_errors
-from tillflow.models.recommendations import Recommender, count_hits
+from tillflow.models.recommendations import Recommender
 from tillflow.models.segments import describe_segments, segment_customers
 from tillflow.operators.frames import since
 from tillflow.sources.extract import TAKEN_AT, Extract
@@ -60,8 +60,7 @@ def recommend_products(
     sales = Extract(spark, folder).sales()
     recommender = Recommender(sales.where(F.col("event_time") < instant(training_end)))
     recommended = materialize(recommender.recommend(), "recommendations")
-    offers = {"model": recommended, "most_popular": recommender.most_popular()}
-    _report(count_hits(offers, since(sales, training_end)), "recommendation-hits")
+    _report(recommender.count_hits(recommended, since(sales, training_end)), "recommendation-hits")
     return recommended
 
 

@@ -34,23 +34,18 @@ class Recommender:
         self.sales = sales
         self.count = count
         self.purchases = materialize(purchases(sales), "purchases")
-        self.popular = self._popular_candidates()
+        owners = self.purchases.groupBy("customer_id").agg(F.count("*").alias("products"))
+        self.customers = materialize(owners, "customers")
+        self.ranking = _by_popularity(self.purchases)
 
     def recommend(self) -> DataFrame:
         """The model's ``customer_id``, ``rank`` and ``product_id``."""
         bought = self.purchases.withColumnRenamed("product_id", "bought")
-        companions = skew_join(bought, self._rules(), ["bought"], ["customer_id"]).select(
+        companions = skew_join(bought, _rules(self.sales), ["bought"], ["customer_id"]).select(
             *_PAIR, _points(F.col("times") * F.col("confidence")).alias("score")
         )
-        return self._best(companions, self.popular)
-
-    def most_popular(self) -> DataFrame:
-        """The baseline: the unbought products with the most customers, ties by smaller id."""
-        return self._best(self.popular.withColumn("score", -F.col("popularity")))
-
-    def _best(self, *candidates: DataFrame) -> DataFrame:
         scored = (
-            union_all([*candidates, self.purchases])
+            union_all([companions, self._popular_candidates(), self.purchases])
             .groupBy(*_PAIR)
             .agg(F.sum("score").alias("score"), F.count("times").alias("owned"))
             .where(F.col("owned") == 0)
@@ -58,40 +53,51 @@ class Recommender:
         ranked = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], self.count)
         return ranked.select("customer_id", "rank", "product_id")
 
-    def _rules(self) -> DataFrame:
-        def rule(own: str, other: str) -> Column:
-            confidence = F.col("together") / (F.col(f"baskets_{own}") + DAMPING_BASKETS)
-            return F.struct(
-                F.col(f"product_{own}").alias("bought"),
-                F.col(f"product_{other}").alias("product_id"),
-                confidence.alias("confidence"),
-            )
+    def count_hits(self, recommended: DataFrame, later_sales: DataFrame) -> DataFrame:
+        """One row with the offers that were bought later: the ``model``'s and the baseline's.
 
-        pairs = pair_counts(basket_items(self.sales), MIN_BASKETS)
-        rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-        return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
+        The baseline, ``most_popular``, offers the unbought products with the most customers.
+        """
+        later = purchases(later_sales).select(*_PAIR)
+        hits = {
+            "model": recommended.join(later, _PAIR, "semi"),
+            "most_popular": self._popular_hits(later),
+        }
+        counts = (F.count_if(F.col("method") == name).alias(name) for name in hits)
+        return union_labelled("method", hits).agg(*counts)
 
-    def _popular_candidates(self) -> DataFrame:
-        """For a customer of ``n`` products the ``n + count`` most popular, so ``count`` are new."""
-        scan = SlicedScan(keys=[], order=[-F.col("count"), "product_id"])
-        products = scan.cut(materialize(self.purchases.groupBy("product_id").count(), "buyers"))
-        share = (F.col("count") / products.agg(F.sum("count")).scalar()).alias("share")
-        ranked = scan.running_sums(products, {"popularity": F.lit(1)})
-        ranking = materialize(ranked.select("popularity", "product_id", share), "popularity")
+    @property
+    def _depth(self) -> Column:
+        """How far down the ranking a customer is sure to find ``count`` new products."""
+        return F.col("products") + self.count
 
+    def _popular_candidates(self) -> DataFrame:
         # A card that has bought most of the assortment is spread over tasks before it is expanded.
-        depth, first = F.col("count") + self.count, F.col("first")
-        last = F.least(first + _RANKS_PER_ROW - 1, depth)
+        starts = F.sequence(F.lit(1), self._depth, F.lit(_RANKS_PER_ROW))
+        last = F.least(F.col("first") + _RANKS_PER_ROW - 1, self._depth)
         wanted = (
-            self.purchases.groupBy("customer_id")
-            .count()
-            .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
+            self.customers.withColumn("first", F.explode(starts))
             .repartition("customer_id", "first")
-            .withColumn("popularity", F.explode(F.sequence(first, last)))
+            .withColumn("popularity", F.explode(F.sequence("first", last)))
+        )
+        score = _points((F.col("products") + POPULARITY_WEIGHT) * F.col("share"))
+        offered = skew_join(wanted, self.ranking, ["popularity"], ["customer_id"])
+        return offered.select(*_PAIR, score.alias("score"))
+
+    def _popular_hits(self, later: DataFrame) -> DataFrame:
+        """The new products that rank among the first ``count`` once the owned ones are left out."""
+        pairs = union_all([self.purchases, later])
+        pairs = skew_join(pairs, self.ranking, ["product_id"], ["customer_id"])
+        near_the_top = (
+            skew_join(pairs, self.customers, ["customer_id"], ["product_id"])
+            .where(F.col("popularity") <= self._depth)
+            .groupBy("customer_id", "popularity")
+            .agg(F.count("times").alias("owned"))
         )
-        score = _points((F.col("count") + POPULARITY_WEIGHT) * F.col("share"))
-        return skew_join(wanted, ranking, ["popularity"], ["customer_id"]).select(
-            *_PAIR, "popularity", score.alias("score")
+        scan = SlicedScan(["customer_id"], ["popularity"])
+        ordered = scan.cut(materialize(near_the_top, "popular-purchases"))
+        return scan.running_sums(ordered, {"skipped": F.col("owned")}).where(
+            (F.col("owned") == 0) & (F.col("popularity") - F.col("skipped") <= self.count)
         )
 
 
@@ -101,10 +107,29 @@ def purchases(sales: DataFrame) -> DataFrame:
     return known.groupBy(*_PAIR).agg(F.count("*").alias("times"))
 
 
-def count_hits(offers: dict[str, DataFrame], later_sales: DataFrame) -> DataFrame:
-    """One row that tells, for each named set of offers, how many were bought later."""
-    hits = union_labelled("method", offers).join(purchases(later_sales), _PAIR, "semi")
-    return hits.agg(*(F.count_if(F.col("method") == name).alias(name) for name in offers))
+def _by_popularity(bought: DataFrame) -> DataFrame:
+    """Each product's ``share`` of the purchases and its ``popularity``, counting from 1."""
+    products = materialize(bought.groupBy("product_id").count(), "buyers")
+    scan = SlicedScan(keys=[], order=[-F.col("count"), "product_id"])
+    ranked = scan.running_sums(scan.cut(products), {"popularity": F.lit(1)})
+    share = (F.col("count") / products.agg(F.sum("count")).scalar()).alias("share")
+    return materialize(ranked.select("popularity", "product_id", share), "popularity")
+
+
+def _rules(sales: DataFrame) -> DataFrame:
+    """The ``confidence`` that a basket with the product ``bought`` also holds ``product_id``."""
+
+    def rule(own: str, other: str) -> Column:
+        confidence = F.col("together") / (F.col(f"baskets_{own}") + DAMPING_BASKETS)
+        return F.struct(
+            F.col(f"product_{own}").alias("bought"),
+            F.col(f"product_{other}").alias("product_id"),
+            confidence.alias("confidence"),
+        )
+
+    pairs = pair_counts(basket_items(sales), MIN_BASKETS)
+    rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
 
 
 def _points(score: Column) -> Column:

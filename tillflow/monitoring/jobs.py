@@ -30,13 +30,13 @@ def load_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
     return union_labelled("feed", outcomes)
 
 
-def reconcile_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_feeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Match each topic with its table by event id, and write the ids that are not stored."""
     extract = Extract(spark, folder)
     return reconcile(
         {feed: extract.messages(feed) for feed in FEEDS},
         {feed: extract.stored(feed) for feed in FEEDS},
-        new_folder(spark, "unstored-events"),
+        output or new_folder(spark, "unstored-events"),
     )
 
 

@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
         moved = moved.select("high", F.col("least").alias("low"))
 
         # Small star: a node and all its lower neighbours attach to the least of them.
-        by_high = materialize(moved.groupBy("high").agg(F.min("low").alias("least")), "stars")
+        by_high = moved.groupBy("high").agg(F.min("low").alias("least"))
         attached = skew_join(moved, by_high, ["high"], ["low"], lookup_rows=count).select(
             F.coalesce(F.nullif("low", "least"), "high").alias("high"), F.col("least").alias("low")
         )

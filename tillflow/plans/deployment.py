@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +13,14 @@ from tillflow.dashboard.service import Dashboard
 from tillflow.dashboard.snapshots import publish_snapshot, read_snapshot
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.publish import OutboxPublisher
+from tillflow.plans.live_tables import open_live_table
 from tillflow.plans.settings import Settings
 from tillflow.schemas import FEEDS, SALES, WAREHOUSE, Feed
 from tillflow.sinks.catalog import Namespace
 from tillflow.sinks.tables import Store
 from tillflow.sources.topics import JsonLinesTopic
 from tillflow.streaming.control import StreamJob, drain_all
+from tillflow.streaming.live_table import LiveTable
 
 log = logging.getLogger(__name__)
 
@@ -37,18 +40,27 @@ class Deployment:
         self.loaders = {
             feed: FeedLoader(feed, self.topics[feed], self.store, settings.rules) for feed in FEEDS
         }
-        tables = {feed: table.root.path for feed, table in self.store.tables.items()}
-        self.refresh = DashboardRefresh(spark, tables, f"{root}/live_dashboard")
+        self._table_paths = {feed: table.root.path for feed, table in self.store.tables.items()}
+        self.refresh = DashboardRefresh(spark, self._table_paths, f"{root}/live/dashboard")
         self.publisher = None
         if settings.outbox:
             progress = self.store.progress("outbox")
             self.publisher = OutboxPublisher(spark, settings.outbox, self.topics, progress)
 
+    @cached_property
+    def live_tables(self) -> dict[str, LiveTable]:
+        """The live tables that the settings ask for, by name. They need the set-up to have run."""
+        folder = f"{self.store.path}/live"
+        return {
+            name: open_live_table(self.spark, name, self._table_paths, f"{folder}/{name}")
+            for name in self.settings.live_tables
+        }
+
     @property
     def streams(self) -> list[StreamJob]:
         """Every stream, in the order in which rows pass through them."""
         senders = [self.publisher] if self.publisher else []
-        return [*senders, *self.loaders.values(), self.refresh]
+        return [*senders, *self.loaders.values(), self.refresh, *self.live_tables.values()]
 
     def set_up(self) -> list[str]:
         """Create the missing tables and list all. Works while the topics are out of reach."""
@@ -72,6 +84,7 @@ class Deployment:
         if self.publisher:
             self.publisher.drain()
         self.catch_up()
+        drain_all(self.live_tables.values())
         return self.snapshot(as_of)
 
     def start(self) -> None:
@@ -81,5 +94,6 @@ class Deployment:
             stream.resume(self.settings.interval)
 
     def stop(self) -> None:
+        """Pause every stream, the senders first."""
         for stream in self.streams:
             stream.pause()

@@ -37,9 +37,11 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     return literal_rows(spark, _TABLE_REPORT, report)
 
 
-def events_to_dashboard(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
+def events_to_dashboard(
+    spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT, output: str | None = None
+) -> DataFrame:
     """Set up the tables, publish the outbox, load both topics and return the three panels."""
     with temporary_namespace(spark) as namespace:
         outbox = Extract(spark, folder).outbox_path()
-        settings = Settings(new_folder(spark, "deployment"), outbox, namespace.name)
+        settings = Settings(output or new_folder(spark, "deployment"), outbox, namespace.name)
         return Deployment(spark, settings).run_once(as_of)

@@ -12,6 +12,7 @@ from tillflow.feeds.rules import DEFAULT_RULES, LoadRules
 from tillflow.functions.event_time import best_effort_time, plain_time
 from tillflow.functions.free_form_time import free_form_time
 from tillflow.functions.money import cut_money, round_money
+from tillflow.plans.live_tables import LIVE_TABLES
 from tillflow.schemas import FEEDS, Feed
 from tillflow.sources.topics import TOPIC_FORMATS, Topic
 from tillflow.streaming.control import DEFAULT_INTERVAL
@@ -39,6 +40,7 @@ class Settings:
         topics: each feed's topic; by default a folder of JSON lines under ``root``.
         rules: how messages become rows.
         interval: how often running streams look for new rows.
+        live_tables: which of the ``LIVE_TABLES`` to keep under ``root/live``.
     """
 
     root: str
@@ -47,9 +49,15 @@ class Settings:
     topics: Mapping[Feed, Topic] = field(default_factory=dict)
     rules: LoadRules = DEFAULT_RULES
     interval: str = DEFAULT_INTERVAL
+    live_tables: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        for name in self.live_tables:
+            _choose(LIVE_TABLES, name)
 
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:
+        """Read a settings file. Unknown names and values raise a ``ValueError``."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         topics = {
             _choose(FEEDS_BY_NAME, name): _build(_choose(TOPIC_FORMATS, topic.pop("format")), topic)

@@ -15,7 +15,7 @@ from tillflow.sales.products import abc_classes, best_sellers, margins, price_pe
 from tillflow.sales.revenue import rollup, trailing_day_by_store, week_over_week
 from tillflow.sales.staffing import weekly_workload
 from tillflow.sources.extract import TAKEN_AT, Extract
-from tillflow.workspace import materialize
+from tillflow.workspace import new_folder, stored_at
 
 HISTORY_START = datetime(2024, 11, 1, tzinfo=UTC)
 
@@ -79,10 +79,10 @@ def discount_response(spark: SparkSession, folder: str) -> DataFrame:
     return quantity_response(extract.sales(), extract.catalog())
 
 
-def approx_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a sketch of each day's customers and estimate days, months and the total from it."""
     sketches = daily_customer_sketches(Extract(spark, folder).sales())
-    return customers_by_period(materialize(sketches, "customer-sketches"))
+    return customers_by_period(stored_at(sketches, output or new_folder(spark, "sketches")))
 
 
 def approx_sale_quantiles(spark: SparkSession, folder: str) -> DataFrame:

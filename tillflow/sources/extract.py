@@ -1,4 +1,7 @@
-"""An extract: a folder with a Parquet copy of the topics, the tables and the product catalog."""
+"""An extract: a folder with a Parquet copy of the topics, the tables and the product catalog.
+
+The root folder of a deployment also serves as an extract, for the jobs that read only its tables.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -6,8 +9,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillflow.paths import SharedPath
 from tillflow.schemas import CATALOG, FEEDS, OUTBOX, SALES, WAREHOUSE, Feed
 from tillflow.session import concurrently
+from tillflow.sinks.batches import Batch
 from tillflow.sinks.tables import Store
 from tillflow.sources.files import stream_files
 from tillflow.sources.topics import ArchivedTopic
@@ -46,7 +51,8 @@ class Extract:
         return self._read(self.stored_path(feed), feed.row_schema)
 
     def stored_path(self, feed: Feed) -> str:
-        return self._path(_STORED[feed])
+        deployed = SharedPath(self.spark, self.folder) / feed.table
+        return deployed.path if deployed.exists() else self._path(_STORED[feed])
 
     def stored_stream(self, feed: Feed) -> DataFrame:
         return stream_files(self.spark, self.stored_path(feed), feed.row_schema)
@@ -58,8 +64,12 @@ class Extract:
         return self.topic(feed).read(self.spark)
 
     def restore(self, store: Store, feeds: Sequence[Feed] = FEEDS) -> None:
-        """Append the stored rows, repeats and load times included, to the tables of a store."""
-        concurrently(self.spark, lambda feed: store.tables[feed].append(self.stored(feed)), feeds)
+        """Fill a store with the stored rows, repeats and load times included, at most once."""
+
+        def copy(feed: Feed) -> None:
+            store.tables[feed].append(self.stored(feed), Batch("restore"))
+
+        concurrently(self.spark, copy, feeds)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

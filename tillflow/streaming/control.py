@@ -1,5 +1,6 @@
 """Starting, pausing and draining streams."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
@@ -10,6 +11,8 @@ from tillflow.sinks.batches import Batch
 
 DEFAULT_INTERVAL = "5 seconds"
 
+_PAUSE_PATIENCE_SECONDS = 60
+
 
 class StreamJob(ABC):
     """A stream with saved progress whose micro-batches go to ``handle``.
@@ -59,7 +62,12 @@ class StreamJob(ABC):
         return self.query
 
     def pause(self) -> None:
-        """Stop reading. Whatever arrives from now on waits in the source."""
+        """Stop reading. Whatever arrives from now on waits in the source.
+
+        A live job first finishes the small batch at hand. A backlog's batch is given up.
+        """
+        if self.is_running and self.is_live:
+            self._await_batch()
         if self.is_running:
             self.query.stop()
 
@@ -67,6 +75,17 @@ class StreamJob(ABC):
         """Handle everything that is waiting, then stop."""
         drain_all([self])
 
+    def _await_batch(self) -> None:
+        def last_report() -> str | None:
+            progress = self.query.lastProgress
+            return progress and progress.timestamp
+
+        before, deadline = last_report(), time.monotonic() + _PAUSE_PATIENCE_SECONDS
+        while self.query.status["isTriggerActive"] and last_report() == before:
+            if time.monotonic() > deadline:
+                return
+            time.sleep(0.02)
+
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The query's id is saved with its progress, so it is the same after every restart.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

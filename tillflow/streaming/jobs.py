@@ -1,4 +1,8 @@
-"""Streaming jobs over an extract. Each drains its input and returns the table that it keeps."""
+"""Streaming jobs over an extract. Each drains its input and returns the table that it keeps.
+
+The table and the progress are kept in ``output``, so a later run with the same folder takes only
+new files. Without it, a job starts afresh in the shared workspace.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,61 +20,73 @@ from tillflow.streaming.visits import CustomerVisits
 from tillflow.workspace import new_folder
 
 
-def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep hourly units and revenue up to date straight from the sales topic."""
     sales = accepted(classify(Extract(spark, folder).topic(SALES).stream(spark), SALES))
-    return _drained(live_hourly_sales(sales, new_folder(spark, "hourly-sales")))
+    return _drained(live_hourly_sales(sales, output or new_folder(spark, "hourly-sales")))
 
 
-def stream_dedup_movements(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_movements(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Load the warehouse topic so that each event is stored once, however late it is resent."""
-    topic, store = Extract(spark, folder).topic(WAREHOUSE), Store(spark, new_folder(spark, "store"))
+    topic = Extract(spark, folder).topic(WAREHOUSE)
+    store = Store(spark, output or new_folder(spark, "store"))
     FeedLoader(WAREHOUSE, topic, store, LoadRules(unique_events=True)).drain()
     return store.tables[WAREHOUSE].read().select(*WAREHOUSE.fields)
 
 
-def stream_stock_balance(spark: SparkSession, folder: str) -> DataFrame:
+def stream_stock_balance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the stock of each product in each warehouse up to date as movements arrive."""
     movements = Extract(spark, folder).stored_stream(WAREHOUSE)
-    return _drained(live_stock_balances(movements, new_folder(spark, "stock-balances")))
+    return _drained(live_stock_balances(movements, output or new_folder(spark, "stock-balances")))
 
 
-def stream_stock_sliding_7d(spark: SparkSession, folder: str) -> DataFrame:
+def stream_stock_sliding_7d(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Keep each warehouse's units in and out over seven-day windows that advance daily."""
     movements = Extract(spark, folder).stored_stream(WAREHOUSE)
-    return _drained(live_weekly_flows(movements, new_folder(spark, "weekly-flows")))
+    return _drained(live_weekly_flows(movements, output or new_folder(spark, "weekly-flows")))
 
 
-def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_price_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Raise alerts for arriving sales of unlisted products or at prices far from the list."""
-    extract = Extract(spark, folder)
-    messages = extract.topic(SALES).stream(spark)
-    return _drained(PriceAlerts(messages, extract.catalog(), new_folder(spark, "price-alerts")))
+    extract, path = Extract(spark, folder), output or new_folder(spark, "price-alerts")
+    return _drained(PriceAlerts(extract.topic(SALES).stream(spark), extract.catalog(), path))
 
 
-def stream_sales_after_supply(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sales_after_supply(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Follow both feeds to see what a product sells in the day after each of its supplies."""
-    extract = Extract(spark, folder)
+    extract, path = Extract(spark, folder), output or new_folder(spark, "sales-after-supply")
     sales, movements = extract.stored_stream(SALES), extract.stored_stream(WAREHOUSE)
-    return _drained(SalesAfterSupply(sales, movements, new_folder(spark, "sales-after-supply")))
+    return _drained(SalesAfterSupply(sales, movements, path))
 
 
-def stream_customer_visits(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_visits(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Group arriving sale lines into each customer's store visits."""
     sales = Extract(spark, folder).stored_stream(SALES)
-    return _drained(CustomerVisits(sales, new_folder(spark, "visits")))
+    return _drained(CustomerVisits(sales, output or new_folder(spark, "visits")))
 
 
-def stream_recent_sales_per_store(spark: SparkSession, folder: str) -> DataFrame:
+def stream_recent_sales_per_store(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Keep each store's ten latest sales up to date without rereading history."""
     sales = Extract(spark, folder).stored_stream(SALES)
-    return _drained(RecentSalesPerStore(sales, new_folder(spark, "recent-sales")))
+    return _drained(RecentSalesPerStore(sales, output or new_folder(spark, "recent-sales")))
 
 
-def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_products(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Track the most often sold products with a summary of fixed size."""
     sales = Extract(spark, folder).stored_stream(SALES)
-    return _drained(FrequentProducts(sales, new_folder(spark, "frequent-products")))
+    return _drained(FrequentProducts(sales, output or new_folder(spark, "frequent-products")))
 
 
 def _drained(job: LiveTable | PriceAlerts) -> DataFrame:

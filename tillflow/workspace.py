@@ -31,7 +31,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Later steps read only the columns they need, the planner learns the true size, and a lost
     executor costs nothing that was computed before this point.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
+    return stored_at(rows, new_folder(rows.sparkSession, label))
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as they are read from there."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,13 +1,13 @@
 """Loading topics into tables. The broken messages are made up for the tests."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.faults import crash_in, forget_last_commit
-from tests.rows import add_file, frame, message, sale_event, tuples, values, without
+from tests.rows import add_file, frame, message, sale, sale_event, tuples, values, without
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.replay import replay
 from tillflow.feeds.rules import LoadRules, classify
@@ -122,6 +122,15 @@ def test_copies_are_recognised_across_batches_restarts_and_months(feed):
     assert (feed.stored("quantity"), feed.quarantined()) == ([1, 4], ["event_id"])
 
 
+def test_a_horizon_forgets_events_that_were_loaded_before_it(spark, feed):
+    loads = {"old": datetime.now(UTC) - timedelta(days=3), "recent": datetime.now(UTC)}
+    stored = [sale(event_id=name, processing_time=time) for name, time in loads.items()]
+    feed.store.tables[SALES].append(frame(spark, SALES.row_schema, stored))
+    feed.send(*(sale_event(event_id=name) for name in loads))
+    feed.loader(unique_events=True, unique_for_days=2).drain()
+    assert feed.stored() == ["old", "old", "recent"]
+
+
 def test_a_failing_feed_keeps_its_place_until_the_policy_lets_it_skip(feed):
     feed.send(sale_event(event_id="a"), "{cut off")
     with pytest.raises(Exception, match="malformed message .* of the sales feed"):

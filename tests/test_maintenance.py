@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.faults import crash_in
-from tests.rows import tuples, utc, values
+from tests.rows import frame, movement, tuples, utc, values
 from tillflow.maintenance import months
 from tillflow.maintenance.products import StoredCatalog
 from tillflow.maintenance.summary import DailySummary
@@ -35,7 +35,21 @@ def test_compaction_keeps_every_value_in_one_file_for_each_small_month(table, tm
     assert len(files_of(compacted)) == len({file.parent for file in before}) < len(before)
     assert files_of(table) == before
     with pytest.raises(FileExistsError):
-        months.compact(table, f"{tmp_path}/compacted")
+        months.compact(table, table.root.path)
+
+
+def test_compacting_again_rewrites_only_the_month_that_got_a_late_row(spark, table, tmp_path):
+    compacted = months.compact(table, f"{tmp_path}/compacted")
+    before = files_of(compacted)
+    assert files_of(months.compact(table, compacted.root.path)) == before
+
+    table.append(frame(spark, WAREHOUSE.row_schema, [movement(utc("2024-12-24"))]))
+    with crash_in(SharedPath, "move_to", after=1):
+        months.compact(table, compacted.root.path)
+    months.compact(table, compacted.root.path)
+    rewritten = set(files_of(compacted)) - set(before)
+    assert [file.parent.name for file in rewritten] == ["event_month=202412"]
+    assert tuples(compacted.read()) == tuples(table.read())
 
 
 def test_a_large_month_is_compacted_into_sorted_files_that_do_not_overlap(table, tmp_path):
@@ -52,7 +66,7 @@ def test_a_compacted_table_that_fails_its_check_does_not_appear(table, tmp_path)
         months.verify_months(table.read(), table.read().distinct())
     with crash_in(months, "verify_months"):
         months.compact(table, f"{tmp_path}/compacted")
-    assert not (tmp_path / "compacted").exists()
+    assert EventTable(table.spark, f"{tmp_path}/compacted", WAREHOUSE).read().isEmpty()
 
 
 @pytest.mark.parametrize("moves_before_crash", [0, 1, 3])

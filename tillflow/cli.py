@@ -20,6 +20,7 @@ _AREAS = "plans feeds dashboard streaming maintenance monitoring sales stock bas
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default the one on the command line."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillflow").setLevel(logging.INFO)
@@ -80,7 +81,7 @@ def _replay(deployment: Deployment, arguments: Namespace) -> None:
 
 
 def _compact(deployment: Deployment, arguments: Namespace) -> None:
-    """Rewrite a feed's table as a new one with few large files."""
+    """Bring a copy of a feed's table, with few large files, up to date."""
     compact(deployment.store.tables[FEEDS_BY_NAME[arguments.feed]], arguments.target)
 
 
@@ -114,7 +115,7 @@ def _parser() -> ArgumentParser:
         "feed": {"choices": FEEDS_BY_NAME},
         "--feed": {"choices": FEEDS_BY_NAME},
         "document": {"choices": DOCUMENTS},
-        "target": {"help": "the folder of the new table"},
+        "target": {"help": "the folder of the compacted copy"},
         "month": {"type": int, "help": "yyyyMM"},
         "name": {"choices": jobs(), "metavar": "name"},
         "extract": {"help": "the folder of an extract, or the root of a deployment"},

@@ -44,7 +44,7 @@ def sales_series_24h(
     spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT, output: str | None = None
 ) -> DataFrame:
     """Write the sales chart's labels, units and revenue as one JSON document."""
-    series = panels.sales_series(sales_hourly_24h(spark, folder, as_of))
+    series = panels.sales_series(panels.hourly_totals(Extract(spark, folder).sales(), as_of))
     return write_document(series, output or new_folder(spark, "sales-chart"))
 
 

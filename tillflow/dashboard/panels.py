@@ -47,16 +47,20 @@ def newest_first() -> list[Column]:
     return [F.desc("event_time"), F.desc("event_id"), F.desc("processing_time")]
 
 
-def hourly_sales(sales: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Units and revenue for each hour of the last day that has sales, in time order."""
+def hourly_totals(sales: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Units and revenue for each hour of the last day that has sales."""
     return (
         since(sales, in_utc(as_of) - SALES_WINDOW)
         .groupBy(floor_to("event_time", HOUR).alias("hour"))
         .agg(total_quantity(), revenue())
-        .orderBy("hour")
     )
 
 
+def hourly_sales(sales: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The hourly totals in time order."""
+    return hourly_totals(sales, as_of).orderBy("hour")
+
+
 def stock_by_product(movements: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each product's units in and out over the last week, and its rows that are neither."""
     classified = F.count_if(is_supply() | is_outflow())
@@ -154,7 +158,7 @@ def all_panels(sales: DataFrame, movements: DataFrame, as_of: datetime | None =
     """The whole dashboard, computed from the two tables."""
     as_of = in_utc(as_of)
     return combine_panels(
-        hourly_sales(sales, as_of), top_products(movements, as_of), latest_sales(sales, as_of)
+        hourly_totals(sales, as_of), top_products(movements, as_of), latest_sales(sales, as_of)
     )
 
 

@@ -123,7 +123,7 @@ class DashboardRefresh(StreamJob):
         concurrently(self.spark, lambda part: write_parquet(state[part], f"{folder}/{part}"), state)
         (SharedPath(self.spark, folder) / "as_of" / str(micros(as_of - EPOCH))).touch()
 
-        hourly = panels.hourly_sales(self._stored("sales_seconds", [folder]), as_of)
+        hourly = panels.hourly_totals(self._stored("sales_seconds", [folder]), as_of)
         ranked = panels.most_moved(self._stored("stock_totals", [folder]))
         latest = panels.newest(self._stored("latest_sales", [folder]))
         write_panels(panels.combine_panels(hourly, ranked, latest), folder)

@@ -42,12 +42,15 @@ class Dashboard:
         return [feed.table for feed in FEEDS if feed.table not in found]
 
     def hourly_sales(self, as_of: datetime | None = None) -> DataFrame:
+        """Units and revenue for each hour of the last day."""
         return panels.hourly_sales(self._rows(SALES), as_of)
 
     def top_products(self, as_of: datetime | None = None) -> DataFrame:
+        """The five products with the most stock moved over the last week."""
         return panels.top_products(self._rows(WAREHOUSE), as_of)
 
     def recent_sales(self, as_of: datetime | None = None) -> DataFrame:
+        """The ten latest sales as display records."""
         return panels.sale_records(panels.latest_sales(self._rows(SALES), as_of))
 
     def status(self) -> DataFrame:

@@ -25,4 +25,5 @@ def publish_snapshot(panels: DataFrame, path: str) -> None:
 
 
 def write_panels(panels: DataFrame, snapshot_folder: str) -> None:
+    """Write each panel to its own folder in a snapshot that is not published yet."""
     write_parquet(panels, f"{snapshot_folder}/panels", "panel")

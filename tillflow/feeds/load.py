@@ -1,9 +1,12 @@
 """Loading a topic into its table and the quarantine."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.feeds.rules import ACCEPTED, DEFAULT_RULES, LoadRules, accepted, classify, rejected
+from tillflow.functions.clock import DAY, instant
 from tillflow.operators.ranking import first_per_key
 from tillflow.schemas import Feed
 from tillflow.session import cached, concurrently
@@ -51,7 +54,7 @@ def store_classified(
         if rules.unique_events:
             # Fills the cache, so that the planner knows how large the batch is.
             rows.count()
-            events = new_events(events, table.read())
+            events = new_events(events, _remembered(table.read(), rules))
         parts = {table: events, store.quarantine: rejected(rows, feed)}
         concurrently(store.spark, lambda target: target.append(parts[target], batch, gather), parts)
 
@@ -59,9 +62,17 @@ def store_classified(
 def new_events(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The first message of each event that is not stored yet, in whatever month.
 
-    The stored ids are first narrowed to those that arrived. For a small batch this lets Spark
-    stream the table's id column past the batch instead of shuffling it.
+    For a small batch, Spark streams the table's ids past it and shuffles only those that arrived.
+    For a large one, each task reduces its own copies of an id before the sides meet.
     """
-    known = stored.select("event_id").join(arrivals.select("event_id"), "event_id", "semi")
+    stored_ids, arrived_ids = (rows.select("event_id").distinct() for rows in (stored, arrivals))
     first = first_per_key(arrivals, "event_id", ["message_id", "arrived_at", "shard_id"])
-    return first.join(known.distinct(), "event_id", "anti")
+    return first.join(stored_ids.join(arrived_ids, "event_id", "semi"), "event_id", "anti")
+
+
+def _remembered(stored: DataFrame, rules: LoadRules) -> DataFrame:
+    """The stored rows of which an arrival may be a copy."""
+    if rules.unique_for_days is None:
+        return stored
+    horizon = instant(datetime.now(UTC) - rules.unique_for_days * DAY)
+    return stored.where(F.col("processing_time") >= horizon)

@@ -36,6 +36,8 @@ class LoadRules:
             a table without nullable columns would. No sale then lacks its price.
         on_malformed: ``quarantine`` such a message, ``skip`` it or ``fail`` the load.
         unique_events: store each ``event_id`` once, and set aside messages that have none.
+        unique_for_days: look for earlier copies only among the rows loaded in so many days.
+            Without it, every batch reads all ids of the table.
     """
 
     read_time: Callable[[Column], Column] = best_effort_time
@@ -43,6 +45,7 @@ class LoadRules:
     zero_defaults: bool = False
     on_malformed: str = "quarantine"
     unique_events: bool = False
+    unique_for_days: float | None = None
 
     def __post_init__(self) -> None:
         if self.on_malformed not in MALFORMED_POLICIES:

@@ -41,6 +41,7 @@ STORED = {SALES: "stored_sales", WAREHOUSE: "stock_movements"}
 
 
 def union(queries: Iterable[str]) -> str:
+    """The rows of all queries."""
     return " UNION ALL ".join(f"({query})" for query in queries)
 
 

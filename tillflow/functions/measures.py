@@ -12,18 +12,22 @@ WRITE_OFF = "write_off"
 
 
 def sum_units(value: Column | str) -> Column:
+    """A sum of whole numbers."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
 def sum_money(value: Column | str) -> Column:
+    """An exact sum of money."""
     return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY_SUM)
 
 
 def row_count() -> Column:
+    """The number of rows, repeated deliveries included."""
     return F.count("*").alias("row_count")
 
 
 def total_quantity() -> Column:
+    """The units, with their signs."""
     return sum_units("quantity").alias("total_quantity")
 
 
@@ -33,18 +37,22 @@ def revenue() -> Column:
 
 
 def is_supply() -> Column:
+    """Whether a movement brings stock in."""
     return F.col("movement_type") == SUPPLY
 
 
 def is_outflow() -> Column:
+    """Whether a movement takes stock out. A relocation names no destination to credit."""
     return F.col("movement_type").isin(RELOCATION, WRITE_OFF)
 
 
 def incoming() -> Column:
+    """The units that supplies brought in."""
     return sum_units(F.when(is_supply(), F.col("quantity"))).alias("incoming")
 
 
 def outgoing() -> Column:
+    """The units that relocations and write-offs took out."""
     return sum_units(F.when(is_outflow(), F.col("quantity"))).alias("outgoing")
 
 

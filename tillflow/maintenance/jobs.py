@@ -43,9 +43,10 @@ def compact_months(spark: SparkSession, folder: str, output: str | None = None)
 
     def land_and_compact(feed: Feed) -> tuple[str, DataFrame]:
         landed = EventTable(spark, f"{output}/landed/{feed.table}", feed)
-        rows = extract.stored(feed).withColumn("event_month", month_of("event_time"))
-        load_size = max(rows.count() // loads, _MIN_LOAD_ROWS)
-        write_parquet(rows, landed.root.path, "event_month", maxRecordsPerFile=load_size)
+        if not landed.root.children():
+            rows = extract.stored(feed).withColumn("event_month", month_of("event_time"))
+            load_size = max(rows.count() // loads, _MIN_LOAD_ROWS)
+            write_parquet(rows, landed.root.path, "event_month", maxRecordsPerFile=load_size)
         compacted = compact(landed, f"{output}/compacted/{feed.table}")
         return feed.table, describe_months(compacted.read())
 

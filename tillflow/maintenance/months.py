@@ -49,33 +49,33 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def compact(source: EventTable, path: str, file_bytes: int = TARGET_FILE_BYTES) -> EventTable:
-    """Rewrite a table of small files as a new table of large ones at ``path``.
+    """Bring the copy of a table at ``path`` up to date, with few large files for each month.
 
-    Each month is cut into time ranges, so a large month is written by many tasks and its files
-    do not overlap. The new table appears only once the row count of every month is verified.
-    The source is left as it is.
+    Only the months that changed since the last run are rewritten, and they appear only once
+    their row counts are verified. The source is left as it is, so an interrupted run can simply
+    be repeated. What a month replaces is kept under ``_replaced``.
     """
-    spark, target = source.spark, SharedPath(source.spark, path)
-    if target.exists():
-        raise FileExistsError(f"{path} exists; compaction writes a new table")
-    staged = EventTable(spark, f"{target}.unverified-{uuid4().hex}", source.feed)
-
-    source.root.make_folder()
-    rows = source.read()
-    size = sum(month.size() for month in source.root.children())
-    busy_tasks = min(shuffle_partitions(spark), size // MIN_FILE_BYTES)
-    files = max(math.ceil(size / file_bytes), busy_tasks, 1)
-    # A row's place in the source breaks ties, so that even a mass of copies is split.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    ranges = rows.withColumn("_place", place).repartitionByRange(
-        files, "event_month", *FILE_ORDER, "_place"
-    )
-    ordered = ranges.drop("_place").sortWithinPartitions("event_month", *FILE_ORDER)
-    write_parquet(ordered, staged.root.path, "event_month")
-
+    spark, target = source.spark, EventTable(source.spark, path, source.feed)
+    work = target.root / "_compactions"
+    if target.root.children() and not work.exists():
+        raise FileExistsError(f"{path} holds data that no compaction wrote")
+
+    sizes = {month.name: month.size() for month in source.root.children()}
+    stamps = {name: f"_from-{size}-bytes" for name, size in sizes.items()}
+    stale = [name for name in sizes if not (target.root / name / stamps[name]).exists()]
+    if not stale:
+        return target
+
+    rows = source.read_parts([(source.root / name).path for name in stale])
+    staged = EventTable(spark, (work / uuid4().hex).path, source.feed)
+    _write_time_ranges(rows, staged, sum(sizes[name] for name in stale), file_bytes)
     verify_months(rows, staged.read())
-    staged.root.move_to(target)
-    return EventTable(spark, path, source.feed)
+    for month in staged.root.children():
+        (month / stamps[month.name]).touch()
+        if (published := target.root / month.name).exists():
+            _set_aside(target, [published])
+        month.move_to(published)
+    return target
 
 
 def verify_months(expected: DataFrame, written: DataFrame) -> None:
@@ -95,11 +95,25 @@ def remove_repeats_in_month(table: EventTable, month: int) -> None:
     old_files = table.partition(month).children()
     if not old_files:
         return
-    rows = table.spark.read.schema(table.feed.row_schema).parquet(*map(str, old_files))
+    rows = table.read_parts([file.path for file in old_files])
     table.append(first_per_key(rows, "event_id", ["processing_time"]))
+    _set_aside(table, old_files)
+
+
+def _write_time_ranges(rows: DataFrame, table: EventTable, size: int, file_bytes: int) -> None:
+    """Cut each month by time, so that many tasks write a large one and no files overlap."""
+    busy_tasks = min(shuffle_partitions(table.spark), size // MIN_FILE_BYTES)
+    files = max(math.ceil(size / file_bytes), busy_tasks, 1)
+    # A row's place in the source breaks ties, so that even a mass of copies is split.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    ranges = rows.withColumn("_place", place).repartitionByRange(files, *FILE_ORDER, "_place")
+    ordered = ranges.drop("_place").sortWithinPartitions("event_month", *FILE_ORDER)
+    write_parquet(ordered, table.root.path, "event_month")
+
 
-    backup = table.root / "_replaced" / f"{month}-{uuid4().hex}"
+def _set_aside(table: EventTable, replaced: list[SharedPath]) -> None:
+    backup = table.root / "_replaced" / uuid4().hex
     backup.make_folder()
-    for file in old_files:
-        file.move_to(backup / file.name)
-    log.info("repaired month %d of %s; its old files are in %s", month, table.root, backup)
+    for entry in replaced:
+        entry.move_to(backup / entry.name)
+    log.info("what was replaced in %s is kept in %s", table.root, backup)

@@ -51,6 +51,7 @@ class StoredCatalog:
         self.table = KeyedTable(spark, path, _STORED, ["product_id"])
 
     def read(self) -> DataFrame:
+        """The catalog as of its last complete upsert."""
         return self.table.read()
 
     def create(self, catalog: DataFrame) -> None:
@@ -58,6 +59,7 @@ class StoredCatalog:
         self.table.upsert(catalog.withColumn("outcome", F.lit("kept")), Batch(_WRITER))
 
     def upsert_from(self, sales: DataFrame) -> None:
+        """Take over what the latest sale of each product reports, in one step."""
         last = self.table.last_batch()
         batch = Batch(_WRITER, last.number + 1 if last else 0)
         self.table.upsert(catalog_changes(self.read(), sales), batch)

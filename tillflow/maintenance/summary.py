@@ -37,6 +37,7 @@ class DailySummary:
         self.table = KeyedTable(spark, path, _STORED, _KEYS)
 
     def read(self) -> DataFrame:
+        """The summary as of its last complete update."""
         return self.table.read().select(*_KEYS, *_MEASURES)
 
     def applied_until(self) -> datetime | None:

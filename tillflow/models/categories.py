@@ -22,6 +22,7 @@ _SCORE = "decimal(18,9)"
 
 
 def is_labelled() -> Column:
+    """Whether a product's category is neither null nor empty."""
     return F.coalesce("category", F.lit("")) != ""
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tillflow.functions.clock import day_of, in_utc, instant
 from tillflow.functions.measures import has_customer, revenue, row_count
 from tillflow.operators.frames import until
+from tillflow.session import concurrently
 from tillflow.workspace import materialize
 
 FEATURES = ("recency_days", "row_count", "revenue")
 
 # The edge of a grid cell, in standard deviations.
 CELL = 0.05
-SEED = 7
+STARTS = 4
 
 
 def segment_customers(sales: DataFrame, as_of: datetime | None = None, count: int = 5) -> DataFrame:
@@ -65,13 +66,26 @@ def _centres(points: DataFrame, count: int) -> list[list[float]]:
     centres = [cell.point for cell in cells.head(count + 1)] or [[0.0] * len(FEATURES)]
     # With no more cells than segments there is nothing to learn, and k-means would fail.
     if len(centres) > count:
-        kmeans = KMeans(k=count, weightCol="weight", seed=SEED, maxIter=50, tol=CELL / 5)
-        model = kmeans.fit(cells.withColumn("features", array_to_vector(F.col("point"))))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        centres = [centre.tolist() for centre in _best_fit(cells, count).clusterCenters()]
     # Segments are numbered by rising revenue.
     return sorted(centres, key=lambda centre: centre[::-1])
 
 
+def _best_fit(cells: DataFrame, count: int) -> KMeansModel:
+    """The tightest of several runs from random cells.
+
+    The usual seeding prefers far-off points, and would give a shared card a segment of its own.
+    """
+    features = cells.withColumn("features", array_to_vector(F.col("point")))
+
+    def fit(seed: int) -> KMeansModel:
+        options = {"initMode": "random", "seed": seed, "maxIter": 25, "tol": CELL / 2}
+        return KMeans(k=count, weightCol="weight", **options).fit(features)
+
+    models = concurrently(cells.sparkSession, fit, range(STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     distances = F.array(
         *(

@@ -51,6 +51,7 @@ class SharedPath:
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
     def make_folder(self) -> None:
+        """Create the folder and its parents where they are missing."""
         if not self._fs.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create the folder {self}")
 
@@ -59,6 +60,7 @@ class SharedPath:
         self._fs.create(self._hadoop_path, False).close()
 
     def move_to(self, target: SharedPath) -> None:
+        """Rename a file or folder to a path whose parent exists."""
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self} to {target}")
 

@@ -20,6 +20,7 @@ class Namespace:
         self.name = name
 
     def create(self, path: str) -> None:
+        """Create the database at ``path``, unless it exists already."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} {self._location(path)}")
 
     def create_table(
@@ -50,6 +51,7 @@ class Namespace:
         return sorted(table.tableName for table in found if not table.isTemporary)
 
     def partition_columns(self, table: str) -> list[str]:
+        """The columns by which the catalog says that a table is partitioned."""
         described = self.spark.sql(f"DESCRIBE EXTENDED {_quoted(self.name, table)} AS JSON")
         return json.loads(described.head()[0]).get("partition_columns", [])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillflow.functions.clock import month_of
+from tillflow.functions.clock import day_of, month_of
 from tillflow.paths import SharedPath
 from tillflow.schemas import FEEDS, MESSAGE, QUARANTINE, Feed
 from tillflow.session import literal_rows
@@ -46,13 +46,17 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("listing", uuid4().hex)
         return reader.parquet(self.root.path)
 
-    def added_since(self, earlier: DataFrame) -> DataFrame:
-        """The rows that were appended after ``earlier`` was read from this table."""
-        files = sorted(set(self.read().inputFiles()) - set(earlier.inputFiles()))
-        if not files:
+    def read_parts(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's files or partitions. The others are not even listed."""
+        if not paths:
             return literal_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
-        return reader.parquet(*map(unquote, files))
+        return reader.parquet(*paths)
+
+    def added_since(self, earlier: DataFrame) -> DataFrame:
+        """The rows that were appended after ``earlier`` was read from this table."""
+        added = set(self.read().inputFiles()) - set(earlier.inputFiles())
+        return self.read_parts(sorted(map(unquote, added)))
 
     def partition(self, value: int | str) -> SharedPath:
         """The folder of one partition."""
@@ -67,7 +71,7 @@ class AppendTable:
         """
         arranged = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if gather:
-            arranged = arranged.hint("rebalance", self.partition_column)
+            arranged = self._gathered(arranged)
         arranged = arranged.sortWithinPartitions(self.partition_column, *self.file_order)
         self._batches.add(
             batch or Batch.one_off(),
@@ -75,6 +79,9 @@ class AppendTable:
             self._announce,
         )
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_column)
+
     def _announce(self, partitions: list[str]) -> None:
         """Called with the folder names of the partitions that got rows."""
 
@@ -100,6 +107,10 @@ class EventTable(AppendTable):
         """Add rows of any age, each to the month of its event."""
         super().append(rows.withColumn("event_month", month_of("event_time")), batch, gather)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """By day, so that each file of a large month spans a short time."""
+        return rows.withColumn("day", day_of("event_time")).hint("rebalance", "day").drop("day")
+
     def _announce(self, partitions: list[str]) -> None:
         if self.namespace and partitions:
             self.namespace.add_partitions(self.feed.table, partitions)

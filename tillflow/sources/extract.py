@@ -42,25 +42,31 @@ class Extract:
         return self._read(self._path("product_catalog"), CATALOG)
 
     def outbox(self) -> DataFrame:
+        """The events of both kinds as the sender holds them."""
         return self._read(self.outbox_path(), OUTBOX)
 
     def outbox_path(self) -> str:
         return self._path("outbox_events")
 
     def stored(self, feed: Feed) -> DataFrame:
+        """A feed's typed rows, one for each delivery."""
         return self._read(self.stored_path(feed), feed.row_schema)
 
     def stored_path(self, feed: Feed) -> str:
+        """Where a feed's typed rows lie, in a deployment or in an extract."""
         deployed = SharedPath(self.spark, self.folder) / feed.table
         return deployed.path if deployed.exists() else self._path(_STORED[feed])
 
     def stored_stream(self, feed: Feed) -> DataFrame:
+        """A feed's typed rows as their files appear."""
         return stream_files(self.spark, self.stored_path(feed), feed.row_schema)
 
     def topic(self, feed: Feed) -> ArchivedTopic:
+        """A feed's raw backlog, as a topic that a load can follow."""
         return ArchivedTopic(self._path(f"{feed.name}_messages"))
 
     def messages(self, feed: Feed) -> DataFrame:
+        """A feed's raw backlog."""
         return self.topic(feed).read(self.spark)
 
     def restore(self, store: Store, feeds: Sequence[Feed] = FEEDS) -> None:

@@ -51,6 +51,7 @@ class KafkaTopic(Topic):
         self.to_records(messages).write.format("kafka").save(**self.writer_options())
 
     def reader_options(self) -> dict[str, str]:
+        """The connector's options for reading. The topic's own ``options`` win."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
@@ -62,11 +63,13 @@ class KafkaTopic(Topic):
         }
 
     def writer_options(self) -> dict[str, str]:
+        """The connector's options for writing, with those ``options`` that configure the client."""
         client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **client}
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
+        """The connector's records as messages."""
         return records.select(
             F.col("offset").alias("message_id"),
             F.col("partition").cast(BIGINT).alias("shard_id"),

@@ -37,6 +37,7 @@ class RecentSalesPerStore(LiveTable):
         self.table.replace(lists, batch)
 
     def read(self) -> DataFrame:
+        """Each store's list, by ``rank``."""
         return self.table.read().drop("processing_time")
 
 

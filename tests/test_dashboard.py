@@ -133,3 +133,24 @@ def test_every_refresh_equals_the_dashboard_computed_afresh(spark, odd_extract,
 
     with pytest.raises(Exception, match="cannot go back"):
         job(NOW).drain()
+
+
+def test_a_refresh_follows_new_months_and_never_opens_those_before_its_windows(spark, tmp_path):
+    tables = Store(spark, str(tmp_path)).tables
+    paths = {feed: table.root.path for feed, table in tables.items()}
+
+    def incoming_after(*times):
+        tables[WAREHOUSE].append(frame(spark, WAREHOUSE.row_schema, map(movement, times)))
+        job = refresh.DashboardRefresh(spark, paths, f"{tmp_path}/live", NOW)
+        job.drain()
+        return tuples(job.read().where("panel = 'stock'"), "incoming")
+
+    tables[SALES].append(frame(spark, SALES.row_schema, [sale()]))
+    # This made-up file is not Parquet, so the refresh would fail if it were opened.
+    broken = tmp_path / WAREHOUSE.table / "event_month=202501" / "broken.parquet"
+    broken.parent.mkdir(parents=True)
+    broken.write_text("not a Parquet file")
+
+    assert incoming_after() == []
+    assert incoming_after(NOW - WEEK, NOW - WEEK - SECOND) == [(10,)]
+    assert incoming_after(NOW, utc("2025-10-01"), utc("2030-01-01")) == [(40,)]

@@ -27,11 +27,16 @@ def namespace(spark):
 
 
 @pytest.fixture
-def run(spark, capsys, monkeypatch):
-    """Runs a command on the tests' session and returns what it printed."""
+def run(spark, namespace, capsys, monkeypatch):
+    """Runs a command on the tests' session and returns what it printed.
+
+    Like a new process, each command starts with a catalog that knows no tables.
+    """
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run_command(*words):
+        for feed in (SALES, WAREHOUSE):
+            spark.sql(f"DROP TABLE IF EXISTS {namespace}.{feed.table}")
         cli.main([str(word) for word in words])
         return capsys.readouterr().out
 

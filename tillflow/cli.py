@@ -9,7 +9,7 @@ from importlib import import_module
 
 from tillflow.dashboard.service import DOCUMENTS
 from tillflow.feeds.replay import replay
-from tillflow.maintenance.months import compact, remove_repeats_in_month
+from tillflow.maintenance.months import compact
 from tillflow.plans.deployment import Deployment
 from tillflow.plans.settings import FEEDS_BY_NAME, Settings
 from tillflow.schemas import FEEDS
@@ -87,7 +87,7 @@ def _compact(deployment: Deployment, arguments: Namespace) -> None:
 
 def _repair(deployment: Deployment, arguments: Namespace) -> None:
     """Remove the repeated deliveries from one month of a feed's table."""
-    remove_repeats_in_month(deployment.store.tables[FEEDS_BY_NAME[arguments.feed]], arguments.month)
+    deployment.repair(FEEDS_BY_NAME[arguments.feed], arguments.month)
 
 
 def _list_jobs(_: Namespace) -> None:

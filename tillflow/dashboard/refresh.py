@@ -38,7 +38,7 @@ from tillflow.session import cached, concurrently, literal_rows
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.versions import FOLD_AFTER, Versions
-from tillflow.sources.files import stream_files
+from tillflow.sources.files import months_from, stream_files
 from tillflow.streaming.control import StreamJob
 
 _STOCK_MEASURES = {"incoming": BIGINT, "outgoing": BIGINT, "row_count": BIGINT}
@@ -87,16 +87,14 @@ class DashboardRefresh(StreamJob):
         return read_snapshot(self.spark, self.snapshots.root.path)
 
     def source(self) -> DataFrame:
-        sources = {
-            feed.name: stream_files(self.spark, self.tables[feed], feed.row_schema).select(columns)
-            for feed, columns in _COLUMNS_READ.items()
-        }
         # The windows only move forward, so what is too old for them now need not be read at all.
         as_of = in_utc(self.as_of)
-        sources[WAREHOUSE.name] = since(sources[WAREHOUSE.name], as_of - panels.STOCK_WINDOW)
         stored_sales = self.spark.read.schema(SALES.row_schema).parquet(self.tables[SALES])
-        if panels.window_holds_newest(stored_sales, as_of):
-            sources[SALES.name] = since(sources[SALES.name], as_of - panels.SALES_WINDOW)
+        needs_history = not panels.window_holds_newest(stored_sales, as_of)
+        sources = {
+            SALES.name: self._follow(SALES, None if needs_history else as_of - panels.SALES_WINDOW),
+            WAREHOUSE.name: self._follow(WAREHOUSE, as_of - panels.STOCK_WINDOW),
+        }
         # Spark runs no batch without new rows, so a heartbeat supplies one for each interval.
         heartbeat = self.spark.readStream.format("rate-micro-batch")
         sources["heartbeat"] = heartbeat.load(rowsPerBatch=1, numPartitions=1).select()
@@ -112,6 +110,13 @@ class DashboardRefresh(StreamJob):
                 batch, lambda folder: self._refresh(arrivals, earlier, fold, folder), whole=fold
             )
 
+    def _follow(self, feed: Feed, start: datetime | None) -> DataFrame:
+        path = self.tables[feed]
+        if start and any("=" in entry.name for entry in SharedPath(self.spark, path).children()):
+            path = months_from(path, start)
+        rows = stream_files(self.spark, path, feed.row_schema).select(_COLUMNS_READ[feed])
+        return since(rows, start) if start else rows
+
     def _refresh(self, arrivals: DataFrame, earlier: list[str], fold: bool, folder: str) -> None:
         last_as_of = self._stored_as_of(earlier[-1]) if earlier else None
         as_of = self._advance(last_as_of)

@@ -43,7 +43,7 @@ _FILLER_WORDS = "at|of|the|в|г|года"
 # Rewrites, applied in this order, that leave a date and a clock with single spaces between words.
 _TIDYING = (
     (r"\([\p{L} ]*\)\s*\z", ""),  # a zone's long name in brackets
-    (rf"(?<!\p{{L}})({_WEEKDAYS}|{_FILLER_WORDS})(?!\p{{L}})\.?", " "),
+    (rf"(?=\p{{L}})(?<!\p{{L}})({_WEEKDAYS}|{_FILLER_WORDS})(?!\p{{L}})\.?", " "),
     (r"(?<=\d)(st|nd|rd|th)\b", ""),
     (r"(?<=\d:\d\d:\d\d)[.,]\d+", ""),  # a fraction of a second
     (r"([ap])\.m\.?", "$1m"),
@@ -74,7 +74,7 @@ _DATE_LAYOUTS = (
 )
 _SEPARATOR = "[ ./'-]+"
 
-_FINE_EPOCH = r"\A *(\d{10})(\d{3}|\d{6}|\.\d+) *\z"
+_FINE_EPOCH = r"\A *\d{10}(\d{3}|\d{6}|\.\d+) *\z"
 _FIRST_TWO_DIGIT_YEAR = 1970
 
 
@@ -86,8 +86,10 @@ def free_form_time(text: Column, as_of: datetime | None = None) -> Column:
     day first unless that is impossible. Two-digit years lie in 1970 to 2069. A missing day or
     month is the first, and a date without a year is the latest such day up to ``as_of``.
     """
-    fine_epoch = F.regexp_extract(text, _FINE_EPOCH, 1).try_cast("bigint")
-    spelled_out = let(_tidied(text), lambda tidy: _epoch_seconds(tidy, in_utc(as_of)))
+    fine_epoch = F.when(text.rlike(_FINE_EPOCH), F.trim(text).substr(1, 10).try_cast("bigint"))
+    spelled_out = let(
+        _date_and_clock(_tidied(text)), lambda parts: _epoch_seconds(parts, in_utc(as_of))
+    )
     return F.coalesce(best_effort_time(text), let(F.coalesce(fine_epoch, spelled_out), on_calendar))
 
 
@@ -98,11 +100,16 @@ def _tidied(text: Column) -> Column:
     return F.trim(text)
 
 
-def _epoch_seconds(tidy: Column, as_of: datetime) -> Column:
-    parts = let(F.regexp_replace(tidy, _CLOCK, ""), _date_parts)
-    midnight = F.unix_date(let(parts, lambda found: _date(found, as_of))).cast("bigint") * 86_400
-    clocks = F.regexp_count(tidy, F.lit(_CLOCK))
-    return midnight + F.when(clocks == 0, 0).when(clocks == 1, _seconds_into_utc_day(tidy))
+def _date_and_clock(tidy: Column) -> Column:
+    """The text around the clock, followed by the parts of the clock if there is one."""
+    lines = "\n".join(["$1$10", *(f"${group}" for group in range(2, 10))])
+    return F.split(F.regexp_replace(tidy, rf"\A(.*?){_CLOCK}(.*)", lines), "\n")
+
+
+def _epoch_seconds(date_and_clock: Column, as_of: datetime) -> Column:
+    date, *clock = (F.coalesce(F.get(date_and_clock, at), F.lit("")) for at in range(9))
+    day = let(_date_parts(date), lambda parts: _date(parts, as_of))
+    return F.unix_date(day).cast("bigint") * 86_400 + _seconds_into_utc_day(clock)
 
 
 def _date_parts(date: Column) -> Column:
@@ -117,8 +124,8 @@ def _date_parts(date: Column) -> Column:
 
 def _date(parts: Column, as_of: datetime) -> Column:
     year, month, day = (parts[index] for index in range(3))
-    month = F.coalesce(F.when(month == "", 1), month.try_cast("int"), _look_up(_MONTHS, month))
-    day = F.coalesce(day.try_cast("int"), F.lit(1))
+    month = F.coalesce(F.when(month == "", 1), _look_up(_MONTHS, month), month.try_cast("int"))
+    day = F.when(day == "", 1).otherwise(_number(day))
     still_to_come = month * 100 + day > as_of.month * 100 + as_of.day
     in_century = F.pmod(year.try_cast("int") - _FIRST_TWO_DIGIT_YEAR, F.lit(100))
     year = (
@@ -129,20 +136,21 @@ def _date(parts: Column, as_of: datetime) -> Column:
     return F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date")
 
 
-def _seconds_into_utc_day(tidy: Column) -> Column:
-    def group(index: int) -> Column:
-        return F.regexp_extract(tidy, _CLOCK, index)
-
-    def number(index: int) -> Column:
-        return F.coalesce(group(index).try_cast("int"), F.lit(0))
-
-    hour, half = number(1), group(4)
+def _seconds_into_utc_day(clock: list[Column]) -> Column:
+    hour, minute, second, half, zone, sign, offset_hours, offset_minutes = clock
+    hour = _number(hour)
     hour = F.when((half == "") & (hour < 24), hour).when(
-        (half != "") & (hour >= 1) & (hour <= 12), hour % 12 + 12 * (half == "pm").cast("int")
+        (half != "") & hour.between(1, 12), hour % 12 + 12 * (half == "pm").cast("int")
     )
-    zone = F.coalesce(_look_up(_ZONES, group(5)), F.lit(0)) * 3600
-    offset = F.when(group(6) == "-", -1).otherwise(1) * (number(7) * 3600 + number(8) * 60)
-    return hour * 3600 + number(2) * 60 + number(3) - zone - offset
+    offset = _number(offset_hours) * 3600 + _number(offset_minutes) * 60
+    east = F.coalesce(_look_up(_ZONES, zone), F.lit(0)) * 3600
+    east += F.when(sign == "-", -1).otherwise(1) * offset
+    return hour * 3600 + _number(minute) * 60 + _number(second) - east
+
+
+def _number(digits: Column) -> Column:
+    """The value of some digits; 0 if there are none."""
+    return F.concat(F.lit("0"), digits).try_cast("int")
 
 
 def _look_up(table: Mapping[str, int], word: Column) -> Column:

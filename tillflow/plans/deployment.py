@@ -13,6 +13,8 @@ from tillflow.dashboard.service import Dashboard
 from tillflow.dashboard.snapshots import publish_snapshot, read_snapshot
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.publish import OutboxPublisher
+from tillflow.maintenance.months import remove_repeats_in_month
+from tillflow.paths import SharedPath
 from tillflow.plans.live_tables import open_live_table
 from tillflow.plans.settings import Settings
 from tillflow.schemas import FEEDS, SALES, WAREHOUSE, Feed
@@ -41,7 +43,8 @@ class Deployment:
             feed: FeedLoader(feed, self.topics[feed], self.store, settings.rules) for feed in FEEDS
         }
         self._table_paths = {feed: table.root.path for feed, table in self.store.tables.items()}
-        self.refresh = DashboardRefresh(spark, self._table_paths, f"{root}/live/dashboard")
+        self._live = f"{root}/live"
+        self.refresh = DashboardRefresh(spark, self._table_paths, f"{self._live}/dashboard")
         self.publisher = None
         if settings.outbox:
             progress = self.store.progress("outbox")
@@ -50,9 +53,8 @@ class Deployment:
     @cached_property
     def live_tables(self) -> dict[str, LiveTable]:
         """The live tables that the settings ask for, by name. They need the set-up to have run."""
-        folder = f"{self.store.path}/live"
         return {
-            name: open_live_table(self.spark, name, self._table_paths, f"{folder}/{name}")
+            name: open_live_table(self.spark, name, self._table_paths, f"{self._live}/{name}")
             for name in self.settings.live_tables
         }
 
@@ -87,6 +89,13 @@ class Deployment:
         drain_all(self.live_tables.values())
         return self.snapshot(as_of)
 
+    def repair(self, feed: Feed, month: int) -> None:
+        """Remove the repeated deliveries from one month of a feed's table."""
+        self.store.register()
+        remove_repeats_in_month(self.store.tables[feed], month)
+        if SharedPath(self.spark, self._live).exists():
+            log.warning("rebuild %s, or it will count the rewritten rows again", self._live)
+
     def start(self) -> None:
         """Set up and run every stream continuously, in the background."""
         self.set_up()

@@ -1,6 +1,7 @@
 """Following files as a stream."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,3 +34,17 @@ def stream_files(
     if "maxFilesPerTrigger" not in options:
         options = _BATCH_LIMIT | options
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
+
+
+def months_from(table: str, start: datetime) -> str:
+    """A pattern for the partitions of a monthly table from the month of ``start`` on.
+
+    A file stream lists all that its path covers at every trigger; this spares it the history.
+    """
+    month = f"{start:%Y%m}"
+    later = (
+        f"{month[:at]}[{int(digit) + 1}-9]{'?' * (len(month) - at - 1)}"
+        for at, digit in enumerate(month)
+        if digit != "9"
+    )
+    return f"{table}/event_month={{{','.join([month, *later])}}}"

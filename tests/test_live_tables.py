@@ -7,11 +7,11 @@ import pytest
 
 from tests.faults import crash_in, forget_last_commit
 from tests.odd_extract import TABLES
-from tests.rows import add_file, records, sale, tuples, utc
+from tests.rows import add_file, movement, records, sale, tuples, utc, values
 from tests.stated import assert_as_stated
 from tillflow.feeds.rules import accepted, classify
 from tillflow.paths import SharedPath
-from tillflow.schemas import BIGINT, SALES, struct
+from tillflow.schemas import BIGINT, FEEDS, SALES, WAREHOUSE, struct
 from tillflow.sources.files import stream_files
 from tillflow.streaming import sql
 from tillflow.streaming.alerts import PriceAlerts
@@ -81,6 +81,22 @@ def test_a_late_sale_joins_two_visits_exactly_half_an_hour_away(spark, tmp_path)
     assert visits_after("10:30") == [("10:00:00", "11:00:00", 3), ("11:30:01", "11:30:01", 1)]
 
 
+def test_a_supply_meets_the_sales_of_its_day_whichever_comes_first(spark, tmp_path):
+    def sale_rows_after(feed, row):
+        add_file(tmp_path / feed.table, feed.row_schema, [row])
+        sides = (stream_files(spark, f"{tmp_path}/{side.table}", side.row_schema) for side in FEEDS)
+        follow_up = SalesAfterSupply(*sides, f"{tmp_path}/live")
+        follow_up.drain()
+        return values(follow_up.read(), "sale_rows")
+
+    (tmp_path / WAREHOUSE.table).mkdir()
+    supplied, last_second = utc("2025-01-31 12:00:00"), utc("2025-02-01 11:59:59")
+    assert sale_rows_after(SALES, sale(last_second)) == []
+    assert sale_rows_after(WAREHOUSE, movement(supplied)) == [1]
+    assert sale_rows_after(SALES, sale(last_second)) == [2]
+    assert sale_rows_after(SALES, sale(utc("2025-01-31 01:00:00"))) == [2]
+
+
 def assert_frequent(reported, products):
     counts = Counter(product for product in products if product is not None)
     size, reported = counts.total(), dict(tuples(reported))

@@ -5,7 +5,9 @@ from unittest.mock import Mock
 import pytest
 
 from tests.faults import crash_in
-from tests.rows import frame, in_order, sale, tuples, utc, values
+from tests.rows import frame, in_order, plan_of, sale, tuples, utc, values
+from tillflow.functions.clock import DAY
+from tillflow.operators.frames import since, time_range
 from tillflow.paths import SharedPath
 from tillflow.schemas import BIGINT, SALES, TEXT, struct
 from tillflow.session import overriding
@@ -82,6 +84,18 @@ def test_readers_see_no_upsert_that_is_unfinished_repeated_or_foreign(spark, tmp
     assert (tuples(before), tuples(table.read())) == ([("a", 1)], [("a", 2)])
 
 
+def test_the_time_range_of_a_batch_reaches_the_files_under_the_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SALES.row_schema, ["event_id"], ["event_time"])
+    batches = [frame(spark, SALES.row_schema, [sale(utc(f"2025-01-0{day}"))]) for day in (1, 5)]
+    for number, rows in enumerate(batches):
+        table.upsert(rows, Batch("w", number))
+
+    start, _ = time_range(batches[-1], DAY)
+    recent = since(table.read(), start)
+    assert "GreaterThanOrEqual(event_time" in plan_of(recent)
+    assert values(recent, "event_time") == [utc("2025-01-05")]
+
+
 def test_a_run_expires_only_its_own_replaced_versions(spark, tmp_path):
     Versions(spark, str(tmp_path)).publish(Batch("w", 0), write_files("data"))
     versions = Versions(spark, str(tmp_path), grace=1)
@@ -103,6 +117,7 @@ def test_a_new_catalog_finds_the_months_that_are_stored_already(spark, tmp_path)
         store.tables[SALES].append(frame(spark, SALES.row_schema, [sale(utc("2024-05-05"))]))
         assert values(namespace.read("sales"), "event_month") == [202405, 202503]
         assert values(store.tables[SALES].added_since(earlier), "event_month") == [202405]
+    assert store.tables[SALES].read().count() == 2
 
 
 def test_gathering_leaves_one_file_for_a_small_month(spark, tmp_path):

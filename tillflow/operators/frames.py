@@ -1,13 +1,13 @@
 """Small building blocks for composing DataFrames."""
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import instant, month_of
+from tillflow.functions.clock import instant, month_of, shifted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,18 +29,31 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def since(rows: DataFrame, start: datetime) -> DataFrame:
+def since(rows: DataFrame, start: datetime | Column) -> DataFrame:
     """The events at or after ``start``. Earlier partitions of a monthly table are not opened."""
+    start = start if isinstance(start, Column) else instant(start)
     if "event_month" in rows.columns:
-        rows = rows.where(F.col("event_month") >= month_of(instant(start)))
-    return rows.where(F.col("event_time") >= instant(start))
+        rows = rows.where(F.col("event_month") >= month_of(start))
+    return rows.where(F.col("event_time") >= start)
 
 
-def until(rows: DataFrame, end: datetime) -> DataFrame:
+def until(rows: DataFrame, end: datetime | Column) -> DataFrame:
     """The events at or before ``end``. Later partitions of a monthly table are not opened."""
+    end = end if isinstance(end, Column) else instant(end)
     if "event_month" in rows.columns:
-        rows = rows.where(F.col("event_month") <= month_of(instant(end)))
-    return rows.where(F.col("event_time") <= instant(end))
+        rows = rows.where(F.col("event_month") <= month_of(end))
+    return rows.where(F.col("event_time") <= end)
+
+
+def time_range(rows: DataFrame, margin: timedelta) -> tuple[Column, Column]:
+    """From ``margin`` before the first event to as long after the last, as constants.
+
+    Unlike a join, constants reach the scan of another table. Without rows, both are null.
+    """
+    time = F.unix_micros("event_time")
+    found = rows.agg(F.min(time), F.max(time)).head()
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in found)
+    return shifted(first, -margin), shifted(last, margin)
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

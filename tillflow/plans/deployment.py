@@ -75,9 +75,9 @@ class Deployment:
         drain_all(self.loaders[feed] for feed in feeds)
 
     def snapshot(self, as_of: datetime | None = None) -> DataFrame:
-        """Compute the panels from the stored tables, store them and return them."""
-        path, tables = f"{self.store.path}/dashboard", self.store.tables
-        publish_snapshot(all_panels(tables[SALES].read(), tables[WAREHOUSE].read(), as_of), path)
+        """Compute the panels from the tables that were set up, store them and return them."""
+        path, read = f"{self.store.path}/dashboard", self.store.namespace.read
+        publish_snapshot(all_panels(read(SALES.table), read(WAREHOUSE.table), as_of), path)
         return read_snapshot(self.spark, path)
 
     def run_once(self, as_of: datetime | None = None) -> DataFrame:

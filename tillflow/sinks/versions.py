@@ -6,10 +6,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from tillflow.operators.frames import union_all
 from tillflow.paths import SharedPath
+from tillflow.schemas import BIGINT, struct
 from tillflow.session import literal_rows
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.parquet import write_parquet
@@ -19,6 +20,8 @@ FOLD_AFTER = 16
 # Replaced versions stay for this many further versions, for readers that are still at work.
 GRACE_VERSIONS = 120
 
+_CHANGE = struct(_removed=BooleanType(), _batch=BIGINT)
+
 
 class Version(NamedTuple):
     """A published folder. One that is not ``whole`` adds to the versions before it."""
@@ -77,7 +80,8 @@ class KeyedTable:
     """A table with one row per key, changed by atomic upserts. A null key matches itself.
 
     An upsert writes only the changed rows and reading lays them over the older ones. Now and
-    then an upsert writes the whole table anew, which keeps reading cheap.
+    then an upsert writes the whole table anew, which keeps reading cheap. Files are sorted by
+    ``file_order``, so that a filter on those columns skips most of them.
     """
 
     def __init__(
@@ -86,17 +90,23 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        file_order: Sequence[str] = (),
         fold_after: int = FOLD_AFTER,
     ):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
+        self.file_order = file_order
         self.fold_after = fold_after
         self.versions = Versions(spark, path)
 
     def read(self) -> DataFrame:
         """The table as of its latest complete upsert."""
-        return self._overlay([self._layer(version) for version in self.versions.current()])
+        current = self.versions.current()
+        rows = self._scan(current[:1])
+        if len(current) > 1:
+            rows = self._overlay(rows, self._scan(current[1:]))
+        return rows.select(*self.schema.names)
 
     def last_batch(self) -> Batch | None:
         """The batch of the latest complete upsert."""
@@ -108,44 +118,44 @@ class KeyedTable:
 
         Returns false, and does nothing, if the batch was applied before.
         """
-        layer = self._as_layer(changed)
+        changes = self._typed(changed).withColumn("_removed", F.lit(False))
         if removed is not None:
-            layer = union_all([layer, removed.select(*self.keys, F.lit(True).alias("_removed"))])
+            removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
+            changes = union_all([changes, removals])
+        changes = changes.withColumn("_batch", F.lit(batch.number).cast(BIGINT))
+
         current = self.versions.current()
-        if not current or len(current) > self.fold_after:
-            return self.replace(self._overlay([*map(self._layer, current), layer]), batch)
-        return self._publish(layer, batch, whole=False)
+        if not current:
+            return self.replace(changed, batch)
+        if len(current) > self.fold_after:
+            changes = changes.unionByName(self._scan(current[1:]))
+            return self.replace(self._overlay(self._scan(current[:1]), changes), batch)
+        return self._publish(changes, batch, whole=False)
 
     def replace(self, rows: DataFrame, batch: Batch) -> bool:
         """Make ``rows`` the whole table, unless the batch was applied before."""
-        return self._publish(self._as_layer(rows), batch, whole=True)
+        return self._publish(self._typed(rows), batch, whole=True)
 
-    def _publish(self, layer: DataFrame, batch: Batch, whole: bool) -> bool:
+    def _publish(self, rows: DataFrame, batch: Batch, whole: bool) -> bool:
         if self.versions.has(batch):
             return False
-        self.versions.publish(batch, lambda path: write_parquet(layer, path), whole)
+        if self.file_order:
+            rows = rows.sortWithinPartitions(*self.file_order)
+        self.versions.publish(batch, lambda path: write_parquet(rows, path), whole)
         return True
 
-    def _as_layer(self, rows: DataFrame) -> DataFrame:
-        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        return rows.select(*typed, F.lit(False).alias("_removed"))
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _layer(self, version: Version) -> DataFrame:
-        schema = StructType([*self.schema, StructField("_removed", BooleanType())])
-        return self.spark.read.schema(schema).parquet(version.path)
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        schema = StructType([*self.schema, *_CHANGE])
+        if not versions:
+            return literal_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """The latest row of each key. Only the changes are grouped, never the large base."""
-        if not layers:
-            return literal_rows(self.spark, self.schema)
-        rows, *later = layers
-        if later:
-            key = F.struct(*self.keys).alias("_key")
-            changes = union_all(
-                layer.select(key, F.struct("*").alias("_row"), F.lit(age).alias("_age"))
-                for age, layer in enumerate(reversed(later))
-            )
-            latest = changes.groupBy("_key").agg(F.min_by("_row", "_age").alias("_row"))
-            untouched = rows.select("*", key).join(changes.select("_key"), "_key", "anti")
-            rows = untouched.drop("_key").unionByName(latest.select("_row.*"))
-        return rows.where(~F.col("_removed")).drop("_removed")
+        key = F.struct(*self.keys).alias("_key")
+        untouched = base.select("*", key).join(changes.select(key), "_key", "anti").drop("_key")
+        latest = changes.groupBy(key).agg(F.max_by(F.struct("*"), "_batch").alias("_row"))
+        return untouched.unionByName(latest.select("_row.*").where(~F.col("_removed")))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import DAY, day_of, month_of
+from tillflow.functions.clock import DAY, day_of, month_of, shifted
 from tillflow.functions.measures import is_supply, total_quantity
 from tillflow.functions.money import from_cents, in_cents
-from tillflow.operators.frames import having, union_labelled
+from tillflow.operators.frames import having, since, time_range, union_labelled, until
 from tillflow.operators.scans import sums_after
 from tillflow.schemas import BIGINT, INT, MONEY_SUM, TEXT, TIMESTAMP, struct
 from tillflow.session import cached
@@ -38,7 +38,7 @@ class SalesAfterSupply(LiveTable):
             "supply": movements.where(is_supply()).select(*_SUPPLY),
         }
         rows = having(union_labelled("side", sides), "product_id")
-        super().__init__(rows, path, FOLLOW_UP, _KEYS)
+        super().__init__(rows, path, FOLLOW_UP, _KEYS, file_order=["supply_time"])
         self.seconds = AppendTable(rows.sparkSession, f"{path}/seconds", _SECONDS, "event_month")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
@@ -52,10 +52,15 @@ class SalesAfterSupply(LiveTable):
             )
             self.seconds.append(by_second, batch, gather=self.is_live)
 
+            # No supply after the last arrival can change, and each needs a whole day of sales.
+            start, end = time_range(arrivals, DAY)
             known = self.table.read().select(*_KEYS).toDF(*_SUPPLY)
+            known = until(since(known, start), shifted(end, -DAY))
+            seconds = until(since(self.seconds.read(), start), end)
+
             new = arrivals.where(F.col("side") == "supply").select(*_SUPPLY)
             supplies = new.unionByName(_on_days_around(known, sales, (-1, 0))).distinct()
-            amounts = _on_days_around(self.seconds.read().drop("event_month"), supplies, (0, 1))
+            amounts = _on_days_around(seconds.drop("event_month"), supplies, (0, 1))
             totals = sums_after(supplies, amounts, "product_id", DAY).withColumns(
                 {"supply_time": F.col("event_time"), "revenue": from_cents(F.col("cents"))}
             )

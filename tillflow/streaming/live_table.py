@@ -12,10 +12,17 @@ from tillflow.streaming.control import StreamJob
 class LiveTable(StreamJob):
     """A keyed table under ``path/table``, fed from a stream whose progress lies beside it."""
 
-    def __init__(self, rows: DataFrame, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        file_order: Sequence[str] = (),
+    ):
         super().__init__(f"{path}/progress")
         self.rows = rows
-        self.table = KeyedTable(rows.sparkSession, f"{path}/table", schema, keys)
+        self.table = KeyedTable(rows.sparkSession, f"{path}/table", schema, keys, file_order)
 
     def source(self) -> DataFrame:
         return self.rows

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import floor_to, shifted
 from tillflow.functions.measures import has_customer, revenue, row_count
-from tillflow.operators.frames import having, union_labelled
+from tillflow.operators.frames import having, time_range, union_labelled
 from tillflow.schemas import BIGINT, MONEY_SUM, TEXT, TIMESTAMP, struct
 from tillflow.session import cached
 from tillflow.sinks.batches import Batch
@@ -37,9 +37,8 @@ class CustomerVisits(LiveTable):
 
     def __init__(self, sales: DataFrame, path: str, gap: timedelta = VISIT_GAP):
         known = having(sales, "store_id").where(has_customer())
-        super().__init__(
-            known.select(*_VISITOR, "event_time", "total"), path, VISITS, [*_VISITOR, "started_at"]
-        )
+        rows = known.select(*_VISITOR, "event_time", "total")
+        super().__init__(rows, path, VISITS, [*_VISITOR, "started_at"], file_order=["ended_at"])
         self.gap = gap
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
@@ -61,12 +60,19 @@ class CustomerVisits(LiveTable):
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """The stored visits that the new rows could touch."""
+        stored = self.table.read()
+        if self.table.last_batch() is None:
+            return stored
         reach = rows.groupBy(*_VISITOR).agg(
             shifted(F.min("event_time"), -self.gap).alias("earliest"),
             shifted(F.max("event_time"), self.gap).alias("latest"),
         )
-        near = (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
-        return self.table.read().join(reach, _VISITOR).where(near).select(*VISITS.names)
+        return (
+            stored.where(_overlaps(*time_range(rows, self.gap)))
+            .join(reach, _VISITOR)
+            .where(_overlaps(F.col("earliest"), F.col("latest")))
+            .select(*VISITS.names)
+        )
 
     def _with_visit_start(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*_VISITOR).orderBy("started_at", "origin")
@@ -74,3 +80,7 @@ class CustomerVisits(LiveTable):
         opens = reached.isNull() | (F.col("started_at") > shifted(reached, self.gap))
         marked = spans.withColumn("visit_start", F.when(opens, F.col("started_at")))
         return marked.withColumn("visit_start", F.max("visit_start").over(in_order))
+
+
+def _overlaps(earliest: Column, latest: Column) -> Column:
+    return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)

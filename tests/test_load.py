@@ -95,6 +95,15 @@ def test_a_paused_feed_takes_nothing_and_resumes_where_it_stopped(feed):
     assert (feed.stored(), feed.quarantined("payload")) == (["a", "a", "b"], ["{cut off"])
 
 
+def test_every_message_is_counted_once_by_its_outcome(feed):
+    feed.send(sale_event(), sale_event(price=None), "{cut off")
+    feed.send(sale_event(), sale_event(), sale_event(event_time="never"))
+    loader = feed.loader()
+    assert loader.recent_outcomes() == {}
+    loader.drain()
+    assert loader.recent_outcomes() == {"accepted": 3, "dropped": 1, "quarantined": 2}
+
+
 def test_a_batch_that_is_offered_again_adds_nothing(feed):
     feed.send(sale_event(event_id="a"), None)
     feed.loader().drain()

@@ -1,4 +1,4 @@
-"""The models are judged on held-out rows, against baselines that are worked out by hand."""
+"""The models are scored on held-out rows, against baselines that are worked out by hand."""
 
 import logging
 import math
@@ -150,8 +150,9 @@ def test_segments_are_tighter_than_revenue_quintiles(spark, any_extract, sales):
 
 def test_identical_customers_share_one_segment(spark, tmp_path):
     alike = [sale(customer_id=f"card-{number}") for number in range(3)]
-    segmented = jobs.customer_segments(spark, write_extract(tmp_path, stored_sales=alike))
-    assert tuples(segmented, "segment") == [(0,)] * 3
+    extract, report = write_extract(tmp_path, stored_sales=alike), f"{tmp_path}/segments"
+    assert tuples(jobs.customer_segments(spark, extract, output=report), "segment") == [(0,)] * 3
+    assert tuples(spark.read.parquet(report)) == [(0, 3, 0.0, 0.0, 0.0)]
 
 
 def test_planted_oddities_score_highest_and_for_the_right_reason(spark):

@@ -1,11 +1,20 @@
 """Loading a topic into its table and the quarantine."""
 
+from collections import Counter
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.feeds.rules import ACCEPTED, DEFAULT_RULES, LoadRules, accepted, classify, rejected
+from tillflow.feeds.rules import (
+    ACCEPTED,
+    DEFAULT_RULES,
+    DROPPED,
+    LoadRules,
+    accepted,
+    classify,
+    rejected,
+)
 from tillflow.functions.clock import DAY, instant
 from tillflow.operators.ranking import first_per_key
 from tillflow.schemas import Feed
@@ -17,7 +26,11 @@ from tillflow.streaming.control import StreamJob
 
 
 class FeedLoader(StreamJob):
-    """Appends one feed's messages to a store, exactly once, from the earliest message on."""
+    """Appends one feed's messages to a store, exactly once, from the earliest message on.
+
+    The progress of each batch carries the metric ``outcomes``, which any query listener can read:
+    how many messages were accepted, dropped and quarantined.
+    """
 
     def __init__(self, feed: Feed, topic: Topic, store: Store, rules: LoadRules = DEFAULT_RULES):
         super().__init__(store.progress(feed.name))
@@ -27,12 +40,26 @@ class FeedLoader(StreamJob):
         self.rules = rules
 
     def source(self) -> DataFrame:
-        return classify(self.topic.stream(self.store.spark), self.feed, self.rules)
+        outcome = F.col("outcome")
+        return classify(self.topic.stream(self.store.spark), self.feed, self.rules).observe(
+            "outcomes",
+            F.count_if(outcome == ACCEPTED).alias(ACCEPTED),
+            F.count_if(outcome == DROPPED).alias(DROPPED),
+            F.count_if(~outcome.isin(ACCEPTED, DROPPED)).alias("quarantined"),
+        )
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         # A live batch is cheap to gather into few files. A backlog is written where it was read.
         store_classified(rows, self.feed, self.store, self.rules, batch, gather=self.is_live)
 
+    def recent_outcomes(self) -> dict[str, int]:
+        """The outcomes of the last run's batches, as far as Spark still keeps their progress."""
+        totals: Counter[str] = Counter()
+        for progress in self.query.recentProgress if self.query else []:
+            if counts := progress.observedMetrics.get("outcomes"):
+                totals.update(counts.asDict())
+        return dict(totals)
+
 
 def store_classified(
     classified: DataFrame,

@@ -38,12 +38,12 @@ def publish(
     """Send each event to the topic of its kind; return the number of messages by feed."""
     batch = batch or Batch.one_off()
 
-    def send(feed: Feed) -> int:
+    def send(feed: Feed) -> None:
         topics[feed].send(to_messages(events, feed), batch)
-        return events.where(_belongs_to(feed)).count()
 
-    counts = concurrently(events.sparkSession, send, topics)
-    sent = {feed.name: count for feed, count in zip(topics, counts, strict=True)}
+    concurrently(events.sparkSession, send, topics)
+    counts = (F.count_if(_belongs_to(feed)).alias(feed.name) for feed in topics)
+    sent = events.agg(*counts).head().asDict()
     log.info("messages sent: %s", sent)
     return sent
 

@@ -18,7 +18,7 @@ from tillflow.workspace import materialize
 ASPECTS = ("price", "quantity", "discount", "total", "hour", "cashier")
 
 _SHOWN = ("event_time", "product_id", "store_id", "cashier_id")
-_JUDGED = ("price", "quantity", "discount", "total")
+_AMOUNTS = ("price", "quantity", "discount", "total")
 _OUTER_BAND = 40.0
 _MISSING = -(2**62)
 
@@ -29,7 +29,7 @@ def score_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     A sale that is ordinary in every way scores 0 and has no reason.
     """
     list_prices = catalog.select("product_id", F.col("price").alias("list_price"))
-    events = first_deliveries(sales, *_SHOWN, *_JUDGED)
+    events = first_deliveries(sales, *_SHOWN, *_AMOUNTS)
     priced = skew_join(events, list_prices, ["product_id"], ["event_id"], "left")
     scored = materialize(priced.withColumns(_cells()).drop("list_price"), "banded-sales")
 
@@ -46,7 +46,7 @@ def score_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return scored.select(
         "event_id",
         *_SHOWN,
-        *_JUDGED,
+        *_AMOUNTS,
         sum(surprises.values()).alias("score"),
         F.coalesce(*reasons).alias("main_reason"),
         *surprises.values(),
@@ -59,7 +59,7 @@ def _cell_columns(aspect: str) -> tuple[str, str]:
 
 def _cells() -> dict[str, Column]:
     """For each aspect of a sale, its context and its band."""
-    price, quantity, discount, total = (F.col(name).cast("double") for name in _JUDGED)
+    price, quantity, discount, total = (F.col(name).cast("double") for name in _AMOUNTS)
     discount_band = _band(discount * 10)
     cells = {
         "price": (F.lit(0), _doublings(ratio(price, F.col("list_price")))),

@@ -1,4 +1,7 @@
-"""Model jobs over an extract. Each logs how well it did and stores that in the workspace."""
+"""Model jobs over an extract.
+
+How well a model did is logged, and stored in the new folder ``output`` or in the shared workspace.
+"""
 
 import logging
 from datetime import UTC, date, datetime
@@ -14,11 +17,11 @@ from tillflow.models.recommendations import Recommender
 from tillflow.models.segments import describe_segments, segment_customers
 from tillflow.operators.frames import since
 from tillflow.sources.extract import TAKEN_AT, Extract
-from tillflow.workspace import materialize
+from tillflow.workspace import materialize, new_folder, stored_at
 
 log = logging.getLogger(__name__)
 
-# By default the models learn from these days and are judged on what was sold afterwards.
+# By default the models learn from these days and are scored on what was sold afterwards.
 FIRST_TRAINING_DAY = date(2024, 11, 1)
 LAST_TRAINING_DAY = date(2025, 2, 14)
 TRAINING_END = datetime(2025, 2, 15, tzinfo=UTC)
@@ -29,38 +32,45 @@ def forecast_store_sales(
     folder: str,
     first_day: date = FIRST_TRAINING_DAY,
     last_day: date = LAST_TRAINING_DAY,
+    output: str | None = None,
 ) -> DataFrame:
     """Forecast each store's daily sales two weeks ahead and set that against what happened."""
     forecasts = forecast_daily_sales(Extract(spark, folder).sales(), first_day, last_day)
     forecasts = materialize(forecasts, "forecasts")
-    _report(squared_errors(forecasts), "forecast-errors")
+    _report(squared_errors(forecasts), "forecast-errors", output)
     return forecasts.select("store_id", "event_date", "actual", "forecast")
 
 
-def predict_category(spark: SparkSession, folder: str) -> DataFrame:
+def predict_category(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predict the categories of unlabelled and held-out products from their names."""
     training, open_products = split_catalog(Extract(spark, folder).catalog())
     predictions = predict_categories(open_products, learn_categories(training))
     predictions = materialize(predictions, "predicted-categories")
-    _report(accuracy(predictions), "category-accuracy")
+    _report(accuracy(predictions), "category-accuracy", output)
     return predictions
 
 
-def customer_segments(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT, output: str | None = None
+) -> DataFrame:
     """Cluster the customers into five segments by recency, frequency and revenue."""
     segmented = segment_customers(Extract(spark, folder).sales(), as_of)
-    _report(describe_segments(segmented), "segments")
+    _report(describe_segments(segmented), "segments", output)
     return segmented.drop("point")
 
 
 def recommend_products(
-    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    folder: str,
+    training_end: datetime = TRAINING_END,
+    output: str | None = None,
 ) -> DataFrame:
     """Recommend to each customer ten products that they have not bought yet."""
     sales = Extract(spark, folder).sales()
     recommender = Recommender(sales.where(F.col("event_time") < instant(training_end)))
     recommended = materialize(recommender.recommend(), "recommendations")
-    _report(recommender.count_hits(recommended, since(sales, training_end)), "recommendation-hits")
+    hits = recommender.count_hits(recommended, since(sales, training_end))
+    _report(hits, "recommendation-hits", output)
     return recommended
 
 
@@ -70,7 +80,7 @@ def unusual_sales(spark: SparkSession, folder: str) -> DataFrame:
     return score_sales(extract.sales(), extract.catalog())
 
 
-def _report(figures: DataFrame, label: str) -> None:
+def _report(figures: DataFrame, label: str, output: str | None) -> None:
     """Store and log a result of a few rows."""
-    for row in materialize(figures, label).collect():
+    for row in stored_at(figures, output or new_folder(figures.sparkSession, label)).collect():
         log.info("%s: %s", label, row.asDict())

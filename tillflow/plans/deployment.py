@@ -73,6 +73,8 @@ class Deployment:
     def catch_up(self, feeds: Sequence[Feed] = FEEDS) -> None:
         """Load the whole backlog of some feeds, then leave them paused."""
         drain_all(self.loaders[feed] for feed in feeds)
+        for feed in feeds:
+            log.info("messages of the %s feed: %s", feed.name, self.loaders[feed].recent_outcomes())
 
     def snapshot(self, as_of: datetime | None = None) -> DataFrame:
         """Compute the panels from the tables that were set up, store them and return them."""

@@ -127,17 +127,24 @@ def test_mistakes_in_the_settings_name_the_choices(tmp_path, mistake):
         Settings.from_toml(tmp_path / "deployment.toml")
 
 
+def test_the_readme_lists_every_job():
+    readme = (REPOSITORY / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_is_found_by_name_and_its_result_written(spark, run, odd_extract, tmp_path):
     assert "five products" in run("jobs")
     run("job", "stock_top5_7d", odd_extract, "--result", tmp_path / "top", "--as-of", "2025-01-01")
     expected = cli.jobs()["stock_top5_7d"](spark, odd_extract, datetime(2025, 1, 1, tzinfo=UTC))
     assert tuples(spark.read.parquet(f"{tmp_path}/top")) == tuples(expected)
 
+    run("job", "stock_top5_7d", odd_extract, "--result", tmp_path / "this_week")
+    assert spark.read.parquet(f"{tmp_path}/this_week").isEmpty()
     with pytest.raises(SystemExit, match="takes no output"):
         run("job", "stock_top5_7d", odd_extract, "--output", tmp_path)
 
 
-@pytest.mark.parametrize("name", ["events_to_dashboard", "merge_sales_backlog"])
+@pytest.mark.parametrize("name", ["publish_events", "events_to_dashboard", "merge_sales_backlog"])
 def test_a_job_that_is_run_again_on_its_output_adds_nothing(spark, name, odd_extract, tmp_path):
     def run_job():
         return tuples(cli.jobs()[name](spark, odd_extract, output=str(tmp_path)).drop("origin"))

@@ -9,6 +9,7 @@ from importlib import import_module
 
 from tillflow.dashboard.service import DOCUMENTS
 from tillflow.feeds.replay import replay
+from tillflow.functions.clock import in_utc
 from tillflow.maintenance.months import compact
 from tillflow.plans.deployment import Deployment
 from tillflow.plans.settings import FEEDS_BY_NAME, Settings
@@ -99,9 +100,12 @@ def _list_jobs(_: Namespace) -> None:
 def _run_job(arguments: Namespace) -> None:
     """Run one job over an extract; write its result, or show the first rows."""
     job = jobs()[arguments.name]
+    takes = inspect.signature(job).parameters
     given = {name: value for name in ("as_of", "output") if (value := getattr(arguments, name))}
-    if refused := given.keys() - inspect.signature(job).parameters.keys():
+    if refused := given.keys() - takes.keys():
         raise SystemExit(f"{arguments.name} takes no {' and no '.join(sorted(refused))}")
+    if "as_of" in takes:
+        given["as_of"] = in_utc(arguments.as_of)
     result = job(build_session(), arguments.extract, **given)
     if arguments.result:
         write_parquet(result, arguments.result)
@@ -121,7 +125,7 @@ def _parser() -> ArgumentParser:
         "extract": {"help": "the folder of an extract, or the root of a deployment"},
         "--output": {"help": "the folder for the tables and the progress that the job keeps"},
         "--result": {"help": "a new folder for the rows that the job returns, as Parquet"},
-        "--as-of": {"type": datetime.fromisoformat, "help": "the present; UTC unless zoned"},
+        "--as-of": {"type": datetime.fromisoformat, "help": "the present (UTC); default: now"},
     }
     commands = {
         "set-up": (_set_up, "settings"),

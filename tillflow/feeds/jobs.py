@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.feeds.decode import decode
 from tillflow.feeds.load import FeedLoader
-from tillflow.feeds.publish import publish, routes
+from tillflow.feeds.publish import OutboxPublisher, publish, routes
 from tillflow.feeds.replay import replay
 from tillflow.feeds.rules import DEFAULT_RULES, LoadRules
 from tillflow.feeds.strict import consume_strictly
@@ -34,9 +34,13 @@ from tillflow.workspace import new_folder
 
 def publish_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the outbox to a topic for each feed and return the messages that these hold."""
-    output = output or new_folder(spark, "topics")
-    topics = {feed: JsonLinesTopic(f"{output}/{feed.name}") for feed in FEEDS}
-    publish(Extract(spark, folder).outbox(), topics)
+    extract, root = Extract(spark, folder), output or new_folder(spark, "topics")
+    topics = {feed: JsonLinesTopic(f"{root}/{feed.name}") for feed in FEEDS}
+    if output:
+        OutboxPublisher(spark, extract.outbox_path(), topics, f"{root}/progress").drain()
+    else:
+        # No later run can find these topics, so there is no progress worth saving.
+        publish(extract.outbox(), topics)
     sent = union_labelled("topic", {feed.name: topics[feed].read(spark) for feed in FEEDS})
     event_id = F.get_json_object("payload", "$.event_id").alias("event_id")
     return sent.select(event_id, "topic", "payload")

@@ -14,6 +14,7 @@ from tests.rows import NOW, frame, records, sale, tuples, utc
 from tillflow.models import jobs
 from tillflow.models.anomalies import ASPECTS, score_sales
 from tillflow.models.jobs import FIRST_TRAINING_DAY, LAST_TRAINING_DAY, TRAINING_END
+from tillflow.models.segments import segment_customers
 from tillflow.schemas import CATALOG, SALES
 from tillflow.sources.extract import Extract
 
@@ -148,6 +149,12 @@ def test_segments_are_tighter_than_revenue_quintiles(spark, any_extract, sales):
         assert own.sum() <= 0.8 * in_quintile.sum()
 
 
+def test_segments_do_not_depend_on_the_order_of_the_sales(spark, sample_extract):
+    stored = Extract(spark, sample_extract).sales()
+    one, other = (segment_customers(rows, NOW) for rows in (stored, stored.repartition(5)))
+    assert tuples(one, "customer_id", "segment") == tuples(other, "customer_id", "segment")
+
+
 def test_identical_customers_share_one_segment(spark, tmp_path):
     alike = [sale(customer_id=f"card-{number}") for number in range(3)]
     extract, report = write_extract(tmp_path, stored_sales=alike), f"{tmp_path}/segments"

@@ -62,7 +62,9 @@ def _centres(points: DataFrame, count: int) -> list[list[float]]:
     cells = points.groupBy(*(F.floor(axis / CELL) for axis in axes)).agg(
         F.array(*map(F.avg, axes)).alias("point"), F.count("*").alias("weight")
     )
-    cells = materialize(cells.select("point", "weight"), "customer-grid")
+    # K-means picks its starts by position, which must not depend on how the sales were laid out.
+    in_order = cells.sortWithinPartitions(*(F.floor(axis / CELL) for axis in axes))
+    cells = materialize(in_order.select("point", "weight"), "customer-grid")
     centres = [cell.point for cell in cells.head(count + 1)] or [[0.0] * len(FEATURES)]
     # With no more cells than segments there is nothing to learn, and k-means would fail.
     if len(centres) > count:

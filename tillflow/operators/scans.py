@@ -22,6 +22,8 @@ SLICE = "_slice"
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 2**14
 _SAMPLED_PER_SLICE = 16
+# By default JSON keeps only milliseconds, which would put close cuts out of order.
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -155,5 +157,6 @@ def _even_cuts(positions: DataFrame) -> tuple[list[int], list[str]]:
     sampled = F.sort_array(F.collect_list("position"))
     spaced = F.filter(sampled, lambda _, at: (at + 1) % _SAMPLED_PER_SLICE == 0)
     cuts = F.slice(spaced, 1, slices)
-    described = F.array_distinct(cuts["group"]), F.transform(cuts, lambda cut: F.to_json(cut))
-    return positions.sample(fraction, seed=0).agg(*described).head()
+    as_json = F.transform(cuts, lambda cut: F.to_json(cut, _WHOLE_TIMES))
+    sample = positions.sample(fraction=fraction, seed=0)
+    return sample.agg(F.array_distinct(cuts["group"]), as_json).head()

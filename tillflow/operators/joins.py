@@ -1,22 +1,50 @@
-"""An equi-join whose large side may be dominated by a few keys."""
+"""Equi-joins with a lookup of unknown size, where a few keys may dominate the large side."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tillflow.workspace import materialize
 
 BROADCAST_ROWS_SETTING = "spark.tillflow.join.maxBroadcastRows"
+BROADCAST_BYTES_SETTING = "spark.tillflow.join.maxBroadcastBytes"
 TASK_ROWS_SETTING = "spark.tillflow.join.hotKeyRowsPerTask"
 
 _DEFAULT_BROADCAST_ROWS = 1_000_000
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_TASK_ROWS = 1_000_000
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 _HOT_KEYS = 10_000
 # Salts are hashed onto tasks, where some collide. Several small ones for each task even that out.
 _SALTS_PER_TASK = 8
 
 
+def fits_broadcast(lookup: DataFrame, rows: int | None = None) -> bool:
+    """Whether both the rows of a lookup and the bytes of its texts and lists are few enough.
+
+    ``rows`` is a known bound on the rows. It saves a scan where all columns have a fixed width.
+    """
+    settings = lookup.sparkSession.conf
+    max_rows = int(settings.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    max_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    varying = [
+        F.col(field.name).cast("string")
+        for field in lookup.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    if rows is not None and (rows > max_rows or not varying):
+        return rows <= max_rows
+    rows, size = lookup.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *varying)))).head()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a lookup for broadcast if it was measured to fit; otherwise it is joined by shuffle."""
+    return F.broadcast(lookup) if fits_broadcast(lookup, rows) else lookup
+
+
 def skew_join(
     large: DataFrame,
     lookup: DataFrame,
@@ -27,16 +55,14 @@ def skew_join(
 ) -> DataFrame:
     """Inner or left join ``large`` with a narrow ``lookup``, sending no hot key to one task.
 
-    The lookup is counted, unless ``lookup_rows`` gives a bound, and broadcast if it is small.
+    The lookup is measured, with ``lookup_rows`` as a known bound, and broadcast if it is small.
     Otherwise both sides are shuffled: the rows of each hot key are spread over several tasks by
     a hash of ``spread_by``, and only the lookup rows of those keys are repeated.
     """
-    settings = large.sparkSession.conf
-    if lookup_rows is None:
-        lookup_rows = lookup.count()
-    if lookup_rows <= int(settings.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))):
+    if fits_broadcast(lookup, lookup_rows):
         return large.join(F.broadcast(lookup), list(keys), how)
 
+    settings = large.sparkSession.conf
     hot = _hot_keys(large, keys, int(settings.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
     salts = F.coalesce(F.col("_tasks") * _SALTS_PER_TASK, F.lit(1))
 

@@ -9,17 +9,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tests.odd_extract import TABLES
 
 
-def assert_as_stated(result, sql, folder):
-    """The result has the columns, types and rows of the SQL over the extract in ``folder``."""
-    stated = _stated_result(sql, folder)
+def assert_as_stated(result, sql, folder, tables=TABLES):
+    """The result has the columns, types and rows of the SQL over the tables in ``folder``."""
+    stated = _stated_result(sql, folder, tables)
     assert result.schema.simpleString() == from_arrow_schema(stated.schema).simpleString()
     assert _as_multiset(result.toArrow()) == _as_multiset(stated), folder
 
 
-def _stated_result(sql, folder):
+def _stated_result(sql, folder, tables):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in tables:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return database.sql(sql).to_arrow_table()
 

@@ -56,7 +56,9 @@ def _replayed(events: Column) -> Column:
         role = F.coalesce(event["role"], message["role"])
         return F.struct(role.alias("role"), text.alias("text"))
 
-    return F.aggregate(events, F.struct(F.lit("").alias("role"), F.lit("").alias("text")), apply)
+    # The cast lets the fields become null.
+    blank = F.struct(F.lit(""), F.lit("")).cast("struct<role: string, text: string>")
+    return F.aggregate(events, blank, apply)
 
 
 @dataclass(frozen=True)

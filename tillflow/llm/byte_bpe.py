@@ -33,7 +33,8 @@ _POSITIONS = 256
 _NO_MERGE = 2**22
 _LONGEST_FOLDED_WORD = _POSITIONS - 2
 
-_BLOCK_BYTES = 2**24
+_BUCKETS = 2**16
+_BLOCK_BYTES = 2**25
 _BLOCKS = (
     "documents array<struct<doc_id: long, words: array<int>>>, "
     "distinct_words array<struct<bytes: binary, ids: array<int>>>"
@@ -100,10 +101,10 @@ class ByteBpe:
 
     def _rank_map(self) -> Column:
         """The ranks as an array of tiny maps, chosen by checksum: Spark searches a map linearly."""
-        buckets: list[list[dict]] = [[] for _ in self.ranks]
+        buckets: list[list[dict]] = [[] for _ in range(_BUCKETS)]
         for token, rank in self.ranks.items():
             entry = {"k": base64.b64encode(token).decode(), "v": rank}
-            buckets[zlib.crc32(token) % len(buckets)].append(entry)
+            buckets[zlib.crc32(token) % _BUCKETS].append(entry)
         entries = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<k: binary, v: int>>>")
         return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
 
@@ -112,47 +113,52 @@ def _fold_merges(word: Column, rank_map: Column) -> Column:
     """The ids of one word: its own rank, or what is left after merging by ascending rank."""
     length = F.length(word)
 
-    def rank_of(piece: Column) -> Column:
-        return rank_map[(F.crc32(piece) % F.size(rank_map)).cast("int")][piece]
+    def rank_of(token: Column) -> Column:
+        return rank_map[F.crc32(token).bitwiseAND(_BUCKETS - 1)][token]
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, start, end - start))
-
-    def piece_at(start: Column, end_of_next: Column) -> Column:
-        rank = F.when(end_of_next <= length + 1, rank_between(start, end_of_next))
+    def piece_at(start: Column, pair_length: Column | int) -> Column:
+        rank = rank_of(F.substring(word, start, pair_length))
         return F.coalesce(rank, F.lit(_NO_MERGE)) * _POSITIONS + start
 
-    def merge(pieces: Column, at: Column) -> Column:
-        def start(shift: int) -> Column:
-            return F.get(pieces, at + shift) % _POSITIONS
-
-        merged = piece_at(start(0), start(3))
-        after = F.slice(pieces, at + 3, _POSITIONS)
-        return F.when(at == 0, F.concat(F.array(merged), after)).otherwise(
-            F.concat(
-                F.slice(pieces, 1, at - 1), F.array(piece_at(start(-1), start(2)), merged), after
-            )
+    def merge(pieces: Column, start: Column, at: Column) -> Column:
+        """Join the piece with ``at`` pieces before it to the next, and rank the two new pairs."""
+        previous, end, end_of_next = (_start_of(F.get(pieces, at + by)) for by in (-1, 2, 3))
+        merged = piece_at(start, end_of_next - start)
+        before, after = F.slice(pieces, 1, at - 1), F.slice(pieces, at + 3, _POSITIONS)
+        parts = F.when(at == 0, F.array(F.array(merged), after)).otherwise(
+            F.array(before, F.array(piece_at(previous, end - previous), merged), after)
         )
+        return F.flatten(parts)
 
-    def merge_best(pieces: Column, _: Column) -> Column:
-        best = F.array_min(pieces)
-        at = F.array_position(pieces, best).cast("int") - 1
-        can_merge = best < _NO_MERGE * _POSITIONS
-        return F.when(can_merge, let(at, partial(merge, pieces))).otherwise(pieces)
+    def merge_best(pieces: Column, best: Column) -> Column:
+        # Counting the earlier pieces is faster than array_position.
+        at = F.size(F.filter(pieces, lambda piece: _start_of(piece) < _start_of(best)))
+        merged = let(at, partial(merge, pieces, _start_of(best)))
+        return F.when(best < _NO_MERGE * _POSITIONS, merged).otherwise(pieces)
+
+    def step(pieces: Column, _: Column) -> Column:
+        return let(F.array_min(pieces), partial(merge_best, pieces))
 
     def ids(pieces: Column) -> Column:
-        return F.transform(
-            F.slice(pieces, 2, _POSITIONS),
-            lambda following, at: rank_between(pieces[at] % _POSITIONS, following % _POSITIONS),
-        )
+        def rank_before(following: Column, at: Column) -> Column:
+            start = _start_of(pieces[at])
+            return rank_of(F.substring(word, start, _start_of(following) - start))
+
+        return F.transform(F.slice(pieces, 2, _POSITIONS), rank_before)
+
+    def single_byte(start: Column) -> Column:
+        return F.when(start < length, piece_at(start, 2)).otherwise(_NO_MERGE * _POSITIONS + start)
 
     # An empty piece after the last byte marks the end of the word.
-    single_bytes = F.transform(F.sequence(F.lit(1), length + 1), lambda at: piece_at(at, at + 2))
-    steps = F.array_repeat(F.lit(0), length - 1)
-    folded = F.aggregate(steps, single_bytes, merge_best, ids)
+    unmerged = F.transform(F.sequence(F.lit(1), length + 1), single_byte)
+    folded = F.aggregate(F.array_repeat(F.lit(0), length - 1), unmerged, step, ids)
     return F.when(rank_of(word).isNull(), folded).otherwise(F.array(rank_of(word)))
 
 
+def _start_of(piece: Column) -> Column:
+    return piece.bitwiseAND(_POSITIONS - 1)
+
+
 def _blocks(
     batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]
 ) -> Iterator[pa.RecordBatch]:

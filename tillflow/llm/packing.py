@@ -26,8 +26,8 @@ PIECES = (
     "sequence_id long, offset long"
 )
 
-_TEXT_BYTES_PER_STEP = 2**23
-_SEQUENCES_PER_POOL = 512
+_TEXT_BYTES_PER_STEP = 2**24
+_SEQUENCES_PER_POOL = 256
 _SEQUENCES_PER_PARTITION = 2**32
 
 
@@ -59,11 +59,15 @@ class Packer:
         that drop white space and treat each word on its own.
         """
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        # A worker keeps its copy of a broadcast between tasks, and with it the words it has met.
+        kept = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder, used = None, 0
+            if "encoder" not in kept.value:
+                kind = WordEncoder if by_words else TextEncoder
+                kept.value["encoder"] = kind(kept.value["definition"])
+            encoder, used = kept.value["encoder"], 0
             for batch in filter(len, batches):
-                encoder = encoder or (WordEncoder if by_words else TextEncoder)(definition)
                 first_id = batch["partition"][0].as_py() * _SEQUENCES_PER_PARTITION
                 for doc_ids, ids, offsets in self._pools(batch, encoder):
                     pieces, sequences = self._pack_pool(doc_ids, ids, offsets, first_id + used)

@@ -1,7 +1,5 @@
 """Token ids for batches of texts, from a ``tokenizers`` vocabulary."""
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,24 +36,30 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
-        known = len(self._words)
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # The known words come first, so they keep their numbers and the new ones follow them.
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = range(known, len(self._words), _WORDS_PER_CALL)
-        learned = (self._encode_words(self._words[at : at + _WORDS_PER_CALL]) for at in new)
-        self._ids = pa.concat_arrays(chain([self._ids], learned))
-
-        by_word = self._ids.take(numbered.indices[known:])
+        numbered = split.flatten().dictionary_encode()
+        by_word = self._ids_of(numbered.dictionary).take(numbered.indices)
         return by_word.values.to_numpy(), by_word.offsets.to_numpy()[split.offsets.to_numpy()]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. Those that were not met before are encoded and remembered."""
+        wanted_at = pc.index_in(self._words, distinct)
+        known_at = np.full(len(distinct), -1)
+        known_at[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
+        new = distinct.filter(known_at < 0)
+        known_at[known_at < 0] = len(self._words) + np.arange(len(new))
+
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(known_at)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
+            np.asarray(words).tolist(), is_pretokenized=True, add_special_tokens=False
         )
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+        offsets = np.searchsorted(np.array(encoding.word_ids, np.int32), np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())

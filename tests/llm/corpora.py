@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "one",
     "Two  words",
     "12345 !!!",
-    "it's they'LL  we've\n\n  x y z\u0085\x1c end  ",
-    "İstanbul ΣΟΦΟΣ é ́ ǅ 日本語のテキスト 🙂🙂 \x00 ﻿",
+    "it's they'LL  we've\n\n  x\u00a0y\u2003z\u0085\x1c end  ",
+    "İstanbul ΣΟΦΟΣ e\u0301 \u0301 ǅ 日本語のテキスト 🙂🙂 \x00 \ufeff",
     "tab\tand\r\nbreaks\n\n\nhere",
     "a" * 5_000,
     "long text " * 40_000,

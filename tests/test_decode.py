@@ -24,6 +24,10 @@ HARD_CASES = [
     '{"price": 1},{"price": 2}',
     '{"price": 1}]}',
     '{"price": 1},null],"closed":true}',
+    '{"price": 1},null],"x":[1',
+    '{"price": 1},{}],"x":[1',
+    '],"body":[{"price": 1}',
+    '{"price": 1},{"x":[1',
     '{"price": 1,}',
     "{'price': 1}",
     "{price: 1}",

@@ -1,5 +1,6 @@
 """Strict parsing of JSON payloads."""
 
+from collections.abc import Sequence
 from secrets import token_hex
 
 from pyspark.sql import Column
@@ -15,7 +16,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
-# The last field of the frame around a payload. No sender knows its name, so none can imitate it.
+# The names in the frame around a payload. No sender knows them, so none can imitate the frame.
+_BODY = f"body_{token_hex(6)}"
 _END = f"end_{token_hex(6)}"
 
 # JSON has no numbers for these doubles, so senders write them as strings.
@@ -26,15 +28,18 @@ def parse_object(payload: Column, schema: T.StructType | T.MapType) -> Column:
     """The payload as ``schema``, or null unless it is exactly one JSON object that fits.
 
     ``from_json`` stops after the first value and overlooks whatever follows it. So the payload
-    is put in a frame whose end the parser has to reach, which makes trailing text an error.
+    is put in a list, in which the parser has to find an end mark as the second and last element.
     """
-    framed = F.concat(F.lit('{"body":['), payload, F.lit(f',null],"{_END}":true}}'))
-    frame = struct(body=T.ArrayType(schema), error=TEXT).add(_END, T.BooleanType())
+    framed = F.concat(F.lit(f'{{"{_BODY}":['), payload, F.lit(f',{{"{_END}":""}}]}}'))
+    is_struct = isinstance(schema, T.StructType)
+    element = T.StructType([*schema, T.StructField(_END, TEXT)]) if is_struct else schema
 
     def unframed(parsed: Column) -> Column:
-        whole = parsed[_END] & parsed["error"].isNull() & (F.size(parsed["body"]) == 2)
-        return F.when(whole, F.get(parsed["body"], 0))
+        first, last = F.get(parsed[_BODY], 0), F.get(parsed[_BODY], 1)
+        whole = parsed["error"].isNull() & (F.size(parsed[_BODY]) == 2) & last[_END].isNotNull()
+        return F.when(whole, first.dropFields(_END) if is_struct else first)
 
+    frame = struct(error=TEXT).add(_BODY, T.ArrayType(element))
     return let(F.from_json(framed, frame, _STRICT_JSON), unframed)
 
 
@@ -48,6 +53,26 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast(TEXT))
 
 
+def string_at(payload: Column, path: Sequence[str]) -> Column:
+    """The JSON string that some names lead to through nested objects, else null.
+
+    Names are case-sensitive, and of a repeated name the last value counts.
+    """
+    name, *deeper = path
+
+    def field(kind: T.DataType) -> Column:
+        return F.from_json(payload, T.StructType().add(name, kind))[name]
+
+    # Read as text, any value but a string is its own JSON; the variant tells the two apart.
+    def found(text: Column) -> Column:
+        is_string = let(field(T.VariantType()), as_string).eqNullSafe(text)
+        if deeper:
+            return F.when(text.startswith("{") & ~is_string, string_at(text, deeper))
+        return F.when(text.isNotNull() & is_string, text)
+
+    return let(field(TEXT), found)
+
+
 def as_number(value: Column, kind: T.DataType) -> Column:
     """A variant as a number of the given type, or null if it was written as anything else."""
     written_as = F.schema_of_variant(value)

@@ -93,11 +93,11 @@ WEEKLY_WORKLOAD = f"""
     SELECT store_id, isodow({DAY})::INT AS weekday,
         hour(timezone('UTC', event_time))::INT AS hour_of_day,
         count(*) AS row_count, max(in_hour) AS peak_rows,
-        count(DISTINCT ({DAY}, cashier_id)) AS cashier_hours,
-        row_count / cashier_hours AS rows_per_cashier_hour
+        count(DISTINCT ({DAY}, cashier_id)) FILTER (cashier_id IS NOT NULL) AS cashier_hours,
+        row_count / nullif(cashier_hours, 0) AS rows_per_cashier_hour
     FROM (
         SELECT *, count(*) OVER (PARTITION BY store_id, {HOUR}) AS in_hour
-        FROM stored_sales WHERE store_id IS NOT NULL AND cashier_id IS NOT NULL)
+        FROM stored_sales WHERE store_id IS NOT NULL)
     GROUP BY store_id, weekday, hour_of_day"""
 
 GENEROUS_CASHIERS = """

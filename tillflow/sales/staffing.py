@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import HOUR, day_of, floor_to, hour_of_day
-from tillflow.functions.measures import row_count
+from tillflow.functions.measures import ratio, row_count
 from tillflow.operators.frames import having
 
 
@@ -12,10 +12,11 @@ def weekly_workload(sales: DataFrame) -> DataFrame:
     """Each store's sales by ``weekday`` (Monday is 1) and UTC hour, and the cashiers they took.
 
     A cashier counts as working in every clock hour in which they rang up a sale. ``peak_rows``
-    is the most sales that the store ever had in one such hour.
+    is the most sales that the store ever had in one such hour. A sale without a cashier counts as
+    a sale but adds no cashier; where none is known, the rows per cashier hour are null.
     """
     hours = (
-        having(sales, "store_id", "cashier_id")
+        having(sales, "store_id")
         .groupBy("store_id", floor_to("event_time", HOUR).alias("hour"))
         .agg(row_count(), F.count_distinct("cashier_id").alias("cashiers"))
     )
@@ -24,5 +25,5 @@ def weekly_workload(sales: DataFrame) -> DataFrame:
         F.sum("row_count").alias("row_count"),
         F.max("row_count").alias("peak_rows"),
         F.sum("cashiers").alias("cashier_hours"),
-        (F.sum("row_count") / F.sum("cashiers")).alias("rows_per_cashier_hour"),
+        ratio(F.sum("row_count"), F.sum("cashiers")).alias("rows_per_cashier_hour"),
     )

@@ -24,7 +24,8 @@ def best_sellers(sales: DataFrame, count: int = 5) -> DataFrame:
         "event_month", month_of("event_time")
     )
     products = monthly.groupBy(*group, "product_id").agg(total_quantity(), revenue())
-    stores = monthly.groupBy(*group).agg(F.sum("total").alias("store_revenue"))
+    products = materialize(products, "monthly-products")
+    stores = products.groupBy(*group).agg(F.sum("revenue").alias("store_revenue"))
     share = ratio(F.col("revenue"), F.col("store_revenue")).alias("revenue_share")
     return (
         top_per_group(products, group, [F.desc("revenue"), "product_id"], count)

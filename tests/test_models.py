@@ -8,12 +8,15 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_extract import write_extract
-from tests.rows import NOW, frame, records, sale, tuples, utc
+from tests.rows import NOW, frame, records, sale, tuples, utc, values
+from tillflow.baskets.affinity import basket_items
 from tillflow.models import jobs
 from tillflow.models.anomalies import ASPECTS, score_sales
 from tillflow.models.jobs import FIRST_TRAINING_DAY, LAST_TRAINING_DAY, TRAINING_END
+from tillflow.models.recommendations import HANDFUL, Recommender, in_handfuls
 from tillflow.models.segments import segment_customers
 from tillflow.schemas import CATALOG, SALES
 from tillflow.sources.extract import Extract
@@ -78,6 +81,19 @@ def test_recommendations_are_new_products_that_get_bought(spark, any_extract, sa
         assert hits["model"] >= hits["most_popular"] * (1.1 if len(sales) >= 50_000 else 0.8)
 
 
+def test_huge_baskets_cause_linear_work_and_lose_no_item(spark):
+    sales = spark.range(100_001).select(
+        F.floor(F.col("id") / 50_000).cast("string").alias("customer_id"),
+        (F.col("id") % 50_000).alias("product_id"),
+        F.lit(1).alias("store_id"),
+        F.lit(NOW).alias("event_time"),
+    )
+    sizes = values(in_handfuls(basket_items(sales)).groupBy("basket").count(), "count")
+    assert sum(sizes) == 100_001
+    assert sum(size * size for size in sizes) <= 2 * HANDFUL * sum(sizes)
+    assert values(Recommender(sales).recommend(), "customer_id") == ["2"] * 10
+
+
 def test_later_sales_change_neither_forecasts_nor_recommendations(spark, odd_extract, tmp_path):
     stored = records(Extract(spark, odd_extract).sales())
     training = [row for row in stored if row["event_time"] < TRAINING_END]
@@ -180,6 +196,16 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
     assert scored[-len(planted) - 1][0] < 0.1
 
 
+def test_a_usual_value_is_odd_in_the_wrong_company(spark):
+    night = utc("2025-03-01 03:00")
+    usual = [sale(**kind) for kind in ({}, {"cashier_id": 2, "discount": "0.3"}) * 100]
+    usual += [sale(night, store_id=2) for _ in range(100)]
+    planted = [sale(event_id="discount", discount="0.3"), sale(night, event_id="hour")]
+    scored = score_sales(frame(spark, SALES.row_schema, usual + planted), frame(spark, CATALOG, []))
+    explained = tuples(scored.where("main_reason IS NOT NULL"), "event_id", "main_reason")
+    assert explained == [("discount", "discount"), ("hour", "hour")]
+
+
 def test_every_sale_gets_one_finite_score(spark, any_extract, sales):
     scores = tuples(jobs.unusual_sales(spark, any_extract), "event_id", "score")
     assert [event for event, _ in scores] == sorted({row["event_id"] for row in sales})

@@ -3,9 +3,13 @@
 Each aspect of a sale falls into a band. Its surprise is the logarithm of how much rarer that band
 is than the commonest one in the same context, and a sale's score is the sum of its surprises
 (the histogram-based outlier score of Goldstein and Dengel, 2012). A missing value is a band of
-its own.
+its own. The contexts make the score judge a mix: a discount is set against that cashier's others,
+an hour against the store's, a cashier against those who work at that time of day, a quantity
+against others with that discount, and a price against the list price.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +20,12 @@ from tillflow.operators.ranking import first_deliveries
 from tillflow.workspace import materialize
 
 ASPECTS = ("price", "quantity", "discount", "total", "hour", "cashier")
+# An aspect is given as a reason only if its band is this many times rarer than the commonest.
+NOTABLE_RARITY = 20
 
 _SHOWN = ("event_time", "product_id", "store_id", "cashier_id")
 _AMOUNTS = ("price", "quantity", "discount", "total")
+_SHIFT_HOURS = 8
 _OUTER_BAND = 40.0
 _MISSING = -(2**62)
 
@@ -26,7 +33,7 @@ _MISSING = -(2**62)
 def score_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each sale, once, with its ``score``, the surprise of each aspect and the ``main_reason``.
 
-    A sale that is ordinary in every way scores 0 and has no reason.
+    A sale that is ordinary in every way scores 0. Only a notably rare aspect is a reason.
     """
     list_prices = catalog.select("product_id", F.col("price").alias("list_price"))
     events = first_deliveries(sales, *_SHOWN, *_AMOUNTS)
@@ -42,7 +49,8 @@ def score_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
     surprises = {name: F.col(f"{name}_surprise") for name in ASPECTS}
     worst = F.greatest(*surprises.values())
-    reasons = (F.when((by == worst) & (by > 0), name) for name, by in surprises.items())
+    is_notable = worst >= math.log(NOTABLE_RARITY)
+    reasons = (F.when(is_notable & (by == worst), name) for name, by in surprises.items())
     return scored.select(
         "event_id",
         *_SHOWN,
@@ -61,13 +69,14 @@ def _cells() -> dict[str, Column]:
     """For each aspect of a sale, its context and its band."""
     price, quantity, discount, total = (F.col(name).cast("double") for name in _AMOUNTS)
     discount_band = _band(discount * 10)
+    hour = hour_of_day("event_time")
     cells = {
         "price": (F.lit(0), _doublings(ratio(price, F.col("list_price")))),
         "quantity": (discount_band, _doublings(quantity)),
-        "discount": (F.lit(0), discount_band),
+        "discount": (F.xxhash64("store_id", "cashier_id"), discount_band),
         "total": (F.lit(0), _band(ratio(total, price * quantity * (1 - discount)) * 4)),
-        "hour": (F.lit(0), hour_of_day("event_time")),
-        "cashier": (F.col("store_id"), F.col("cashier_id")),
+        "hour": (F.col("store_id"), hour),
+        "cashier": (F.xxhash64("store_id", F.floor(hour / _SHIFT_HOURS)), F.col("cashier_id")),
     }
     return {
         column: F.coalesce(value.cast("bigint"), F.lit(_MISSING))

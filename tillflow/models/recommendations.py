@@ -2,6 +2,9 @@
 
 Each purchase speaks for the products that often accompany it, by the share of its baskets that
 hold them too. Popular products get a head start, which also fills every customer's list.
+
+The work is linear in the purchases: a product learns from a bounded number of neighbours in each
+basket, and a purchase speaks for a bounded number of products.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,9 @@ from tillflow.operators.ranking import top_per_group
 from tillflow.operators.scans import SlicedScan
 from tillflow.workspace import materialize
 
+# A larger basket is dealt into handfuls of about this many products, which count as baskets.
+HANDFUL = 16
+RULES_PER_PRODUCT = 10
 # A rule needs this many baskets and this share of the baskets of the product that was bought.
 MIN_BASKETS = 2
 MIN_CONFIDENCE = 0.05
@@ -107,6 +113,15 @@ def purchases(sales: DataFrame) -> DataFrame:
     return known.groupBy(*_PAIR).agg(F.count("*").alias("times"))
 
 
+def in_handfuls(items: DataFrame) -> DataFrame:
+    """Deal the items of each large basket into several small baskets. No item is left out."""
+    large = items.groupBy("basket").count().where(F.col("count") > HANDFUL)
+    sized = skew_join(items, materialize(large, "large-baskets"), ["basket"], ["item"], "left")
+    handful = F.pmod(F.xxhash64("basket", "item"), F.ceil(F.col("count") / HANDFUL))
+    renamed = F.concat("basket", handful.cast("string").cast("binary"))
+    return sized.select(F.coalesce(renamed, "basket").alias("basket"), "item")
+
+
 def _by_popularity(bought: DataFrame) -> DataFrame:
     """Each product's ``share`` of the purchases and its ``popularity``, counting from 1."""
     products = materialize(bought.groupBy("product_id").count(), "buyers")
@@ -127,9 +142,11 @@ def _rules(sales: DataFrame) -> DataFrame:
             confidence.alias("confidence"),
         )
 
-    pairs = pair_counts(basket_items(sales), MIN_BASKETS)
+    pairs = pair_counts(in_handfuls(basket_items(sales)), MIN_BASKETS)
     rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
+    confident = rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    best = [F.desc("confidence"), "product_id"]
+    return materialize(top_per_group(confident, ["bought"], best, RULES_PER_PRODUCT), "rules")
 
 
 def _points(score: Column) -> Column:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tests.rows import NOW, frame, in_order, plan_of, tuples
 from tillflow.operators.components import connected_components
 from tillflow.operators.itemsets import frequent_pairs, frequent_sets
-from tillflow.operators.joins import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, skew_join
+from tillflow.operators.joins import (
+    BROADCAST_ROWS_SETTING,
+    TASK_ROWS_SETTING,
+    fits_broadcast,
+    skew_join,
+)
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.scans import SLICE, SlicedScan, as_of_join, sums_after
 from tillflow.schemas import BIGINT, TEXT, TIMESTAMP, struct
@@ -34,6 +39,14 @@ def skewed_events(seed, size):
     ]
 
 
+def test_a_few_rows_of_very_long_text_are_not_broadcast(spark):
+    def lookup(length):
+        return spark.range(100).select(F.repeat(F.col("id").cast("string"), length).alias("key"))
+
+    assert fits_broadcast(lookup(10), rows=100)
+    assert not fits_broadcast(lookup(1_000_000), rows=100)
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     settings = {

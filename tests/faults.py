@@ -28,3 +28,9 @@ def forget_last_commit(job):
     last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
     for file in (commits / str(last), commits / f".{last}.crc"):
         file.unlink(missing_ok=True)
+
+
+def spoil(files):
+    """Overwrite Parquet files with made-up bytes, so that a job which opens one of them fails."""
+    spoiled = [file.write_text("not a Parquet file") for file in files]
+    assert spoiled

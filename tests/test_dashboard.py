@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.faults import crash_in, forget_last_commit
+from tests.faults import crash_in, forget_last_commit, spoil
 from tests.rows import NOW, add_file, frame, movement, plan_of, records, sale, tuples, utc
 from tillflow.dashboard import jobs, panels, refresh
 from tillflow.dashboard.service import Dashboard
@@ -154,3 +154,21 @@ def test_a_refresh_follows_new_months_and_never_opens_those_before_its_windows(s
     assert incoming_after() == []
     assert incoming_after(NOW - WEEK, NOW - WEEK - SECOND) == [(10,)]
     assert incoming_after(NOW, utc("2025-10-01"), utc("2030-01-01")) == [(40,)]
+
+
+def test_a_refresh_restarted_after_quiet_days_opens_no_old_month(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.set_up()
+    paths = {feed: table.root.path for feed, table in store.tables.items()}
+
+    def latest_at(as_of):
+        job = refresh.DashboardRefresh(spark, paths, f"{tmp_path}/live", as_of)
+        job.drain()
+        return sum(units for (units,) in tuples(job.read().where("panel = 'recent'"), "quantity"))
+
+    sales = [sale(utc("2024-06-01")), *(sale() for _ in range(10))]
+    store.tables[SALES].append(frame(spark, SALES.row_schema, sales))
+    spoil(tmp_path.glob("sales/**/event_month=202406/*.parquet"))
+    assert latest_at(NOW) == 10
+    store.tables[SALES].append(frame(spark, SALES.row_schema, [sale(NOW + HOUR, quantity=5)]))
+    assert latest_at(NOW + 3 * DAY) == 14

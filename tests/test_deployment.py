@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import add_file, movement_event, sale_event, tuples, values
+from tests.rows import add_file, message, movement_event, sale_event, tuples, values
 from tillflow import cli
 from tillflow.functions.money import cut_money
 from tillflow.plans.deployment import Deployment
 from tillflow.plans.live_tables import LIVE_TABLES
 from tillflow.plans.settings import Settings
-from tillflow.schemas import OUTBOX, SALES, WAREHOUSE
+from tillflow.schemas import MESSAGE, OUTBOX, SALES, WAREHOUSE
 from tillflow.sinks.catalog import temporary_namespace
 from tillflow.stock.jobs import stock_cover
 
@@ -65,14 +65,39 @@ def test_a_deployment_from_set_up_to_repair(spark, run, namespace, tmp_path):
     settings.write_text(f"{places}\n[rules]\nread_time = 'free_form'")
     assert "loaded" in run("replay", settings, "sales")
     run("repair", settings, "sales", 202503)
-    run("compact", settings, "sales", tmp_path / "compacted")
-    assert spark.read.parquet(f"{tmp_path}/compacted").count() == 2
+    assert "202503" in run("compact", settings, "sales")
+    [compacted] = tmp_path.glob("root/sales/event_month=*/*.parquet")
+    assert spark.read.parquet(str(compacted)).count() == 2
     assert tuples(stock_cover(spark, f"{tmp_path}/root")) == [(1, 10, 2, 35.0, "ok")]
     assert json.loads(run("show", settings, "sales", "--as-of", "2025-03-01T14:30")) == {
         "labels": ["12:00", "14:00"],
         "quantity": [1, 1],
         "revenue": [10.5, 10.5],
     }
+    assert run("archive", settings, "sales", "--as-of", "2027-01-01") == "202503: 2 rows\n"
+    assert status() == (True, 0, 1, "waiting_for_data")
+
+
+def test_a_deployment_releases_a_halt_and_gains_a_field(spark, run, namespace, tmp_path):
+    payloads = [sale_event(till="old"), "{cut off", sale_event(till="new")]
+    sent = [message(payload, message_id=at) for at, payload in enumerate(payloads)]
+    add_file(tmp_path / "topic", MESSAGE, sent)
+    settings = tmp_path / "deployment.toml"
+    settings.write_text(
+        f"root = '{tmp_path}/root'\nnamespace = '{namespace}'\ntraced_by = ['message_id']\n"
+        f"[topics.sales]\nformat = 'archive'\npath = '{tmp_path}/topic'\n"
+        "[rules]\non_malformed = 'halt'\n"
+    )
+    run("load", settings, "--feed", "sales")
+    assert "{cut off" in run("halts", settings, "sales")
+    run("set-up", settings)
+
+    changes = "released.sales = [[0, 1]]\nadded = { version = 2, paths = { till = 'till' } }"
+    settings.write_text(settings.read_text() + changes)
+    cli.main(["load", str(settings), "--feed", "sales"])
+    assert values(spark.table(f"{namespace}.sales"), "till") == [None, "new"]
+    run("backfill", settings, "sales")
+    assert values(spark.read.parquet(f"{tmp_path}/root/sales"), "till") == ["new", "old"]
 
 
 def test_running_streams_carry_a_new_event_to_the_dashboard(spark, namespace, tmp_path):
@@ -85,6 +110,7 @@ def test_running_streams_carry_a_new_event_to_the_dashboard(spark, namespace, tm
 
     deployment.start()
     try:
+        deployment.renew()
         add_file(tmp_path / "outbox", OUTBOX, events)
         deadline = time.monotonic() + 120
         while deployment.refresh.read().count() < 3 and time.monotonic() < deadline:
@@ -140,8 +166,25 @@ def test_a_job_is_found_by_name_and_its_result_written(spark, run, odd_extract,
 
     run("job", "stock_top5_7d", odd_extract, "--result", tmp_path / "this_week")
     assert spark.read.parquet(f"{tmp_path}/this_week").isEmpty()
-    with pytest.raises(SystemExit, match="takes no output"):
-        run("job", "stock_top5_7d", odd_extract, "--output", tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("words", "complaint"),
+    [
+        (["stock_top5_7d", "extract", "--output", "x"], "unrecognized arguments: --output"),
+        (["forecast_store_sales", "extract"], "required: --first-day, --last-day"),
+        (["rewrite_one_month", "extract"], "required: --month"),
+    ],
+)
+def test_a_job_takes_its_own_parameters_and_assumes_no_date(capsys, words, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(["job", *words])
+    assert complaint in capsys.readouterr().err
+
+
+def test_a_forecast_is_made_for_the_days_after_those_given(run, odd_extract):
+    days = "--first-day", "2024-11-01", "--last-day", "2024-12-31"
+    assert "2025-01-01" in run("job", "forecast_store_sales", odd_extract, *days)
 
 
 @pytest.mark.parametrize("name", ["publish_events", "events_to_dashboard", "merge_sales_backlog"])

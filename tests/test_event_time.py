@@ -42,6 +42,13 @@ FREE_FORM = {
     "February 2025": "2025-02-01 00:00:00",
     "2025": "2025-01-01 00:00:00",
     "28 Feb": "2025-02-28 00:00:00",
+    "29 Feb": "2024-02-29 00:00:00",
+    "2025-03-01 14": "2025-03-01 14:00:00",
+    "2025-03-01T14": "2025-03-01 14:00:00",
+    "2025-03-01T17+03": "2025-03-01 14:00:00",
+    "01/Mar/2025:14:30:00 +0000": "2025-03-01 14:30:00",
+    "1Mar2025": "2025-03-01 00:00:00",
+    "1Mar 10:00": "2025-03-01 10:00:00",
     "Dec 31 23:00": "2024-12-31 23:00:00",
 }
 
@@ -69,7 +76,7 @@ def read(spark, reader, texts):
 
 
 def free_form_now(text):
-    return free_form_time(text, NOW)
+    return free_form_time(text, F.lit(NOW))
 
 
 @pytest.mark.parametrize("reader", [best_effort_time, free_form_now])
@@ -94,6 +101,24 @@ def test_human_spellings(spark):
     assert read(spark, free_form_now, expected) == expected
 
 
+def test_a_missing_year_comes_from_each_message_s_own_arrival(spark):
+    years = {
+        ("2 Mar 10:00", "2025-03-01 23:59:59"): 2024,
+        ("2 Mar 10:00", "2025-03-02 00:00:00"): 2025,
+        ("31 Dec 23:59", "2026-01-01 00:00:01"): 2025,
+        ("1 Jan 00:00", "2025-12-31 23:59:59"): 2025,
+        ("1 Jan 00:00", "2026-01-01 00:00:01"): 2026,
+        ("29 Feb", "2024-02-28"): 2020,
+        ("29 Feb", "2024-02-29"): 2024,
+        ("29 Feb", "2001-01-01"): 2000,
+        ("29 Feb", "2103-06-01"): 2096,
+    }
+    sent = [(text, utc(arrival)) for text, arrival in years]
+    messages = frame(spark, struct(text=TEXT, arrived_at=TIMESTAMP), sent)
+    times = tuples(messages, "*", free_form_time(F.col("text")).alias("time"))
+    assert {row[:2]: row[2].year for row in times} == dict(zip(sent, years.values()))
+
+
 def test_any_instant_survives_being_spelled_out(spark):
     rng, spelled = random.Random(1), {}
     layouts = ["%d %B %Y %H:%M:%S", "%b %d, %Y %I:%M:%S %p", "%d/%m/%y %H:%M:%S", "%Y%m%dT%H%M%SZ"]

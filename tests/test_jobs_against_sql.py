@@ -35,6 +35,8 @@ STATED = {
     feeds.ingest_movements: feeds_sql.LOADED_MOVEMENTS,
     feeds.ingest_sales_zero_defaults: feeds_sql.SALES_WITH_ZERO_DEFAULTS,
     feeds.ingest_strict: feeds_sql.HALTED_SHARDS,
+    feeds.release_halted_shards: feeds_sql.SHARDS_AFTER_EACH_RELEASE,
+    feeds.extend_sales_schema: feeds_sql.SALES_WITH_TILL_FIELDS,
     feeds.quarantine_messages: feeds_sql.QUARANTINED_MESSAGES,
     feeds.replay_quarantine: feeds_sql.REPLAYED_MESSAGES,
     feeds.backfill_paused_feeds: feeds_sql.BACKFILLED_MONTHS,
@@ -51,6 +53,7 @@ STATED = {
     dashboard.refresh_dashboard: dashboard_sql.PANELS,
     maintenance.rows_per_month: maintenance_sql.MONTHS_OF_BOTH_TABLES,
     maintenance.compact_months: maintenance_sql.MONTHS_OF_BOTH_TABLES,
+    maintenance.archive_old_months: maintenance_sql.ARCHIVED_MONTHS,
     maintenance.dedup_sales: maintenance_sql.SALES_WITHOUT_REPEATS,
     maintenance.merge_sales_backlog: maintenance_sql.SALES_MERGED_WITH_BACKLOG,
     maintenance.rewrite_one_month: maintenance_sql.MONTHS_AFTER_REPAIR,

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from tests.faults import crash_in, forget_last_commit
+from tests.faults import crash_in, forget_last_commit, spoil
 from tests.odd_extract import TABLES
 from tests.rows import add_file, movement, records, sale, tuples, utc, values
 from tests.stated import assert_as_stated
@@ -19,7 +21,8 @@ from tillflow.streaming.follow_up import SalesAfterSupply
 from tillflow.streaming.jobs import approx_frequent_products
 from tillflow.streaming.leaders import FrequentProducts, RecentSalesPerStore
 from tillflow.streaming.totals import live_hourly_sales, live_stock_balances, live_weekly_flows
-from tillflow.streaming.visits import CustomerVisits
+from tillflow.streaming.visits import VISIT_GAP, CustomerVisits
+from tillflow.workspace import shared_folder
 
 
 def hourly_sales_of_topic(messages, path):
@@ -97,6 +100,39 @@ def test_a_supply_meets_the_sales_of_its_day_whichever_comes_first(spark, tmp_pa
     assert sale_rows_after(SALES, sale(utc("2025-01-31 01:00:00"))) == [2]
 
 
+def test_a_visit_of_many_days_is_found_from_its_last_day(spark, tmp_path):
+    for steps in (range(40), range(40, 200), [200, -1]):
+        sales = [sale(utc("2025-02-01 20:00") + step * VISIT_GAP) for step in steps]
+        add_file(tmp_path / "sales", SALES.row_schema, sales)
+        stream = stream_files(spark, f"{tmp_path}/sales", SALES.row_schema)
+        visits = CustomerVisits(stream, f"{tmp_path}/live")
+        visits.drain()
+    assert values(visits.read(), "row_count") == [202]
+
+
+@pytest.mark.parametrize(
+    ("build", "feeds", "counted"),
+    [(CustomerVisits, [SALES], "row_count"), (SalesAfterSupply, FEEDS, "sale_rows")],
+)
+def test_a_year_old_row_opens_no_day_in_between_and_leaves_no_scratch(
+    spark, tmp_path, build, feeds, counted
+):
+    def after(*times):
+        add_file(tmp_path / SALES.table, SALES.row_schema, map(sale, times))
+        sides = (stream_files(spark, f"{tmp_path}/{side.table}", side.row_schema) for side in feeds)
+        job = build(*sides, f"{tmp_path}/live")
+        job.drain()
+        return job.table
+
+    old, between, new = (utc("2025-03-01 12:00") - timedelta(age) for age in (365, 100, 0))
+    add_file(tmp_path / WAREHOUSE.table, WAREHOUSE.row_schema, map(movement, [old, between, new]))
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    after(old, between, new)
+    spoil(tmp_path.glob(f"live/**/day={between.date()}/*.parquet"))
+    assert values(after(old, new).read([old.date(), new.date()]), counted) == [2, 2]
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+
+
 def assert_frequent(reported, products):
     counts = Counter(product for product in products if product is not None)
     size, reported = counts.total(), dict(tuples(reported))

@@ -1,13 +1,16 @@
 """Loading topics into tables. The broken messages are made up for the tests."""
 
-from datetime import UTC, datetime, timedelta
+import json
+import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.faults import crash_in, forget_last_commit
+from tests.faults import crash_in, forget_last_commit, spoil
 from tests.rows import add_file, frame, message, sale, sale_event, tuples, values, without
+from tillflow.feeds.halting import ALL, HaltingLoader
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.replay import replay
 from tillflow.feeds.rules import LoadRules, classify
@@ -15,8 +18,8 @@ from tillflow.feeds.strict import consume_strictly
 from tillflow.functions.event_time import plain_time
 from tillflow.paths import SharedPath
 from tillflow.schemas import MESSAGE, SALES
-from tillflow.sinks.tables import Store
-from tillflow.sources.topics import ArchivedTopic
+from tillflow.sinks.tables import AppendTable, Store
+from tillflow.sources.topics import ArchivedTopic, JsonLinesTopic
 
 
 class SalesFeed:
@@ -33,9 +36,17 @@ class SalesFeed:
     def send(self, *payloads):
         add_file(self.folder / "topic", MESSAGE, map(message, payloads))
 
+    def send_newest_file_first(self, *messages):
+        """One file for each message, dated against their order."""
+        for one in messages:
+            add_file(self.folder / "topic", MESSAGE, [one])
+        for age, file in enumerate(sorted((self.folder / "topic").iterdir())):
+            os.utime(file, (0, 1_700_000_000 - 60 * age))
+
     def loader(self, **rules):
         topic = ArchivedTopic(f"{self.folder}/topic", {"maxFilesPerTrigger": "1"})
-        return FeedLoader(SALES, topic, self.store, LoadRules(**rules))
+        kind = HaltingLoader if rules.get("on_malformed") == "halt" else FeedLoader
+        return kind(SALES, topic, self.store, LoadRules(**rules))
 
     def stored(self, column="event_id"):
         return values(self.store.tables[SALES].read(), column)
@@ -112,11 +123,11 @@ def test_a_batch_that_is_offered_again_adds_nothing(feed):
     assert (feed.stored(), feed.quarantined()) == (["a"], ["malformed"])
 
 
-@pytest.mark.parametrize("unique_events", [False, True])
-def test_a_crash_halfway_through_a_batch_loses_and_doubles_nothing(feed, unique_events):
+@pytest.mark.parametrize(("unique_events", "moves"), [(False, 2), (True, 2), (True, 4)])
+def test_a_crash_halfway_through_a_batch_loses_and_doubles_nothing(feed, unique_events, moves):
     events = [sale_event(event_id=month, event_time=f"2025-0{month}-01") for month in "123"]
     feed.send(*events, None)
-    with crash_in(SharedPath, "move_to", after=2):
+    with crash_in(SharedPath, "move_to", after=moves):
         feed.loader(unique_events=unique_events).drain()
     feed.loader(unique_events=unique_events).drain()
     assert (feed.stored(), feed.quarantined()) == (["1", "2", "3"], ["malformed"])
@@ -131,13 +142,84 @@ def test_copies_are_recognised_across_batches_restarts_and_months(feed):
     assert (feed.stored("quantity"), feed.quarantined()) == ([1, 4], ["event_id"])
 
 
-def test_a_horizon_forgets_events_that_were_loaded_before_it(spark, feed):
-    loads = {"old": datetime.now(UTC) - timedelta(days=3), "recent": datetime.now(UTC)}
-    stored = [sale(event_id=name, processing_time=time) for name, time in loads.items()]
-    feed.store.tables[SALES].append(frame(spark, SALES.row_schema, stored))
-    feed.send(*(sale_event(event_id=name) for name in loads))
-    feed.loader(unique_events=True, unique_for_days=2).drain()
-    assert feed.stored() == ["old", "old", "recent"]
+def test_the_least_message_id_wins_however_the_backlog_is_cut(feed):
+    feed.send_newest_file_first(*(message(sale_event(event_id="a", quantity=n)) for n in (1, 999)))
+    loader = feed.loader(unique_events=True)
+    loader.drain()
+    assert len(loader.query.recentProgress) == 2
+    assert feed.stored("quantity") == [1]
+
+
+def test_copies_of_any_age_are_recognised_without_reading_the_table_again(spark, feed):
+    table = feed.store.tables[SALES]
+    table.append(frame(spark, SALES.row_schema, [sale(datetime(2001, 1, 9), event_id="old")] * 2))
+    feed.send(sale_event(event_id="a", event_time="2001-01-01"), sale_event(event_id="old"))
+    feed.loader(unique_events=True).drain()
+    forget_last_commit(feed.loader(unique_events=True).successor)
+
+    spoil(Path(table.root.path).glob("event_month=200101/*.parquet"))
+    feed.send(*(sale_event(event_id=name) for name in ("old", "a", "new", "new")))
+    loader = feed.loader(unique_events=True)
+    loader.resume("100 milliseconds").processAllAvailable()
+    loader.successor.query.processAllAvailable()
+    loader.pause()
+    assert values(table.read(datetime(2002, 1, 1)), "event_id") == ["new"]
+
+
+def test_a_load_that_caught_up_lists_only_later_hours_and_loose_files(spark, feed, tmp_path):
+    def stored_after(*names):
+        for name in names:
+            (tmp_path / "lines" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "lines" / name).write_text(json.dumps(sale_event(event_id=name[-1])))
+        FeedLoader(SALES, JsonLinesTopic(f"{tmp_path}/lines"), feed.store).drain()
+        return "".join(feed.stored())
+
+    assert stored_after("hour=2020010100/a", "b", "_hidden/x") == "ab"
+    # No sender files anything under a past hour; this file only shows that the hour is not listed.
+    this_hour = f"hour={datetime.now(UTC):%Y%m%d%H}"
+    assert stored_after("hour=2020010100/x", f"{this_hour}/c", "hourly/d", "h") == "abcdh"
+
+
+def send_two_shards(feed):
+    shards = {0: ["a", None, "b", None, "c"], 1: ["d", "e"]}
+    feed.send_newest_file_first(
+        *(
+            message(name and sale_event(event_id=name), shard_id=shard, message_id=at)
+            for shard, names in shards.items()
+            for at, name in enumerate(names)
+        )
+    )
+
+
+def strictly(feed, released):
+    loader = feed.loader(on_malformed="halt", released={"sales": released})
+    loader.drain()
+    return "".join(feed.stored()), tuples(loader.shards())
+
+
+def test_a_halted_shard_waits_for_its_release_while_the_others_go_on(feed):
+    send_two_shards(feed)
+    assert strictly(feed, [(1, 1)]) == ("ade", [(0, 1, 1, 0, 4), (1, None, 2, 0, 0)])
+
+    later = [message(sale_event(event_id=name), shard_id=at) for at, name in enumerate("fg")]
+    add_file(feed.folder / "topic", MESSAGE, [one | {"message_id": 9} for one in later])
+    assert strictly(feed, [(0, 1)]) == ("abdeg", [(0, 3, 3, 1, 3), (1, None, 3, 0, 0)])
+    assert tuples(feed.loader(on_malformed="halt").halting_messages(), "message_id") == [(3,)]
+
+    forget_last_commit(feed.loader())
+    assert strictly(feed, ALL) == ("abcdefg", [(0, None, 6, 2, 0), (1, None, 3, 0, 0)])
+    assert feed.quarantined("message_id") == [1, 3]
+
+
+@pytest.mark.parametrize("during_release", [False, True])
+def test_releasing_more_after_a_crash_loses_and_doubles_nothing(feed, during_release):
+    send_two_shards(feed)
+    if during_release:
+        strictly(feed, [])
+    with crash_in(AppendTable, "append", after=2):
+        strictly(feed, [(0, 1)])
+    assert strictly(feed, ALL) == ("abcde", [(0, None, 5, 2, 0), (1, None, 2, 0, 0)])
+    assert feed.quarantined("message_id") == [1, 3]
 
 
 def test_a_failing_feed_keeps_its_place_until_the_policy_lets_it_skip(feed):

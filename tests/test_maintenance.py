@@ -1,18 +1,44 @@
+import json
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.faults import crash_in
-from tests.rows import frame, movement, tuples, utc, values
-from tillflow.maintenance import months
+from tests.faults import crash_in, forget_last_commit
+from tests.rows import (
+    NOW,
+    add_file,
+    frame,
+    message,
+    movement,
+    sale,
+    sale_event,
+    tuples,
+    utc,
+    values,
+)
+from tests.stated import assert_as_stated
+from tillflow.feeds.added_fields import AddedFields
+from tillflow.feeds.jobs import TILL_FIELDS
+from tillflow.feeds.load import FeedLoader
+from tillflow.feeds.rules import LoadRules
+from tillflow.maintenance import months, upkeep
+from tillflow.maintenance.jobs import compact_live_tables, update_daily_summary
 from tillflow.maintenance.products import StoredCatalog
+from tillflow.maintenance.sql import MONTHS_AFTER_EACH_STAGE
 from tillflow.maintenance.summary import DailySummary
 from tillflow.paths import SharedPath
-from tillflow.schemas import WAREHOUSE
-from tillflow.sinks.tables import EventTable
+from tillflow.schemas import MESSAGE, SALES, WAREHOUSE
+from tillflow.sinks.tables import EventTable, Store
 from tillflow.sources.extract import Extract
+from tillflow.sources.topics import ArchivedTopic
+from tillflow.streaming.totals import live_monthly_rows
+
+# Before a rewrite has its note, while new files move in, at the switch, and while old ones leave.
+CRASHES = [("move_to", 0), ("move_to", 1), ("touch", 0), ("move_to", 4)]
 
 
 @pytest.fixture
@@ -69,38 +95,155 @@ def test_a_compacted_table_that_fails_its_check_does_not_appear(table, tmp_path)
     assert EventTable(table.spark, f"{tmp_path}/compacted", WAREHOUSE).read().isEmpty()
 
 
-@pytest.mark.parametrize("moves_before_crash", [0, 1, 3])
-def test_an_interrupted_repair_loses_no_event_and_can_be_rerun(table, moves_before_crash):
+@pytest.mark.parametrize("crash", CRASHES)
+def test_an_interrupted_repair_shows_one_whole_state_and_can_be_rerun(table, crash):
     def february():
         return values(table.read().where("event_month = 202502"), "event_id")
 
     def other_files():
         return set(files_of(table)) - set(files_of(table, 202502))
 
-    events, untouched = set(february()), other_files()
-    with crash_in(SharedPath, "move_to", after=moves_before_crash):
-        months.remove_repeats_in_month(table, 202502)
-    assert set(february()) == events
+    before, untouched = february(), other_files()
+    repaired = sorted(set(before))
+    with crash_in(SharedPath, *crash):
+        upkeep.remove_repeats_in_month(table, 202502)
+    assert february() == (repaired if crash == CRASHES[-1] else before)
+
+    upkeep.remove_repeats_in_month(table, 202502)
+    assert (february(), other_files()) == (repaired, untouched)
+
+
+def test_a_reader_sees_each_row_once_at_every_step_of_a_compaction(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path), WAREHOUSE)
+    for _ in range(2):
+        table.append(frame(spark, WAREHOUSE.row_schema, [movement(), movement(utc("2024-05-05"))]))
+    rows, move = tuples(table.read()), SharedPath.move_to
+
+    def move_and_read(*paths):
+        move(*paths)
+        assert tuples(table.read()) == rows
+
+    with patch("tillflow.sinks.batches._MOVES_AT_ONCE", 1):
+        with patch.object(SharedPath, "move_to", move_and_read):
+            assert upkeep.compact_in_place(table) == [202405, 202503]
+    assert len(files_of(table)) == 2 and tuples(spark.read.parquet(str(tmp_path))) == rows
+
+
+def test_a_row_appended_during_a_compaction_stays_for_the_next_one(spark, table):
+    count, verify = table.read().count(), upkeep.verify_rows
+
+    def append_and_verify(*tables):
+        table.append(frame(spark, WAREHOUSE.row_schema, [movement(utc("2024-12-24"))]))
+        verify(*tables)
+
+    with patch.object(upkeep, "verify_rows", append_and_verify):
+        upkeep.compact_in_place(table)
+    others = set(files_of(table)) - set(files_of(table, 202412))
+    assert upkeep.compact_in_place(table) == [202412] and upkeep.compact_in_place(table) == []
+    assert table.read().count() == count + 1
+    assert len(set(files_of(table)) - others) == 1
+
+
+def test_a_late_row_does_not_rewrite_the_full_files_of_its_month(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path), WAREHOUSE)
+    compacted = []
+    for _ in range(2):
+        table.append(frame(spark, WAREHOUSE.row_schema, [movement(), movement()]).repartition(2))
+        upkeep.compact_in_place(table, file_bytes=100)
+        compacted.append(set(files_of(table)))
+    assert compacted[0] < compacted[1] and len(compacted[1]) == 2
+
+
+def test_upkeep_never_makes_a_follower_count_a_row_again(spark, tmp_path):
+    table, repeated = EventTable(spark, f"{tmp_path}/sales", SALES), sale()
+
+    def followed_after(*sales):
+        table.append(frame(spark, SALES.row_schema, sales))
+        table.keep_arrivals()
+        upkeep.remove_repeats_in_month(table, 202503)
+        upkeep.compact_in_place(table)
+        follower = live_monthly_rows(table.follow(f"{tmp_path}/live/progress"), f"{tmp_path}/live")
+        follower.drain()
+        return tuples(follower.read())
+
+    assert followed_after(repeated, repeated, sale()) == [(202503, 3)]
+    assert followed_after(sale()) == [(202503, 4)]
+    assert table.read().count() == 3
+
+
+def test_live_compaction_changes_no_count_and_leaves_one_file_a_month(spark, odd_extract):
+    stages = compact_live_tables(spark, odd_extract)
+    assert_as_stated(stages.drop("file_count"), MONTHS_AFTER_EACH_STAGE, odd_extract)
+    assert set(values(stages.where("stage IN (2, 4)"), "file_count")) == {1}
+
+
+@pytest.mark.parametrize("crash", [("move_to", 0), ("move_to", 2), ("touch", 0)])
+def test_an_interrupted_archiving_loses_and_doubles_no_row(spark, table, tmp_path, crash):
+    rows, archive = tuples(table.read()), EventTable(spark, f"{tmp_path}/archive", WAREHOUSE)
+
+    def run():
+        return upkeep.archive_expired(table, archive.root.path, timedelta(7), utc("2025-02-08"))
+
+    with crash_in(SharedPath, *crash):
+        run()
+    assert tuples(table.read()) == rows
+    run()
+    assert run() == {}
+    assert tuples(table.read().union(archive.read())) == rows
+    assert min(values(table.read(), "event_month")) == 202502
+    assert max(values(archive.read(), "event_month")) == 202501
+
+
+def test_rows_that_fail_their_verification_stay_in_the_live_table(table, tmp_path):
+    with pytest.raises(RuntimeError, match="differ"):
+        months.verify_rows(table.read(), table.read().replace("supply", "write_off"))
+    before = files_of(table)
+    with crash_in(upkeep, "verify_rows"):
+        upkeep.archive_expired(table, f"{tmp_path}/archive", timedelta(7), NOW)
+    assert files_of(table) == before and not (tmp_path / "archive").exists()
+
+
+def test_a_backfill_takes_only_strings_and_is_done_once(spark, tmp_path):
+    fields = {
+        '"app_version": "1", "app_version": "2\\u00e9", "device": {"model": "X"}': ("2é", "X"),
+        '"app_version": 3, "device": {"model": 4}': (None, None),
+        '"App_Version": "5", "device": "{\\"model\\": \\"Y\\"}"': (None, None),
+        '"device": "z", "device": {"model": 1, "model": "Z"}': (None, "Z"),
+        '"app_version": "", "device": [{"model": "W"}]': ("", None),
+    }
+    topic = ArchivedTopic(f"{tmp_path}/topic")
+    payloads = (f"{json.dumps(sale_event())[:-1]}, {more}}}" for more in fields)
+    add_file(topic.path, MESSAGE, map(message, payloads))
+
+    def store(added):
+        return Store(spark, f"{tmp_path}/store", traced_by=["message_id"], added=added.schema)
 
-    months.remove_repeats_in_month(table, 202502)
-    assert (february(), other_files()) == (sorted(events), untouched)
+    FeedLoader(SALES, topic, store(AddedFields()), LoadRules(added=AddedFields())).drain()
+    table = store(TILL_FIELDS).tables[SALES]
+    before = tuples(table.read())
+    with crash_in(SharedPath, "touch"):
+        upkeep.backfill_fields(table, topic.read(spark), TILL_FIELDS)
+    assert tuples(table.read()) == before and set(values(table.read(), "app_version")) == {None}
 
+    upkeep.backfill_fields(table, topic.read(spark), TILL_FIELDS)
+    filled = tuples(table.read(), "message_id", *TILL_FIELDS.paths)
+    assert [row[1:] for row in filled] == list(fields.values())
+    assert [row[:-3] for row in tuples(table.read())] == [row[:-3] for row in before]
+    assert (table.root / "_replaced").count() == 1
 
-def test_increments_add_up_to_the_whole_however_often_they_are_offered(
-    spark, odd_extract, tmp_path
-):
-    sales = Extract(spark, odd_extract).sales()
-    at_once = DailySummary(spark, f"{tmp_path}/at_once")
-    at_once.update(sales)
 
-    for cut in ("2025-02-22", "2025-03-01", "2025-03-01", "2025-02-01"):
-        DailySummary(spark, f"{tmp_path}/stepwise").update(sales, until=utc(cut))
-    stepwise = DailySummary(spark, f"{tmp_path}/stepwise")
-    assert stepwise.applied_until() == utc("2025-03-01")
+def test_a_later_file_reaches_the_summary_once_whatever_its_load_time(spark, tmp_path):
+    def rows_after(*load_times):
+        sales = [sale(processing_time=time) for time in load_times]
+        add_file(tmp_path / "stored_sales.parquet", SALES.row_schema, sales)
+        summary = update_daily_summary(spark, str(tmp_path), output=f"{tmp_path}/summary")
+        return tuples(summary, "row_count", "outcome")
 
-    stepwise.update(sales)
-    stepwise.update(sales)
-    assert tuples(stepwise.read()) == tuples(at_once.read())
+    assert rows_after(NOW) == [(1, "inserted")]
+    assert rows_after(NOW) == [(2, "inserted")]
+    assert rows_after(utc("2025-01-01"), NOW) == [(4, "updated")]
+    forget_last_commit(DailySummary(Extract(spark, tmp_path).sales(), f"{tmp_path}/summary"))
+    assert rows_after() == [(4, "updated")]
 
 
 def test_repeating_a_catalog_upsert_changes_no_value(spark, odd_extract, tmp_path):

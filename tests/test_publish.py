@@ -41,8 +41,8 @@ def test_each_kind_goes_to_its_own_topic_as_unescaped_utf8(spark, tmp_path):
 
     assert publish(frame(spark, OUTBOX, events), topics) == {"sales": 1, "warehouse": 1}
     for feed, words in {SALES: "две\\nстроки", WAREHOUSE: "Тверь"}.items():
-        text = "".join(file.read_text("utf-8") for file in Path(topics[feed].path).glob("part-*"))
-        [line] = text.splitlines()
+        files = Path(topics[feed].path).glob("hour=*/part-*")
+        [line] = "".join(file.read_text("utf-8") for file in files).splitlines()
         assert words in line
 
 

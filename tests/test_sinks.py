@@ -3,16 +3,16 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.faults import crash_in
-from tests.rows import frame, in_order, plan_of, sale, tuples, utc, values
-from tillflow.functions.clock import DAY
-from tillflow.operators.frames import since, time_range
+from tests.faults import crash_in, spoil
+from tests.rows import frame, in_order, sale, tuples, utc, values
 from tillflow.paths import SharedPath
 from tillflow.schemas import BIGINT, SALES, TEXT, struct
 from tillflow.session import overriding
 from tillflow.sinks.batches import Batch, BatchFolder
 from tillflow.sinks.catalog import temporary_namespace
+from tillflow.sinks.days import DailyTable
 from tillflow.sinks.tables import Store
 from tillflow.sinks.versions import KeyedTable, Versions
 from tillflow.workspace import shared_folder
@@ -84,16 +84,22 @@ def test_readers_see_no_upsert_that_is_unfinished_repeated_or_foreign(spark, tmp
     assert (tuples(before), tuples(table.read())) == ([("a", 1)], [("a", 2)])
 
 
-def test_the_time_range_of_a_batch_reaches_the_files_under_the_changes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SALES.row_schema, ["event_id"], ["event_time"])
-    batches = [frame(spark, SALES.row_schema, [sale(utc(f"2025-01-0{day}"))]) for day in (1, 5)]
-    for number, rows in enumerate(batches):
-        table.upsert(rows, Batch("w", number))
-
-    start, _ = time_range(batches[-1], DAY)
-    recent = since(table.read(), start)
-    assert "GreaterThanOrEqual(event_time" in plan_of(recent)
-    assert values(recent, "event_time") == [utc("2025-01-05")]
+def test_a_daily_table_reads_and_folds_only_the_days_concerned(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), ENTRY, ["key"], F.col("value") % 10, fold_after=2)
+    table.versions.grace = 1
+    table.upsert(frame(spark, ENTRY, [("old", 1), ("kept", 2), ("moves", 2)]), Batch("w", 0))
+    untouched = table.folders()["1"]
+    spoil(tmp_path.glob("rows/*/day=1/*.parquet"))
+
+    moved, was = (frame(spark, ENTRY, [("moves", value)]) for value in (3, 2))
+    assert table.upsert(moved, Batch("w", 1), was) and not table.upsert(was, Batch("w", 1))
+    for number in range(2, 7):
+        changed = frame(spark, ENTRY, [(None, 10 * number + 2)])
+        table.upsert(changed, Batch("w", number), removed=changed)
+        assert len(table.folders()["2"]) <= 3
+    assert tuples(table.read([2, 3, 4])) == [(None, 62), ("kept", 2), ("moves", 3)]
+    assert table.folders()["1"] == untouched
+    assert len(list(tmp_path.glob("rows/*/day=2"))) < 7
 
 
 def test_a_run_expires_only_its_own_replaced_versions(spark, tmp_path):

@@ -4,13 +4,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from importlib import import_module
 
 from tillflow.dashboard.service import DOCUMENTS
+from tillflow.feeds.halting import HaltingLoader
 from tillflow.feeds.replay import replay
 from tillflow.functions.clock import in_utc
-from tillflow.maintenance.months import compact
+from tillflow.maintenance.upkeep import backfill_fields, compact_in_place, remove_repeats_in_month
 from tillflow.plans.deployment import Deployment
 from tillflow.plans.settings import FEEDS_BY_NAME, Settings
 from tillflow.schemas import FEEDS
@@ -18,6 +19,7 @@ from tillflow.session import build_session
 from tillflow.sinks.parquet import write_parquet
 
 _AREAS = "plans feeds dashboard streaming maintenance monitoring sales stock baskets models".split()
+_READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -61,11 +63,7 @@ def _run_once(deployment: Deployment, arguments: Namespace) -> None:
 
 def _run(deployment: Deployment, _: Namespace) -> None:
     """Publish, load and refresh the dashboard until interrupted or until a stream fails."""
-    try:
-        deployment.start()
-        deployment.spark.streams.awaitAnyTermination()
-    finally:
-        deployment.stop()
+    deployment.run()
 
 
 def _show(deployment: Deployment, arguments: Namespace) -> None:
@@ -82,13 +80,37 @@ def _replay(deployment: Deployment, arguments: Namespace) -> None:
 
 
 def _compact(deployment: Deployment, arguments: Namespace) -> None:
-    """Bring a copy of a feed's table, with few large files, up to date."""
-    compact(deployment.store.tables[FEEDS_BY_NAME[arguments.feed]], arguments.target)
+    """Merge the small files of a feed's table in place, while its load goes on."""
+    print("compacted:", *compact_in_place(deployment.store.tables[FEEDS_BY_NAME[arguments.feed]]))
 
 
 def _repair(deployment: Deployment, arguments: Namespace) -> None:
     """Remove the repeated deliveries from one month of a feed's table."""
-    deployment.repair(FEEDS_BY_NAME[arguments.feed], arguments.month)
+    remove_repeats_in_month(deployment.store.tables[FEEDS_BY_NAME[arguments.feed]], arguments.month)
+
+
+def _archive(deployment: Deployment, arguments: Namespace) -> None:
+    """Move the months of a feed's table whose retention has ended to the archive."""
+    for month, rows in deployment.archive(FEEDS_BY_NAME[arguments.feed], arguments.as_of).items():
+        print(f"{month}: {rows} rows")
+
+
+def _backfill(deployment: Deployment, arguments: Namespace) -> None:
+    """Fill the added fields of earlier rows from the messages that the topic still holds."""
+    feed, settings = FEEDS_BY_NAME[arguments.feed], deployment.settings
+    if not settings.rules.added or "message_id" not in settings.traced_by:
+        raise SystemExit("a backfill needs [rules.added], and message_id in traced_by")
+    messages = deployment.topics[feed].read(deployment.spark)
+    backfill_fields(deployment.store.tables[feed], messages, settings.rules.added)
+
+
+def _halts(deployment: Deployment, arguments: Namespace) -> None:
+    """Show where a feed's shards stand and the messages that halt them."""
+    loader = deployment.loaders[FEEDS_BY_NAME[arguments.feed]]
+    if not isinstance(loader, HaltingLoader):
+        raise SystemExit('shards halt only under on_malformed = "halt"')
+    loader.shards().orderBy("shard_id").show(1000)
+    loader.halting_messages().orderBy("shard_id").show(1000, truncate=200)
 
 
 def _list_jobs(_: Namespace) -> None:
@@ -100,12 +122,7 @@ def _list_jobs(_: Namespace) -> None:
 def _run_job(arguments: Namespace) -> None:
     """Run one job over an extract; write its result, or show the first rows."""
     job = jobs()[arguments.name]
-    takes = inspect.signature(job).parameters
-    given = {name: value for name in ("as_of", "output") if (value := getattr(arguments, name))}
-    if refused := given.keys() - takes.keys():
-        raise SystemExit(f"{arguments.name} takes no {' and no '.join(sorted(refused))}")
-    if "as_of" in takes:
-        given["as_of"] = in_utc(arguments.as_of)
+    given = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)}
     result = job(build_session(), arguments.extract, **given)
     if arguments.result:
         write_parquet(result, arguments.result)
@@ -113,18 +130,36 @@ def _run_job(arguments: Namespace) -> None:
         result.show(truncate=60)
 
 
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """What a job takes after the session and the folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _add_jobs(parser: ArgumentParser) -> None:
+    """Give each job its parameters as options. Times have no default but the present."""
+    names = parser.add_subparsers(dest="name", required=True, metavar="name")
+    for name, job in jobs().items():
+        choice = names.add_parser(name, description=inspect.getdoc(job))
+        choice.add_argument("extract", help="the folder of an extract, or the root of a deployment")
+        choice.add_argument("--result", help="a new folder for the returned rows, as Parquet")
+        for parameter in _parameters(job):
+            option = {"type": _READERS.get(parameter.annotation, str)}
+            if parameter.name == "as_of":
+                option |= {"default": in_utc(None), "help": "the present (UTC); default: now"}
+            elif isinstance(parameter.default, date) or parameter.name == "month":
+                option |= {"required": True}
+            else:
+                option |= {"default": parameter.default}
+            choice.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
+
+
 def _parser() -> ArgumentParser:
     options = {
         "settings": {"help": "the deployment's TOML file"},
         "feed": {"choices": FEEDS_BY_NAME},
         "--feed": {"choices": FEEDS_BY_NAME},
         "document": {"choices": DOCUMENTS},
-        "target": {"help": "the folder of the compacted copy"},
         "month": {"type": int, "help": "yyyyMM"},
-        "name": {"choices": jobs(), "metavar": "name"},
-        "extract": {"help": "the folder of an extract, or the root of a deployment"},
-        "--output": {"help": "the folder for the tables and the progress that the job keeps"},
-        "--result": {"help": "a new folder for the rows that the job returns, as Parquet"},
         "--as-of": {"type": datetime.fromisoformat, "help": "the present (UTC); default: now"},
     }
     commands = {
@@ -134,10 +169,13 @@ def _parser() -> ArgumentParser:
         "run-once": (_run_once, "settings", "--as-of"),
         "show": (_show, "settings", "document", "--as-of"),
         "replay": (_replay, "settings", "feed"),
-        "compact": (_compact, "settings", "feed", "target"),
+        "compact": (_compact, "settings", "feed"),
         "repair": (_repair, "settings", "feed", "month"),
+        "archive": (_archive, "settings", "feed", "--as-of"),
+        "backfill": (_backfill, "settings", "feed"),
+        "halts": (_halts, "settings", "feed"),
         "jobs": (_list_jobs,),
-        "job": (_run_job, "name", "extract", "--output", "--result", "--as-of"),
+        "job": (_run_job,),
     }
     parser = ArgumentParser(prog="tillflow", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
@@ -146,4 +184,5 @@ def _parser() -> ArgumentParser:
         choice.set_defaults(command=command)
         for option in takes:
             choice.add_argument(option, **options[option])
+    _add_jobs(choices.choices["job"])
     return parser

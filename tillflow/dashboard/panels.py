@@ -4,6 +4,7 @@
 of a till whose clock runs ahead are shown. Repeated deliveries count each time.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,8 @@ SALES_WINDOW = DAY
 STOCK_WINDOW = WEEK
 TOP_PRODUCTS = 5
 RECENT_SALES = 10
+# How far back the latest sales are looked for, one try after another.
+_LOOK_BACK = [days * DAY for days in (1, 8, 64, 512)]
 
 # What the stock chart writes before a product's id.
 PRODUCT_LABEL = "Товар "
@@ -87,20 +90,24 @@ def newest(sales: DataFrame) -> DataFrame:
     return top(sales, newest_first(), RECENT_SALES)
 
 
-def window_holds_newest(sales: DataFrame, as_of: datetime) -> bool:
-    """Whether the sales window has so many sales that no older one can be among the latest."""
-    return since(sales, as_of - SALES_WINDOW).limit(RECENT_SALES).count() == RECENT_SALES
+def newest_since(
+    sales_from: Callable[[datetime | None], DataFrame], as_of: datetime | None = None
+) -> DataFrame:
+    """The ten latest sales, found by looking further back only for as long as there are too few.
 
+    ``sales_from`` gives at least the sales from a time on, or all. ``as_of`` says where to look
+    first; the result is the same for any value.
+    """
+    for start in (in_utc(as_of) - span for span in _LOOK_BACK):
+        recent = since(sales_from(start), start)
+        if recent.limit(RECENT_SALES).count() == RECENT_SALES:
+            return newest(recent)
+    return newest(sales_from(None))
 
-def latest_sales(sales: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The ten latest sales of a table. Its history is read only if the last day has too few.
 
-    ``as_of`` says where to look first; the result is the same for any value.
-    """
-    as_of = in_utc(as_of)
-    if window_holds_newest(sales, as_of):
-        sales = since(sales, as_of - SALES_WINDOW)
-    return newest(sales)
+def latest_sales(sales: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The ten latest sales of a table, without reading more of its history than it takes."""
+    return newest_since(lambda _: sales, as_of)
 
 
 def sale_records(latest: DataFrame) -> DataFrame:

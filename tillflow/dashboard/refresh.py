@@ -37,8 +37,8 @@ from tillflow.schemas import (
 from tillflow.session import cached, concurrently, literal_rows
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.parquet import write_parquet
+from tillflow.sinks.tables import EventTable
 from tillflow.sinks.versions import FOLD_AFTER, Versions
-from tillflow.sources.files import months_from, stream_files
 from tillflow.streaming.control import StreamJob
 
 _STOCK_MEASURES = {"incoming": BIGINT, "outgoing": BIGINT, "row_count": BIGINT}
@@ -62,7 +62,7 @@ _COLUMNS_READ = {
 
 
 class DashboardRefresh(StreamJob):
-    """Follows the files of both tables and publishes a snapshot at every interval.
+    """Follows the rows that arrive in both tables and publishes a snapshot at every interval.
 
     Without ``as_of`` the windows move with the clock, also while no rows arrive.
     """
@@ -89,10 +89,8 @@ class DashboardRefresh(StreamJob):
     def source(self) -> DataFrame:
         # The windows only move forward, so what is too old for them now need not be read at all.
         as_of = in_utc(self.as_of)
-        stored_sales = self.spark.read.schema(SALES.row_schema).parquet(self.tables[SALES])
-        needs_history = not panels.window_holds_newest(stored_sales, as_of)
         sources = {
-            SALES.name: self._follow(SALES, None if needs_history else as_of - panels.SALES_WINDOW),
+            SALES.name: self._follow(SALES, self._oldest_sale_of_use(as_of)),
             WAREHOUSE.name: self._follow(WAREHOUSE, as_of - panels.STOCK_WINDOW),
         }
         # Spark runs no batch without new rows, so a heartbeat supplies one for each interval.
@@ -110,12 +108,24 @@ class DashboardRefresh(StreamJob):
                 batch, lambda folder: self._refresh(arrivals, earlier, fold, folder), whole=fold
             )
 
+    def _oldest_sale_of_use(self, as_of: datetime) -> datetime | None:
+        """No older sale can enter the window or the latest ten. The time only ever moves on.
+
+        The ten latest are looked up in the table only before the first snapshot.
+        """
+        if snapshots := self.snapshots.current():
+            latest = self._stored("latest_sales", [snapshots[-1].path])
+        else:
+            stored = self.spark.read.schema(SALES.row_schema).parquet(self.tables[SALES])
+            latest = panels.latest_sales(stored, as_of)
+        count, oldest = latest.agg(F.count("*"), F.unix_micros(F.min("event_time"))).head()
+        if count < panels.RECENT_SALES:
+            return None
+        return min(EPOCH + timedelta(microseconds=oldest), as_of - panels.SALES_WINDOW)
+
     def _follow(self, feed: Feed, start: datetime | None) -> DataFrame:
-        path = self.tables[feed]
-        if start and any("=" in entry.name for entry in SharedPath(self.spark, path).children()):
-            path = months_from(path, start)
-        rows = stream_files(self.spark, path, feed.row_schema).select(_COLUMNS_READ[feed])
-        return since(rows, start) if start else rows
+        table = EventTable(self.spark, self.tables[feed], feed)
+        return table.follow(self.progress, start).select(_COLUMNS_READ[feed])
 
     def _refresh(self, arrivals: DataFrame, earlier: list[str], fold: bool, folder: str) -> None:
         last_as_of = self._stored_as_of(earlier[-1]) if earlier else None

@@ -1,16 +1,20 @@
 """Answering the dashboard from the tables of a catalog namespace, even before they exist."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from tillflow.dashboard import panels
+from tillflow.functions.clock import in_utc
 from tillflow.schemas import BIGINT, FEEDS, SALES, TEXT, WAREHOUSE, Feed, struct
 from tillflow.session import concurrently, literal_rows
 from tillflow.sinks.catalog import Namespace
+from tillflow.sinks.tables import EventTable
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +34,15 @@ STATUS = struct(
 
 
 class Dashboard:
-    """The dashboard's queries. While either table is missing, all results are empty."""
+    """The dashboard's queries. While either table is missing, all results are empty.
 
-    def __init__(self, namespace: Namespace):
+    Live ``tables`` are read directly, since the catalog knows nothing of upkeep in progress.
+    """
+
+    def __init__(self, namespace: Namespace, tables: Mapping[Feed, EventTable] | None = None):
         self.spark = namespace.spark
         self.namespace = namespace
+        self.tables = tables
 
     def missing_tables(self) -> list[str]:
         """The required tables that the catalog does not list."""
@@ -43,15 +51,24 @@ class Dashboard:
 
     def hourly_sales(self, as_of: datetime | None = None) -> DataFrame:
         """Units and revenue for each hour of the last day."""
-        return panels.hourly_sales(self._rows(SALES), as_of)
+        as_of = in_utc(as_of)
+        return panels.hourly_sales(self._rows(SALES, as_of - panels.SALES_WINDOW), as_of)
 
     def top_products(self, as_of: datetime | None = None) -> DataFrame:
         """The five products with the most stock moved over the last week."""
-        return panels.top_products(self._rows(WAREHOUSE), as_of)
+        as_of = in_utc(as_of)
+        return panels.top_products(self._rows(WAREHOUSE, as_of - panels.STOCK_WINDOW), as_of)
 
     def recent_sales(self, as_of: datetime | None = None) -> DataFrame:
         """The ten latest sales as display records."""
-        return panels.sale_records(panels.latest_sales(self._rows(SALES), as_of))
+        return panels.sale_records(panels.newest_since(partial(self._rows, SALES), as_of))
+
+    def all_panels(self, as_of: datetime | None = None) -> DataFrame:
+        """The three results as one table."""
+        as_of = in_utc(as_of)
+        latest = panels.newest_since(partial(self._rows, SALES), as_of)
+        hourly = panels.hourly_totals(self._rows(SALES, as_of - panels.SALES_WINDOW), as_of)
+        return panels.combine_panels(hourly, self.top_products(as_of), latest)
 
     def status(self) -> DataFrame:
         """One row on the tables and their sizes. A failed check is reported, not raised."""
@@ -59,7 +76,7 @@ class Dashboard:
             found = self.namespace.tables()
 
             def count(feed: Feed) -> int:
-                return self.namespace.read(feed.table).count() if feed.table in found else 0
+                return self._read(feed).count() if feed.table in found else 0
 
             sales, movements = concurrently(self.spark, count, FEEDS)
             complete = all(feed.table in found for feed in FEEDS)
@@ -84,11 +101,14 @@ class Dashboard:
                 return as_document(self.status())
         raise ValueError(f"{name!r} is not one of {', '.join(DOCUMENTS)}")
 
-    def _rows(self, feed: Feed) -> DataFrame:
+    def _rows(self, feed: Feed, start: datetime | None) -> DataFrame:
         if missing := self.missing_tables():
             log.warning("tables missing from %s: %s", self.namespace.name, ", ".join(missing))
             return literal_rows(self.spark, feed.table_schema)
-        return self.namespace.read(feed.table)
+        return self._read(feed, start)
+
+    def _read(self, feed: Feed, start: datetime | None = None) -> DataFrame:
+        return self.tables[feed].read(start) if self.tables else self.namespace.read(feed.table)
 
 
 def as_document(single_row: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.feeds.added_fields import AddedFields
 from tillflow.feeds.decode import decode
+from tillflow.feeds.halting import ALL, HaltingLoader
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.publish import OutboxPublisher, publish, routes
 from tillflow.feeds.replay import replay
@@ -22,7 +24,8 @@ from tillflow.functions.free_form_time import free_form_time
 from tillflow.functions.measures import sum_units
 from tillflow.functions.money import cut_money, round_money
 from tillflow.maintenance.months import compare_months
-from tillflow.operators.frames import union_all, union_labelled
+from tillflow.maintenance.upkeep import backfill_fields
+from tillflow.operators.frames import having, union_all, union_labelled
 from tillflow.schemas import DOUBLE, FEEDS, SALES, WAREHOUSE, Feed
 from tillflow.session import concurrently
 from tillflow.sinks.tables import Store
@@ -31,6 +34,9 @@ from tillflow.sources.topics import ArchivedTopic, JsonLinesTopic
 from tillflow.streaming.control import drain_all
 from tillflow.workspace import new_folder
 
+# What newer tills send beyond the declared fields.
+TILL_FIELDS = AddedFields(2, {"app_version": "app_version", "device_model": "device.model"})
+
 
 def publish_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the outbox to a topic for each feed and return the messages that these hold."""
@@ -71,7 +77,7 @@ def event_time_best_effort(spark: SparkSession, folder: str) -> DataFrame:
 def event_time_free_form(spark: SparkSession, folder: str, as_of: datetime = TAKEN_AT) -> DataFrame:
     """Read the outbox's event times in any human spelling, next to the text as it was written."""
     written = F.col("event_time")
-    time = free_form_time(written, as_of).alias("event_time")
+    time = free_form_time(written, instant(as_of)).alias("event_time")
     events = Extract(spark, folder).outbox().select("event_id", written.alias("written_as"), time)
     return events.withColumn("event_month", month_of("event_time"))
 
@@ -121,6 +127,47 @@ def ingest_strict(spark: SparkSession, folder: str, output: str | None = None) -
     return union_labelled("feed", dict(concurrently(spark, consume, FEEDS)))
 
 
+def release_halted_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Load strictly with no release, then the first halt released, then all; measure each run."""
+    extract = Extract(spark, folder)
+    store = Store(spark, new_folder(spark, "store"), traced_by=["shard_id"])
+
+    def run(feed: Feed, run_no: int, released: Sequence[Sequence[int]] | str) -> DataFrame:
+        rules = LoadRules(on_malformed="halt", released={feed.name: released})
+        loader = HaltingLoader(feed, extract.topic(feed), store, rules)
+        loader.drain()
+        stored = store.tables[feed].read().groupBy("shard_id").count()
+        return (
+            loader.shards()
+            .join(stored, "shard_id", "left")
+            .withColumns({"run_no": F.lit(run_no), "stored_rows": F.zeroifnull("count")})
+        )
+
+    def run_three_times(feed: Feed) -> tuple[str, DataFrame]:
+        first = run(feed, 1, [])
+        halts = having(first, "halted_at").select("shard_id", "halted_at")
+        second = run(feed, 2, halts.orderBy("halted_at").take(1))
+        return feed.name, union_all([first, second, run(feed, 3, ALL)])
+
+    runs = union_labelled("feed", dict(concurrently(spark, run_three_times, FEEDS)))
+    counts = "consumed", "released", "waiting", "stored_rows"
+    return runs.select("feed", "shard_id", "run_no", "halted_at", *counts)
+
+
+def extend_sales_schema(spark: SparkSession, folder: str, cut: datetime = PAUSED_AT) -> DataFrame:
+    """Load up to a cut, resume with the tills' new fields, and backfill them for earlier rows."""
+    messages, path = Extract(spark, folder).messages(SALES), new_folder(spark, "store")
+    topic, is_early = ArchivedTopic(f"{path}/topics/sales"), F.col("arrived_at") < instant(cut)
+    for arriving, added in [(is_early, AddedFields()), (~is_early, TILL_FIELDS)]:
+        messages.where(arriving).write.mode("append").parquet(topic.path)
+        store = Store(spark, path, traced_by=["message_id"], added=added.schema)
+        FeedLoader(SALES, topic, store, LoadRules(added=added)).drain()
+    backfill_fields(store.tables[SALES], topic.read(spark), TILL_FIELDS)
+
+    shown = "message_id", "event_id", "event_time", "product_id", "quantity", "price", "total"
+    return store.tables[SALES].read().select(*shown, *TILL_FIELDS.schema.names)
+
+
 def quarantine_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load both topics and return the messages that were set aside, with their reasons."""
     quarantine = _load_topics(spark, folder, output).quarantine

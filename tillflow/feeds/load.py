@@ -1,7 +1,6 @@
 """Loading a topic into its table and the quarantine."""
 
 from collections import Counter
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,7 @@ from tillflow.feeds.rules import (
     classify,
     rejected,
 )
-from tillflow.functions.clock import DAY, instant
-from tillflow.operators.ranking import first_per_key
+from tillflow.feeds.unique import Deduplicator
 from tillflow.schemas import Feed
 from tillflow.session import cached, concurrently
 from tillflow.sinks.batches import Batch
@@ -38,10 +36,18 @@ class FeedLoader(StreamJob):
         self.topic = topic
         self.store = store
         self.rules = rules
+        if rules.unique_events:
+            self.successor = Deduplicator(feed, store)
+
+    @property
+    def needs_order(self) -> bool:
+        """Whether batches have to follow the topic's order. A drained backlog is judged whole."""
+        return self.rules.unique_events and self.is_live
 
     def source(self) -> DataFrame:
         outcome = F.col("outcome")
-        return classify(self.topic.stream(self.store.spark), self.feed, self.rules).observe(
+        messages = self.topic.stream(self.store.spark, self.progress, self.needs_order)
+        return classify(messages, self.feed, self.rules).observe(
             "outcomes",
             F.count_if(outcome == ACCEPTED).alias(ACCEPTED),
             F.count_if(outcome == DROPPED).alias(DROPPED),
@@ -72,34 +78,12 @@ def store_classified(
     """Append the accepted rows to the table and the rejected messages to the quarantine.
 
     The messages are read and decoded once for both. Repeating a batch completes whichever of
-    the two appends is missing.
+    the two appends is missing. Events that have to be unique go to the deduplicator instead.
     """
-    table = store.tables[feed]
+    add_events = store.tables[feed].append
+    if rules.unique_events:
+        add_events = Deduplicator(feed, store).offer
     rejected_payload = F.when(F.col("outcome") != ACCEPTED, F.col("payload"))
     with cached(classified.withColumn("payload", rejected_payload)) as rows:
-        events = accepted(rows)
-        if rules.unique_events:
-            # Fills the cache, so that the planner knows how large the batch is.
-            rows.count()
-            events = new_events(events, _remembered(table.read(), rules))
-        parts = {table: events, store.quarantine: rejected(rows, feed)}
-        concurrently(store.spark, lambda target: target.append(parts[target], batch, gather), parts)
-
-
-def new_events(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first message of each event that is not stored yet, in whatever month.
-
-    For a small batch, Spark streams the table's ids past it and shuffles only those that arrived.
-    For a large one, each task reduces its own copies of an id before the sides meet.
-    """
-    stored_ids, arrived_ids = (rows.select("event_id").distinct() for rows in (stored, arrivals))
-    first = first_per_key(arrivals, "event_id", ["message_id", "arrived_at", "shard_id"])
-    return first.join(stored_ids.join(arrived_ids, "event_id", "semi"), "event_id", "anti")
-
-
-def _remembered(stored: DataFrame, rules: LoadRules) -> DataFrame:
-    """The stored rows of which an arrival may be a copy."""
-    if rules.unique_for_days is None:
-        return stored
-    horizon = instant(datetime.now(UTC) - rules.unique_for_days * DAY)
-    return stored.where(F.col("processing_time") >= horizon)
+        parts = {add_events: accepted(rows), store.quarantine.append: rejected(rows, feed)}
+        concurrently(store.spark, lambda add: add(parts[add], batch, gather), parts)

@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import FEEDS, OUTBOX, Feed
@@ -38,12 +38,12 @@ def publish(
     """Send each event to the topic of its kind; return the number of messages by feed."""
     batch = batch or Batch.one_off()
 
-    def send(feed: Feed) -> None:
-        topics[feed].send(to_messages(events, feed), batch)
+    def send(feed: Feed) -> tuple[str, int]:
+        counter = Observation()
+        messages = to_messages(events, feed).observe(counter, F.count("*").alias("messages"))
+        return feed.name, counter.get["messages"] if topics[feed].send(messages, batch) else 0
 
-    concurrently(events.sparkSession, send, topics)
-    counts = (F.count_if(_belongs_to(feed)).alias(feed.name) for feed in topics)
-    sent = events.agg(*counts).head().asDict()
+    sent = dict(concurrently(events.sparkSession, send, topics))
     log.info("messages sent: %s", sent)
     return sent
 

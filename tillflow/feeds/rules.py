@@ -1,11 +1,12 @@
 """The rules by which a message becomes a typed row, is dropped or is set aside."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.feeds.added_fields import AddedFields
 from tillflow.feeds.decode import with_fields
 from tillflow.functions.clock import SECOND, floor_to
 from tillflow.functions.event_time import best_effort_time
@@ -22,7 +23,7 @@ UNREADABLE_TIME = "event_time"
 MONEY_OVERFLOW = "money_overflow"
 MISSING_ID = "event_id"
 
-MALFORMED_POLICIES = ("quarantine", "skip", "fail")
+MALFORMED_POLICIES = ("quarantine", "skip", "halt", "fail")
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,12 @@ class LoadRules:
         to_money: turns a double into money, or null.
         zero_defaults: fill missing numbers with 0 and missing text with the empty string, as
             a table without nullable columns would. No sale then lacks its price.
-        on_malformed: ``quarantine`` such a message, ``skip`` it or ``fail`` the load.
+        on_malformed: ``quarantine`` such a message, ``skip`` it, ``halt`` its shard or ``fail``
+            the load.
+        released: by feed, the malformed messages that no longer halt their shards, as pairs of
+            shard and message id, or ``all``.
         unique_events: store each ``event_id`` once, and set aside messages that have none.
-        unique_for_days: look for earlier copies only among the rows loaded in so many days.
-            Without it, every batch reads all ids of the table.
+        added: fields to store beyond the declared ones.
     """
 
     read_time: Callable[[Column], Column] = best_effort_time
@@ -45,7 +48,8 @@ class LoadRules:
     zero_defaults: bool = False
     on_malformed: str = "quarantine"
     unique_events: bool = False
-    unique_for_days: float | None = None
+    released: Mapping[str, Sequence[Sequence[int]] | str] = field(default_factory=dict)
+    added: AddedFields | None = None
 
     def __post_init__(self) -> None:
         if self.on_malformed not in MALFORMED_POLICIES:
@@ -69,6 +73,8 @@ def classify(messages: DataFrame, feed: Feed, rules: LoadRules = DEFAULT_RULES)
     typed = sent | {name: rules.to_money(sent[name]) for name in money}
     typed["event_time"] = rules.read_time(sent["event_time"])
     typed["processing_time"] = floor_to(F.current_timestamp(), SECOND)
+    if rules.added:
+        typed |= {"schema_version": F.lit(rules.added.version), **rules.added.values()}
 
     outcome = F.when(F.col("fields").isNull(), _malformed_outcome(feed, rules))
     for name in feed.required:

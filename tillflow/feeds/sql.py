@@ -158,6 +158,32 @@ HALTED_SHARDS = union(
     for feed in FEEDS
 )
 
+SHARDS_AFTER_EACH_RELEASE = union(
+    f"""SELECT '{feed.name}' AS feed, shard_id, run_no, halted_at,
+        count(*) FILTER (taken) AS consumed,
+        count(*) FILTER (taken AND NOT well_formed) AS released,
+        count(*) FILTER (NOT taken) AS waiting,
+        count(*) FILTER (taken AND outcome = 'accepted') AS stored_rows
+    FROM (
+        SELECT *, min(message_id) FILTER (blocks) OVER (PARTITION BY shard_id, run_no) AS halted_at,
+            halted_at IS NULL OR message_id < halted_at AS taken
+        FROM (
+            SELECT *, NOT well_formed AND (run_no = 1 OR run_no = 2
+                AND message_id > min(message_id) FILTER (NOT well_formed) OVER ()) AS blocks
+            FROM (SELECT *, unnest([1, 2, 3]) AS run_no FROM ({classified(feed)}))))
+    GROUP BY shard_id, run_no, halted_at"""
+    for feed in FEEDS
+)
+
+SALES_WITH_TILL_FIELDS = f"""
+    SELECT message_id, event_id, event_time, product_id, quantity, price, total,
+        if(arrived_at < {PAUSE}, 1, 2) AS schema_version,
+        CASE WHEN json_type(object, '$.app_version') = 'VARCHAR'
+            THEN object ->> '$.app_version' END AS app_version,
+        CASE WHEN json_type(object, '$.device.model') = 'VARCHAR'
+            THEN object ->> '$.device.model' END AS device_model
+    FROM ({classified(SALES)}) WHERE outcome = 'accepted'"""
+
 _PLAIN_TIME = rf"""CASE WHEN regexp_full_match(event_time, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d')
     THEN {read_time("event_time")} END"""
 

@@ -1,13 +1,12 @@
 """Reading times as people and mail programs write them."""
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillflow.functions.binding import let
-from tillflow.functions.clock import in_utc
+from tillflow.functions.clock import day_of
 from tillflow.functions.event_time import best_effort_time, on_calendar
 
 # English and Russian names of the months, from January on.
@@ -39,6 +38,7 @@ _WEEKDAYS = (
     "sunday|sun|понедельник|пн|вторник|вт|среда|ср|четверг|чт|пятница|пт|суббота|сб|воскресенье|вс"
 )
 _FILLER_WORDS = "at|of|the|в|г|года"
+_FULL_DATE = r"\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[ ./-](?:\d\d?|\p{L}+)[ ./-]\d{4}"
 
 # Rewrites, applied in this order, that leave a date and a clock with single spaces between words.
 _TIDYING = (
@@ -50,7 +50,10 @@ _TIDYING = (
     (r"[\s\u00a0,]+", " "),
     (r"\A ?(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4"),
     (r"(?<=\d)t(?=\d)", " "),
+    (r"(?<=[./-]\d{4}):(?=\d\d:)", " "),  # as web servers join date and clock
+    (r"\A ?(\d\d?)(\p{L}{3,}) ?", "$1 $2 "),
     (r" (\d\d?) ?([ap]m)\b", " $1:00 $2"),
+    (rf"\A ?({_FULL_DATE}) (\d\d?)(?![\d:.])", "$1 $2:00"),  # an hour alone
     (r" (\d\d?:\d\d(?::\d\d)?) (\d{4})\b", " $2 $1"),  # a year between clock and zone
 )
 
@@ -78,17 +81,18 @@ _FINE_EPOCH = r"\A *\d{10}(\d{3}|\d{6}|\.\d+) *\z"
 _FIRST_TWO_DIGIT_YEAR = 1970
 
 
-def free_form_time(text: Column, as_of: datetime | None = None) -> Column:
+def free_form_time(text: Column, written_at: Column | str = "arrived_at") -> Column:
     """Read a time in any common spelling; null if it is unreadable or does not exist.
 
     Beyond what ``best_effort_time`` reads, this takes month names, mail-header and log dates,
     zone abbreviations, am and pm, compact digits and epoch milliseconds. A numeric date has its
     day first unless that is impossible. Two-digit years lie in 1970 to 2069. A missing day or
-    month is the first, and a date without a year is the latest such day up to ``as_of``.
+    month is the first, and missing parts of the clock are 0. A date without a year is the latest
+    such day up to the UTC day of ``written_at``, which for a message is the time of its arrival.
     """
     fine_epoch = F.when(text.rlike(_FINE_EPOCH), F.trim(text).substr(1, 10).try_cast("bigint"))
     spelled_out = let(
-        _date_and_clock(_tidied(text)), lambda parts: _epoch_seconds(parts, in_utc(as_of))
+        _date_and_clock(_tidied(text)), lambda parts: _epoch_seconds(parts, day_of(written_at))
     )
     return F.coalesce(best_effort_time(text), let(F.coalesce(fine_epoch, spelled_out), on_calendar))
 
@@ -106,9 +110,9 @@ def _date_and_clock(tidy: Column) -> Column:
     return F.split(F.regexp_replace(tidy, rf"\A(.*?){_CLOCK}(.*)", lines), "\n")
 
 
-def _epoch_seconds(date_and_clock: Column, as_of: datetime) -> Column:
+def _epoch_seconds(date_and_clock: Column, today: Column) -> Column:
     date, *clock = (F.coalesce(F.get(date_and_clock, at), F.lit("")) for at in range(9))
-    day = let(_date_parts(date), lambda parts: _date(parts, as_of))
+    day = let(_date_parts(date), lambda parts: _date(parts, today))
     return F.unix_date(day).cast("bigint") * 86_400 + _seconds_into_utc_day(clock)
 
 
@@ -122,20 +126,33 @@ def _date_parts(date: Column) -> Column:
     return F.split(F.coalesce(*readings), ";")
 
 
-def _date(parts: Column, as_of: datetime) -> Column:
+def _date(parts: Column, today: Column) -> Column:
     year, month, day = (parts[index] for index in range(3))
     month = F.coalesce(F.when(month == "", 1), _look_up(_MONTHS, month), month.try_cast("int"))
     day = F.when(day == "", 1).otherwise(_number(day))
-    still_to_come = month * 100 + day > as_of.month * 100 + as_of.day
     in_century = F.pmod(year.try_cast("int") - _FIRST_TWO_DIGIT_YEAR, F.lit(100))
     year = (
-        F.when(year == "", as_of.year - still_to_come.cast("int"))
+        F.when(year == "", let(month * 100 + day, lambda date: _latest_year(date, today)))
         .when(F.length(year) == 2, _FIRST_TWO_DIGIT_YEAR + in_century)
         .otherwise(year.try_cast("int"))
     )
     return F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date")
 
 
+def _latest_year(month_and_day: Column, today: Column) -> Column:
+    """The last year in which a date, as the number MMdd, existed and was not after ``today``."""
+    still_to_come = month_and_day > F.month(today) * 100 + F.dayofmonth(today)
+
+    def last_leap_year(year: Column) -> Column:
+        fourth = year - year % 4
+        return fourth - 4 * ((fourth % 100 == 0) & (fourth % 400 != 0)).cast("int")
+
+    return let(
+        F.year(today) - still_to_come.cast("int"),
+        lambda year: F.when(month_and_day == 229, last_leap_year(year)).otherwise(year),
+    )
+
+
 def _seconds_into_utc_day(clock: list[Column]) -> Column:
     hour, minute, second, half, zone, sign, offset_hours, offset_minutes = clock
     hour = _number(hour)

@@ -1,28 +1,28 @@
 """Maintenance jobs over an extract. They work on copies in ``output`` or the shared workspace."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.rules import LoadRules
-from tillflow.functions.clock import month_of
-from tillflow.maintenance.months import (
-    compact,
-    compare_months,
-    describe_months,
-    remove_repeats_in_month,
-)
+from tillflow.functions.clock import WEEK, instant, month_of
+from tillflow.functions.measures import row_count, sum_units, total_quantity
+from tillflow.maintenance.months import compact, compare_months, describe_months
 from tillflow.maintenance.products import StoredCatalog
 from tillflow.maintenance.repeats import write_without_repeats
 from tillflow.maintenance.summary import DailySummary
-from tillflow.operators.frames import union_labelled
-from tillflow.schemas import FEEDS, SALES, WAREHOUSE, Feed
-from tillflow.session import concurrently
+from tillflow.maintenance.upkeep import archive_expired, compact_in_place, remove_repeats_in_month
+from tillflow.operators.frames import union_all, union_labelled
+from tillflow.schemas import BIGINT, FEEDS, INT, SALES, WAREHOUSE, Feed, struct
+from tillflow.session import concurrently, literal_rows
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.tables import EventTable, Store
-from tillflow.sources.extract import PAUSED_AT, Extract
-from tillflow.workspace import new_folder
+from tillflow.sources.extract import FIRST_ARCHIVED_AT, PAUSED_AT, REPAIRED_MONTH, TAKEN_AT, Extract
+from tillflow.streaming.live_table import progress_of
+from tillflow.streaming.totals import live_monthly_rows
+from tillflow.workspace import materialize, new_folder
 
 # How finely the tables are cut into loads before they are compacted.
 _LOADS_PER_TASK = 4
@@ -53,6 +53,61 @@ def compact_months(spark: SparkSession, folder: str, output: str | None = None)
     return union_labelled("table_name", dict(concurrently(spark, land_and_compact, FEEDS)))
 
 
+def compact_live_tables(spark: SparkSession, folder: str, cut: datetime = PAUSED_AT) -> DataFrame:
+    """Load, compact in place, load on and compact again; measure readers and a follower."""
+    extract, store = Extract(spark, folder), Store(spark, new_folder(spark, "store"))
+    store.set_up()
+    is_early, is_earliest = (F.col("processing_time") < instant(end) for end in (cut, cut - WEEK))
+
+    def run_stages(feed: Feed) -> tuple[str, DataFrame]:
+        table, path, stages = store.tables[feed], f"{store.path}/live/{feed.table}", []
+
+        def measure() -> None:
+            follower = live_monthly_rows(table.follow(progress_of(path)), path)
+            follower.drain()
+            months = _as_read_and_followed(table.read(), follower.read())
+            stage = F.lit(len(stages) + 1).alias("stage")
+            stages.append(materialize(months.select(stage, "*"), "stage"))
+
+        for loads in ([is_earliest, is_early & ~is_earliest], [~is_early]):
+            for arriving in loads:
+                table.append(extract.stored(feed).where(arriving))
+            measure()
+            compact_in_place(table)
+            measure()
+        return feed.table, union_all(stages)
+
+    return union_labelled("table_name", dict(concurrently(spark, run_stages, FEEDS)))
+
+
+def archive_old_months(
+    spark: SparkSession,
+    folder: str,
+    retention_days: int = 7,
+    first_run: datetime = FIRST_ARCHIVED_AT,
+    as_of: datetime = TAKEN_AT,
+) -> DataFrame:
+    """Move expired months to an archive, load the later rows and do so again; report by month."""
+    extract, store = Extract(spark, folder), Store(spark, new_folder(spark, "store"))
+    is_early = F.col("processing_time") < instant(first_run)
+    runs = {"moved_first": (is_early, first_run), "moved_second": (~is_early, as_of)}
+
+    def run_twice(feed: Feed) -> tuple[str, DataFrame]:
+        table, path, figures = store.tables[feed], f"{store.path}/archive/{feed.table}", []
+        for name, (arriving, time) in runs.items():
+            table.append(extract.stored(feed).where(arriving))
+            moved = archive_expired(table, path, timedelta(retention_days), time)
+            report = struct(event_month=INT).add(name, BIGINT)
+            figures.append(literal_rows(spark, report, list(moved.items())))
+        live = table.read().select("event_month", F.lit(1).alias("live_rows"))
+        archived = EventTable(spark, path, feed).read().withColumn("archived_rows", F.lit(1))
+        sums = (sum_units(name).alias(name) for name in (*runs, "live_rows", "archived_rows"))
+        months = union_all([*figures, live, archived]).groupBy("event_month")
+        return feed.table, months.agg(*sums, sum_units("quantity").alias("archived_quantity"))
+
+    return union_labelled("table_name", dict(concurrently(spark, run_twice, FEEDS)))
+
+
 def dedup_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each sale's first delivery to a clean table, with the number of its copies."""
     sales = Extract(spark, folder).sales()
@@ -73,7 +128,7 @@ def merge_sales_backlog(spark: SparkSession, folder: str, output: str | None = N
 
 
 def rewrite_one_month(
-    spark: SparkSession, folder: str, month: int = 202501, output: str | None = None
+    spark: SparkSession, folder: str, month: int = REPAIRED_MONTH, output: str | None = None
 ) -> DataFrame:
     """Remove the repeats from one month of the movements and report on every month."""
     extract, store = Extract(spark, folder), Store(spark, output or new_folder(spark, "store"))
@@ -98,8 +153,19 @@ def update_daily_summary(
     spark: SparkSession, folder: str, cut: datetime = PAUSED_AT, output: str | None = None
 ) -> DataFrame:
     """Summarise the sales loaded before a cut, then merge in the rest as one increment."""
-    sales = Extract(spark, folder).sales()
-    summary = DailySummary(spark, output or new_folder(spark, "daily-summary"))
-    summary.update(sales, until=cut)
-    summary.update(sales)
+    path = output or new_folder(spark, "daily-summary")
+    sales = Extract(spark, folder).stored_stream(SALES, progress_of(path))
+    summary = DailySummary(sales, path, cut)
+    summary.drain()
     return summary.outcomes_since(cut)
+
+
+def _as_read_and_followed(rows: DataFrame, followed: DataFrame) -> DataFrame:
+    """Each month as a reader of the table sees it, beside the rows that a follower has counted."""
+    files = F.count_distinct("_metadata.file_name").alias("file_count")
+    return (
+        rows.groupBy("event_month")
+        .agg(row_count(), total_quantity(), files)
+        .join(followed.withColumnRenamed("row_count", "followed_rows"), "event_month", "full")
+        .select("event_month", "row_count", "total_quantity", "followed_rows", "file_count")
+    )

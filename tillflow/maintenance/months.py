@@ -1,4 +1,4 @@
-"""Measuring, compacting and repairing the monthly partitions of an event table."""
+"""Measuring the monthly partitions of an event table, and keeping a compacted copy of them."""
 
 import logging
 import math
@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import row_count, sum_units, total_quantity
-from tillflow.operators.frames import union_labelled
-from tillflow.operators.ranking import first_per_key
+from tillflow.operators.frames import union_all, union_labelled
 from tillflow.paths import SharedPath
 from tillflow.session import shuffle_partitions
-from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.tables import FILE_ORDER, EventTable
 
 log = logging.getLogger(__name__)
@@ -60,20 +58,22 @@ def compact(source: EventTable, path: str, file_bytes: int = TARGET_FILE_BYTES)
     if target.root.children() and not work.exists():
         raise FileExistsError(f"{path} holds data that no compaction wrote")
 
+    source.rewrites.finish_interrupted()
     sizes = {month.name: month.size() for month in source.root.children()}
     stamps = {name: f"_from-{size}-bytes" for name, size in sizes.items()}
     stale = [name for name in sizes if not (target.root / name / stamps[name]).exists()]
     if not stale:
         return target
 
-    rows = source.read_parts([(source.root / name).path for name in stale])
-    staged = EventTable(spark, (work / uuid4().hex).path, source.feed)
-    _write_time_ranges(rows, staged, sum(sizes[name] for name in stale), file_bytes)
-    verify_months(rows, staged.read())
-    for month in staged.root.children():
+    rows, staged = source.read_files([source.root / name for name in stale]), work / uuid4().hex
+    size = sum(sizes[name] for name in stale)
+    busy_tasks = min(shuffle_partitions(spark), size // MIN_FILE_BYTES)
+    files = max(math.ceil(size / file_bytes), busy_tasks, 1)
+    verify_months(rows, source.write_to(staged, in_time_ranges(rows, files)))
+    for month in staged.children():
         (month / stamps[month.name]).touch()
         if (published := target.root / month.name).exists():
-            _set_aside(target, [published])
+            _set_aside(target, published)
         month.move_to(published)
     return target
 
@@ -85,35 +85,25 @@ def verify_months(expected: DataFrame, written: DataFrame) -> None:
         raise RuntimeError(f"row counts differ after the rewrite: {differing}")
 
 
-def remove_repeats_in_month(table: EventTable, month: int) -> None:
-    """Replace one month's files by files that hold the first delivery of each event.
-
-    The clean files are added before the old ones leave. Whenever the repair is interrupted, the
-    month still holds every event, and running it again finishes the work. The old files are kept
-    under ``_replaced`` so that the repair can be undone; files that a feed adds meanwhile stay.
-    """
-    old_files = table.partition(month).children()
-    if not old_files:
-        return
-    rows = table.read_parts([file.path for file in old_files])
-    table.append(first_per_key(rows, "event_id", ["processing_time"]))
-    _set_aside(table, old_files)
+def verify_rows(expected: DataFrame, written: DataFrame) -> None:
+    """Raise unless two tables agree in size and in a checksum of the expected columns."""
+    checksum = F.sum(F.xxhash64(*expected.columns).cast("decimal(38,0)"))
+    sides = (rows.agg(F.count("*"), checksum) for rows in (expected, written))
+    one, other = union_all(sides).collect()
+    if one != other:
+        raise RuntimeError(f"rows and checksum differ after the rewrite: {one[:]} and {other[:]}")
 
 
-def _write_time_ranges(rows: DataFrame, table: EventTable, size: int, file_bytes: int) -> None:
-    """Cut each month by time, so that many tasks write a large one and no files overlap."""
-    busy_tasks = min(shuffle_partitions(table.spark), size // MIN_FILE_BYTES)
-    files = max(math.ceil(size / file_bytes), busy_tasks, 1)
+def in_time_ranges(rows: DataFrame, ranges: int) -> DataFrame:
+    """Cut rows read from files by time, so that many tasks write a month and no files overlap."""
     # A row's place in the source breaks ties, so that even a mass of copies is split.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    ranges = rows.withColumn("_place", place).repartitionByRange(files, *FILE_ORDER, "_place")
-    ordered = ranges.drop("_place").sortWithinPartitions("event_month", *FILE_ORDER)
-    write_parquet(ordered, table.root.path, "event_month")
+    placed = rows.withColumn("_place", place)
+    return placed.repartitionByRange(ranges, *FILE_ORDER, "_place").drop("_place")
 
 
-def _set_aside(table: EventTable, replaced: list[SharedPath]) -> None:
+def _set_aside(table: EventTable, replaced: SharedPath) -> None:
     backup = table.root / "_replaced" / uuid4().hex
     backup.make_folder()
-    for entry in replaced:
-        entry.move_to(backup / entry.name)
+    replaced.move_to(backup / replaced.name)
     log.info("what was replaced in %s is kept in %s", table.root, backup)

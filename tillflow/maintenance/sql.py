@@ -13,6 +13,30 @@ MONTHS_OF_BOTH_TABLES = union(
     for feed in FEEDS
 )
 
+# The number of files is left out: it depends on how the loads were cut into tasks.
+MONTHS_AFTER_EACH_STAGE = union(
+    f"""SELECT '{feed.table}' AS table_name, stage, {MONTH} AS event_month, count(*) AS row_count,
+        {TOTAL_QUANTITY}, count(*) AS followed_rows
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS stage FROM {STORED[feed]})
+    WHERE stage > 2 OR processing_time < {PAUSE} GROUP BY stage, event_month"""
+    for feed in FEEDS
+)
+
+ARCHIVED_MONTHS = union(
+    f"""SELECT '{feed.table}' AS table_name, event_month,
+        count(*) FILTER (moves_first) AS moved_first,
+        count(*) FILTER (expires AND NOT moves_first) AS moved_second,
+        count(*) FILTER (NOT expires) AS live_rows, count(*) FILTER (expires) AS archived_rows,
+        coalesce(sum(quantity) FILTER (expires), 0)::BIGINT AS archived_quantity
+    FROM (
+        SELECT quantity, {MONTH} AS event_month, event_month < 202502 AS expires,
+            event_month < 202501 AND processing_time < TIMESTAMPTZ '2025-01-08 00:00:00+00'
+                AS moves_first
+        FROM {STORED[feed]})
+    GROUP BY event_month"""
+    for feed in FEEDS
+)
+
 SALES_WITHOUT_REPEATS = f"""
     SELECT *, count(*) OVER (PARTITION BY event_id) AS copies
     FROM stored_sales QUALIFY {DELIVERY_NO} = 1"""

@@ -1,17 +1,17 @@
 """A daily summary per store that is brought up to date from newly loaded rows only."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import EPOCH, day_of, in_utc, instant, micros
+from tillflow.functions.clock import day_of, instant
 from tillflow.functions.measures import revenue, row_count, total_quantity
+from tillflow.operators.frames import union_labelled
 from tillflow.schemas import BIGINT, DATE, MONEY_SUM, TIMESTAMP, struct
 from tillflow.sinks.batches import Batch
-from tillflow.sinks.versions import KeyedTable
+from tillflow.streaming.live_table import LiveTable
 
-_WRITER = "daily-summary"
 _KEYS = ("event_date", "store_id")
 _MEASURES = ("row_count", "total_quantity", "revenue")
 _STORED = struct(
@@ -25,55 +25,30 @@ _STORED = struct(
 )
 
 
-class DailySummary:
-    """Rows, units and revenue by day and store.
+class DailySummary(LiveTable):
+    """Rows, units and revenue by day and store. A late sale corrects the day it happened on.
 
-    Increments are cut by load time, so a late sale corrects the day on which it happened. How
-    far the input was applied is the number of the table's version: the figures and the position
-    change in one step, and no increment can be counted twice.
+    Progress is recorded by files, so every row counts once, whatever load time it bears. Of the
+    new files, the rows loaded before ``cut`` are merged in first and the others after them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _STORED, _KEYS)
+    def __init__(self, sales: DataFrame, path: str, cut: datetime | None = None):
+        rows = sales.select("event_time", "store_id", "quantity", "total", "processing_time")
+        super().__init__(rows, path, _STORED, _KEYS)
+        self.cut = cut
+
+    def handle(self, rows: DataFrame, batch: Batch) -> None:
+        increments = [rows]
+        if self.cut:
+            is_early = F.col("processing_time") < instant(self.cut)
+            increments = [rows.where(is_early), rows.where(~is_early)]
+        for step, increment in enumerate(increments):
+            self.table.upsert(self._merged(increment), Batch(batch.writer, 2 * batch.number + step))
 
     def read(self) -> DataFrame:
         """The summary as of its last complete update."""
         return self.table.read().select(*_KEYS, *_MEASURES)
 
-    def applied_until(self) -> datetime | None:
-        """All rows loaded before this time are in the summary, and no others."""
-        last = self.table.last_batch()
-        return EPOCH + timedelta(microseconds=last.number) if last else None
-
-    def update(self, sales: DataFrame, until: datetime | None = None) -> None:
-        """Merge in the rows loaded since the last update and before ``until``, by default all.
-
-        While a feed is running, give a time before the start of its current batch.
-        """
-        start = self.applied_until()
-        loaded = F.col("processing_time")
-        waiting = sales.where(loaded >= instant(start)) if start else sales
-        if until:
-            end = micros(in_utc(until) - EPOCH)
-        else:
-            end = waiting.agg(F.unix_micros(F.max(loaded)) + 1).head()[0]
-        if end is None:
-            return
-
-        increment = (
-            waiting.where(loaded < F.timestamp_micros(F.lit(end)))
-            .groupBy(day_of("event_time").alias("event_date"), "store_id")
-            .agg(
-                row_count(),
-                total_quantity(),
-                revenue(),
-                F.min(loaded).alias("first_loaded"),
-                F.max(loaded).alias("last_loaded"),
-            )
-        )
-        changed = self._merged(increment, start) if start else increment
-        self.table.upsert(changed, Batch(_WRITER, end))
-
     def outcomes_since(self, cut: datetime) -> DataFrame:
         """The summary, saying whether loads from ``cut`` on kept, updated or inserted each row."""
         outcome = (
@@ -83,16 +58,23 @@ class DailySummary:
         )
         return self.table.read().select(*_KEYS, *_MEASURES, outcome.alias("outcome"))
 
-    def _merged(self, increment: DataFrame, start: datetime) -> DataFrame:
-        """The new totals of the groups that the increment touches."""
+    def _merged(self, sales: DataFrame) -> DataFrame:
+        """The new totals of the groups that some sales touch."""
+        increment = sales.groupBy(day_of("event_time").alias("event_date"), "store_id").agg(
+            row_count(),
+            total_quantity(),
+            revenue(),
+            F.min("processing_time").alias("first_loaded"),
+            F.max("processing_time").alias("last_loaded"),
+        )
         return (
-            self.table.read()
-            .unionByName(increment)
+            union_labelled("origin", {"stored": self.table.read(), "new": increment})
             .groupBy(*_KEYS)
             .agg(
                 *(F.sum(name).alias(name) for name in _MEASURES),
                 F.min("first_loaded").alias("first_loaded"),
                 F.max("last_loaded").alias("last_loaded"),
+                F.bool_or(F.col("origin") == "new").alias("touched"),
             )
-            .where(F.col("last_loaded") >= instant(start))
+            .where("touched")
         )

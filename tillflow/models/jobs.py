@@ -4,7 +4,7 @@ How well a model did is logged, and stored in the new folder ``output`` or in th
 """
 
 import logging
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +16,17 @@ from tillflow.models.forecast import forecast_daily_sales, squared_errors
 from tillflow.models.recommendations import Recommender
 from tillflow.models.segments import describe_segments, segment_customers
 from tillflow.operators.frames import since
-from tillflow.sources.extract import TAKEN_AT, Extract
+from tillflow.sources.extract import (
+    FIRST_TRAINING_DAY,
+    LAST_TRAINING_DAY,
+    TAKEN_AT,
+    TRAINING_END,
+    Extract,
+)
 from tillflow.workspace import materialize, new_folder, stored_at
 
 log = logging.getLogger(__name__)
 
-# By default the models learn from these days and are scored on what was sold afterwards.
-FIRST_TRAINING_DAY = date(2024, 11, 1)
-LAST_TRAINING_DAY = date(2025, 2, 14)
-TRAINING_END = datetime(2025, 2, 15, tzinfo=UTC)
-
 
 def forecast_store_sales(
     spark: SparkSession,

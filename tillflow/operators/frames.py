@@ -6,8 +6,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillflow.functions.clock import instant, month_of, shifted
+from tillflow.functions.clock import day_of, instant, month_of, shifted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,6 +21,11 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of a schema, in its order and with its types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters do not compute it again.
 
@@ -45,15 +51,12 @@ def until(rows: DataFrame, end: datetime | Column) -> DataFrame:
     return rows.where(F.col("event_time") <= end)
 
 
-def time_range(rows: DataFrame, margin: timedelta) -> tuple[Column, Column]:
-    """From ``margin`` before the first event to as long after the last, as constants.
-
-    Unlike a join, constants reach the scan of another table. Without rows, both are null.
-    """
-    time = F.unix_micros("event_time")
-    found = rows.agg(F.min(time), F.max(time)).head()
-    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in found)
-    return shifted(first, -margin), shifted(last, margin)
+def days_near(rows: DataFrame, before: timedelta, after: timedelta) -> list[str]:
+    """The UTC dates that lie within reach of some event. The calendar bounds their number."""
+    first, last = (day_of(shifted("event_time", span)) for span in (-before, after))
+    spans = rows.select(first.alias("first"), last.alias("last")).distinct()
+    days = spans.select(F.explode(F.sequence("first", "last").cast("array<string>")))
+    return sorted({day for (day,) in days.collect()})
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -50,6 +52,25 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
+    def count(self) -> int:
+        """How many entries this folder has."""
+        return len(self._fs.listStatus(self._hadoop_path)) if self.exists() else 0
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self.parent / f"_{self.name}"
+        with closing(self._fs.create(draft._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
+    def date_now(self) -> None:
+        """Set a file's time of modification to the present."""
+        self._fs.setTimes(self._hadoop_path, time.time_ns() // 10**6, -1)
+
     def make_folder(self) -> None:
         """Create the folder and its parents where they are missing."""
         if not self._fs.mkdirs(self._hadoop_path):

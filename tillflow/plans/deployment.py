@@ -2,22 +2,22 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.dashboard.panels import all_panels
 from tillflow.dashboard.refresh import DashboardRefresh
 from tillflow.dashboard.service import Dashboard
 from tillflow.dashboard.snapshots import publish_snapshot, read_snapshot
+from tillflow.feeds.halting import HaltingLoader
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.publish import OutboxPublisher
-from tillflow.maintenance.months import remove_repeats_in_month
-from tillflow.paths import SharedPath
+from tillflow.functions.clock import HOUR
+from tillflow.maintenance.upkeep import archive_expired
 from tillflow.plans.live_tables import open_live_table
 from tillflow.plans.settings import Settings
-from tillflow.schemas import FEEDS, SALES, WAREHOUSE, Feed
+from tillflow.schemas import FEEDS, Feed
 from tillflow.sinks.catalog import Namespace
 from tillflow.sinks.tables import Store
 from tillflow.sources.topics import JsonLinesTopic
@@ -33,18 +33,19 @@ class Deployment:
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
         self.settings = settings
-        self.store = Store(spark, settings.root, Namespace(spark, settings.namespace))
-        self.dashboard = Dashboard(self.store.namespace)
+        rules, namespace = settings.rules, Namespace(spark, settings.namespace)
+        added = rules.added.schema if rules.added else ()
+        self.store = Store(spark, settings.root, namespace, settings.traced_by, added)
+        self.dashboard = Dashboard(namespace, self.store.tables)
 
         root = self.store.path
         default_topics = {feed: JsonLinesTopic(f"{root}/topics/{feed.name}") for feed in FEEDS}
         self.topics = {**default_topics, **settings.topics}
-        self.loaders = {
-            feed: FeedLoader(feed, self.topics[feed], self.store, settings.rules) for feed in FEEDS
-        }
-        self._table_paths = {feed: table.root.path for feed, table in self.store.tables.items()}
+        loader = HaltingLoader if rules.on_malformed == "halt" else FeedLoader
+        self.loaders = {feed: loader(feed, self.topics[feed], self.store, rules) for feed in FEEDS}
+        paths = {feed: table.root.path for feed, table in self.store.tables.items()}
         self._live = f"{root}/live"
-        self.refresh = DashboardRefresh(spark, self._table_paths, f"{self._live}/dashboard")
+        self.refresh = DashboardRefresh(spark, paths, f"{self._live}/dashboard")
         self.publisher = None
         if settings.outbox:
             progress = self.store.progress("outbox")
@@ -54,7 +55,7 @@ class Deployment:
     def live_tables(self) -> dict[str, LiveTable]:
         """The live tables that the settings ask for, by name. They need the set-up to have run."""
         return {
-            name: open_live_table(self.spark, name, self._table_paths, f"{self._live}/{name}")
+            name: open_live_table(name, self.store.tables, f"{self._live}/{name}")
             for name in self.settings.live_tables
         }
 
@@ -78,8 +79,8 @@ class Deployment:
 
     def snapshot(self, as_of: datetime | None = None) -> DataFrame:
         """Compute the panels from the tables that were set up, store them and return them."""
-        path, read = f"{self.store.path}/dashboard", self.store.namespace.read
-        publish_snapshot(all_panels(read(SALES.table), read(WAREHOUSE.table), as_of), path)
+        path = f"{self.store.path}/dashboard"
+        publish_snapshot(self.dashboard.all_panels(as_of), path)
         return read_snapshot(self.spark, path)
 
     def run_once(self, as_of: datetime | None = None) -> DataFrame:
@@ -91,20 +92,53 @@ class Deployment:
         drain_all(self.live_tables.values())
         return self.snapshot(as_of)
 
-    def repair(self, feed: Feed, month: int) -> None:
-        """Remove the repeated deliveries from one month of a feed's table."""
-        self.store.register()
-        remove_repeats_in_month(self.store.tables[feed], month)
-        if SharedPath(self.spark, self._live).exists():
-            log.warning("rebuild %s, or it will count the rewritten rows again", self._live)
+    def archive(self, feed: Feed, as_of: datetime | None = None) -> dict[int, int]:
+        """Move a feed's expired months to ``root/archive``; return the rows moved by month."""
+        path = f"{self.store.path}/archive/{feed.table}"
+        retention = timedelta(self.settings.retention_days)
+        return archive_expired(self.store.tables[feed], path, retention, as_of)
 
     def start(self) -> None:
         """Set up and run every stream continuously, in the background."""
         self.set_up()
         for stream in self.streams:
-            stream.resume(self.settings.interval)
+            self._resume(stream)
+
+    def run(self, renew_every: timedelta = HOUR) -> None:
+        """Run every stream until one fails or the caller is interrupted."""
+        try:
+            self.start()
+            while True:
+                self.spark.streams.resetTerminated()
+                self._raise_any_failure()
+                if self.spark.streams.awaitAnyTermination(int(renew_every.total_seconds())):
+                    return
+                self.renew()
+        finally:
+            self.stop()
+
+    def renew(self) -> None:
+        """Let each running stream catch up and start again, so that it lists only recent hours."""
+        for stream in self.streams:
+            stream.pause()
+            stream.drain()
+            if not isinstance(stream, LiveTable):
+                self._resume(stream)
+        # A live table fixes what it lists when it is built.
+        del self.live_tables
+        for table in self.live_tables.values():
+            self._resume(table)
 
     def stop(self) -> None:
         """Pause every stream, the senders first."""
         for stream in self.streams:
             stream.pause()
+
+    def _resume(self, stream: StreamJob) -> None:
+        is_load = isinstance(stream, (OutboxPublisher, FeedLoader))
+        stream.resume(self.settings.load_interval if is_load else self.settings.interval)
+
+    def _raise_any_failure(self) -> None:
+        for job in (job for stream in self.streams for job in (stream, stream.successor) if job):
+            if failure := job.query.exception():
+                raise failure

@@ -2,19 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
-
+from tillflow.maintenance.summary import DailySummary
 from tillflow.schemas import SALES, WAREHOUSE, Feed
-from tillflow.sources.files import stream_files
+from tillflow.sinks.tables import EventTable
 from tillflow.streaming.follow_up import SalesAfterSupply
 from tillflow.streaming.leaders import FrequentProducts, RecentSalesPerStore
-from tillflow.streaming.live_table import LiveTable
+from tillflow.streaming.live_table import LiveTable, progress_of
 from tillflow.streaming.totals import live_hourly_sales, live_stock_balances, live_weekly_flows
 from tillflow.streaming.visits import CustomerVisits
 
 # What builds each table, and the feeds whose stored rows it takes.
 LIVE_TABLES = {
     "hourly_sales": (live_hourly_sales, [SALES]),
+    "daily_summary": (DailySummary, [SALES]),
     "recent_sales_per_store": (RecentSalesPerStore, [SALES]),
     "frequent_products": (FrequentProducts, [SALES]),
     "customer_visits": (CustomerVisits, [SALES]),
@@ -24,9 +24,7 @@ LIVE_TABLES = {
 }
 
 
-def open_live_table(
-    spark: SparkSession, name: str, tables: Mapping[Feed, str], path: str
-) -> LiveTable:
-    """One of the ``LIVE_TABLES``, paused, following the existing folders of the event tables."""
+def open_live_table(name: str, tables: Mapping[Feed, EventTable], path: str) -> LiveTable:
+    """One of the ``LIVE_TABLES``, paused, following event tables that were set up."""
     build, feeds = LIVE_TABLES[name]
-    return build(*(stream_files(spark, tables[feed], feed.row_schema) for feed in feeds), path)
+    return build(*(tables[feed].follow(progress_of(path)) for feed in feeds), path)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import Any
 
+from tillflow.feeds.added_fields import AddedFields
 from tillflow.feeds.rules import DEFAULT_RULES, LoadRules
 from tillflow.functions.event_time import best_effort_time, plain_time
 from tillflow.functions.free_form_time import free_form_time
@@ -39,8 +40,11 @@ class Settings:
         namespace: the catalog database in which the tables are registered.
         topics: each feed's topic; by default a folder of JSON lines under ``root``.
         rules: how messages become rows.
-        interval: how often running streams look for new rows.
+        interval: how often the dashboard and the live tables are refreshed.
         live_tables: which of the ``LIVE_TABLES`` to keep under ``root/live``.
+        load_interval: how often the publisher and the loads look for new messages.
+        traced_by: columns of the messages to store with each event, such as ``message_id``.
+        retention_days: how long after its end a month stays out of the archive.
     """
 
     root: str
@@ -50,6 +54,9 @@ class Settings:
     rules: LoadRules = DEFAULT_RULES
     interval: str = DEFAULT_INTERVAL
     live_tables: Sequence[str] = ()
+    load_interval: str = "500 milliseconds"
+    traced_by: Sequence[str] = ()
+    retention_days: float = 400
 
     def __post_init__(self) -> None:
         for name in self.live_tables:
@@ -67,6 +74,8 @@ class Settings:
             rule: _choose(_NAMED_RULES[rule], value) if rule in _NAMED_RULES else value
             for rule, value in values.pop("rules", {}).items()
         }
+        if "added" in rules:
+            rules["added"] = _build(AddedFields, rules["added"])
         return _build(cls, values | {"topics": topics, "rules": _build(LoadRules, rules)})
 
 

@@ -1,6 +1,6 @@
 """Sales reports over an extract."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +14,9 @@ from tillflow.sales.estimates import (
 from tillflow.sales.products import abc_classes, best_sellers, margins, price_periods
 from tillflow.sales.revenue import rollup, trailing_day_by_store, week_over_week
 from tillflow.sales.staffing import weekly_workload
-from tillflow.sources.extract import TAKEN_AT, Extract
+from tillflow.sources.extract import HISTORY_START, TAKEN_AT, Extract
 from tillflow.workspace import new_folder, stored_at
 
-HISTORY_START = datetime(2024, 11, 1, tzinfo=UTC)
-
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Report sales by month, category and store, with subtotals and a grand total."""

@@ -5,11 +5,12 @@ A batch is therefore first written to a hidden folder and sealed, and only then
 A second attempt finishes the moves of the first instead of writing its own files.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from uuid import uuid4
 
+from tillflow.arrivals import landing_folder
 from tillflow.paths import SharedPath
 
 _SEAL = "_SEALED"
@@ -29,26 +30,36 @@ class Batch(NamedTuple):
 
 
 class BatchFolder:
-    """A folder of data files to which any number of writers add whole batches."""
+    """A folder of data files to which any number of writers add whole batches.
 
-    def __init__(self, root: SharedPath):
+    A folder that streams follow files its batches ``by_hour`` of their arrival.
+    """
+
+    def __init__(self, root: SharedPath, by_hour: bool = False):
         self.root = root
+        self._move = land_files if by_hour else move_files
         self._own_receipts: dict[str, SharedPath] = {}
 
+    def has(self, batch: Batch) -> bool:
+        """Whether a batch was added completely."""
+        receipts = (self.root / "_batches" / batch.writer / "added").children()
+        return any(int(receipt.name) >= batch.number for receipt in receipts)
+
     def add(
         self,
         batch: Batch,
         write: Callable[[str], None],
-        announce: Callable[[list[str]], None] | None = None,
-    ) -> None:
+        announce: Callable[[SharedPath], None] | None = None,
+    ) -> bool:
         """Add what ``write`` puts into the path it is given, unless the batch is there already.
 
-        ``announce`` then learns the names that the batch has directly under the root.
+        ``announce`` then gets that folder, with its emptied partitions and hidden entries.
+        Returns whether ``write`` was called.
         """
-        log = self.root / "_batches" / batch.writer
-        if any(int(receipt.name) >= batch.number for receipt in (log / "added").children()):
-            return
+        if self.has(batch):
+            return False
 
+        log = self.root / "_batches" / batch.writer
         attempts = (log / "staged").children()
         sealed = [
             attempt
@@ -60,12 +71,13 @@ class BatchFolder:
             write(staged.path)
             (staged / _SEAL).touch()
 
-        names = _move_files(staged, self.root)
+        self._move(staged, self.root)
         if announce:
-            announce(names)
+            announce(staged)
         self._confirm(batch, log / "added" / str(batch.number))
         if not sealed:
             staged.remove()
+        return not sealed
 
     def _confirm(self, batch: Batch, receipt: SharedPath) -> None:
         """A receipt stands for all earlier batches too, so it replaces this run's last one."""
@@ -75,18 +87,31 @@ class BatchFolder:
         self._own_receipts[batch.writer] = receipt
 
 
-def _move_files(source: SharedPath, target: SharedPath) -> list[str]:
-    """Move data files, keeping their partition folders; return the names under ``source``."""
-    entries = source.children()
+def move_files(source: SharedPath, target: SharedPath) -> None:
+    """Move a folder's data files, keeping their partition folders."""
+    target.make_folder()
+    move_all(list(_moves(source, target)))
+
+
+def land_files(source: SharedPath, root: SharedPath) -> None:
+    """Move a folder's data files to the present hour's folder under ``root``, dated now."""
+    moves = list(_moves(source, landing_folder(root)))
+    for file, _ in moves:
+        file.date_now()
+    move_all(moves)
+
+
+def move_all(moves: Sequence[tuple[SharedPath, SharedPath]]) -> None:
+    """Rename each path to its target, whose folder is created if need be."""
+    for target in {target.path.rpartition("/")[0]: target for _, target in moves}.values():
+        target.parent.make_folder()
     with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        list(pool.map(lambda move: SharedPath.move_to(*move), _moves(entries, target)))
-    return [entry.name for entry in entries]
+        list(pool.map(lambda move: SharedPath.move_to(*move), moves))
 
 
-def _moves(entries: list[SharedPath], target: SharedPath) -> Iterator[tuple[SharedPath, ...]]:
-    target.make_folder()
-    for entry in entries:
+def _moves(source: SharedPath, target: SharedPath) -> Iterator[tuple[SharedPath, SharedPath]]:
+    for entry in source.children():
         if "=" in entry.name:
-            yield from _moves(entry.children(), target / entry.name)
+            yield from _moves(entry, target / entry.name)
         else:
             yield entry, target / entry.name

@@ -26,9 +26,12 @@ class Namespace:
     def create_table(
         self, table: str, schema: StructType, path: str, partition_column: str | None = None
     ) -> None:
-        """Register the files under ``path``, unless the table exists already."""
+        """Register the files under ``path``. An existing table only gains the columns it lacks."""
         name = _quoted(self.name, table)
         if self.spark.catalog.tableExists(name):
+            known = self.spark.table(name).columns
+            if lacking := [field for field in schema if field.name not in known]:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(lacking).toDDL()})")
             return
         layout = f"PARTITIONED BY ({_quoted(partition_column)})" if partition_column else ""
         self.spark.sql(

@@ -1,23 +1,29 @@
-"""The append-only tables: one for each feed, partitioned by month, and the quarantine."""
+"""The tables that loads append to: one for each feed, partitioned by month, and the quarantine."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillflow.arrivals import numbers_from, unread_hours
 from tillflow.functions.clock import day_of, month_of
+from tillflow.operators.frames import conformed, since
 from tillflow.paths import SharedPath
 from tillflow.schemas import FEEDS, MESSAGE, QUARANTINE, Feed
 from tillflow.session import literal_rows
-from tillflow.sinks.batches import Batch, BatchFolder
+from tillflow.sinks.batches import Batch, BatchFolder, land_files
 from tillflow.sinks.catalog import Namespace
 from tillflow.sinks.parquet import write_parquet
+from tillflow.sinks.rewrites import Rewrites
+from tillflow.sources.files import DATED_ON_ARRIVAL, stream_files
 
 FILE_ORDER = ("event_time", "product_id")
 
+_ARRIVALS = "_arrivals"
+
 
 class AppendTable:
     """A plain partitioned Parquet folder, readable by any engine, with exactly-once appends."""
@@ -41,53 +47,73 @@ class AppendTable:
         """The rows that are stored at this moment; later appends do not show in the result."""
         if not self.root.exists():
             return literal_rows(self.spark, self.schema)
-        # Spark takes two reads of one folder for the same relation, even if they found different
-        # files, and would reuse the results of one for the other. The option tells them apart.
-        reader = self.spark.read.schema(self.schema).option("listing", uuid4().hex)
-        return reader.parquet(self.root.path)
+        return self._reader().parquet(self.root.path)
 
-    def read_parts(self, paths: Sequence[str]) -> DataFrame:
+    def read_files(self, parts: Sequence[SharedPath]) -> DataFrame:
         """The rows in some of the table's files or partitions. The others are not even listed."""
-        if not paths:
+        if not parts:
             return literal_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
-        return reader.parquet(*paths)
+        return self._reader().option("basePath", self.root.path).parquet(*map(str, parts))
 
     def added_since(self, earlier: DataFrame) -> DataFrame:
         """The rows that were appended after ``earlier`` was read from this table."""
         added = set(self.read().inputFiles()) - set(earlier.inputFiles())
-        return self.read_parts(sorted(map(unquote, added)))
+        return self.read_files([SharedPath(self.spark, unquote(file)) for file in sorted(added)])
 
     def partition(self, value: int | str) -> SharedPath:
         """The folder of one partition."""
         return self.root / f"{self.partition_column}={value}"
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> None:
-        """Add rows. Offering the same ``batch`` again adds nothing.
+    def has(self, batch: Batch) -> bool:
+        """Whether a batch was appended completely."""
+        return self._batches.has(batch)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> bool:
+        """Add rows. Offering the same ``batch`` again computes and adds nothing, and gives false.
 
         Nearly all rows of a load belong to one partition, so nothing is shuffled: each task sorts
         and writes its own rows. Ask to ``gather`` rows whose partitions are scattered over all
         tasks, which would leave many small files. A large partition is still split.
         """
-        arranged = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if gather:
-            arranged = self._gathered(arranged)
-        arranged = arranged.sortWithinPartitions(self.partition_column, *self.file_order)
-        self._batches.add(
+        rows = self.gathered(rows.select(*self.schema.names)) if gather else rows
+        return self._batches.add(
             batch or Batch.one_off(),
-            lambda path: write_parquet(arranged, path, self.partition_column),
+            lambda path: self._stage(SharedPath(self.spark, path), rows),
             self._announce,
         )
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows that belong in the same files to the same tasks."""
         return rows.hint("rebalance", self.partition_column)
 
-    def _announce(self, partitions: list[str]) -> None:
-        """Called with the folder names of the partitions that got rows."""
+    def write_to(self, folder: SharedPath, rows: DataFrame) -> DataFrame:
+        """Write rows to a new folder in this table's layout, and return them as they are there."""
+        self._write(folder, rows)
+        return self._reader().parquet(folder.path)
+
+    def _write(self, folder: SharedPath, rows: DataFrame) -> None:
+        order = self.partition_column, *self.file_order
+        arranged = conformed(rows, self.schema).sortWithinPartitions(*order)
+        write_parquet(arranged, folder.path, self.partition_column)
+
+    def _stage(self, staged: SharedPath, rows: DataFrame) -> None:
+        self._write(staged, rows)
+
+    def _announce(self, staged: SharedPath) -> None:
+        """Called once the files of a batch have left the folder ``staged`` for the table."""
+
+    def _reader(self):
+        # Spark takes two reads of one folder for the same relation, even if they found different
+        # files, and would reuse the results of one for the other. The option tells them apart.
+        return self.spark.read.schema(self.schema).option("listing", uuid4().hex)
 
 
 class EventTable(AppendTable):
-    """A feed's typed events, partitioned by month and sorted by time within each file."""
+    """A feed's typed events, partitioned by month and sorted by time within each file.
+
+    A table that keeps arrivals files a copy of each appended batch by the hour. Streams follow
+    these copies, so upkeep may rewrite the months without any row being counted again.
+    """
 
     def __init__(
         self,
@@ -102,17 +128,71 @@ class EventTable(AppendTable):
         super().__init__(spark, path, schema, month.name, FILE_ORDER)
         self.feed = feed
         self.namespace = namespace
-
-    def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> None:
+        self.rewrites = Rewrites(self.root)
+        self._arrivals = self.root / _ARRIVALS
+
+    def read(self, start: datetime | None = None) -> DataFrame:
+        """The rows stored at this moment. Months before that of ``start`` are not even listed."""
+        if start is None:
+            return self.rewrites.settled(super().read)
+        first = int(f"{start:%Y%m}")
+        recent = [folder for month, folder in self._months().items() if month >= first]
+        return self.rewrites.settled(lambda: self.read_files(recent))
+
+    def follow(self, progress: str | None = None, start: datetime | None = None) -> DataFrame:
+        """Stream the appended rows, or those whose events are not before ``start``.
+
+        Given the follower's ``progress``, hours that it has finished are not listed again. A
+        table that keeps no arrivals is followed by its own files, so it must not be rewritten.
+        """
+        path, options = self.root, None
+        if self._arrivals.exists():
+            path, options = self._arrivals / unread_hours(self.spark, progress), DATED_ON_ARRIVAL
+        if start and (options or self._months()):
+            path /= f"event_month={numbers_from(f'{start:%Y%m}')}"
+        rows = stream_files(self.spark, path.path, self.schema[:-1], options=options)
+        return since(rows, start) if start else rows
+
+    def keep_arrivals(self) -> None:
+        """Keep arrivals from now on; the rows stored so far are the first. No load may be running."""
+        if self._arrivals.exists():
+            return
+        work = self.root / f"_first-arrivals-{uuid4().hex}"
+        (work / "hours").make_folder()
+        if self._months():
+            self._write(work / "rows", self.read())
+            land_files(work / "rows", work / "hours")
+        (work / "hours").move_to(self._arrivals)
+        work.remove()
+
+    def files_by_month(
+        self, wanted: Callable[[int], bool] = lambda month: True
+    ) -> dict[int, list[SharedPath]]:
+        """The data files for upkeep to work on, once any interrupted rewrite is finished."""
+        self.rewrites.finish_interrupted()
+        return {month: part.children() for month, part in self._months().items() if wanted(month)}
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> bool:
         """Add rows of any age, each to the month of its event."""
-        super().append(rows.withColumn("event_month", month_of("event_time")), batch, gather)
+        return super().append(rows.withColumn("event_month", month_of("event_time")), batch, gather)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def gathered(self, rows: DataFrame) -> DataFrame:
         """By day, so that each file of a large month spans a short time."""
-        return rows.withColumn("day", day_of("event_time")).hint("rebalance", "day").drop("day")
+        return rows.withColumn("_day", day_of("event_time")).hint("rebalance", "_day").drop("_day")
 
-    def _announce(self, partitions: list[str]) -> None:
-        if self.namespace and partitions:
+    def _months(self) -> dict[int, SharedPath]:
+        named = ((part.name.partition("="), part) for part in self.root.children())
+        return {int(month): part for (column, _, month), part in named if column == "event_month"}
+
+    def _stage(self, staged: SharedPath, rows: DataFrame) -> None:
+        self._write(staged, rows)
+        if self._arrivals.exists() and staged.children():
+            copy = self._reader().parquet(staged.path)
+            write_parquet(copy, (staged / _ARRIVALS).path, self.partition_column)
+
+    def _announce(self, staged: SharedPath) -> None:
+        land_files(staged / _ARRIVALS, self._arrivals)
+        if self.namespace and (partitions := [part.name for part in staged.children()]):
             self.namespace.add_partitions(self.feed.table, partitions)
 
 
@@ -120,7 +200,7 @@ class Store:
     """Both event tables, the quarantine and the progress of the feeds under one folder.
 
     ``traced_by`` names columns of the messages, such as ``message_id``, that are stored with
-    each event so that it can be found in its topic again.
+    each event so that it can be found in its topic again. ``added`` are further columns.
     """
 
     def __init__(
@@ -129,21 +209,26 @@ class Store:
         path: str,
         namespace: Namespace | None = None,
         traced_by: Sequence[str] = (),
+        added: Sequence[StructField] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.namespace = namespace
-        trace = [MESSAGE[name] for name in traced_by]
+        extra = [*(MESSAGE[name] for name in traced_by), *added]
         self.tables = {
-            feed: EventTable(spark, f"{self.path}/{feed.table}", feed, namespace, trace)
+            feed: EventTable(spark, f"{self.path}/{feed.table}", feed, namespace, extra)
             for feed in FEEDS
         }
         self.quarantine = AppendTable(spark, f"{self.path}/quarantine", QUARANTINE, "feed")
+        self.waiting = {
+            feed: BatchFolder(SharedPath(spark, f"{self.path}/waiting/{feed.name}"), by_hour=True)
+            for feed in FEEDS
+        }
 
     def set_up(self) -> list[str]:
         """Create what is missing and list the tables. No topic is contacted and no row changed."""
         for table in self.tables.values():
-            table.root.make_folder()
+            table.keep_arrivals()
         self.register()
         return self.namespace.tables() if self.namespace else [feed.table for feed in FEEDS]
 

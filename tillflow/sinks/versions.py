@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from tillflow.operators.frames import union_all
+from tillflow.operators.frames import conformed, union_all
 from tillflow.paths import SharedPath
 from tillflow.schemas import BIGINT, struct
 from tillflow.session import literal_rows
@@ -76,12 +76,50 @@ class Versions:
             self._own.remove(name)
 
 
+class Changes:
+    """Upserts and deletions as rows, and laying them over a table. A null key matches itself."""
+
+    def __init__(self, spark: SparkSession, schema: StructType, keys: Sequence[str]):
+        self.spark = spark
+        self.schema = schema
+        self.keys = StructType([schema[name] for name in keys])
+
+    def of(self, batch: Batch, changed: DataFrame, removed: DataFrame | None) -> DataFrame:
+        """The changes of one batch. A key that is both removed and changed is changed."""
+        changes = conformed(changed, self.schema).withColumn("_removed", F.lit(False))
+        if removed is not None:
+            removals = conformed(removed, self.keys).withColumn("_removed", F.lit(True))
+            changes = union_all([changes, removals])
+        return changes.withColumn("_batch", F.lit(batch.number).cast(BIGINT))
+
+    def applied(
+        self, base: Sequence[str], stored: Sequence[str], more: DataFrame | None = None
+    ) -> DataFrame:
+        """The latest row of each key, from folders of base rows and of changes, and ``more``.
+
+        Only the changes are grouped, never the large base.
+        """
+        rows = self._scan(base)
+        if not stored and more is None:
+            return rows
+        changes = self._scan(stored) if more is None else self._scan(stored).unionByName(more)
+        key, order = F.struct(*self.keys.names).alias("_key"), F.struct("_batch", ~F.col("_removed"))
+        untouched = rows.select("*", key).join(changes.select(key), "_key", "anti").drop("_key")
+        latest = changes.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("_row"))
+        return untouched.unionByName(latest.select("_row.*").where(~F.col("_removed")))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, *_CHANGE])
+        if not folders:
+            return literal_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
 class KeyedTable:
-    """A table with one row per key, changed by atomic upserts. A null key matches itself.
+    """A table of moderate size with one row per key, changed by atomic upserts.
 
     An upsert writes only the changed rows and reading lays them over the older ones. Now and
-    then an upsert writes the whole table anew, which keeps reading cheap. Files are sorted by
-    ``file_order``, so that a filter on those columns skips most of them.
+    then an upsert writes the whole table anew, which keeps reading cheap.
     """
 
     def __init__(
@@ -90,23 +128,17 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        file_order: Sequence[str] = (),
         fold_after: int = FOLD_AFTER,
     ):
-        self.spark = spark
         self.schema = schema
-        self.keys = list(keys)
-        self.file_order = file_order
         self.fold_after = fold_after
         self.versions = Versions(spark, path)
+        self._changes = Changes(spark, schema, keys)
 
     def read(self) -> DataFrame:
         """The table as of its latest complete upsert."""
-        current = self.versions.current()
-        rows = self._scan(current[:1])
-        if len(current) > 1:
-            rows = self._overlay(rows, self._scan(current[1:]))
-        return rows.select(*self.schema.names)
+        folders = [version.path for version in self.versions.current()]
+        return self._changes.applied(folders[:1], folders[1:]).select(*self.schema.names)
 
     def last_batch(self) -> Batch | None:
         """The batch of the latest complete upsert."""
@@ -114,48 +146,24 @@ class KeyedTable:
         return current[-1].batch if current else None
 
     def upsert(self, changed: DataFrame, batch: Batch, removed: DataFrame | None = None) -> bool:
-        """Store the ``changed`` rows and delete the ``removed`` keys; no key may occur twice.
+        """Delete the ``removed`` keys and store the ``changed`` rows, whose keys must differ.
 
         Returns false, and does nothing, if the batch was applied before.
         """
-        changes = self._typed(changed).withColumn("_removed", F.lit(False))
-        if removed is not None:
-            removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = union_all([changes, removals])
-        changes = changes.withColumn("_batch", F.lit(batch.number).cast(BIGINT))
-
-        current = self.versions.current()
-        if not current:
+        folders = [version.path for version in self.versions.current()]
+        if not folders:
             return self.replace(changed, batch)
-        if len(current) > self.fold_after:
-            changes = changes.unionByName(self._scan(current[1:]))
-            return self.replace(self._overlay(self._scan(current[:1]), changes), batch)
+        changes = self._changes.of(batch, changed, removed)
+        if len(folders) > self.fold_after:
+            return self.replace(self._changes.applied(folders[:1], folders[1:], changes), batch)
         return self._publish(changes, batch, whole=False)
 
     def replace(self, rows: DataFrame, batch: Batch) -> bool:
         """Make ``rows`` the whole table, unless the batch was applied before."""
-        return self._publish(self._typed(rows), batch, whole=True)
+        return self._publish(conformed(rows, self.schema), batch, whole=True)
 
     def _publish(self, rows: DataFrame, batch: Batch, whole: bool) -> bool:
         if self.versions.has(batch):
             return False
-        if self.file_order:
-            rows = rows.sortWithinPartitions(*self.file_order)
         self.versions.publish(batch, lambda path: write_parquet(rows, path), whole)
         return True
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        schema = StructType([*self.schema, *_CHANGE])
-        if not versions:
-            return literal_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The latest row of each key. Only the changes are grouped, never the large base."""
-        key = F.struct(*self.keys).alias("_key")
-        untouched = base.select("*", key).join(changes.select(key), "_key", "anti").drop("_key")
-        latest = changes.groupBy(key).agg(F.max_by(F.struct("*"), "_batch").alias("_row"))
-        return untouched.unionByName(latest.select("_row.*").where(~F.col("_removed")))

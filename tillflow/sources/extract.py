@@ -4,7 +4,7 @@ The root folder of a deployment also serves as an extract, for the jobs that rea
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,14 +13,19 @@ from tillflow.paths import SharedPath
 from tillflow.schemas import CATALOG, FEEDS, OUTBOX, SALES, WAREHOUSE, Feed
 from tillflow.session import concurrently
 from tillflow.sinks.batches import Batch
-from tillflow.sinks.tables import Store
-from tillflow.sources.files import stream_files
+from tillflow.sinks.tables import EventTable, Store
 from tillflow.sources.topics import ArchivedTopic
 
-# What the jobs over an extract take for the present and for the last pause of the feeds,
-# unless they are given other times.
+# The calendar of the sample extracts, which a job assumes when Python calls it with nothing but a
+# folder. The command line never does: it takes the present from the clock and asks for the rest.
 TAKEN_AT = datetime(2025, 3, 1, 14, 30, tzinfo=UTC)
 PAUSED_AT = datetime(2025, 2, 22, tzinfo=UTC)
+HISTORY_START = datetime(2024, 11, 1, tzinfo=UTC)
+FIRST_ARCHIVED_AT = datetime(2025, 1, 8, tzinfo=UTC)
+TRAINING_END = datetime(2025, 2, 15, tzinfo=UTC)
+FIRST_TRAINING_DAY = date(2024, 11, 1)
+LAST_TRAINING_DAY = date(2025, 2, 14)
+REPAIRED_MONTH = 202501
 
 _STORED = {SALES: "stored_sales", WAREHOUSE: "stock_movements"}
 
@@ -50,16 +55,19 @@ class Extract:
 
     def stored(self, feed: Feed) -> DataFrame:
         """A feed's typed rows, one for each delivery."""
-        return self._read(self.stored_path(feed), feed.row_schema)
+        path = self.stored_path(feed)
+        if path == self._path(_STORED[feed]):
+            return self._read(path, feed.row_schema)
+        return EventTable(self.spark, path, feed).read()
 
     def stored_path(self, feed: Feed) -> str:
         """Where a feed's typed rows lie, in a deployment or in an extract."""
         deployed = SharedPath(self.spark, self.folder) / feed.table
         return deployed.path if deployed.exists() else self._path(_STORED[feed])
 
-    def stored_stream(self, feed: Feed) -> DataFrame:
-        """A feed's typed rows as their files appear."""
-        return stream_files(self.spark, self.stored_path(feed), feed.row_schema)
+    def stored_stream(self, feed: Feed, progress: str | None = None) -> DataFrame:
+        """A feed's typed rows as they arrive, for the stream whose ``progress`` is given."""
+        return EventTable(self.spark, self.stored_path(feed), feed).follow(progress)
 
     def topic(self, feed: Feed) -> ArchivedTopic:
         """A feed's raw backlog, as a topic that a load can follow."""

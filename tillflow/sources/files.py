@@ -1,13 +1,15 @@
 """Following files as a stream."""
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow.paths import SharedPath
 
+# Files that are dated as they land need not be remembered for ever.
+DATED_ON_ARRIVAL = {"maxFileAge": "1d"}
+
 _OPTIONS = {
     # Partition folders may appear only after the stream has started.
     "recursiveFileLookup": "true",
@@ -24,27 +26,20 @@ def stream_files(
     schema: StructType,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    undivided: bool = False,
 ) -> DataFrame:
-    """Stream the present and future files of a folder, or one single file."""
+    """Stream the present and future files of a folder or a pattern, or one single file.
+
+    If ``undivided``, a batch takes all waiting files, whatever limit the options set. That is
+    for readers whose result depends on an order which the dates of the files do not follow.
+    """
     location = SharedPath(spark, path)
     if location.is_file():
         # The file source takes a folder or a pattern, so a file is named by a pattern.
         path = f"{location.parent}/{{{location.name}}}"
     options = {**_OPTIONS, **(options or {})}
-    if "maxFilesPerTrigger" not in options:
+    if undivided:
+        options = {name: options[name] for name in options if "pertrigger" not in name.lower()}
+    elif "maxFilesPerTrigger" not in options:
         options = _BATCH_LIMIT | options
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
-
-
-def months_from(table: str, start: datetime) -> str:
-    """A pattern for the partitions of a monthly table from the month of ``start`` on.
-
-    A file stream lists all that its path covers at every trigger; this spares it the history.
-    """
-    month = f"{start:%Y%m}"
-    later = (
-        f"{month[:at]}[{int(digit) + 1}-9]{'?' * (len(month) - at - 1)}"
-        for at, digit in enumerate(month)
-        if digit != "9"
-    )
-    return f"{table}/event_month={{{','.join([month, *later])}}}"

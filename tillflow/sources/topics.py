@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.arrivals import other_names, unread_hours
 from tillflow.paths import SharedPath
 from tillflow.schemas import BIGINT, MESSAGE, TEXT, struct
 from tillflow.sinks.batches import Batch, BatchFolder
@@ -25,12 +26,18 @@ class Topic(ABC):
         """The messages that the topic holds now."""
 
     @abstractmethod
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All messages, from the earliest on, as they arrive."""
+    def stream(
+        self, spark: SparkSession, progress: str | None = None, in_order: bool = False
+    ) -> DataFrame:
+        """All messages, from the earliest on, as they arrive.
+
+        The reader's ``progress`` may spare a topic from listing what was read long ago. If asked
+        for ``in_order``, no waiting message comes in a later batch than one behind it in its shard.
+        """
 
     @abstractmethod
-    def send(self, messages: DataFrame, batch: Batch) -> None:
-        """Add messages, given as ``event_id`` and ``payload``, in UTF-8."""
+    def send(self, messages: DataFrame, batch: Batch) -> bool:
+        """Add messages, given as ``event_id`` and ``payload``, in UTF-8; false if sent before."""
 
 
 @dataclass
@@ -44,11 +51,14 @@ class KafkaTopic(Topic):
     def read(self, spark: SparkSession) -> DataFrame:
         return self.from_records(spark.read.format("kafka").load(**self.reader_options()))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, progress: str | None = None, in_order: bool = False
+    ) -> DataFrame:
         return self.from_records(spark.readStream.format("kafka").load(**self.reader_options()))
 
-    def send(self, messages: DataFrame, batch: Batch) -> None:
+    def send(self, messages: DataFrame, batch: Batch) -> bool:
         self.to_records(messages).write.format("kafka").save(**self.writer_options())
+        return True
 
     def reader_options(self) -> dict[str, str]:
         """The connector's options for reading. The topic's own ``options`` win."""
@@ -85,26 +95,31 @@ class KafkaTopic(Topic):
 
 @dataclass
 class JsonLinesTopic(Topic):
-    """A folder of text files with one message on each line. Lines have no position or shard."""
+    """A folder of text files with one message on each line. Lines have no position or shard.
+
+    Sent files are filed by the hour. Other writers may put files anywhere else in the folder.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
     _folder: BatchFolder | None = field(default=None, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.read.text(self._open(spark).root.path))
+        return self._messages(spark.read.text(self._open(spark).root.path, recursiveFileLookup=True))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        path = self._open(spark).root.path
+    def stream(
+        self, spark: SparkSession, progress: str | None = None, in_order: bool = False
+    ) -> DataFrame:
+        path = f"{self._open(spark).root}/{{{unread_hours(spark, progress)},{other_names()}}}"
         return self._messages(stream_files(spark, path, struct(value=TEXT), "text", self.options))
 
-    def send(self, messages: DataFrame, batch: Batch) -> None:
-        self._open(messages.sparkSession).add(batch, messages.select("payload").write.text)
+    def send(self, messages: DataFrame, batch: Batch) -> bool:
+        return self._open(messages.sparkSession).add(batch, messages.select("payload").write.text)
 
     def _open(self, spark: SparkSession) -> BatchFolder:
         """Like a broker's topic, the folder comes into being on first use."""
         if self._folder is None:
-            self._folder = BatchFolder(SharedPath(spark, self.path))
+            self._folder = BatchFolder(SharedPath(spark, self.path), by_hour=True)
             self._folder.root.make_folder()
         return self._folder
 
@@ -128,10 +143,12 @@ class ArchivedTopic(Topic):
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, MESSAGE, options=self.options)
+    def stream(
+        self, spark: SparkSession, progress: str | None = None, in_order: bool = False
+    ) -> DataFrame:
+        return stream_files(spark, self.path, MESSAGE, options=self.options, undivided=in_order)
 
-    def send(self, messages: DataFrame, batch: Batch) -> None:
+    def send(self, messages: DataFrame, batch: Batch) -> bool:
         raise ValueError(f"{self.path} is an archive; only a broker gives out positions")
 
 

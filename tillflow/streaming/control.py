@@ -3,11 +3,15 @@
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.arrivals import note_caught_up
+from tillflow.paths import SharedPath
 from tillflow.sinks.batches import Batch
+from tillflow.workspace import scratch
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -18,7 +22,8 @@ class StreamJob(ABC):
     """A stream with saved progress whose micro-batches go to ``handle``.
 
     A job is created paused and does not touch its source until it is resumed or drained. No job
-    has a watermark: a row counts however late it arrives.
+    has a watermark: a row counts however late it arrives. A job that hands its rows to another
+    stream names that one as its ``successor``, which then starts, pauses and drains after it.
     """
 
     output_mode = "append"
@@ -27,6 +32,9 @@ class StreamJob(ABC):
         self.progress = progress
         self.interval: str | None = None
         self.query: StreamingQuery | None = None
+        self.successor: StreamJob | None = None
+        self._is_paused = True
+        self._started: tuple[SharedPath, datetime] | None = None
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -34,7 +42,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        """Store one micro-batch. After a stop, the last batch may be offered a second time."""
+        """Store one micro-batch. After a stop, the last batch may be offered a second time.
+
+        Whatever it writes to new folders of the shared workspace is removed afterwards.
+        """
 
     @property
     def is_running(self) -> bool:
@@ -49,16 +60,19 @@ class StreamJob(ABC):
         """Go on from the saved progress. Without an interval, stop once the backlog is done."""
         if self.is_running:
             raise RuntimeError(f"the stream at {self.progress} is running already")
-        self.interval = interval
+        self.interval, self._is_paused = interval, False
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        rows = self.source()
+        self._started = SharedPath(rows.sparkSession, self.progress), datetime.now(UTC)
         self.query = (
-            self.source()
-            .writeStream.outputMode(self.output_mode)
+            rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", self.progress)
             .trigger(**trigger)
             .start()
         )
+        if self.successor and interval:
+            self.successor.resume(interval)
         return self.query
 
     def pause(self) -> None:
@@ -66,15 +80,26 @@ class StreamJob(ABC):
 
         A live job first finishes the small batch at hand. A backlog's batch is given up.
         """
+        self._is_paused = True
         if self.is_running and self.is_live:
             self._await_batch()
         if self.is_running:
             self.query.stop()
+        if self.successor:
+            self.successor.pause()
 
     def drain(self) -> None:
         """Handle everything that is waiting, then stop."""
         drain_all([self])
 
+    def await_backlog(self) -> None:
+        """Wait for a job that was resumed without an interval, and for its successor after it."""
+        self.query.awaitTermination()
+        if not self._is_paused:
+            note_caught_up(*self._started)
+            if self.successor:
+                self.successor.drain()
+
     def _await_batch(self) -> None:
         def last_report() -> str | None:
             progress = self.query.lastProgress
@@ -89,7 +114,13 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The query's id is saved with its progress, so it is the same after every restart.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.handle(rows, Batch(query_id, number))
+        with scratch():
+            self.handle(rows, Batch(query_id, number))
+
+
+def advance_state(rows: DataFrame) -> None:
+    """Compute a batch that is stored already, since a state store moves on only if it is."""
+    rows.write.format("noop").mode("append").save()
 
 
 def drain_all(jobs: Iterable[StreamJob]) -> None:
@@ -100,7 +131,7 @@ def drain_all(jobs: Iterable[StreamJob]) -> None:
             job.resume(interval=None)
             started.append(job)
         for job in started:
-            job.query.awaitTermination()
+            job.await_backlog()
     finally:
         for job in started:
             job.pause()

@@ -1,21 +1,23 @@
 """Joining the two feeds: what a product sells in the day after each of its supplies."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import DAY, day_of, month_of, shifted
+from tillflow.functions.clock import DAY, day_of
 from tillflow.functions.measures import is_supply, total_quantity
 from tillflow.functions.money import from_cents, in_cents
-from tillflow.operators.frames import having, since, time_range, union_labelled, until
+from tillflow.operators.frames import days_near, having, union_labelled
 from tillflow.operators.scans import sums_after
-from tillflow.schemas import BIGINT, INT, MONEY_SUM, TEXT, TIMESTAMP, struct
+from tillflow.schemas import BIGINT, DATE, MONEY_SUM, TEXT, TIMESTAMP, struct
 from tillflow.session import cached
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.tables import AppendTable
 from tillflow.streaming.live_table import LiveTable
 
 _COUNTS = {"sale_rows": BIGINT, "total_quantity": BIGINT}
-_SECONDS = struct(product_id=BIGINT, event_time=TIMESTAMP, **_COUNTS, cents=BIGINT, event_month=INT)
+_SECONDS = struct(product_id=BIGINT, event_time=TIMESTAMP, **_COUNTS, cents=BIGINT, day=DATE)
 _SUPPLY = ["event_id", "product_id", "event_time"]
 _KEYS = ["event_id", "product_id", "supply_time"]
 
@@ -29,7 +31,8 @@ class SalesAfterSupply(LiveTable):
 
     A join of the two streams would pair every supply of a best seller with every one of its
     sales. Instead the sales are kept as totals by product and second, and each batch works out
-    again the supplies that are new or that its sales can have reached.
+    again the supplies that are new or that its sales can have reached. Both are stored by day,
+    and a batch opens only the days next to its own rows.
     """
 
     def __init__(self, sales: DataFrame, movements: DataFrame, path: str):
@@ -38,8 +41,8 @@ class SalesAfterSupply(LiveTable):
             "supply": movements.where(is_supply()).select(*_SUPPLY),
         }
         rows = having(union_labelled("side", sides), "product_id")
-        super().__init__(rows, path, FOLLOW_UP, _KEYS, file_order=["supply_time"])
-        self.seconds = AppendTable(rows.sparkSession, f"{path}/seconds", _SECONDS, "event_month")
+        super().__init__(rows, path, FOLLOW_UP, _KEYS, day_of("supply_time"))
+        self.seconds = AppendTable(rows.sparkSession, f"{path}/seconds", _SECONDS, "day")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as arrivals:
@@ -48,19 +51,19 @@ class SalesAfterSupply(LiveTable):
                 F.count("*").alias("sale_rows"),
                 total_quantity(),
                 F.sum(in_cents("total")).alias("cents"),
-                month_of("event_time").alias("event_month"),
+                day_of("event_time").alias("day"),
             )
-            self.seconds.append(by_second, batch, gather=self.is_live)
+            self.seconds.append(by_second, batch, gather=True)
 
-            # No supply after the last arrival can change, and each needs a whole day of sales.
-            start, end = time_range(arrivals, DAY)
-            known = self.table.read().select(*_KEYS).toDF(*_SUPPLY)
-            known = until(since(known, start), shifted(end, -DAY))
-            seconds = until(since(self.seconds.read(), start), end)
+            # No supply after an arrival can change, and each needs a whole day of sales.
+            known = self.table.read(days_near(sales, DAY, timedelta())).select(*_KEYS).toDF(*_SUPPLY)
+            nearby = {self.seconds.partition(day).name for day in days_near(arrivals, DAY, DAY)}
+            stored = self.seconds.root.children()
+            seconds = self.seconds.read_files([day for day in stored if day.name in nearby])
 
             new = arrivals.where(F.col("side") == "supply").select(*_SUPPLY)
             supplies = new.unionByName(_on_days_around(known, sales, (-1, 0))).distinct()
-            amounts = _on_days_around(seconds.drop("event_month"), supplies, (0, 1))
+            amounts = _on_days_around(seconds, supplies, (0, 1))
             totals = sums_after(supplies, amounts, "product_id", DAY).withColumns(
                 {"supply_time": F.col("event_time"), "revenue": from_cents(F.col("cents"))}
             )

@@ -4,17 +4,19 @@ The table and the progress are kept in ``output``, so a later run with the same
 new files. Without it, a job starts afresh in the shared workspace.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.rules import LoadRules, accepted, classify
-from tillflow.schemas import SALES, WAREHOUSE
+from tillflow.schemas import SALES, WAREHOUSE, Feed
 from tillflow.sinks.tables import Store
 from tillflow.sources.extract import Extract
 from tillflow.streaming.alerts import PriceAlerts
 from tillflow.streaming.follow_up import SalesAfterSupply
 from tillflow.streaming.leaders import FrequentProducts, RecentSalesPerStore
-from tillflow.streaming.live_table import LiveTable
+from tillflow.streaming.live_table import LiveTable, progress_of
 from tillflow.streaming.totals import live_hourly_sales, live_stock_balances, live_weekly_flows
 from tillflow.streaming.visits import CustomerVisits
 from tillflow.workspace import new_folder
@@ -38,16 +40,16 @@ def stream_dedup_movements(
 
 def stream_stock_balance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the stock of each product in each warehouse up to date as movements arrive."""
-    movements = Extract(spark, folder).stored_stream(WAREHOUSE)
-    return _drained(live_stock_balances(movements, output or new_folder(spark, "stock-balances")))
+    path = output or new_folder(spark, "stock-balances")
+    return _following(live_stock_balances, Extract(spark, folder), path, WAREHOUSE)
 
 
 def stream_stock_sliding_7d(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Keep each warehouse's units in and out over seven-day windows that advance daily."""
-    movements = Extract(spark, folder).stored_stream(WAREHOUSE)
-    return _drained(live_weekly_flows(movements, output or new_folder(spark, "weekly-flows")))
+    path = output or new_folder(spark, "weekly-flows")
+    return _following(live_weekly_flows, Extract(spark, folder), path, WAREHOUSE)
 
 
 def stream_price_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -61,32 +63,38 @@ def stream_sales_after_supply(
 ) -> DataFrame:
     """Follow both feeds to see what a product sells in the day after each of its supplies."""
     extract, path = Extract(spark, folder), output or new_folder(spark, "sales-after-supply")
-    sales, movements = extract.stored_stream(SALES), extract.stored_stream(WAREHOUSE)
-    return _drained(SalesAfterSupply(sales, movements, path))
+    return _following(SalesAfterSupply, extract, path, SALES, WAREHOUSE)
 
 
 def stream_customer_visits(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Group arriving sale lines into each customer's store visits."""
-    sales = Extract(spark, folder).stored_stream(SALES)
-    return _drained(CustomerVisits(sales, output or new_folder(spark, "visits")))
+    path = output or new_folder(spark, "visits")
+    return _following(CustomerVisits, Extract(spark, folder), path, SALES)
 
 
 def stream_recent_sales_per_store(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Keep each store's ten latest sales up to date without rereading history."""
-    sales = Extract(spark, folder).stored_stream(SALES)
-    return _drained(RecentSalesPerStore(sales, output or new_folder(spark, "recent-sales")))
+    path = output or new_folder(spark, "recent-sales")
+    return _following(RecentSalesPerStore, Extract(spark, folder), path, SALES)
 
 
 def approx_frequent_products(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Track the most often sold products with a summary of fixed size."""
-    sales = Extract(spark, folder).stored_stream(SALES)
-    return _drained(FrequentProducts(sales, output or new_folder(spark, "frequent-products")))
+    path = output or new_folder(spark, "frequent-products")
+    return _following(FrequentProducts, Extract(spark, folder), path, SALES)
+
+
+def _following(
+    build: Callable[..., LiveTable], extract: Extract, path: str, *feeds: Feed
+) -> DataFrame:
+    streams = (extract.stored_stream(feed, progress_of(path)) for feed in feeds)
+    return _drained(build(*streams, path))
 
 
 def _drained(job: LiveTable | PriceAlerts) -> DataFrame:

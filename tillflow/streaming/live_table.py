@@ -2,15 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from tillflow.sinks.days import DailyTable
 from tillflow.sinks.versions import KeyedTable
 from tillflow.streaming.control import StreamJob
 
 
+def progress_of(path: str) -> str:
+    """Where the live table at ``path`` records how far it has read."""
+    return f"{path}/progress"
+
+
 class LiveTable(StreamJob):
-    """A keyed table under ``path/table``, fed from a stream whose progress lies beside it."""
+    """A keyed table under ``path/table``, fed from a stream whose progress lies beside it.
+
+    A table that grows with the events names the ``day`` of each row, and is partitioned by it.
+    """
 
     def __init__(
         self,
@@ -18,11 +27,12 @@ class LiveTable(StreamJob):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        file_order: Sequence[str] = (),
+        day: Column | None = None,
     ):
-        super().__init__(f"{path}/progress")
+        super().__init__(progress_of(path))
         self.rows = rows
-        self.table = KeyedTable(rows.sparkSession, f"{path}/table", schema, keys, file_order)
+        layout = rows.sparkSession, f"{path}/table", schema, keys
+        self.table = KeyedTable(*layout) if day is None else DailyTable(*layout, day)
 
     def source(self) -> DataFrame:
         return self.rows

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import HOUR, floor_to
+from tillflow.functions.clock import HOUR, floor_to, month_of
 from tillflow.functions.measures import incoming, outgoing, revenue, row_count, total_quantity
 from tillflow.operators.frames import having
 from tillflow.sinks.batches import Batch
 from tillflow.stock.levels import POSITION
+from tillflow.streaming.control import advance_state
 from tillflow.streaming.live_table import LiveTable
 
 
@@ -23,8 +24,7 @@ class LiveTotals(LiveTable):
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         if not self.table.upsert(rows, batch):
-            # The state store advances only when a batch is computed, even one that is stored.
-            rows.write.format("noop").mode("append").save()
+            advance_state(rows)
 
 
 def live_hourly_sales(sales: DataFrame, path: str) -> LiveTotals:
@@ -33,6 +33,12 @@ def live_hourly_sales(sales: DataFrame, path: str) -> LiveTotals:
     return LiveTotals(hours.agg(row_count(), total_quantity(), revenue()), path, ["hour"])
 
 
+def live_monthly_rows(events: DataFrame, path: str) -> LiveTotals:
+    """How many rows have arrived for each month."""
+    months = events.groupBy(month_of("event_time").alias("event_month"))
+    return LiveTotals(months.agg(row_count()), path, ["event_month"])
+
+
 def live_stock_balances(movements: DataFrame, path: str) -> LiveTotals:
     """The stock of each product in each warehouse, and the time of its last movement."""
     balances = (

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import floor_to, shifted
+from tillflow.functions.clock import DAY, day_of, floor_to, shifted
 from tillflow.functions.measures import has_customer, revenue, row_count
-from tillflow.operators.frames import having, time_range, union_labelled
+from tillflow.operators.frames import days_near, having, union_labelled
 from tillflow.schemas import BIGINT, MONEY_SUM, TEXT, TIMESTAMP, struct
 from tillflow.session import cached
 from tillflow.sinks.batches import Batch
@@ -25,6 +25,8 @@ VISITS = struct(
 )
 
 _VISITOR = ["customer_id", "store_id"]
+# A visit is filed under the day on which it starts. The few that last over a day are filed here.
+_LONG = "long"
 
 
 class CustomerVisits(LiveTable):
@@ -38,7 +40,9 @@ class CustomerVisits(LiveTable):
     def __init__(self, sales: DataFrame, path: str, gap: timedelta = VISIT_GAP):
         known = having(sales, "store_id").where(has_customer())
         rows = known.select(*_VISITOR, "event_time", "total")
-        super().__init__(rows, path, VISITS, [*_VISITOR, "started_at"], file_order=["ended_at"])
+        is_long = F.col("ended_at") > shifted("started_at", DAY)
+        day = F.when(is_long, _LONG).otherwise(day_of("started_at").cast(TEXT))
+        super().__init__(rows, path, VISITS, [*_VISITOR, "started_at"], day)
         self.gap = gap
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
@@ -55,24 +59,14 @@ class CustomerVisits(LiveTable):
                 F.sum("row_count").alias("row_count"),
                 F.sum("revenue").alias("revenue"),
             )
-            absorbed = (F.col("origin") == "stored") & (F.col("started_at") != F.col("visit_start"))
-            self.table.upsert(visits, batch, removed=placed.where(absorbed))
+            self.table.upsert(visits, batch, removed=placed.where(F.col("origin") == "stored"))
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored visits that the new rows could touch."""
-        stored = self.table.read()
-        if self.table.last_batch() is None:
-            return stored
-        reach = rows.groupBy(*_VISITOR).agg(
-            shifted(F.min("event_time"), -self.gap).alias("earliest"),
-            shifted(F.max("event_time"), self.gap).alias("latest"),
-        )
-        return (
-            stored.where(_overlaps(*time_range(rows, self.gap)))
-            .join(reach, _VISITOR)
-            .where(_overlaps(F.col("earliest"), F.col("latest")))
-            .select(*VISITS.names)
-        )
+        """The stored visits that the new rows could touch. Only days next to them are opened."""
+        if not self.table.folders():
+            return self.table.read()
+        stored = self.table.read([_LONG, *days_near(rows, DAY + self.gap, self.gap)])
+        return stored.join(rows.select(*_VISITOR).distinct(), _VISITOR, "semi")
 
     def _with_visit_start(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*_VISITOR).orderBy("started_at", "origin")
@@ -80,7 +74,3 @@ class CustomerVisits(LiveTable):
         opens = reached.isNull() | (F.col("started_at") > shifted(reached, self.gap))
         marked = spans.withColumn("visit_start", F.when(opens, F.col("started_at")))
         return marked.withColumn("visit_start", F.max("visit_start").over(in_order))
-
-
-def _overlaps(earliest: Column, latest: Column) -> Column:
-    return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)

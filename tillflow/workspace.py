@@ -1,12 +1,19 @@
 """The shared folder in which jobs keep what must outlive an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.paths import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[SharedPath]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may fall back to one of its own."""
@@ -22,7 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    _scratch_folders.get([]).append(SharedPath(spark, path))
+    return path
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove the new folders that a block takes once it ends, as nothing outlives it."""
+    folders: list[SharedPath] = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -33,12 +33,12 @@ CLASHING = (
 
 def prose(language, words, seed):
     chance = random.Random(seed)
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES[language], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def documents(spark, texts, lang="en", source="web"):
-    """A documents table of texts, or of (id, text), (id, text, lang) or (id, text, lang, source)."""
+    """A table of texts, or of (id, text), (id, text, lang) or (id, text, lang, source)."""
     rows = [row if isinstance(row, tuple) else (at, row) for at, row in enumerate(texts)]
     rows = [(*row, *(lang, source)[len(row) - 2 :], row[1] and len(row[1]) or 0) for row in rows]
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), DOCUMENTS)

@@ -37,7 +37,7 @@ def assert_as_the_library(spark, vocabulary, texts):
 @pytest.mark.usefixtures("any_size")
 def test_odd_texts_get_the_library_s_ids_and_come_back(spark, vocabulary):
     chance = random.Random(1)
-    noise = ["".join(chance.choices("ab e'stl\n\t9.é€🙂ж ", k=80)) for _ in range(150)]
+    noise = ["".join(chance.choices("ab e'stl\n\t9.é€🙂ж\u00a0", k=80)) for _ in range(150)]
     long_words = [prose("en", 9_000, 1).replace(" ", "")[:size] for size in (253, 254, 255, 30_000)]
     assert_as_the_library(spark, vocabulary, [*ODD_TEXTS, *noise, *long_words, "<|endoftext|>"])
 

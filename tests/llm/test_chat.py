@@ -39,7 +39,8 @@ def test_events_are_folded_in_the_order_of_their_sequence(spark):
 
 
 def test_nulls_and_ties_have_a_fixed_meaning(spark):
-    events = [(None, None, None, seq, "delta", None, text) for seq, text in zip([1, 1, None], "cba")]
+    deltas = [(1, "c"), (1, "b"), (None, "a")]
+    events = [(None, None, None, seq, "delta", None, text) for seq, text in deltas]
     [segment] = ChatTemplate().render(final_messages(log(spark, events))).collect()
     assert tuple(segment) == (None, None, "<turn><says>abc</turn>\n", [])
 

@@ -28,7 +28,7 @@ def test_filters_of_any_size_merge_without_loss(parts):
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("fingerprint_bits", [3, 48])
 def test_groups_are_exact_however_often_fingerprints_collide(spark, fingerprint_bits):
-    spaced = ["a b", "a \t\n b", "a\x0bb", " a b", "a b ", "A b", "a b", " ", "\n\n"]
+    spaced = ["a b", "a \t\n b", "a\x0bb", " a b", "a b ", "A b", "a\u00a0b", " ", "\n\n"]
     texts = ODD_TEXTS * 2 + spaced + ["hot"] * 100 + [prose("en", 5, seed) for seed in range(60)]
     rows = [*enumerate(texts), (3, "one"), (3, "other"), (None, "hot"), (None, "nameless")]
     groups = defaultdict(list)

@@ -107,9 +107,11 @@ def test_the_filter_keeps_clean_rows_whole_and_drops_the_unreadable(spark, model
     assert kept.schema == rows.schema and not kept.exceptAll(rows).count()
 
 
-def test_without_labels_nothing_is_determined(spark):
-    rows = documents(spark, ["some words"], lang=None)
-    assert rows.select(train_languages(rows).identify("text")["lang_pred"]).head()[0] == "und"
+def test_without_labels_nothing_is_determined_and_every_worded_text_stays(spark):
+    rows = documents(spark, ["some words", "123", None], lang=None)
+    untrained = train_languages(rows)
+    assert rows.select(untrained.identify("text")["lang_pred"]).head()[0] == "und"
+    assert ids_of(in_known_language(rows, untrained)) == [0]
 
 
 def test_a_bounded_sample_and_model_still_hold_every_language(spark):

@@ -67,7 +67,7 @@ def test_every_item_lies_in_one_window_that_holds_it(sizes):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("aZ's.,<|> \ń̸Σİ9"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("aZ's.,<|> \n\u0301\u0338Σİ9"), min_size=1, max_size=5))
 def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizer, word_encoder, texts):
     texts = [*texts, "so<|endoftext|>On <|ENDOFTEXT|>."]
     ids, offsets = word_encoder.encode(pa.array(texts))

@@ -14,8 +14,9 @@ from tillflow.llm.secret_scan import SecretScanner, span_report
 
 KEY = "AKIA" + "Q1W2E3R4T5Y6U7I8"
 HEX = "0123456789abcdef" * 2
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (ASSIGNMENT, 6),
     "access": ("(AKIA[A-Z0-9]+)", 20),
     "hex": ("([0-9a-f]+)", 24),
 }

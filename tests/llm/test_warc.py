@@ -69,8 +69,10 @@ def test_payloads_are_stored_once_and_come_back_whole(spark, tmp_path):
 def test_archives_of_other_writers_are_deduplicated_across_files(spark, tmp_path):
     head, body, digest = "HTTP/1.0 200 OK\r\n\r\n", "same " * 30, "WARC-Payload-Digest: sha1:AB"
     (source := tmp_path / "source").mkdir()
-    first = foreign_record("response", "a", head + body, digest) + foreign_record("request", "r", "")
-    second = foreign_record("response", "b", head + body) + foreign_record("revisit", "c", head, digest)
+    first = foreign_record("response", "a", head + body, digest)
+    first += foreign_record("request", "r", "")
+    second = foreign_record("response", "b", head + body)
+    second += foreign_record("revisit", "c", head, digest)
     (source / "one.warc").write_bytes(first)
     (source / "two.warc.gz").write_bytes(gzip.compress(second))
 
@@ -83,7 +85,7 @@ def test_archives_of_other_writers_are_deduplicated_across_files(spark, tmp_path
     assert len({row.record_id for row in records if row.record_id.startswith("<urn:uuid:")}) == 3
 
 
-@pytest.mark.parametrize("damaged", [b"not an archive", foreign_record("response", "a", "xxx")[:-6]])
+@pytest.mark.parametrize("damaged", [b"no archive", foreign_record("response", "a", "xxx")[:-6]])
 def test_a_damaged_archive_is_refused(damaged):
     with pytest.raises(ValueError):
         list(records_of(damaged))

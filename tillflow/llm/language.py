@@ -16,6 +16,7 @@ from tillflow.llm.ppm import MAX_ORDER, ContextTree, gram_windows
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
+_LETTER = r"\p{L}"
 _GUESS = "lang_pred string, score double, bits_per_byte double"
 
 
@@ -54,7 +55,7 @@ class LanguageModel:
         languages = np.full(len(texts), UNDETERMINED, object)
         scores, rates = np.zeros(len(texts)), np.full(len(texts), np.nan)
         if self.trees:
-            readable = np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
+            readable = np.asarray(pc.match_substring_regex(texts, _LETTER))
             bits = self.code_lengths(texts)[readable]
             best = bits.min(axis=1)
             languages[readable] = np.array(list(self.trees), object)[bits.argmin(axis=1)]
@@ -112,7 +113,10 @@ def in_known_language(
 
     Rejected are texts without a letter, texts that fit several languages about equally, and texts
     that not even the best model makes smaller, such as those in a script that it never saw.
+    A model without languages has nothing to go by, and rejects only texts without a letter.
     """
+    if not model.trees:
+        return documents.where(F.col("text").rlike(_LETTER))
 
     def accepts(guess: Column) -> Column:
         return (guess["score"] >= min_score) & (guess["bits_per_byte"] <= max_bits_per_byte)

@@ -139,7 +139,7 @@ class Packer:
         return full + self._without_overflow([[loose[item] for item in items] for items in dealt])
 
     def _without_overflow(self, windows: list[list[range]]) -> list[list[range]]:
-        """Cut what exceeds the capacity off the end of each window and pour it into the emptiest."""
+        """Cut the excess off the end of each window and pour it into the emptiest."""
         fitting = [_take(window, self.capacity) for window in windows]
         overflow = [piece for left_over in windows for piece in left_over]
         for window in sorted(fitting, key=_tokens_in):

@@ -228,7 +228,9 @@ def _matches(number: int, rule: Rule) -> Column:
 
     def with_gaps(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.split(text, rule.pattern))
-        return let(gaps, lambda gap: F.transform(found, lambda one, at: described(one, at, gap[at])))
+        return let(
+            gaps, lambda before: F.transform(found, lambda one, at: described(one, at, before[at]))
+        )
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), with_gaps)
 

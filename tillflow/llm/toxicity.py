@@ -137,7 +137,8 @@ def _occurrences(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     rows, features = [row], [words >> (64 - _HASH_BITS)]
     for distance in _PAIR_DISTANCES:
         same_text = row[:-distance] == row[distance:]
-        pairs = (((words[:-distance] + distance) * _GOLDEN_RATIO) ^ words[distance:]) * _GOLDEN_RATIO
+        first = (words[:-distance] + distance) * _GOLDEN_RATIO
+        pairs = (first ^ words[distance:]) * _GOLDEN_RATIO
         rows.append(row[distance:][same_text])
         features.append(_PAIRS_FROM + (pairs[same_text] >> (64 - _HASH_BITS)))
     return np.concatenate(rows), np.concatenate(features).view(np.int64)

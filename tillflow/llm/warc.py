@@ -74,7 +74,8 @@ def write_archives(
         .where(F.col("last_page") > F.col("original.page_id"))
         .drop("last_page")
     )
-    marked = skew_join(digested, materialize(originals, "originals"), ["digest"], ["page_id"], "left")
+    originals = materialize(originals, "originals")
+    marked = skew_join(digested, originals, ["digest"], ["page_id"], "left")
     pack = partial(_archives, edition=folder, archive_bytes=archive_bytes)
     _write_files(marked.mapInArrow(pack, "archive binary"), folder)
 

@@ -11,7 +11,7 @@ _COMPRESSION_LEVEL = 3
 
 
 def packed_record(fields: Mapping[str, object], block: bytes) -> bytes:
-    """One record as a gzip member of its own, so readers can seek to it. Null fields are omitted."""
+    """One record as a gzip member of its own, so readers can seek to it. Nulls are omitted."""
     named = {**fields, "Content-Length": len(block)}
     header = "\r\n".join(f"{name}: {value}" for name, value in named.items() if value is not None)
     record = b"".join([_VERSION, header.encode(), _BLANK_LINE, block, _BLANK_LINE])

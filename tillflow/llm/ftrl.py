@@ -17,7 +17,7 @@ class Ftrl:
     exactly zero while the pull is within ``l1``.
     """
 
-    alpha: float = 2.0
+    alpha: float = 4.0
     beta: float = 1.0
     l1: float = 2.0
     l2: float = 0.01

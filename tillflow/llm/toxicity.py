@@ -18,12 +18,15 @@ from tillflow.llm.arrays import even_runs, run_starts
 from tillflow.llm.ftrl import Ftrl, sigmoid
 from tillflow.session import cached
 
-# Words are hashed into the first half of the features and pairs into the second. The bias is last.
+# Words, stems and pairs are each hashed into a range of features of their own. The bias is last.
 _HASH_BITS = 21
-_PAIRS_FROM = 2**_HASH_BITS
-_BIAS = 2 * _PAIRS_FROM
+_WORD, _STEM, _PAIR = range(3)
+_BIAS = 3 << _HASH_BITS
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+# A word's first letters are a weaker feature, through which its inflected forms teach each other.
+_STEM_LETTERS = 4
+_STEM_VALUE = 0.5
 # A pair is two neighbouring words, or two with one or two skipped words between them.
 _PAIR_DISTANCES = (1, 2, 3)
 # A text has three times as many pairs as words, so together they weigh no more than its words.
@@ -125,22 +128,31 @@ def _learn_shard(
 
 
 def _word_hashes(text: Column) -> Column:
+    """For each word a number whose upper half is its hash and whose lower half is its stem's."""
+
+    def hashed(word: Column) -> Column:
+        stem = F.crc32(F.substring(word, 1, _STEM_LETTERS))
+        return F.shiftleft(F.hash(word).cast("long"), 32) + stem
+
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.hash(word))
+    return F.transform(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), hashed)
+
+
+def _occurrences(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the feature of each word, stem and pair, for texts that lie end to end."""
 
+    def in_range(kind: int, mixed: np.ndarray) -> np.ndarray:
+        return (kind << _HASH_BITS) + (mixed >> (64 - _HASH_BITS))
 
-def _occurrences(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the feature of every word and pair, for texts whose words lie end to end."""
     row = np.repeat(np.arange(len(lengths)), lengths)
-    words = words.view(np.uint32) * _GOLDEN_RATIO
-    rows, features = [row], [words >> (64 - _HASH_BITS)]
+    words, stems = (half * _GOLDEN_RATIO for half in np.divmod(hashes.view(np.uint64), 2**32))
+    rows, features = [row, row], [in_range(_WORD, words), in_range(_STEM, stems)]
     for distance in _PAIR_DISTANCES:
         same_text = row[:-distance] == row[distance:]
         first = (words[:-distance] + distance) * _GOLDEN_RATIO
         pairs = (first ^ words[distance:]) * _GOLDEN_RATIO
         rows.append(row[distance:][same_text])
-        features.append(_PAIRS_FROM + (pairs[same_text] >> (64 - _HASH_BITS)))
+        features.append(in_range(_PAIR, pairs[same_text]))
     return np.concatenate(rows), np.concatenate(features).view(np.int64)
 
 
@@ -151,4 +163,5 @@ def _present(
     occurrences = np.sort(rows * _BIAS + features)
     rows, features = np.divmod(occurrences[run_starts(occurrences)], _BIAS)
     scale = (_UNSCALED_WORDS / np.maximum(lengths, _UNSCALED_WORDS)) ** 0.25
-    return rows, features, np.where(features < _PAIRS_FROM, 1.0, _PAIR_VALUE) * scale[rows]
+    values = np.array([1.0, _STEM_VALUE, _PAIR_VALUE])[features >> _HASH_BITS]
+    return rows, features, values * scale[rows]

@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the stage before it kept. All but the last return them with
 their own columns, further ones included. An empty table stays empty through all stages.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS SEQUENCES
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tillflow.llm.language import in_known_language, train_languages
 from tillflow.llm.packing import Packer
 from tillflow.llm.secret_scan import SecretScanner
 from tillflow.llm.simhash import without_near_duplicates
+from tillflow.session import build_session
 from tillflow.workspace import materialize
 
 
@@ -21,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents and drop the texts that fit none clearly.
 
     Null and empty texts go. A document without ``lang`` is judged by its text like any other;
-    if no document has one, no language is known and all go.
+    if no document has one, only the texts without a letter go.
     """
     return in_known_language(docs, train_languages(docs))
 
@@ -65,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("sequences", help="a new folder for the result, as Parquet")
+    arguments = parser.parse_args()
+    Packer().sequences(run(build_session(), arguments.corpus)).write.parquet(arguments.sequences)
+
+
+if __name__ == "__main__":
+    main()

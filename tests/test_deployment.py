@@ -2,11 +2,12 @@
 
 import json
 import time
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from tests.faults import crash_in
 from tests.rows import add_file, message, movement_event, sale_event, tuples, values
 from tillflow import cli
 from tillflow.functions.money import cut_money
@@ -124,6 +125,14 @@ def test_running_streams_carry_a_new_event_to_the_dashboard(spark, namespace, tm
     assert not any(stream.query.exception() for stream in deployment.streams)
 
 
+def test_a_run_renews_its_streams_and_leaves_none_behind_when_it_fails(spark, namespace, tmp_path):
+    deployment = Deployment(spark, Settings(str(tmp_path), namespace=namespace))
+    with crash_in(Deployment, "renew", after=1):
+        deployment.run(renew_every=timedelta(seconds=1))
+    assert not any(stream.is_running for stream in deployment.streams)
+    assert all(list(Path(stream.progress).glob("caught-up/2*")) for stream in deployment.streams)
+
+
 def test_one_run_brings_every_live_table_up_to_date(spark, namespace, tmp_path):
     add_file(tmp_path / "outbox", OUTBOX, [sale_event(), movement_event()])
     places = f"{tmp_path}/root", f"{tmp_path}/outbox", namespace

@@ -171,10 +171,13 @@ def test_upkeep_never_makes_a_follower_count_a_row_again(spark, tmp_path):
     assert table.read().count() == 3
 
 
-def test_live_compaction_changes_no_count_and_leaves_one_file_a_month(spark, odd_extract):
-    stages = compact_live_tables(spark, odd_extract)
-    assert_as_stated(stages.drop("file_count"), MONTHS_AFTER_EACH_STAGE, odd_extract)
-    assert set(values(stages.where("stage IN (2, 4)"), "file_count")) == {1}
+def test_live_compaction_changes_no_count_and_leaves_one_file_a_month(
+    spark, odd_extract, empty_extract
+):
+    for folder in (odd_extract, empty_extract):
+        stages = compact_live_tables(spark, folder)
+        assert_as_stated(stages.drop("file_count"), MONTHS_AFTER_EACH_STAGE, folder)
+        assert set(values(stages.where("stage IN (2, 4)"), "file_count")) <= {1}
 
 
 @pytest.mark.parametrize("crash", [("move_to", 0), ("move_to", 2), ("touch", 0)])

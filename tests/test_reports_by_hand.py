@@ -25,7 +25,8 @@ def run(spark, tmp_path):
     """Runs a job on an extract of the given tables; all other tables are empty."""
 
     def run_job(job, *parameters, **tables):
-        return job(spark, write_extract(tmp_path, **dict.fromkeys(TABLES, []) | tables), *parameters)
+        folder = write_extract(tmp_path, **dict.fromkeys(TABLES, []) | tables)
+        return job(spark, folder, *parameters)
 
     return run_job
 
@@ -223,7 +224,8 @@ def test_spellings_of_a_supplier_are_merged(run):
 
 def test_a_sale_takes_a_supply_of_its_very_second_and_the_greater_id(run):
     supplies = [movement(event_id=name, source="s") for name in "ab"] + [movement(product_id=None)]
-    sold = [sale(event_id="x"), sale(NOW - SECOND, event_id="y"), sale(event_id="z", product_id=None)]
+    sold = [sale(event_id="x"), sale(NOW - SECOND, event_id="y")]
+    sold.append(sale(event_id="z", product_id=None))
     assert_rows(
         run(stock.sale_last_supply, stored_sales=sold * 2, stock_movements=supplies),
         "x 1 03-01T14:30:00 b 03-01T14:30:00 Тверь s",
@@ -354,7 +356,8 @@ def test_a_past_dashboard_lacks_what_was_loaded_a_second_later(run):
 
 
 def test_months_end_at_midnight_utc(run):
-    rows = [sale(feb(1, "00:00")), sale(feb(28, "23:59:59"), quantity=None), sale(utc("2025-03-01"))]
+    rows = [sale(feb(1, "00:00")), sale(feb(28, "23:59:59"), quantity=None)]
+    rows.append(sale(utc("2025-03-01")))
     assert_rows(
         run(maintenance.rows_per_month, stored_sales=rows),
         "sales 202502 2 1 02-01T00:00:00 02-28T23:59:59",

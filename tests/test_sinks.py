@@ -122,7 +122,7 @@ def test_a_new_catalog_finds_the_months_that_are_stored_already(spark, tmp_path)
         earlier = store.tables[SALES].read()
         store.tables[SALES].append(frame(spark, SALES.row_schema, [sale(utc("2024-05-05"))]))
         assert values(namespace.read("sales"), "event_month") == [202405, 202503]
-        assert values(store.tables[SALES].added_since(earlier), "event_month") == [202405]
+        assert values(earlier, "event_month") == [202503]
     assert store.tables[SALES].read().count() == 2
 
 

@@ -77,7 +77,7 @@ class DashboardRefresh(StreamJob):
     ):
         super().__init__(f"{path}/progress")
         self.spark = spark
-        self.tables = tables
+        self.tables = {feed: EventTable(spark, path, feed) for feed, path in tables.items()}
         self.as_of = as_of
         self.fold_after = fold_after
         self.snapshots = Versions(spark, f"{path}/snapshots")
@@ -113,10 +113,13 @@ class DashboardRefresh(StreamJob):
 
         The ten latest are looked up in the table only before the first snapshot.
         """
+        table = self.tables[SALES]
         if snapshots := self.snapshots.current():
             latest = self._stored("latest_sales", [snapshots[-1].path])
+        elif table.months():
+            latest = panels.newest_since(table.read, as_of)
         else:
-            stored = self.spark.read.schema(SALES.row_schema).parquet(self.tables[SALES])
+            stored = self.spark.read.schema(SALES.row_schema).parquet(table.root.path)
             latest = panels.latest_sales(stored, as_of)
         count, oldest = latest.agg(F.count("*"), F.unix_micros(F.min("event_time"))).head()
         if count < panels.RECENT_SALES:
@@ -124,8 +127,7 @@ class DashboardRefresh(StreamJob):
         return min(EPOCH + timedelta(microseconds=oldest), as_of - panels.SALES_WINDOW)
 
     def _follow(self, feed: Feed, start: datetime | None) -> DataFrame:
-        table = EventTable(self.spark, self.tables[feed], feed)
-        return table.follow(self.progress, start).select(_COLUMNS_READ[feed])
+        return self.tables[feed].follow(self.progress, start).select(_COLUMNS_READ[feed])
 
     def _refresh(self, arrivals: DataFrame, earlier: list[str], fold: bool, folder: str) -> None:
         last_as_of = self._stored_as_of(earlier[-1]) if earlier else None

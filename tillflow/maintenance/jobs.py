@@ -117,14 +117,14 @@ def dedup_sales(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def merge_sales_backlog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the sales topic into the stored sales, inserting only events that are not there."""
-    extract, store = Extract(spark, folder), Store(spark, output or new_folder(spark, "store"))
+    extract = Extract(spark, folder)
+    store = Store(spark, output or new_folder(spark, "store"), traced_by=["message_id"])
     extract.restore(store, [SALES])
-    table = store.tables[SALES]
-    stored = table.read()
     FeedLoader(SALES, extract.topic(SALES), store, LoadRules(unique_events=True)).drain()
 
-    merged = union_labelled("origin", {"stored": stored, "backlog": table.added_since(stored)})
-    return merged.select("event_id", "event_time", "product_id", "quantity", "total", "origin")
+    origin = F.when(F.col("message_id").isNull(), "stored").otherwise("backlog").alias("origin")
+    merged = store.tables[SALES].read()
+    return merged.select("event_id", "event_time", "product_id", "quantity", "total", origin)
 
 
 def rewrite_one_month(

@@ -96,11 +96,11 @@ def backfill_fields(table: EventTable, messages: DataFrame, added: AddedFields)
     The table has to store each row's ``message_id``, and its ``shard_id`` unless message ids are
     unique across shards. Only files in which a value changes are rewritten.
     """
-    if not added.paths:
-        return
     position = ["message_id", *({"shard_id"} & set(table.schema.names))]
     by_month = table.files_by_month()
     files = {(month, file.name): file for month in by_month for file in by_month[month]}
+    if not files or not added.paths:
+        return
     earlier = (
         table.read_files(list(files.values()))
         .where(F.zeroifnull("schema_version") < added.version)

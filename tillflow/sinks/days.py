@@ -55,7 +55,7 @@ class DailyTable:
         return json.loads(SharedPath(self._rows.spark, current[-1].path).read_text())
 
     def upsert(self, changed: DataFrame, batch: Batch, removed: DataFrame | None = None) -> bool:
-        """Delete the ``removed`` rows and store the ``changed`` ones, unless the batch was applied."""
+        """Delete the ``removed`` rows and store the ``changed`` ones, once for each batch."""
         if self.versions.has(batch):
             return False
         removed = None if removed is None else removed.withColumn("_day", self.day)
@@ -66,7 +66,8 @@ class DailyTable:
         folded = [folders.pop(day) for day in due]
         if due:
             is_due = F.col("_day").isin(due)
-            changes = changes.where(~is_due).unionByName(self._latest(folded, changes.where(is_due)))
+            whole_days = self._latest(folded, changes.where(is_due))
+            changes = changes.where(~is_due).unionByName(whole_days)
 
         written = self._rows / uuid4().hex
         by_day = changes.withColumn("day", F.col("_day")).hint("rebalance", "day")

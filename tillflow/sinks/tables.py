@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +54,6 @@ class AppendTable:
             return literal_rows(self.spark, self.schema)
         return self._reader().option("basePath", self.root.path).parquet(*map(str, parts))
 
-    def added_since(self, earlier: DataFrame) -> DataFrame:
-        """The rows that were appended after ``earlier`` was read from this table."""
-        added = set(self.read().inputFiles()) - set(earlier.inputFiles())
-        return self.read_files([SharedPath(self.spark, unquote(file)) for file in sorted(added)])
-
     def partition(self, value: int | str) -> SharedPath:
         """The folder of one partition."""
         return self.root / f"{self.partition_column}={value}"
@@ -136,7 +130,7 @@ class EventTable(AppendTable):
         if start is None:
             return self.rewrites.settled(super().read)
         first = int(f"{start:%Y%m}")
-        recent = [folder for month, folder in self._months().items() if month >= first]
+        recent = [folder for month, folder in self.months().items() if month >= first]
         return self.rewrites.settled(lambda: self.read_files(recent))
 
     def follow(self, progress: str | None = None, start: datetime | None = None) -> DataFrame:
@@ -148,18 +142,18 @@ class EventTable(AppendTable):
         path, options = self.root, None
         if self._arrivals.exists():
             path, options = self._arrivals / unread_hours(self.spark, progress), DATED_ON_ARRIVAL
-        if start and (options or self._months()):
+        if start and (options or self.months()):
             path /= f"event_month={numbers_from(f'{start:%Y%m}')}"
         rows = stream_files(self.spark, path.path, self.schema[:-1], options=options)
         return since(rows, start) if start else rows
 
     def keep_arrivals(self) -> None:
-        """Keep arrivals from now on; the rows stored so far are the first. No load may be running."""
+        """Keep arrivals from now on, beginning with the stored rows. No load may be running."""
         if self._arrivals.exists():
             return
         work = self.root / f"_first-arrivals-{uuid4().hex}"
         (work / "hours").make_folder()
-        if self._months():
+        if self.months():
             self._write(work / "rows", self.read())
             land_files(work / "rows", work / "hours")
         (work / "hours").move_to(self._arrivals)
@@ -170,7 +164,7 @@ class EventTable(AppendTable):
     ) -> dict[int, list[SharedPath]]:
         """The data files for upkeep to work on, once any interrupted rewrite is finished."""
         self.rewrites.finish_interrupted()
-        return {month: part.children() for month, part in self._months().items() if wanted(month)}
+        return {month: part.children() for month, part in self.months().items() if wanted(month)}
 
     def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> bool:
         """Add rows of any age, each to the month of its event."""
@@ -180,7 +174,8 @@ class EventTable(AppendTable):
         """By day, so that each file of a large month spans a short time."""
         return rows.withColumn("_day", day_of("event_time")).hint("rebalance", "_day").drop("_day")
 
-    def _months(self) -> dict[int, SharedPath]:
+    def months(self) -> dict[int, SharedPath]:
+        """The folder of each month."""
         named = ((part.name.partition("="), part) for part in self.root.children())
         return {int(month): part for (column, _, month), part in named if column == "event_month"}
 

@@ -103,7 +103,8 @@ class Changes:
         if not stored and more is None:
             return rows
         changes = self._scan(stored) if more is None else self._scan(stored).unionByName(more)
-        key, order = F.struct(*self.keys.names).alias("_key"), F.struct("_batch", ~F.col("_removed"))
+        key = F.struct(*self.keys.names).alias("_key")
+        order = F.struct("_batch", ~F.col("_removed"))
         untouched = rows.select("*", key).join(changes.select(key), "_key", "anti").drop("_key")
         latest = changes.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("_row"))
         return untouched.unionByName(latest.select("_row.*").where(~F.col("_removed")))

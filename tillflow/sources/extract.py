@@ -9,9 +9,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillflow.operators.frames import union_all
 from tillflow.paths import SharedPath
 from tillflow.schemas import CATALOG, FEEDS, OUTBOX, SALES, WAREHOUSE, Feed
-from tillflow.session import concurrently
+from tillflow.session import concurrently, literal_rows
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.tables import EventTable, Store
 from tillflow.sources.topics import ArchivedTopic
@@ -81,7 +82,10 @@ class Extract:
         """Fill a store with the stored rows, repeats and load times included, at most once."""
 
         def copy(feed: Feed) -> None:
-            store.tables[feed].append(self.stored(feed), Batch("restore"))
+            table = store.tables[feed]
+            # Columns that only the store's table has, such as a message's position, stay null.
+            rows = union_all([self.stored(feed), literal_rows(self.spark, table.schema)])
+            table.append(rows, Batch("restore"))
 
         concurrently(self.spark, copy, feeds)
 

@@ -105,7 +105,8 @@ class JsonLinesTopic(Topic):
     _folder: BatchFolder | None = field(default=None, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.read.text(self._open(spark).root.path, recursiveFileLookup=True))
+        path = self._open(spark).root.path
+        return self._messages(spark.read.text(path, recursiveFileLookup=True))
 
     def stream(
         self, spark: SparkSession, progress: str | None = None, in_order: bool = False

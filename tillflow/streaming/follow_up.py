@@ -10,14 +10,14 @@ from tillflow.functions.measures import is_supply, total_quantity
 from tillflow.functions.money import from_cents, in_cents
 from tillflow.operators.frames import days_near, having, union_labelled
 from tillflow.operators.scans import sums_after
-from tillflow.schemas import BIGINT, DATE, MONEY_SUM, TEXT, TIMESTAMP, struct
+from tillflow.schemas import BIGINT, MONEY_SUM, TEXT, TIMESTAMP, struct
 from tillflow.session import cached
 from tillflow.sinks.batches import Batch
-from tillflow.sinks.tables import AppendTable
+from tillflow.sinks.days import DailyTable
 from tillflow.streaming.live_table import LiveTable
 
 _COUNTS = {"sale_rows": BIGINT, "total_quantity": BIGINT}
-_SECONDS = struct(product_id=BIGINT, event_time=TIMESTAMP, **_COUNTS, cents=BIGINT, day=DATE)
+_SECONDS = struct(product_id=BIGINT, event_time=TIMESTAMP, **_COUNTS, cents=BIGINT, batch=BIGINT)
 _SUPPLY = ["event_id", "product_id", "event_time"]
 _KEYS = ["event_id", "product_id", "supply_time"]
 
@@ -42,7 +42,8 @@ class SalesAfterSupply(LiveTable):
         }
         rows = having(union_labelled("side", sides), "product_id")
         super().__init__(rows, path, FOLLOW_UP, _KEYS, day_of("supply_time"))
-        self.seconds = AppendTable(rows.sparkSession, f"{path}/seconds", _SECONDS, "day")
+        keys, day = ["product_id", "event_time", "batch"], day_of("event_time")
+        self.seconds = DailyTable(rows.sparkSession, f"{path}/seconds", _SECONDS, keys, day)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as arrivals:
@@ -51,15 +52,14 @@ class SalesAfterSupply(LiveTable):
                 F.count("*").alias("sale_rows"),
                 total_quantity(),
                 F.sum(in_cents("total")).alias("cents"),
-                day_of("event_time").alias("day"),
+                F.lit(batch.number).alias("batch"),
             )
-            self.seconds.append(by_second, batch, gather=True)
+            self.seconds.upsert(by_second, batch)
 
             # No supply after an arrival can change, and each needs a whole day of sales.
-            known = self.table.read(days_near(sales, DAY, timedelta())).select(*_KEYS).toDF(*_SUPPLY)
-            nearby = {self.seconds.partition(day).name for day in days_near(arrivals, DAY, DAY)}
-            stored = self.seconds.root.children()
-            seconds = self.seconds.read_files([day for day in stored if day.name in nearby])
+            known = self.table.read(days_near(sales, DAY, timedelta()))
+            known = known.select(*_KEYS).toDF(*_SUPPLY)
+            seconds = self.seconds.read(days_near(arrivals, DAY, DAY)).drop("batch")
 
             new = arrivals.where(F.col("side") == "supply").select(*_SUPPLY)
             supplies = new.unionByName(_on_days_around(known, sales, (-1, 0))).distinct()

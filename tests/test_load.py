@@ -150,6 +150,16 @@ def test_the_least_message_id_wins_however_the_backlog_is_cut(feed):
     assert feed.stored("quantity") == [1]
 
 
+def test_the_least_message_id_wins_when_a_broken_off_backlog_goes_live(feed):
+    feed.send_newest_file_first(*(message(sale_event(event_id="a", quantity=n)) for n in (1, 999)))
+    with crash_in(FeedLoader, "handle", after=1):
+        feed.loader(unique_events=True).drain()
+    loader = feed.loader(unique_events=True)
+    loader.resume()
+    loader.pause()
+    assert feed.stored("quantity") == [1]
+
+
 def test_copies_of_any_age_are_recognised_without_reading_the_table_again(spark, feed):
     table = feed.store.tables[SALES]
     table.append(frame(spark, SALES.row_schema, [sale(datetime(2001, 1, 9), event_id="old")] * 2))

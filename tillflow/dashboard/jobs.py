@@ -114,4 +114,5 @@ def _dashboard_over(extract: Extract, feeds: Sequence[Feed]) -> Iterator[Dashboa
     with temporary_namespace(extract.spark) as namespace:
         for feed in feeds:
             namespace.create_table(feed.table, feed.row_schema, extract.stored_path(feed))
-        yield Dashboard(namespace)
+        live = {feed: table for feed in feeds if (table := extract.deployed_table(feed))}
+        yield Dashboard(namespace, live)

@@ -42,7 +42,7 @@ class Dashboard:
     def __init__(self, namespace: Namespace, tables: Mapping[Feed, EventTable] | None = None):
         self.spark = namespace.spark
         self.namespace = namespace
-        self.tables = tables
+        self.tables = tables or {}
 
     def missing_tables(self) -> list[str]:
         """The required tables that the catalog does not list."""
@@ -108,7 +108,8 @@ class Dashboard:
         return self._read(feed, start)
 
     def _read(self, feed: Feed, start: datetime | None = None) -> DataFrame:
-        return self.tables[feed].read(start) if self.tables else self.namespace.read(feed.table)
+        table = self.tables.get(feed)
+        return table.read(start) if table else self.namespace.read(feed.table)
 
 
 def as_document(single_row: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from tillflow.maintenance.upkeep import backfill_fields
 from tillflow.operators.frames import having, union_all, union_labelled
 from tillflow.schemas import DOUBLE, FEEDS, SALES, WAREHOUSE, Feed
 from tillflow.session import concurrently
-from tillflow.sinks.tables import Store
+from tillflow.sinks.tables import Store, store_for_job
 from tillflow.sources.extract import PAUSED_AT, TAKEN_AT, Extract
 from tillflow.sources.topics import ArchivedTopic, JsonLinesTopic
 from tillflow.streaming.control import drain_all
@@ -111,7 +111,7 @@ def ingest_sales_zero_defaults(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Load the sales with zeros and empty text for missing fields; return them by message."""
-    store = Store(spark, output or new_folder(spark, "store"), traced_by=["message_id"])
+    store = store_for_job(spark, output, traced_by=["message_id"])
     topic = Extract(spark, folder).topic(SALES)
     FeedLoader(SALES, topic, store, LoadRules(zero_defaults=True)).drain()
     return store.tables[SALES].read().select("message_id", *SALES.fields)
@@ -183,7 +183,7 @@ def replay_quarantine(spark: SparkSession, folder: str, output: str | None = Non
 
 def backfill_paused_feeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Drain both topics into the existing tables and report the growth of each month."""
-    extract, store = Extract(spark, folder), Store(spark, output or new_folder(spark, "store"))
+    extract, store = Extract(spark, folder), store_for_job(spark, output)
     extract.restore(store)
     before = {feed: store.tables[feed].read() for feed in FEEDS}
     drain_all(FeedLoader(feed, extract.topic(feed), store) for feed in FEEDS)
@@ -224,7 +224,7 @@ def _load_topics(
     rules: LoadRules = DEFAULT_RULES,
 ) -> Store:
     """Drain the topics of an extract into a store."""
-    extract, store = Extract(spark, folder), Store(spark, output or new_folder(spark, "store"))
+    extract, store = Extract(spark, folder), store_for_job(spark, output)
     drain_all(FeedLoader(feed, extract.topic(feed), store, rules) for feed in feeds)
     return store
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds.rules import (
     ACCEPTED,
@@ -19,8 +20,8 @@ from tillflow.schemas import Feed
 from tillflow.session import cached, concurrently
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.tables import Store
-from tillflow.sources.topics import Topic
-from tillflow.streaming.control import StreamJob
+from tillflow.sources.topics import ArchivedTopic, Topic
+from tillflow.streaming.control import DEFAULT_INTERVAL, StreamJob
 
 
 class FeedLoader(StreamJob):
@@ -44,6 +45,12 @@ class FeedLoader(StreamJob):
         """Whether batches have to follow the topic's order. A drained backlog is judged whole."""
         return self.rules.unique_events and self.is_live
 
+    def resume(self, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        if interval and self.successor and isinstance(self.topic, ArchivedTopic):
+            # Half of an archive's backlog may be waiting, and must not be judged without the rest.
+            self.drain()
+        return super().resume(interval)
+
     def source(self) -> DataFrame:
         outcome = F.col("outcome")
         messages = self.topic.stream(self.store.spark, self.progress, self.needs_order)

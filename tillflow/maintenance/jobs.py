@@ -18,7 +18,7 @@ from tillflow.operators.frames import union_all, union_labelled
 from tillflow.schemas import BIGINT, FEEDS, INT, SALES, WAREHOUSE, Feed, struct
 from tillflow.session import concurrently, literal_rows
 from tillflow.sinks.parquet import write_parquet
-from tillflow.sinks.tables import EventTable, Store
+from tillflow.sinks.tables import EventTable, Store, store_for_job
 from tillflow.sources.extract import FIRST_ARCHIVED_AT, PAUSED_AT, REPAIRED_MONTH, TAKEN_AT, Extract
 from tillflow.streaming.live_table import progress_of
 from tillflow.streaming.totals import live_monthly_rows
@@ -118,7 +118,7 @@ def dedup_sales(spark: SparkSession, folder: str, output: str | None = None) ->
 def merge_sales_backlog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the sales topic into the stored sales, inserting only events that are not there."""
     extract = Extract(spark, folder)
-    store = Store(spark, output or new_folder(spark, "store"), traced_by=["message_id"])
+    store = store_for_job(spark, output, traced_by=["message_id"])
     extract.restore(store, [SALES])
     FeedLoader(SALES, extract.topic(SALES), store, LoadRules(unique_events=True)).drain()
 
@@ -131,7 +131,7 @@ def rewrite_one_month(
     spark: SparkSession, folder: str, month: int = REPAIRED_MONTH, output: str | None = None
 ) -> DataFrame:
     """Remove the repeats from one month of the movements and report on every month."""
-    extract, store = Extract(spark, folder), Store(spark, output or new_folder(spark, "store"))
+    extract, store = Extract(spark, folder), store_for_job(spark, output)
     extract.restore(store, [WAREHOUSE])
     remove_repeats_in_month(store.tables[WAREHOUSE], month)
     before = extract.movements().withColumn("event_month", month_of("event_time"))

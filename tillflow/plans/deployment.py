@@ -54,10 +54,7 @@ class Deployment:
     @cached_property
     def live_tables(self) -> dict[str, LiveTable]:
         """The live tables that the settings ask for, by name. They need the set-up to have run."""
-        return {
-            name: open_live_table(name, self.store.tables, f"{self._live}/{name}")
-            for name in self.settings.live_tables
-        }
+        return {name: self._open_live_table(name) for name in self.settings.live_tables}
 
     @property
     def streams(self) -> list[StreamJob]:
@@ -119,21 +116,23 @@ class Deployment:
 
     def renew(self) -> None:
         """Let each running stream catch up and start again, so that it lists only recent hours."""
+        names = {table: name for name, table in self.live_tables.items()}
         for stream in self.streams:
             stream.pause()
             stream.drain()
-            if not isinstance(stream, LiveTable):
-                self._resume(stream)
-        # A live table fixes what it lists when it is built.
-        del self.live_tables
-        for table in self.live_tables.values():
-            self._resume(table)
+            if stream in names:
+                # What a live table lists is fixed when its rows are defined.
+                stream.rows = self._open_live_table(names[stream]).rows
+            self._resume(stream)
 
     def stop(self) -> None:
         """Pause every stream, the senders first."""
         for stream in self.streams:
             stream.pause()
 
+    def _open_live_table(self, name: str) -> LiveTable:
+        return open_live_table(name, self.store.tables, f"{self._live}/{name}")
+
     def _resume(self, stream: StreamJob) -> None:
         is_load = isinstance(stream, (OutboxPublisher, FeedLoader))
         stream.resume(self.settings.load_interval if is_load else self.settings.interval)

@@ -18,6 +18,7 @@ from tillflow.sinks.catalog import Namespace
 from tillflow.sinks.parquet import write_parquet
 from tillflow.sinks.rewrites import Rewrites
 from tillflow.sources.files import DATED_ON_ARRIVAL, stream_files
+from tillflow.workspace import new_folder
 
 FILE_ORDER = ("event_time", "product_id")
 
@@ -240,3 +241,11 @@ class Store:
     def progress(self, reader: str) -> str:
         """The folder in which one stream records how far it has read."""
         return f"{self.path}/progress/{reader}"
+
+
+def store_for_job(spark: SparkSession, output: str | None, traced_by: Sequence[str] = ()) -> Store:
+    """The store at ``output``, set up so that others can follow it, or else a throwaway one."""
+    store = Store(spark, output or new_folder(spark, "store"), traced_by=traced_by)
+    if output:
+        store.set_up()
+    return store

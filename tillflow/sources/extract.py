@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow.operators.frames import union_all
-from tillflow.paths import SharedPath
 from tillflow.schemas import CATALOG, FEEDS, OUTBOX, SALES, WAREHOUSE, Feed
 from tillflow.session import concurrently, literal_rows
 from tillflow.sinks.batches import Batch
@@ -56,15 +55,19 @@ class Extract:
 
     def stored(self, feed: Feed) -> DataFrame:
         """A feed's typed rows, one for each delivery."""
-        path = self.stored_path(feed)
-        if path == self._path(_STORED[feed]):
-            return self._read(path, feed.row_schema)
-        return EventTable(self.spark, path, feed).read()
+        if table := self.deployed_table(feed):
+            return table.read()
+        return self._read(self._path(_STORED[feed]), feed.row_schema)
+
+    def deployed_table(self, feed: Feed) -> EventTable | None:
+        """A feed's live table, if the folder is the root of a deployment."""
+        table = EventTable(self.spark, f"{self.folder}/{feed.table}", feed)
+        return table if table.root.exists() else None
 
     def stored_path(self, feed: Feed) -> str:
         """Where a feed's typed rows lie, in a deployment or in an extract."""
-        deployed = SharedPath(self.spark, self.folder) / feed.table
-        return deployed.path if deployed.exists() else self._path(_STORED[feed])
+        table = self.deployed_table(feed)
+        return table.root.path if table else self._path(_STORED[feed])
 
     def stored_stream(self, feed: Feed, progress: str | None = None) -> DataFrame:
         """A feed's typed rows as they arrive, for the stream whose ``progress`` is given."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.rules import LoadRules, accepted, classify
 from tillflow.schemas import SALES, WAREHOUSE, Feed
-from tillflow.sinks.tables import Store
+from tillflow.sinks.tables import store_for_job
 from tillflow.sources.extract import Extract
 from tillflow.streaming.alerts import PriceAlerts
 from tillflow.streaming.follow_up import SalesAfterSupply
@@ -33,7 +33,7 @@ def stream_dedup_movements(
 ) -> DataFrame:
     """Load the warehouse topic so that each event is stored once, however late it is resent."""
     topic = Extract(spark, folder).topic(WAREHOUSE)
-    store = Store(spark, output or new_folder(spark, "store"))
+    store = store_for_job(spark, output)
     FeedLoader(WAREHOUSE, topic, store, LoadRules(unique_events=True)).drain()
     return store.tables[WAREHOUSE].read().select(*WAREHOUSE.fields)
 

@@ -104,10 +104,11 @@ def test_an_interrupted_repair_shows_one_whole_state_and_can_be_rerun(table, cra
         return set(files_of(table)) - set(files_of(table, 202502))
 
     before, untouched = february(), other_files()
-    repaired = sorted(set(before))
+    repaired, other_rows = sorted(set(before)), table.read().count() - len(before)
     with crash_in(SharedPath, *crash):
         upkeep.remove_repeats_in_month(table, 202502)
     assert february() == (repaired if crash == CRASHES[-1] else before)
+    assert table.read().where("event_month <> 202502").count() == other_rows
 
     upkeep.remove_repeats_in_month(table, 202502)
     assert (february(), other_files()) == (repaired, untouched)
@@ -154,6 +155,13 @@ def test_a_late_row_does_not_rewrite_the_full_files_of_its_month(spark, tmp_path
     assert compacted[0] < compacted[1] and len(compacted[1]) == 2
 
 
+def test_upkeep_refuses_to_drop_columns_that_it_does_not_know(spark, tmp_path):
+    rows = frame(spark, SALES.row_schema, [sale()]).selectExpr("*", "7 AS message_id")
+    Store(spark, str(tmp_path), traced_by=["message_id"]).tables[SALES].append(rows)
+    with pytest.raises(ValueError, match="message_id"):
+        upkeep.compact_in_place(Store(spark, str(tmp_path)).tables[SALES])
+
+
 def test_upkeep_never_makes_a_follower_count_a_row_again(spark, tmp_path):
     table, repeated = EventTable(spark, f"{tmp_path}/sales", SALES), sale()
 

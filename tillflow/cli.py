@@ -11,7 +11,7 @@ from tillflow.dashboard.service import DOCUMENTS
 from tillflow.feeds.halting import HaltingLoader
 from tillflow.feeds.replay import replay
 from tillflow.functions.clock import in_utc
-from tillflow.maintenance.upkeep import backfill_fields, compact_in_place, remove_repeats_in_month
+from tillflow.maintenance.upkeep import backfill_fields
 from tillflow.plans.deployment import Deployment
 from tillflow.plans.settings import FEEDS_BY_NAME, Settings
 from tillflow.schemas import FEEDS
@@ -81,12 +81,12 @@ def _replay(deployment: Deployment, arguments: Namespace) -> None:
 
 def _compact(deployment: Deployment, arguments: Namespace) -> None:
     """Merge the small files of a feed's table in place, while its load goes on."""
-    print("compacted:", *compact_in_place(deployment.store.tables[FEEDS_BY_NAME[arguments.feed]]))
+    print("compacted:", *deployment.compact(FEEDS_BY_NAME[arguments.feed]))
 
 
 def _repair(deployment: Deployment, arguments: Namespace) -> None:
     """Remove the repeated deliveries from one month of a feed's table."""
-    remove_repeats_in_month(deployment.store.tables[FEEDS_BY_NAME[arguments.feed]], arguments.month)
+    deployment.repair(FEEDS_BY_NAME[arguments.feed], arguments.month)
 
 
 def _archive(deployment: Deployment, arguments: Namespace) -> None:

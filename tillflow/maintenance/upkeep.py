@@ -60,7 +60,7 @@ def compact_in_place(table: EventTable, file_bytes: int = TARGET_FILE_BYTES) ->
         files = ((month, file) for month in staged.children() for file in month.children())
         move_all([(file, month / f"{_MERGED}{file.name}") for month, file in files])
 
-    table.rewrites.replace(_all_of(small), write)
+    table.replace(_all_of(small), write)
     return list(small)
 
 
@@ -68,7 +68,7 @@ def remove_repeats_in_month(table: EventTable, month: int) -> None:
     """Replace one month's files by files that hold the first delivery of each event."""
     if files := table.files_by_month(lambda found: found == month).get(month):
         clean = first_per_key(table.read_files(files), "event_id", ["processing_time"])
-        table.rewrites.replace(files, lambda staged: table.write_to(staged, clean))
+        table.replace(files, lambda staged: table.write_to(staged, clean))
 
 
 def archive_expired(
@@ -86,7 +86,7 @@ def archive_expired(
     rows = table.read_files(files)
     moved = _rows_by_month(rows)
     write = _verified(table, table.gathered(rows), rows)
-    table.rewrites.replace(files, write, SharedPath(table.spark, path))
+    table.replace(files, write, SharedPath(table.spark, path))
     return moved
 
 
@@ -120,7 +120,7 @@ def backfill_fields(table: EventTable, messages: DataFrame, added: AddedFields)
         filled = rows.join(values, position, "left").withColumns(
             {name: F.coalesce(name, F.col("sent")[name]) for name in added.paths}
         )
-        table.rewrites.replace(changing, _verified(table, filled, rows.drop(*added.paths)))
+        table.replace(changing, _verified(table, filled, rows.drop(*added.paths)))
 
 
 def _verified(

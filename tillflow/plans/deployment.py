@@ -14,7 +14,7 @@ from tillflow.feeds.halting import HaltingLoader
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.publish import OutboxPublisher
 from tillflow.functions.clock import HOUR
-from tillflow.maintenance.upkeep import archive_expired
+from tillflow.maintenance.upkeep import archive_expired, compact_in_place, remove_repeats_in_month
 from tillflow.plans.live_tables import open_live_table
 from tillflow.plans.settings import Settings
 from tillflow.schemas import FEEDS, Feed
@@ -89,6 +89,14 @@ class Deployment:
         drain_all(self.live_tables.values())
         return self.snapshot(as_of)
 
+    def compact(self, feed: Feed) -> list[int]:
+        """Merge the small files of a feed's table; return the months that changed."""
+        return compact_in_place(self.store.tables[feed])
+
+    def repair(self, feed: Feed, month: int) -> None:
+        """Remove the repeated deliveries from one month of a feed's table."""
+        remove_repeats_in_month(self.store.tables[feed], month)
+
     def archive(self, feed: Feed, as_of: datetime | None = None) -> dict[int, int]:
         """Move a feed's expired months to ``root/archive``; return the rows moved by month."""
         path = f"{self.store.path}/archive/{feed.table}"

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.paths import SharedPath
@@ -33,7 +33,7 @@ class Rewrites:
     def replace(
         self,
         old_files: Sequence[SharedPath],
-        write: Callable[[SharedPath], None],
+        write: Callable[[SharedPath], object],
         target: SharedPath | None = None,
     ) -> None:
         """Replace files by the partitions that ``write`` puts into the folder it is given.
@@ -43,9 +43,10 @@ class Rewrites:
         """
         work = self._pending / uuid4().hex
         write(work / "new")
+        new_files = [file for part in (work / "new").children() for file in part.children()]
         note = {
             "old": [f"{file.parent.name}/{file.name}" for file in old_files],
-            "new": [file.name for part in (work / "new").children() for file in part.children()],
+            "new": [f"{file.parent.name}/{file.name}" for file in new_files],
             "target": target and target.uri,
         }
         (work / _NOTE).write_text(json.dumps(note))
@@ -69,7 +70,7 @@ class Rewrites:
                     raise
                 continue
             if self._progress() == before:
-                return rows.where(~F.col("_metadata.file_name").isin(skipped)) if skipped else rows
+                return rows.where(~_partition_and_file().isin(skipped)) if skipped else rows
 
     def _finish(self, work: SharedPath) -> None:
         note = json.loads((work / _NOTE).read_text())
@@ -86,9 +87,15 @@ class Rewrites:
 
     def _not_counting(self, work: SharedPath) -> list[str]:
         side = "old" if (work / _SWITCHED).exists() else "new"
-        return [name.rpartition("/")[2] for name in json.loads((work / _NOTE).read_text())[side]]
+        return json.loads((work / _NOTE).read_text())[side]
 
     def _progress(self) -> tuple:
         """A value that changes whenever a rewrite begins, switches or ends."""
         begun = [(work.name, (work / _SWITCHED).exists()) for work in self._begun()]
         return begun, self._finished.count()
+
+
+def _partition_and_file() -> Column:
+    """A row's file as a note names it. A task gives its files one name in all partitions."""
+    partition = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return F.concat_ws("/", partition, "_metadata.file_name")

@@ -167,6 +167,18 @@ class EventTable(AppendTable):
         self.rewrites.finish_interrupted()
         return {month: part.children() for month, part in self.months().items() if wanted(month)}
 
+    def replace(
+        self,
+        files: Sequence[SharedPath],
+        write: Callable[[SharedPath], object],
+        target: SharedPath | None = None,
+    ) -> None:
+        """Replace files, as one step for readers, by what ``write`` puts into a new folder."""
+        stored = self.spark.read.parquet(*map(str, files), mergeSchema=True).columns
+        if unknown := set(stored) - set(self.schema.names):
+            raise ValueError(f"rewriting {self.root} would lose the columns {sorted(unknown)}")
+        self.rewrites.replace(files, write, target)
+
     def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> bool:
         """Add rows of any age, each to the month of its event."""
         return super().append(rows.withColumn("event_month", month_of("event_time")), batch, gather)

@@ -25,8 +25,8 @@ def library_of(vocabulary):
     )
 
 
-def assert_as_the_library(spark, vocabulary, texts):
-    encoded = vocabulary.encode(with_clashing_columns(documents(spark, texts)))
+def assert_as_the_library(spark, vocabulary, texts, sampled):
+    encoded = vocabulary.encode(with_clashing_columns(documents(spark, texts)), sampled)
     rows = sorted(encoded.withColumn("decoded", vocabulary.decode("ids")).collect())
     library = library_of(vocabulary)
     for row, text in zip(rows, texts, strict=True):
@@ -39,16 +39,18 @@ def test_odd_texts_get_the_library_s_ids_and_come_back(spark, vocabulary):
     chance = random.Random(1)
     noise = ["".join(chance.choices("ab e'stl\n\t9.é€🙂ж\u00a0", k=80)) for _ in range(150)]
     long_words = [prose("en", 9_000, 1).replace(" ", "")[:size] for size in (253, 254, 255, 30_000)]
-    assert_as_the_library(spark, vocabulary, [*ODD_TEXTS, *noise, *long_words, "<|endoftext|>"])
+    texts = [*ODD_TEXTS, *noise, *long_words, "<|endoftext|>"]
+    assert_as_the_library(spark, vocabulary, texts, sampled=40)
 
 
-def test_ties_and_unordered_ranks_merge_as_in_the_library(spark):
+@pytest.mark.parametrize("sampled", [0, 1_000])
+def test_ties_and_unordered_ranks_merge_as_in_the_library(spark, sampled):
     chance = random.Random(2)
     tokens = {"".join(chance.choices("ab", k=chance.randint(2, 6))): 0 for _ in range(50)}
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     sizes = [*range(1, 30)] * 6 + [200, 300, 900]
     texts = ["".join(chance.choices("aab", k=size)) for size in sizes]
-    assert_as_the_library(spark, ByteBpe(ranks), texts)
+    assert_as_the_library(spark, ByteBpe(ranks), texts, sampled)
 
 
 def test_every_row_is_encoded_without_a_shuffle(spark):

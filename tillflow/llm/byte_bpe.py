@@ -1,8 +1,8 @@
 """Byte-level BPE: ranked merges folded over the bytes of words by higher-order functions.
 
-Texts are split into words in Spark. An Arrow step gathers each partition's documents into blocks
-and numbers the distinct words of a block, so that the fold runs once for each of them and nothing
-is shuffled. The ranks are a literal in the plan.
+The ranks are a literal in the plan. The fold is costly, so it runs on distinct words only: first
+on the common words of a sample, whose ids go to every task, and then on the remaining distinct
+words of each block of documents. An Arrow step forms the blocks, so no document is shuffled.
 """
 
 import base64
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -34,7 +33,14 @@ _NO_MERGE = 2**22
 _LONGEST_FOLDED_WORD = _POSITIONS - 2
 
 _BUCKETS = 2**16
-_BLOCK_BYTES = 2**25
+
+# The common words are folded in this many chunks. These three numbers bound their broadcast.
+_COMMON_CHUNKS = 64
+_COMMON_WORDS_PER_CHUNK = 24_000
+_LONGEST_COMMON_WORD = 24
+
+_BLOCK_BYTES = 2**24
+_WORDS = pa.schema({"bytes": pa.binary(), "ids": pa.list_(pa.int32())})
 _BLOCKS = (
     "documents array<struct<doc_id: long, words: array<int>>>, "
     "distinct_words array<struct<bytes: binary, ids: array<int>>>"
@@ -60,35 +66,24 @@ class ByteBpe:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, documents: DataFrame) -> DataFrame:
+    def encode(self, documents: DataFrame, sampled_documents: int = 64_000) -> DataFrame:
         """For each row its ``doc_id`` and the ``ids`` of its whole text, without special tokens.
 
         A null or empty text has no ids. Rows with a null or repeated id are encoded like others.
+        The common words come from about ``sampled_documents``, which changes only the speed.
         """
-        # (?U) gives \s its Unicode meaning, which tokenizer libraries take for granted.
-        words = F.regexp_extract_all(text_or_empty(), F.lit(f"(?U){self.pattern}"), 0)
-        blocks = documents.select(
-            F.col("doc_id").cast("long"),
-            F.octet_length(text_or_empty()).alias("size"),
-            words.alias("words"),
-        ).mapInArrow(partial(_blocks, ranks=self.ranks), _BLOCKS)
-
-        def encode_words(rank_map: Column) -> Column:
-            return F.transform(
-                "distinct_words",
-                lambda word: F.coalesce(
-                    word["ids"], let(word["bytes"], partial(_fold_merges, rank_map=rank_map))
-                ),
-            )
+        fraction = min(sampled_documents / max(documents.count(), 1), 1.0)
+        common = self._common_words(documents.sample(fraction=fraction, seed=0))
 
         def encode_documents(word_ids: Column) -> Column:
-            def encoded(document: Column) -> Column:
+            def with_ids(document: Column) -> Column:
                 ids = F.flatten(F.transform(document["words"], lambda word: word_ids[word]))
                 return F.struct(document["doc_id"].alias("doc_id"), ids.alias("ids"))
 
-            return F.transform("documents", encoded)
+            return F.transform("documents", with_ids)
 
-        return blocks.select(F.inline(let(let(self._rank_map(), encode_words), encode_documents)))
+        encoded = let(self._ids_of("distinct_words"), encode_documents)
+        return self._in_blocks(documents, common).select(F.inline(encoded))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. Ids outside the vocabulary add nothing."""
@@ -99,6 +94,43 @@ class ByteBpe:
         table = F.from_json(F.lit(json.dumps(pieces)), "array<binary>").cast("array<string>")
         return F.array_join(F.transform(ids, lambda rank: F.get(table, rank)), "").cast("binary")
 
+    def _in_blocks(self, documents: DataFrame, known: pa.Table) -> DataFrame:
+        # (?U) gives \s its Unicode meaning, which tokenizer libraries take for granted.
+        words = F.regexp_extract_all(text_or_empty(), F.lit(f"(?U){self.pattern}"), 0)
+        shared = documents.sparkSession.sparkContext.broadcast((known, dict(self.ranks)))
+        return documents.select(
+            F.col("doc_id").cast("long"),
+            F.octet_length(text_or_empty()).alias("size"),
+            words.alias("words"),
+        ).mapInArrow(lambda batches: _blocks(batches, *shared.value), _BLOCKS)
+
+    def _common_words(self, sample: DataFrame) -> pa.Table:
+        """The ``bytes`` and ``ids`` of a bounded number of short words that many blocks have."""
+        word = F.struct("bytes", F.lit(None).cast("array<int>").alias("ids")).alias("word")
+        by_spread = F.sort_array(F.collect_list(F.struct("count", word)), asc=False)["word"]
+        return (
+            self._in_blocks(sample, _WORDS.empty_table())
+            .select(F.explode("distinct_words.bytes").alias("bytes"))
+            .where(F.length("bytes") <= _LONGEST_COMMON_WORD)
+            .groupBy("bytes")
+            .count()
+            .groupBy(F.crc32("bytes") % _COMMON_CHUNKS)
+            .agg(F.slice(by_spread, 1, _COMMON_WORDS_PER_CHUNK).alias("words"))
+            .select(F.inline(F.arrays_zip("words.bytes", self._ids_of("words"))))
+            .toDF(*_WORDS.names)
+            .toArrow()
+            .cast(_WORDS)
+        )
+
+    def _ids_of(self, words: str) -> Column:
+        """The ids of each word in an array of ``bytes`` and ``ids``, folded where they are null."""
+
+        def ids(word: Column, rank_map: Column) -> Column:
+            folded = let(word["bytes"], partial(_fold_merges, rank_map=rank_map))
+            return F.coalesce(word["ids"], folded)
+
+        return let(self._rank_map(), lambda ranks: F.transform(words, lambda one: ids(one, ranks)))
+
     def _rank_map(self) -> Column:
         """The ranks as an array of tiny maps, chosen by checksum: Spark searches a map linearly."""
         buckets: list[list[dict]] = [[] for _ in range(_BUCKETS)]
@@ -160,7 +192,7 @@ def _start_of(piece: Column) -> Column:
 
 
 def _blocks(
-    batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]
+    batches: Iterator[pa.RecordBatch], known: pa.Table, ranks: Mapping[bytes, int]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each block: its distinct words, and its documents as numbers of those words."""
     for batch in batches:
@@ -169,15 +201,14 @@ def _blocks(
             numbered = words.flatten().dictionary_encode()
             numbers = pa.ListArray.from_arrays(offsets_of(words.value_lengths()), numbered.indices)
             distinct = numbered.dictionary.cast(pa.binary())
-            ready = [None] * len(distinct)
-            for at in np.flatnonzero(pc.binary_length(distinct).to_numpy() > _LONGEST_FOLDED_WORD):
-                ready[at] = _merge_long_word(distinct[at].as_py(), ranks)
+            long = distinct.filter(pc.greater(pc.binary_length(distinct), _LONGEST_FOLDED_WORD))
+            merged = [_merge_long_word(word, ranks) for word in long.to_pylist()]
+            ready = pa.concat_tables([known, pa.table([long, merged], schema=_WORDS)])
+            ids = ready["ids"].take(pc.index_in(distinct, ready["bytes"])).combine_chunks()
             yield pa.record_batch(
                 {
                     "documents": _one_row(doc_id=batch["doc_id"][run], words=numbers),
-                    "distinct_words": _one_row(
-                        bytes=distinct, ids=pa.array(ready, pa.list_(pa.int32()))
-                    ),
+                    "distinct_words": _one_row(bytes=distinct, ids=ids),
                 }
             )
 

@@ -19,11 +19,13 @@ EDIT = "edit"
 REGENERATE = "regenerate"
 DELETE = "delete"
 
+SEGMENT_TURNS = 256
+
 _SEGMENT = ("conv_id", "segment")
 _MESSAGE = ("turn", "message_id")
 
 
-def final_messages(events: DataFrame, segment_turns: int = 256) -> DataFrame:
+def final_messages(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """Fold each message's events, by ascending ``seq``, into its last ``role`` and ``text``.
 
     ``start``, ``edit`` and ``regenerate`` replace the text, ``delta`` appends to it, and
@@ -83,7 +85,7 @@ class ChatTemplate:
     def render(self, messages: DataFrame) -> DataFrame:
         """For each ``conv_id`` and ``segment``: the ``formatted`` turns and their ``loss_mask``.
 
-        Turns are in the order of ``turn`` and ``message_id``; those without a number form the
+        Messages are in the order of ``turn``, then role and text; those without a turn form the
         null segment. The mask lists where the texts of the trained role lie, as ``start`` and
         ``end`` in code points from the start of the segment, the end excluded.
         """
@@ -91,13 +93,14 @@ class ChatTemplate:
         tail = f"{self.closing}\n"
         so_far = (
             Window.partitionBy(*_SEGMENT)
-            .orderBy(*_MESSAGE)
+            .orderBy("turn", "role", "text")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
         in_order = F.sort_array(F.collect_list(F.struct("end", "written")))
         return (
-            messages.select(*_SEGMENT, *_MESSAGE, "role", self.escape(F.col("text")).alias("body"))
+            messages.select(*_SEGMENT, "turn", "role", "text")
+            .withColumn("body", self.escape(F.col("text")))
             .withColumn("written", F.concat(head, "body", F.lit(tail)))
             .withColumn("end", F.sum(F.length("written")).over(so_far) - len(tail))
             .withColumn("span", F.when(F.col("role") == self.trained_role, span))

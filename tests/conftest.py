@@ -17,6 +17,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny queries: their plans are not worth keeping or compiling twice.
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.memory": "3g",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

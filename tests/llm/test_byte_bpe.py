@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.rows import plan_of
-from tillflow.llm.byte_bpe import ByteBpe
+from tillflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from tillflow.llm.corpus import read_table, tokenizer_file
 from tillflow.llm.jobs import BYTE_VOCABULARY, encode_and_decode
 
@@ -21,7 +21,7 @@ def vocabulary():
 
 def library_of(vocabulary):
     return tiktoken.Encoding(
-        "own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
 
 
@@ -39,7 +39,8 @@ def test_odd_texts_get_the_library_s_ids_and_come_back(spark, vocabulary):
     chance = random.Random(1)
     noise = ["".join(chance.choices("ab e'stl\n\t9.é€🙂ж\u00a0", k=80)) for _ in range(150)]
     long_words = [prose("en", 9_000, 1).replace(" ", "")[:size] for size in (253, 254, 255, 30_000)]
-    texts = [*ODD_TEXTS, *noise, *long_words, "<|endoftext|>"]
+    recent_letter = "a\U00031350's \x1c\x1c a \x85\x85a"
+    texts = [*ODD_TEXTS, *noise, *long_words, recent_letter, "<|endoftext|>"]
     assert_as_the_library(spark, vocabulary, texts, sampled=40)
 
 

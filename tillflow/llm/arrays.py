@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -34,6 +35,14 @@ def binaries_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def positions_in(distinct: pa.Array, many: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Where each distinct value lies among many, or -1. Only the few are held in a hash table."""
+    wanted_at = pc.index_in(many, distinct)
+    positions = np.full(len(distinct), -1)
+    positions[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
+    return positions
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any column. The first row does."""
     starts = np.ones(len(columns[0]), bool)

@@ -2,29 +2,34 @@
 
 The ranks are a literal in the plan. The fold is costly, so it runs on distinct words only: first
 on the common words of a sample, whose ids go to every task, and then on the remaining distinct
-words of each block of documents. An Arrow step forms the blocks, so no document is shuffled.
+words of each block of documents. An Arrow step splits the texts and forms the blocks, so no
+document is shuffled.
 """
 
 import base64
 import heapq
 import json
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.binding import let
-from tillflow.llm.arrays import even_runs, offsets_of
+from tillflow.llm.arrays import binaries_of, bytes_of, even_runs, positions_in
 from tillflow.llm.corpus import text_or_empty
 
 # How the public 50k vocabularies split a text: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes with which white space can begin in UTF-8.
+_SPACE_LEADS = [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3]
 
 # The fold describes each piece of a word by one integer: the rank of merging it with the next
 # piece, then the position at which it starts. The least one is thus the leftmost best merge.
@@ -32,18 +37,20 @@ _POSITIONS = 256
 _NO_MERGE = 2**22
 _LONGEST_FOLDED_WORD = _POSITIONS - 2
 
+# The rank map is spread over this many small maps.
 _BUCKETS = 2**16
 
 # The common words are folded in this many chunks. These three numbers bound their broadcast.
 _COMMON_CHUNKS = 64
-_COMMON_WORDS_PER_CHUNK = 24_000
+_COMMON_WORDS_PER_CHUNK = 18_000
 _LONGEST_COMMON_WORD = 24
 
-_BLOCK_BYTES = 2**24
+_BLOCK_BYTES = 2**22
 _WORDS = pa.schema({"bytes": pa.binary(), "ids": pa.list_(pa.int32())})
+# A document is a list of stretches: ids that are known, then the number of a new word or null.
 _BLOCKS = (
-    "documents array<struct<doc_id: long, words: array<int>>>, "
-    "distinct_words array<struct<bytes: binary, ids: array<int>>>"
+    "documents array<struct<doc_id: long, stretches: array<struct<ids: array<int>, word: int>>>>, "
+    "new_words array<binary>"
 )
 
 
@@ -52,7 +59,6 @@ class ByteBpe:
     """A vocabulary in which a token's rank is both its id and the priority of its merge."""
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -61,10 +67,10 @@ class ByteBpe:
             raise ValueError(f"ranks must be below {_NO_MERGE}")
 
     @classmethod
-    def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
+    def from_file(cls, path: str) -> "ByteBpe":
         """Read a ``.tiktoken`` file, in which each line holds a token in base 64 and its rank."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, documents: DataFrame, sampled_documents: int = 64_000) -> DataFrame:
         """For each row its ``doc_id`` and the ``ids`` of its whole text, without special tokens.
@@ -75,15 +81,19 @@ class ByteBpe:
         fraction = min(sampled_documents / max(documents.count(), 1), 1.0)
         common = self._common_words(documents.sample(fraction=fraction, seed=0))
 
-        def encode_documents(word_ids: Column) -> Column:
-            def with_ids(document: Column) -> Column:
-                ids = F.flatten(F.transform(document["words"], lambda word: word_ids[word]))
-                return F.struct(document["doc_id"].alias("doc_id"), ids.alias("ids"))
+        def encode_documents(new_ids: Column) -> Column:
+            def parts(stretch: Column) -> Column:
+                return F.array(stretch["ids"], F.coalesce(new_ids[stretch["word"]], F.array()))
 
-            return F.transform("documents", with_ids)
+            def with_parts(document: Column) -> Column:
+                own = F.flatten(F.transform(document["stretches"], parts))
+                return F.struct(document["doc_id"].alias("doc_id"), own.alias("parts"))
 
-        encoded = let(self._ids_of("distinct_words"), encode_documents)
-        return self._in_blocks(documents, common).select(F.inline(encoded))
+            return F.transform("documents", with_parts)
+
+        encoded = F.inline(let(self._ids_of("new_words"), encode_documents))
+        in_parts = self._in_blocks(documents, common).select(encoded)
+        return in_parts.select("doc_id", F.flatten("parts").alias("ids"))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. Ids outside the vocabulary add nothing."""
@@ -95,41 +105,33 @@ class ByteBpe:
         return F.array_join(F.transform(ids, lambda rank: F.get(table, rank)), "").cast("binary")
 
     def _in_blocks(self, documents: DataFrame, known: pa.Table) -> DataFrame:
-        # (?U) gives \s its Unicode meaning, which tokenizer libraries take for granted.
-        words = F.regexp_extract_all(text_or_empty(), F.lit(f"(?U){self.pattern}"), 0)
-        shared = documents.sparkSession.sparkContext.broadcast((known, dict(self.ranks)))
-        return documents.select(
-            F.col("doc_id").cast("long"),
-            F.octet_length(text_or_empty()).alias("size"),
-            words.alias("words"),
-        ).mapInArrow(lambda batches: _blocks(batches, *shared.value), _BLOCKS)
+        context = documents.sparkSession.sparkContext
+        shared = context.broadcast((known, dict(self.ranks)))
+        texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        return texts.mapInArrow(lambda batches: _blocks(batches, *shared.value), _BLOCKS)
 
     def _common_words(self, sample: DataFrame) -> pa.Table:
         """The ``bytes`` and ``ids`` of a bounded number of short words that many blocks have."""
-        word = F.struct("bytes", F.lit(None).cast("array<int>").alias("ids")).alias("word")
-        by_spread = F.sort_array(F.collect_list(F.struct("count", word)), asc=False)["word"]
+        by_spread = F.sort_array(F.collect_list(F.struct("count", "bytes")), asc=False)["bytes"]
         return (
             self._in_blocks(sample, _WORDS.empty_table())
-            .select(F.explode("distinct_words.bytes").alias("bytes"))
+            .select(F.explode("new_words").alias("bytes"))
             .where(F.length("bytes") <= _LONGEST_COMMON_WORD)
             .groupBy("bytes")
             .count()
             .groupBy(F.crc32("bytes") % _COMMON_CHUNKS)
             .agg(F.slice(by_spread, 1, _COMMON_WORDS_PER_CHUNK).alias("words"))
-            .select(F.inline(F.arrays_zip("words.bytes", self._ids_of("words"))))
+            .select(F.inline(F.arrays_zip("words", self._ids_of("words"))))
             .toDF(*_WORDS.names)
             .toArrow()
             .cast(_WORDS)
         )
 
     def _ids_of(self, words: str) -> Column:
-        """The ids of each word in an array of ``bytes`` and ``ids``, folded where they are null."""
-
-        def ids(word: Column, rank_map: Column) -> Column:
-            folded = let(word["bytes"], partial(_fold_merges, rank_map=rank_map))
-            return F.coalesce(word["ids"], folded)
-
-        return let(self._rank_map(), lambda ranks: F.transform(words, lambda one: ids(one, ranks)))
+        """The ids of each word in an array."""
+        return let(
+            self._rank_map(), lambda ranks: F.transform(words, lambda one: _fold_merges(one, ranks))
+        )
 
     def _rank_map(self) -> Column:
         """The ranks as an array of tiny maps, chosen by checksum: Spark searches a map linearly."""
@@ -194,28 +196,65 @@ def _start_of(piece: Column) -> Column:
 def _blocks(
     batches: Iterator[pa.RecordBatch], known: pa.Table, ranks: Mapping[bytes, int]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each block: its distinct words, and its documents as numbers of those words."""
     for batch in batches:
-        for run in even_runs(batch["size"].to_numpy(), _BLOCK_BYTES):
-            words = batch["words"][run]
-            numbered = words.flatten().dictionary_encode()
-            numbers = pa.ListArray.from_arrays(offsets_of(words.value_lengths()), numbered.indices)
-            distinct = numbered.dictionary.cast(pa.binary())
-            long = distinct.filter(pc.greater(pc.binary_length(distinct), _LONGEST_FOLDED_WORD))
-            merged = [_merge_long_word(word, ranks) for word in long.to_pylist()]
-            ready = pa.concat_tables([known, pa.table([long, merged], schema=_WORDS)])
-            ids = ready["ids"].take(pc.index_in(distinct, ready["bytes"])).combine_chunks()
-            yield pa.record_batch(
-                {
-                    "documents": _one_row(doc_id=batch["doc_id"][run], words=numbers),
-                    "distinct_words": _one_row(bytes=distinct, ids=ids),
-                }
-            )
-
-
-def _one_row(**fields: pa.Array) -> pa.Array:
+        for run in even_runs(pc.binary_length(batch["text"]).to_numpy(), _BLOCK_BYTES):
+            block = _block(batch[run], known, ranks)
+            pa.default_memory_pool().release_unused()
+            yield block
+
+
+def _block(
+    documents: pa.RecordBatch, known: pa.Table, ranks: Mapping[bytes, int]
+) -> pa.RecordBatch:
+    """One row with some documents and those of their distinct words that remain to be folded."""
+    distinct, words, text_offsets = _split(documents["text"])
+    long = distinct.filter(pc.greater(pc.binary_length(distinct), _LONGEST_FOLDED_WORD))
+    merged = [_merge_long_word(word, ranks) for word in long.to_pylist()]
+    ready = pa.concat_tables([known, pa.table([long, merged], schema=_WORDS)])
+    at = positions_in(distinct, ready["bytes"])
+    is_new = at < 0
+    ids = ready["ids"].take(pa.array(at, mask=is_new)).combine_chunks().take(words)
+
+    cuts = np.union1d(text_offsets, np.flatnonzero(is_new[words]) + 1)
+    last = words[cuts[1:] - 1]
+    stretches = _structs(
+        np.searchsorted(cuts, text_offsets),
+        ids=pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values),
+        word=pa.array(np.cumsum(is_new, dtype=np.int32)[last] - 1, mask=~is_new[last]),
+    )
+    listed = _structs([0, len(documents)], doc_id=documents["doc_id"], stretches=stretches)
+    new_words = pa.ListArray.from_arrays([0, is_new.sum()], distinct.filter(is_new))
+    return pa.record_batch({"documents": listed, "new_words": new_words})
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of texts, all words as numbers of those, and where each text begins.
+
+    A space before a visible character always starts a word. So the texts are first cut there, and
+    the slower pattern is applied only to the distinct cuttings that are more than one word.
+    """
+    data, offsets = bytes_of(texts)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    cuts = np.sort(np.concatenate([offsets, spaces[~np.isin(data[spaces + 1], _SPACE_LEADS)]]))
+    cuttings = binaries_of(data, cuts).dictionary_encode()
+    distinct = cuttings.dictionary.cast(pa.string())
+    is_word = np.asarray(pc.match_substring_regex(distinct, r"^ \p{L}+$"))
+    matches = map(regex.compile(SPLIT_PATTERN).findall, np.asarray(distinct.filter(~is_word)))
+    words_first = [
+        pa.ListArray.from_arrays(np.arange(is_word.sum() + 1), distinct.filter(is_word)),
+        pa.array(matches, pa.list_(pa.string())),
+    ]
+    split = pa.concat_arrays(words_first).take(np.argsort(np.argsort(~is_word, kind="stable")))
+    numbered = split.values.cast(pa.binary()).dictionary_encode()
+    words = pa.ListArray.from_arrays(split.offsets, numbered.indices).take(cuttings.indices)
+    text_offsets = words.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+    return numbered.dictionary, words.values.to_numpy(), text_offsets
+
+
+def _structs(offsets: Sequence[int], **fields: pa.Array) -> pa.Array:
+    """Lists of structs with the given fields, cut at the offsets."""
     structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays([0, len(structs)], structs)
+    return pa.ListArray.from_arrays(offsets, structs)
 
 
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

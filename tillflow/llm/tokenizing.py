@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillflow.llm.arrays import offsets_of
+from tillflow.llm.arrays import offsets_of, positions_in
 
 _WORDS_PER_CALL = 256
 _REMEMBERED_WORDS = 2_000_000
@@ -43,9 +43,7 @@ class WordEncoder(TextEncoder):
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word. Those that were not met before are encoded and remembered."""
-        wanted_at = pc.index_in(self._words, distinct)
-        known_at = np.full(len(distinct), -1)
-        known_at[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
+        known_at = positions_in(distinct, self._words)
         new = distinct.filter(known_at < 0)
         known_at[known_at < 0] = len(self._words) + np.arange(len(new))
 

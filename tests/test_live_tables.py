@@ -100,6 +100,23 @@ def test_a_supply_meets_the_sales_of_its_day_whichever_comes_first(spark, tmp_pa
     assert sale_rows_after(SALES, sale(utc("2025-01-31 01:00:00"))) == [2]
 
 
+@pytest.mark.parametrize("unwritten", ["seconds", "table"])
+def test_a_sale_counts_once_if_only_one_of_its_two_writes_succeeded(spark, tmp_path, unwritten):
+    def job():
+        sides = (stream_files(spark, f"{tmp_path}/{side.table}", side.row_schema) for side in FEEDS)
+        return SalesAfterSupply(*sides, f"{tmp_path}/live")
+
+    noon = utc("2025-01-31 12:00:00")
+    add_file(tmp_path / WAREHOUSE.table, WAREHOUSE.row_schema, [movement(noon)])
+    add_file(tmp_path / SALES.table, SALES.row_schema, [sale(noon)])
+    crashing = job()
+    with crash_in(getattr(crashing, unwritten), "upsert"):
+        crashing.drain()
+    add_file(tmp_path / SALES.table, SALES.row_schema, [sale(noon)])
+    job().drain()
+    assert values(job().read(), "sale_rows") == [2]
+
+
 def test_a_visit_of_many_days_is_found_from_its_last_day(spark, tmp_path):
     for steps in (range(40), range(40, 200), [200, -1]):
         sales = [sale(utc("2025-02-01 20:00") + step * VISIT_GAP) for step in steps]

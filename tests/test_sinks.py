@@ -102,6 +102,14 @@ def test_a_daily_table_reads_and_folds_only_the_days_concerned(spark, tmp_path):
     assert len(list(tmp_path.glob("rows/*/day=2"))) < 7
 
 
+def test_a_daily_table_without_keys_keeps_equal_rows_through_its_folds(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), ENTRY, (), F.col("value"), fold_after=2)
+    for number in range(5):
+        table.upsert(frame(spark, ENTRY, [("again", 1)]), Batch("w", number))
+    assert tuples(table.read()) == [("again", 1)] * 5
+    assert len(table.folders()["1"]) == 2
+
+
 def test_a_run_expires_only_its_own_replaced_versions(spark, tmp_path):
     Versions(spark, str(tmp_path)).publish(Batch("w", 0), write_files("data"))
     versions = Versions(spark, str(tmp_path), grace=1)

@@ -3,12 +3,14 @@
 import json
 from collections import deque
 from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.operators.frames import days_near
 from tillflow.paths import SharedPath
 from tillflow.schemas import TEXT
 from tillflow.sinks.batches import Batch
@@ -21,6 +23,7 @@ class DailyTable:
 
     ``day`` gives a row's partition. An upsert adds a folder of changes to the days it touches,
     and a day that has gathered many is folded into one. Each version lists every day's folders.
+    Without ``keys`` rows are only ever added, and reading them is a plain scan.
     """
 
     def __init__(
@@ -33,6 +36,7 @@ class DailyTable:
         fold_after: int = FOLD_AFTER,
     ):
         self.schema = schema
+        self.keys = keys
         self.day = day
         self.fold_after = fold_after
         self.versions = Versions(spark, f"{path}/versions")
@@ -47,6 +51,10 @@ class DailyTable:
         wanted = folders.keys() if days is None else folders.keys() & map(str, days)
         return self._latest([folders[day] for day in sorted(wanted)]).select(*self.schema.names)
 
+    def read_near(self, events: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
+        """The rows of the days within reach of some events, which an empty table need not scan."""
+        return self.read(days_near(events, before, after) if self.folders() else ())
+
     def folders(self) -> dict[str, list[str]]:
         """For each day, the folder of its rows and then those of the later changes."""
         current = self.versions.current()
@@ -84,7 +92,10 @@ class DailyTable:
     def _latest(self, days: list[list[str]], more: DataFrame | None = None) -> DataFrame:
         first = [(self._rows / own[0]).path for own in days]
         later = [(self._rows / name).path for own in days for name in own[1:]]
-        return self._changes.applied(first, later, more)
+        if self.keys:
+            return self._changes.applied(first, later, more)
+        stored = self._changes.applied([*first, *later], [])
+        return stored if more is None else stored.unionByName(more)
 
     def _expire_own(self, folded: set[str]) -> None:
         """Remove the folders of this run that were folded longer ago than readers may take."""

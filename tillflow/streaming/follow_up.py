@@ -1,6 +1,7 @@
 """Joining the two feeds: what a product sells in the day after each of its supplies."""
 
 from datetime import timedelta
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from tillflow.functions.clock import DAY, day_of
 from tillflow.functions.measures import is_supply, total_quantity
 from tillflow.functions.money import from_cents, in_cents
-from tillflow.operators.frames import days_near, having, union_labelled
+from tillflow.operators.frames import having, union_labelled
 from tillflow.operators.scans import sums_after
 from tillflow.schemas import BIGINT, MONEY_SUM, TEXT, TIMESTAMP, struct
-from tillflow.session import cached
+from tillflow.session import cached, concurrently
 from tillflow.sinks.batches import Batch
 from tillflow.sinks.days import DailyTable
 from tillflow.streaming.live_table import LiveTable
@@ -42,10 +43,11 @@ class SalesAfterSupply(LiveTable):
         }
         rows = having(union_labelled("side", sides), "product_id")
         super().__init__(rows, path, FOLLOW_UP, _KEYS, day_of("supply_time"))
-        keys, day = ["product_id", "event_time", "batch"], day_of("event_time")
-        self.seconds = DailyTable(rows.sparkSession, f"{path}/seconds", _SECONDS, keys, day)
+        day = day_of("event_time")
+        self.seconds = DailyTable(rows.sparkSession, f"{path}/seconds", _SECONDS, (), day)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
+        """Neither table reads what this batch adds to the other, so both are written at once."""
         with cached(rows) as arrivals:
             sales = arrivals.where(F.col("side") == "sale")
             by_second = sales.groupBy("product_id", "event_time").agg(
@@ -54,20 +56,27 @@ class SalesAfterSupply(LiveTable):
                 F.sum(in_cents("total")).alias("cents"),
                 F.lit(batch.number).alias("batch"),
             )
-            self.seconds.upsert(by_second, batch)
+            writes = (
+                lambda: self.seconds.upsert(by_second, batch),
+                lambda: self.table.upsert(self._changed_totals(arrivals, by_second, batch), batch),
+            )
+            concurrently(rows.sparkSession, call, writes)
 
-            # No supply after an arrival can change, and each needs a whole day of sales.
-            known = self.table.read(days_near(sales, DAY, timedelta()))
-            known = known.select(*_KEYS).toDF(*_SUPPLY)
-            seconds = self.seconds.read(days_near(arrivals, DAY, DAY)).drop("batch")
+    def _changed_totals(self, arrivals: DataFrame, by_second: DataFrame, batch: Batch) -> DataFrame:
+        """The new supplies and those that the new sales reach, each with all its sales."""
+        sales = arrivals.where(F.col("side") == "sale")
+        new = arrivals.where(F.col("side") == "supply").select(*_SUPPLY)
 
-            new = arrivals.where(F.col("side") == "supply").select(*_SUPPLY)
-            supplies = new.unionByName(_on_days_around(known, sales, (-1, 0))).distinct()
-            amounts = _on_days_around(seconds, supplies, (0, 1))
-            totals = sums_after(supplies, amounts, "product_id", DAY).withColumns(
-                {"supply_time": F.col("event_time"), "revenue": from_cents(F.col("cents"))}
-            )
-            self.table.upsert(totals, batch)
+        # No supply after an arrival can change, and each needs a whole day of sales.
+        known = self.table.read_near(sales, DAY, timedelta()).select(*_KEYS).toDF(*_SUPPLY)
+        supplies = new.unionByName(_on_days_around(known, sales, (-1, 0))).distinct()
+
+        # A batch that is offered again may find its own seconds stored already.
+        earlier = self.seconds.read_near(arrivals, DAY, DAY).where(F.col("batch") < batch.number)
+        amounts = _on_days_around(earlier.unionByName(by_second).drop("batch"), supplies, (0, 1))
+        return sums_after(supplies, amounts, "product_id", DAY).withColumns(
+            {"supply_time": F.col("event_time"), "revenue": from_cents(F.col("cents"))}
+        )
 
 
 def _on_days_around(rows: DataFrame, events: DataFrame, offsets: tuple[int, ...]) -> DataFrame:

@@ -38,6 +38,20 @@ def test_events_are_folded_in_the_order_of_their_sequence(spark):
     ]
 
 
+def test_an_answer_of_very_many_deltas_is_put_together_whole(spark):
+    deltas = 200_000
+    keys = (F.lit(1).alias(name) for name in ("conv_id", "turn", "message_id"))
+    events = spark.range(deltas).select(
+        *keys,
+        F.col("id").alias("seq"),
+        F.lit("delta").alias("kind"),
+        F.lit("assistant").alias("role"),
+        F.format_string("%019d ", "id").alias("text"),
+    )
+    [message] = final_messages(events).collect()
+    assert list(map(int, message.text.split())) == list(range(deltas))
+
+
 def test_nulls_and_ties_have_a_fixed_meaning(spark):
     deltas = [(1, "c"), (1, "b"), (None, "a")]
     events = [(None, None, None, seq, "delta", None, text) for seq, text in deltas]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.binding import let
 from tillflow.llm.corpus import text_or_empty
 
 START = "start"
@@ -21,6 +22,7 @@ DELETE = "delete"
 
 SEGMENT_TURNS = 256
 
+_REPLACING = (START, EDIT, REGENERATE)
 _SEGMENT = ("conv_id", "segment")
 _MESSAGE = ("turn", "message_id")
 
@@ -40,27 +42,35 @@ def final_messages(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> Dat
         .withColumn("segment", F.floor(F.col("turn") / segment_turns))
         .repartition(*_SEGMENT)
         .groupBy(*_SEGMENT, *_MESSAGE)
-        .agg(_replayed(F.sort_array(F.collect_set("event"))).alias("message"))
+        .agg(let(F.sort_array(F.collect_set("event")), _replayed).alias("message"))
         .select(*_SEGMENT, *_MESSAGE, F.inline(F.array("message")))
         .where(F.col("text").isNotNull())
     )
 
 
 def _replayed(events: Column) -> Column:
-    """The message after its sorted events. Its text is null while it is deleted."""
+    """The message after its sorted events. Its text is null while it is deleted.
+
+    The fold only notes at which event the present text begins. The deltas are joined once at the
+    end, since appending them one by one would copy a long answer for each of its tokens.
+    """
 
     def apply(message: Column, event: Column) -> Column:
-        text = (
-            F.when(event["kind"] == DELTA, F.concat(message["text"], event["text"]))
-            .when(event["kind"].isin(START, EDIT, REGENERATE), event["text"])
-            .when(~event["kind"].eqNullSafe(DELETE), message["text"])
+        seen = message["seen"] + 1
+        begins = F.when(event["kind"].isin(*_REPLACING), seen).when(
+            ~event["kind"].eqNullSafe(DELETE), message["begins"]
         )
         role = F.coalesce(event["role"], message["role"])
-        return F.struct(role.alias("role"), text.alias("text"))
+        return F.struct(role.alias("role"), seen.alias("seen"), begins.alias("begins"))
+
+    def finish(message: Column) -> Column:
+        since = F.slice(events, message["begins"], message["seen"])
+        parts = F.filter(since, lambda event: event["kind"].isin(DELTA, *_REPLACING))["text"]
+        return F.struct(message["role"].alias("role"), F.array_join(parts, "").alias("text"))
 
     # The cast lets the fields become null.
-    blank = F.struct(F.lit(""), F.lit("")).cast("struct<role: string, text: string>")
-    return F.aggregate(events, blank, apply)
+    blank = F.struct(*map(F.lit, ("", 0, 1))).cast("struct<role: string, seen: int, begins: int>")
+    return F.aggregate(events, blank, apply, finish)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.rows import plan_of
 from tillflow.llm import tokenizing
 from tillflow.llm.corpus import read_table, tokenizer_file
 from tillflow.llm.differencing import balanced_partition, fill_windows
@@ -94,6 +95,12 @@ def test_odd_documents_come_back_from_their_sequences(spark, vocabulary, tokeniz
     assert list(restored.values()) == [ids_with_end(tokenizer, text).tobytes() for text in texts]
 
 
+def test_recovering_the_sequences_never_packs_a_second_time(spark, vocabulary):
+    pieces = Packer().pack(documents(spark, ["a"]).repartition(2), vocabulary)
+    assert "MapInArrow" in plan_of(pieces)
+    assert "MapInArrow" not in plan_of(Packer().sequences(pieces))
+
+
 def test_rows_without_an_id_of_their_own_are_packed_too(spark, vocabulary):
     rows = documents(spark, [(1, "a a"), (1, "a a"), (None, "a")])
     assert sum(piece.length for piece in Packer().pack(rows, vocabulary).collect()) == 8

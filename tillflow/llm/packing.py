@@ -20,6 +20,7 @@ from tillflow.llm.arrays import binaries_of, even_runs, offsets_of
 from tillflow.llm.corpus import text_or_empty
 from tillflow.llm.differencing import fill_windows
 from tillflow.llm.tokenizing import TextEncoder, WordEncoder
+from tillflow.workspace import materialize
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -80,8 +81,14 @@ class Packer:
             F.spark_partition_id().alias("partition"),
         ).mapInArrow(pack_partition, PIECES)
 
-    def sequences(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-        """Assemble pieces: each ``sequence_id`` with its padded ``ids`` and ``piece_lengths``."""
+    def sequences(self, pieces: DataFrame, pad_id: int = 0, stored: bool = False) -> DataFrame:
+        """Assemble pieces: each ``sequence_id`` with its padded ``ids`` and ``piece_lengths``.
+
+        A task that is run again may get its documents in another order and lay them out anew.
+        So that no sequence mixes two layouts, pieces are written down unless they are ``stored``.
+        """
+        pieces = pieces.select("sequence_id", "offset", "length", "ids")
+        pieces = pieces if stored else materialize(pieces, "pieces")
         in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
         ids = F.aggregate(in_order["ids"], F.lit(b""), lambda head, tail: F.concat(head, tail))
         padded = F.rpad(ids, 4 * self.capacity, F.lit(pad_id.to_bytes(4, "little")))

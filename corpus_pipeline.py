@@ -78,7 +78,8 @@ def main() -> None:
     parser.add_argument("corpus", help="the folder that holds documents.parquet")
     parser.add_argument("sequences", help="a new folder for the result, as Parquet")
     arguments = parser.parse_args()
-    Packer().sequences(run(build_session(), arguments.corpus)).write.parquet(arguments.sequences)
+    pieces = run(build_session(), arguments.corpus)
+    Packer().sequences(pieces, stored=True).write.parquet(arguments.sequences)
 
 
 if __name__ == "__main__":

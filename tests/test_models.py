@@ -81,6 +81,19 @@ def test_recommendations_are_new_products_that_get_bought(spark, any_extract, sa
         assert hits["model"] >= hits["most_popular"] * (1.1 if len(sales) >= 50_000 else 0.8)
 
 
+def sales_of(spark, lines):
+    rows = spark.createDataFrame(lines, "customer_id string, store_id long, product_id long")
+    return rows.withColumn("event_time", F.lit(NOW))
+
+
+def test_a_companion_is_offered_to_those_who_own_the_ten_before_it(spark):
+    lines = [(customer, 1, product) for customer in "ab" for product in range(12)]
+    lines += [("c", 1, product) for product in range(11)]
+    lines += [(customer, 1, 99) for customer in "defg"]
+    best = Recommender(sales_of(spark, lines)).recommend().where("customer_id = 'c' AND rank = 1")
+    assert values(best, "product_id") == [11]
+
+
 def test_huge_baskets_cause_linear_work_and_lose_no_item(spark):
     sales = spark.range(100_001).select(
         F.floor(F.col("id") / 50_000).cast("string").alias("customer_id"),

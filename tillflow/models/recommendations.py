@@ -3,8 +3,7 @@
 Each purchase speaks for the products that often accompany it, by the share of its baskets that
 hold them too. Popular products get a head start, which also fills every customer's list.
 
-The work is linear in the purchases: a product learns from a bounded number of neighbours in each
-basket, and a purchase speaks for a bounded number of products.
+Every rule counts. A list is cut only once its scores are summed and owned products are left out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,6 @@ from tillflow.workspace import materialize
 
 # A larger basket is dealt into handfuls of about this many products, which count as baskets.
 HANDFUL = 16
-RULES_PER_PRODUCT = 10
 # A rule needs this many baskets and this share of the baskets of the product that was bought.
 MIN_BASKETS = 2
 MIN_CONFIDENCE = 0.05
@@ -144,9 +142,7 @@ def _rules(sales: DataFrame) -> DataFrame:
 
     pairs = pair_counts(in_handfuls(basket_items(sales)), MIN_BASKETS)
     rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    confident = rules.where(F.col("confidence") >= MIN_CONFIDENCE)
-    best = [F.desc("confidence"), "product_id"]
-    return materialize(top_per_group(confident, ["bought"], best, RULES_PER_PRODUCT), "rules")
+    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
 
 
 def _points(score: Column) -> Column:

@@ -2,9 +2,10 @@
 
 import logging
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from tillflow.baskets.affinity import basket_items
 from tillflow.models import jobs
 from tillflow.models.anomalies import ASPECTS, score_sales
 from tillflow.models.jobs import FIRST_TRAINING_DAY, LAST_TRAINING_DAY, TRAINING_END
-from tillflow.models.recommendations import HANDFUL, Recommender, in_handfuls
+from tillflow.models.recommendations import Recommender, in_kits, kits_of
 from tillflow.models.segments import segment_customers
 from tillflow.schemas import CATALOG, SALES
 from tillflow.sources.extract import Extract
@@ -94,6 +95,42 @@ def test_a_companion_is_offered_to_those_who_own_the_ten_before_it(spark):
     assert values(best, "product_id") == [11]
 
 
+def offers_by_hand(lines):
+    """Count every pair of every basket, and score every product for every customer."""
+    baskets, owned = defaultdict(set), defaultdict(Counter)
+    for customer, store, product in lines:
+        owned[customer][product] += 1
+        if store is not None:
+            baskets[customer, store].add(product)
+    alone = Counter(product for basket in baskets.values() for product in basket)
+    together = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
+    buyers = Counter(product for own in owned.values() for product in own)
+    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
+    for customer, own in sorted(owned.items()):
+        scores = dict.fromkeys(buyers.keys() - own.keys(), 0)
+        for product in scores.keys() & popular[: len(own) + 10]:
+            scores[product] = int((len(own) + 10) * (buyers[product] / buyers.total()) * 1e6)
+        for product in scores:
+            for bought, times in own.items():
+                confidence = together[bought, product] / (alone[bought] + 5)
+                if together[bought, product] >= 2 and confidence >= 0.05:
+                    scores[product] += int(times * confidence * 1e6)
+        best = sorted((-score, product) for product, score in scores.items())[:10]
+        yield from ((customer, rank, product) for rank, (_, product) in enumerate(best, 1))
+
+
+def test_every_pair_of_a_large_basket_counts(spark):
+    draw = random.Random(1)
+    lines = [
+        (f"card {at % 20}", at, product)
+        for at, size in enumerate([3, 17, 40, 160] * 7)
+        for product in draw.choices(range(300), k=size)
+    ]
+    lines += [(customer, 1, product) for customer in "ab" for product in range(280, 620)]
+    lines += [("c", None, product) for product in (500, 500, 501, 502)]
+    assert tuples(Recommender(sales_of(spark, lines)).recommend()) == list(offers_by_hand(lines))
+
+
 def test_huge_baskets_cause_linear_work_and_lose_no_item(spark):
     sales = spark.range(100_001).select(
         F.floor(F.col("id") / 50_000).cast("string").alias("customer_id"),
@@ -101,9 +138,12 @@ def test_huge_baskets_cause_linear_work_and_lose_no_item(spark):
         F.lit(1).alias("store_id"),
         F.lit(NOW).alias("event_time"),
     )
-    sizes = values(in_handfuls(basket_items(sales)).groupBy("basket").count(), "count")
-    assert sum(sizes) == 100_001
-    assert sum(size * size for size in sizes) <= 2 * HANDFUL * sum(sizes)
+    items = basket_items(sales)
+    kits = kits_of(items)
+    packed = in_kits(items, kits)
+    assert packed.join(kits, F.col("item") == F.col("kit")).count() == 100_001
+    sizes = values(packed.groupBy("basket").count(), "count")
+    assert sum(size * size for size in sizes) <= 2 * sum(sizes)
     assert values(Recommender(sales).recommend(), "customer_id") == ["2"] * 10
 
 

@@ -4,6 +4,9 @@ Each purchase speaks for the products that often accompany it, by the share of i
 hold them too. Popular products get a head start, which also fills every customer's list.
 
 Every rule counts. A list is cut only once its scores are summed and owned products are left out.
+
+Products that lie in exactly the same baskets form a kit. They have the same rules, which are
+therefore counted once for the kit. A basket costs at most the square of the kits in it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +20,6 @@ from tillflow.operators.ranking import top_per_group
 from tillflow.operators.scans import SlicedScan
 from tillflow.workspace import materialize
 
-# A larger basket is dealt into handfuls of about this many products, which count as baskets.
-HANDFUL = 16
 # A rule needs this many baskets and this share of the baskets of the product that was bought.
 MIN_BASKETS = 2
 MIN_CONFIDENCE = 0.05
@@ -44,12 +45,8 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """The model's ``customer_id``, ``rank`` and ``product_id``."""
-        bought = self.purchases.withColumnRenamed("product_id", "bought")
-        companions = skew_join(bought, _rules(self.sales), ["bought"], ["customer_id"]).select(
-            *_PAIR, _points(F.col("times") * F.col("confidence")).alias("score")
-        )
         scored = (
-            union_all([companions, self._popular_candidates(), self.purchases])
+            union_all([self._companions(), self._popular_candidates(), self.purchases])
             .groupBy(*_PAIR)
             .agg(F.sum("score").alias("score"), F.count("times").alias("owned"))
             .where(F.col("owned") == 0)
@@ -75,6 +72,24 @@ class Recommender:
         """How far down the ranking a customer is sure to find ``count`` new products."""
         return F.col("products") + self.count
 
+    def _companions(self) -> DataFrame:
+        """The ``score`` that the rules of all of a customer's purchases give to each product."""
+        items = basket_items(self.sales)
+        kits = kits_of(items)
+        members = kits.select("product_id", "kit")
+        bought = (
+            skew_join(self.purchases, members, ["product_id"], ["customer_id"])
+            .groupBy("customer_id", F.col("kit").alias("bought"), "times")
+            .count()
+        )
+        score = F.col("count") * _points(F.col("times") * F.col("confidence"))
+        scores = (
+            skew_join(bought, _rules(items, kits), ["bought"], ["customer_id"])
+            .groupBy("customer_id", "kit")
+            .agg(F.sum(score).alias("score"))
+        )
+        return skew_join(scores, members, ["kit"], ["customer_id"]).select(*_PAIR, "score")
+
     def _popular_candidates(self) -> DataFrame:
         # A card that has bought most of the assortment is spread over tasks before it is expanded.
         starts = F.sequence(F.lit(1), self._depth, F.lit(_RANKS_PER_ROW))
@@ -111,13 +126,25 @@ def purchases(sales: DataFrame) -> DataFrame:
     return known.groupBy(*_PAIR).agg(F.count("*").alias("times"))
 
 
-def in_handfuls(items: DataFrame) -> DataFrame:
-    """Deal the items of each large basket into several small baskets. No item is left out."""
-    large = items.groupBy("basket").count().where(F.col("count") > HANDFUL)
-    sized = skew_join(items, materialize(large, "large-baskets"), ["basket"], ["item"], "left")
-    handful = F.pmod(F.xxhash64("basket", "item"), F.ceil(F.col("count") / HANDFUL))
-    renamed = F.concat("basket", handful.cast("string").cast("binary"))
-    return sized.select(F.coalesce(renamed, "basket").alias("basket"), "item")
+def kits_of(items: DataFrame) -> DataFrame:
+    """Each product's number of ``baskets`` and its ``kit``: the least product in just the same.
+
+    Baskets are named by digests, so the sums of their two halves name a set of them as safely.
+    """
+    halves = (F.conv(F.substring(F.hex("basket"), start, 16), 16, 10) for start in (1, 17))
+    high, low = (F.sum(half.cast("decimal(28,0)")) for half in halves)
+    same = ["baskets", "high", "low"]
+    sums = items.groupBy("item").agg(F.count("*"), high, low).toDF("product_id", *same)
+    products = materialize(sums, "basket-sums")
+    least = products.groupBy(*same).agg(F.min("product_id").alias("kit"))
+    kits = skew_join(products, least, same, ["product_id"])
+    return materialize(kits.select("product_id", "kit", "baskets"), "kits")
+
+
+def in_kits(items: DataFrame, kits: DataFrame) -> DataFrame:
+    """Each ``basket`` with each of its kits as one ``item``."""
+    names = kits.where(F.col("product_id") == F.col("kit")).select(F.col("kit").alias("item"))
+    return materialize(skew_join(items, names, ["item"], ["basket"]), "basket-kits")
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:
@@ -129,19 +156,24 @@ def _by_popularity(bought: DataFrame) -> DataFrame:
     return materialize(ranked.select("popularity", "product_id", share), "popularity")
 
 
-def _rules(sales: DataFrame) -> DataFrame:
-    """The ``confidence`` that a basket with the product ``bought`` also holds ``product_id``."""
+def _rules(items: DataFrame, kits: DataFrame) -> DataFrame:
+    """The ``confidence`` that a basket with the kit ``bought`` also holds ``kit``."""
 
     def rule(own: str, other: str) -> Column:
         confidence = F.col("together") / (F.col(f"baskets_{own}") + DAMPING_BASKETS)
         return F.struct(
             F.col(f"product_{own}").alias("bought"),
-            F.col(f"product_{other}").alias("product_id"),
+            F.col(f"product_{other}").alias("kit"),
             confidence.alias("confidence"),
         )
 
-    pairs = pair_counts(in_handfuls(basket_items(sales)), MIN_BASKETS)
-    rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    pairs = pair_counts(in_kits(items, kits), MIN_BASKETS)
+    between = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    # A sale without a store is in no basket, so a customer can own just a part of a kit.
+    baskets = F.col("baskets")
+    several = kits.where((F.col("product_id") != F.col("kit")) & (baskets >= MIN_BASKETS))
+    within = several.select("kit", "kit", baskets / (baskets + DAMPING_BASKETS))
+    rules = union_all([between, within.toDF(*between.columns).distinct()])
     return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
 
 

@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -114,12 +116,23 @@ def test_without_labels_nothing_is_determined_and_every_worded_text_stays(spark)
     assert ids_of(in_known_language(rows, untrained)) == [0]
 
 
-def test_a_bounded_sample_and_model_still_hold_every_language(spark):
-    small = train_languages(documents(spark, TRAINING), max_documents=4, max_grams=300)
+def test_a_bounded_sample_still_holds_every_language(spark):
+    small = train_languages(documents(spark, TRAINING), max_documents=4)
     texts = pa.array([prose(lang, 50, 77) for lang in small.trees])
     assert small.code_lengths(texts).argmin(axis=1).tolist() == [0, 1, 2]
 
 
+def test_millions_of_distinct_grams_cost_no_language_a_count(spark):
+    # Junk that is made up for the test: nearly all of its grams differ.
+    junk = "".join(random.Random(1).choices(string.printable, k=2_200_000))
+    whole = train_languages(documents(spark, [*TRAINING, (99, junk, "zz")]))
+    german = [text for _, text, lang in TRAINING if lang == "de"]
+    bits = dict(zip(whole.trees, whole.code_lengths(pa.array([german[0], junk])).T))
+    assert bits["de"][0] == pytest.approx(textbook_code_length(german, german[0], 4))
+    # The only byte that ever followed its context costs one bit; a forgotten one costs several.
+    assert bits["zz"][1] < 1.1 * len(junk)
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_extract, tmp_path):
     given = read_table(spark, sample_extract, "documents")
     misleading = F.when(is_held_out(), "xx").otherwise(F.col("lang"))

@@ -68,13 +68,13 @@ class LanguageModel:
 
 
 def train_languages(
-    documents: DataFrame, order: int = 4, max_documents: int = 20_000, max_grams: int = 2_000_000
+    documents: DataFrame, order: int = 4, max_documents: int = 20_000
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from the documents that have a ``lang`` and a text.
 
     A language with more than ``max_documents`` is learned from a sample of about that many whole
-    texts, drawn by a hash of the id. The model keeps the ``max_grams`` grams that are the most
-    frequent within their language, which bounds its size. Repeated rows count each time.
+    texts, drawn by a hash of the id. The model keeps every gram of the sample, so its size
+    follows the number of distinct ones. Repeated rows count each time.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {MAX_ORDER}")
@@ -92,8 +92,6 @@ def train_languages(
         .mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc(F.col("count") / F.least(size, F.lit(max_documents))), "lang", "gram")
-        .limit(max_grams)
         .toArrow()
     )
     trees = {}

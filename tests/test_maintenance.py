@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.faults import crash_in, forget_last_commit
 from tests.rows import (
@@ -25,6 +26,7 @@ from tillflow.feeds.added_fields import AddedFields
 from tillflow.feeds.jobs import TILL_FIELDS
 from tillflow.feeds.load import FeedLoader
 from tillflow.feeds.rules import LoadRules
+from tillflow.functions.clock import WEEK
 from tillflow.maintenance import months, upkeep
 from tillflow.maintenance.jobs import compact_live_tables, update_daily_summary
 from tillflow.maintenance.products import StoredCatalog
@@ -155,6 +157,35 @@ def test_a_late_row_does_not_rewrite_the_full_files_of_its_month(spark, tmp_path
     assert compacted[0] < compacted[1] and len(compacted[1]) == 2
 
 
+def test_no_task_of_a_compaction_reads_more_than_one_month(table):
+    write, tasks = table.write_to, []
+
+    def note_tasks_and_write(folder, rows):
+        tasks.extend(set(tuples(rows.select(F.spark_partition_id(), "event_month"))))
+        return write(folder, rows)
+
+    with patch.object(table, "write_to", note_tasks_and_write):
+        changed = upkeep.compact_in_place(table)
+    assert len({task for task, _ in tasks}) == len(tasks) == len(changed) > 1
+
+
+def test_a_month_of_many_rows_is_cut_into_files_that_a_late_row_leaves_alone(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path), WAREHOUSE)
+    one, other = (frame(spark, WAREHOUSE.row_schema, [movement(at)]) for at in (NOW, NOW - WEEK))
+    copies = spark.range(750_000).crossJoin(F.broadcast(one))
+    table.append(copies.withColumn("product_id", F.col("id") % 3).drop("id").union(other))
+    assert upkeep.compact_in_place(table) == [202502, 202503]
+    full = files_of(table, 202503)
+    files = sorted(pq.read_table(file)["product_id"].to_pylist() for file in full)
+    assert max(map(len, files)) <= 500_000
+    assert files[0] + files[1] == sorted([0, 1, 2] * 250_000)
+
+    table.append(one)
+    assert upkeep.compact_in_place(table) == [202503]
+    assert set(full) < set(files_of(table)) and len(files_of(table)) == 4
+    assert table.read().count() == 750_002
+
+
 def test_upkeep_refuses_to_drop_columns_that_it_does_not_know(spark, tmp_path):
     rows = frame(spark, SALES.row_schema, [sale()]).selectExpr("*", "7 AS message_id")
     Store(spark, str(tmp_path), traced_by=["message_id"]).tables[SALES].append(rows)

@@ -6,10 +6,12 @@ the next one. Run only one of them on a table at a time.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +28,18 @@ from tillflow.workspace import materialize, scratch
 
 # Compaction does not cut a month into files of fewer rows than this.
 MIN_FILE_ROWS = 100_000
+# One task reads and sorts all rows of a file. Their compressed size says little about that work.
+TARGET_FILE_ROWS = 500_000
 
 _MERGED = "merged-"
 
 
-def compact_in_place(table: EventTable, file_bytes: int = TARGET_FILE_BYTES) -> list[int]:
+def compact_in_place(
+    table: EventTable, file_bytes: int = TARGET_FILE_BYTES, file_rows: int = TARGET_FILE_ROWS
+) -> list[int]:
     """Merge the files that loads have added into few sorted ones; return the months that changed.
 
+    Each file has a task of its own, and is full at about ``file_bytes`` or ``file_rows``.
     Files that an earlier compaction filled at least by half stay as they are, so a late row does
     not cause its whole month to be written again.
     """
@@ -40,22 +47,29 @@ def compact_in_place(table: EventTable, file_bytes: int = TARGET_FILE_BYTES) ->
     def is_merged(file: SharedPath) -> bool:
         return file.name.startswith(_MERGED)
 
-    small = {
-        month: [file for file in files if not is_merged(file) or file.size() < file_bytes / 2]
+    loaded = {
+        month: files
         for month, files in table.files_by_month().items()
         if not all(map(is_merged, files))
     }
-    if not small:
+    if not loaded:
         return []
-    counts = _rows_by_month(table.read_files(_all_of(small)))
+    counts = _rows_by_file(table.read_files(_all_of(loaded)))
 
-    def merged(month: int) -> DataFrame:
+    def stays(month: int, file: SharedPath) -> bool:
+        has_the_rows = counts[month, file.name] >= max(file_rows / 2, MIN_FILE_ROWS)
+        return is_merged(file) and (has_the_rows or file.size() >= file_bytes / 2)
+
+    small = {month: [file for file in loaded[month] if not stays(month, file)] for month in loaded}
+
+    def files_needed(month: int) -> int:
         size = sum(file.size() for file in small[month])
-        files = math.ceil(min(size / file_bytes, counts.get(month, 1) / MIN_FILE_ROWS))
-        return in_time_ranges(table.read_files(small[month]), files)
+        rows = sum(counts[month, file.name] for file in small[month])
+        return math.ceil(min(max(size / file_bytes, rows / file_rows), rows / MIN_FILE_ROWS))
 
     def write(staged: SharedPath) -> None:
-        written = table.write_to(staged, union_all(map(merged, small)))
+        needed = {month: files_needed(month) for month in small}
+        written = table.write_to(staged, _one_task_per_file(table, small, needed))
         verify_rows(table.read_files(_all_of(small)), written)
         files = ((month, file) for month in staged.children() for file in month.children())
         move_all([(file, month / f"{_MERGED}{file.name}") for month, file in files])
@@ -123,6 +137,23 @@ def backfill_fields(table: EventTable, messages: DataFrame, added: AddedFields)
         table.replace(changing, _verified(table, filled, rows.drop(*added.paths)))
 
 
+def _one_task_per_file(
+    table: EventTable, by_month: Mapping[int, Sequence[SharedPath]], needed: Mapping[int, int]
+) -> DataFrame:
+    """The rows of some files, with a partition for each new file that their month needs."""
+    whole = {month: files for month, files in by_month.items() if needed[month] <= 1}
+    parts = [
+        in_time_ranges(table.read_files(files), needed[month])
+        for month, files in by_month.items()
+        if month not in whole
+    ]
+    # Spark runs a union of single partitions as one task, so undivided months share a shuffle.
+    if whole:
+        task = (F.array_position(F.lit(list(whole)), F.col("event_month")) - 1).cast("int")
+        parts.append(table.read_files(_all_of(whole)).repartitionById(len(whole), task))
+    return union_all(parts)
+
+
 def _verified(
     table: EventTable, rows: DataFrame, expected: DataFrame
 ) -> Callable[[SharedPath], None]:
@@ -135,3 +166,8 @@ def _all_of(by_month: Mapping[int, Sequence[SharedPath]]) -> list[SharedPath]:
 
 def _rows_by_month(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("event_month").count().collect())
+
+
+def _rows_by_file(rows: DataFrame) -> Counter[tuple[int, str]]:
+    counts = rows.groupBy("event_month", "_metadata.file_name").count().collect()
+    return Counter({(month, unquote(name)): count for month, name, count in counts})

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import islice, permutations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from tests.odd_extract import write_extract
 from tests.rows import NOW, frame, records, sale, tuples, utc, values
 from tillflow.baskets.affinity import basket_items
-from tillflow.models import jobs
+from tillflow.models import jobs, recommendations
 from tillflow.models.anomalies import ASPECTS, score_sales
 from tillflow.models.jobs import FIRST_TRAINING_DAY, LAST_TRAINING_DAY, TRAINING_END
 from tillflow.models.recommendations import Recommender, in_kits, kits_of
 from tillflow.models.segments import segment_customers
+from tillflow.operators.frames import union_all
+from tillflow.operators.joins import BROADCAST_ROWS_SETTING
+from tillflow.operators.ranking import top_per_group
 from tillflow.schemas import CATALOG, SALES
 from tillflow.sources.extract import Extract
 
@@ -131,6 +135,41 @@ def test_every_pair_of_a_large_basket_counts(spark):
     assert tuples(Recommender(sales_of(spark, lines)).recommend()) == list(offers_by_hand(lines))
 
 
+@pytest.fixture(params=["1000000", "0"], ids=["broadcast", "shuffled"])
+def small_tasks(spark, request):
+    settings = {"spark.tillflow.shuffle.rowsPerTask": "250", BROADCAST_ROWS_SETTING: request.param}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def lines_of_many_cards():
+    draw = random.Random(2)
+    lines = [(f"card {at}", 1, item) for at in range(300) for item in draw.sample(range(40), 4)]
+    lines += [(f"card {at}", 1, item) for at in range(30) for item in (50, 51, 52)]
+    return [*lines, ("card 99", None, 51), ("card 99", None, 60)]
+
+
+@pytest.mark.parametrize("small_tasks", ["1000000"], indirect=True)
+def test_candidates_are_expanded_and_summed_in_tasks_of_bounded_size(spark, small_tasks):
+    with (
+        patch.object(recommendations, "union_all", wraps=union_all) as appended,
+        patch.object(recommendations, "top_per_group", wraps=top_per_group) as ranked,
+    ):
+        Recommender(sales_of(spark, lines_of_many_cards())).recommend()
+    companions, popular, _ = appended.call_args.args[0]
+    for rows in (companions, popular, ranked.call_args.args[0]):
+        by_task = Counter(values(rows.withColumn("task", F.spark_partition_id()), "task"))
+        assert by_task.total() > 4000 and max(by_task.values()) <= 500
+
+
+def test_offers_do_not_depend_on_how_the_work_is_divided(spark, small_tasks):
+    lines = lines_of_many_cards()
+    assert tuples(Recommender(sales_of(spark, lines)).recommend()) == list(offers_by_hand(lines))
+
+
 def test_huge_baskets_cause_linear_work_and_lose_no_item(spark):
     sales = spark.range(100_001).select(
         F.floor(F.col("id") / 50_000).cast("string").alias("customer_id"),

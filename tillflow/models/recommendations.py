@@ -7,6 +7,9 @@ Every rule counts. A list is cut only once its scores are summed and owned produ
 
 Products that lie in exactly the same baskets form a kit. They have the same rules, which are
 therefore counted once for the kit. A basket costs at most the square of the kits in it.
+
+There are many times more candidates than purchases, so their number decides how many tasks
+expand and sum them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,7 @@ from tillflow.operators.frames import having, union_all, union_labelled
 from tillflow.operators.joins import skew_join
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.scans import SlicedScan
+from tillflow.operators.spreading import spread
 from tillflow.workspace import materialize
 
 # A rule needs this many baskets and this share of the baskets of the product that was bought.
@@ -45,8 +49,11 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """The model's ``customer_id``, ``rank`` and ``product_id``."""
+        companions, companion_rows = self._companions()
+        popular, popular_rows = self._popular_candidates()
+        candidates = union_all([companions, popular, self.purchases])
         scored = (
-            union_all([self._companions(), self._popular_candidates(), self.purchases])
+            spread(candidates, _PAIR, companion_rows + popular_rows + self.purchases.count())
             .groupBy(*_PAIR)
             .agg(F.sum("score").alias("score"), F.count("times").alias("owned"))
             .where(F.col("owned") == 0)
@@ -72,36 +79,60 @@ class Recommender:
         """How far down the ranking a customer is sure to find ``count`` new products."""
         return F.col("products") + self.count
 
-    def _companions(self) -> DataFrame:
-        """The ``score`` that the rules of all of a customer's purchases give to each product."""
+    def _companions(self) -> tuple[DataFrame, int]:
+        """The ``score`` that the rules of all of a customer's purchases give to each product.
+
+        Also returns about how many rows that takes.
+        """
         items = basket_items(self.sales)
         kits = kits_of(items)
-        members = kits.select("product_id", "kit")
+        rules, members = _rules(items, kits), _sharing_a_kit(kits)
+        rows = self._fan_out(rules, members)
+        owned = skew_join(self.purchases, members, ["product_id"], ["customer_id"], "left")
+        owned = owned.withColumn("bought", F.coalesce("kit", "product_id"))
         bought = (
-            skew_join(self.purchases, members, ["product_id"], ["customer_id"])
-            .groupBy("customer_id", F.col("kit").alias("bought"), "times")
+            spread(owned, ["customer_id", "bought"], rows)
+            .groupBy("customer_id", "bought", "times")
             .count()
         )
+
         score = F.col("count") * _points(F.col("times") * F.col("confidence"))
+        matches = skew_join(bought, rules, ["bought"], ["customer_id"]).withColumn("score", score)
         scores = (
-            skew_join(bought, _rules(items, kits), ["bought"], ["customer_id"])
+            spread(matches, ["customer_id", "kit"], rows)
             .groupBy("customer_id", "kit")
-            .agg(F.sum(score).alias("score"))
+            .agg(F.sum("score").alias("score"))
         )
-        return skew_join(scores, members, ["kit"], ["customer_id"]).select(*_PAIR, "score")
+        offered = skew_join(scores, members, ["kit"], ["customer_id"], "left")
+        product = F.coalesce("product_id", "kit").alias("product_id")
+        return offered.select("customer_id", product, "score"), rows
+
+    def _fan_out(self, rules: DataFrame, members: DataFrame) -> int:
+        """About how often purchases meet a rule, and those rules the members of their kits."""
+        buyers = self.ranking.select(F.col("product_id").alias("bought"), "buyers")
+        kits = (
+            skew_join(rules, buyers, ["bought"], ["kit"])
+            .groupBy("kit")
+            .agg(F.sum("buyers").alias("matches"))
+            .join(members.groupBy("kit").count(), "kit", "left")
+        )
+        offers = F.least("matches", F.lit(self.customers.count())) * F.zeroifnull("count")
+        return kits.agg(F.sum(F.col("matches") + offers)).head()[0] or 0
 
-    def _popular_candidates(self) -> DataFrame:
+    def _popular_candidates(self) -> tuple[DataFrame, int]:
+        """The head start of each customer's most popular products, and at most how many rows."""
+        depths = self.customers.agg(F.sum(self._depth), F.max(self._depth)).head()
+        rows, deepest = (depth or 0 for depth in depths)
         # A card that has bought most of the assortment is spread over tasks before it is expanded.
         starts = F.sequence(F.lit(1), self._depth, F.lit(_RANKS_PER_ROW))
         last = F.least(F.col("first") + _RANKS_PER_ROW - 1, self._depth)
-        wanted = (
-            self.customers.withColumn("first", F.explode(starts))
-            .repartition("customer_id", "first")
-            .withColumn("popularity", F.explode(F.sequence("first", last)))
-        )
+        stretches = self.customers.withColumn("first", F.explode(starts))
+        ranks = F.explode(F.sequence("first", last))
+        wanted = spread(stretches, ["customer_id", "first"], rows).withColumn("popularity", ranks)
         score = _points((F.col("products") + POPULARITY_WEIGHT) * F.col("share"))
-        offered = skew_join(wanted, self.ranking, ["popularity"], ["customer_id"])
-        return offered.select(*_PAIR, score.alias("score"))
+        reached = self.ranking.where(F.col("popularity") <= deepest)
+        offered = skew_join(wanted, reached, ["popularity"], ["customer_id"], lookup_rows=deepest)
+        return offered.select(*_PAIR, score.alias("score")), rows
 
     def _popular_hits(self, later: DataFrame) -> DataFrame:
         """The new products that rank among the first ``count`` once the owned ones are left out."""
@@ -147,13 +178,21 @@ def in_kits(items: DataFrame, kits: DataFrame) -> DataFrame:
     return materialize(skew_join(items, names, ["item"], ["basket"]), "basket-kits")
 
 
+def _sharing_a_kit(kits: DataFrame) -> DataFrame:
+    """The members of the kits with several. Any other product is a kit under its own id."""
+    others = kits.where(F.col("product_id") != F.col("kit")).select("product_id", "kit")
+    least = others.select(F.col("kit").alias("product_id"), "kit").distinct()
+    return materialize(union_all([others, least]), "kit-members")
+
+
 def _by_popularity(bought: DataFrame) -> DataFrame:
-    """Each product's ``share`` of the purchases and its ``popularity``, counting from 1."""
+    """Each product's ``buyers``, ``share`` of the purchases and ``popularity``, counting from 1."""
     products = materialize(bought.groupBy("product_id").count(), "buyers")
     scan = SlicedScan(keys=[], order=[-F.col("count"), "product_id"])
     ranked = scan.running_sums(scan.cut(products), {"popularity": F.lit(1)})
     share = (F.col("count") / products.agg(F.sum("count")).scalar()).alias("share")
-    return materialize(ranked.select("popularity", "product_id", share), "popularity")
+    buyers = F.col("count").alias("buyers")
+    return materialize(ranked.select("popularity", "product_id", buyers, share), "popularity")
 
 
 def _rules(items: DataFrame, kits: DataFrame) -> DataFrame:
